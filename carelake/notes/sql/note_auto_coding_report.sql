@@ -5,7 +5,7 @@ WITH places AS (
         )) AS start
     FROM (SELECT *, string_split(lower(clinical_text), '') AS letters FROM clinical_notes)
     JOIN clinical_terms ON phrase <> '' AND contains(lower(clinical_text), lower(phrase))
-    WHERE kind IN ('condition', 'medication', 'lab_test', 'severity', 'negation')
+    WHERE kind IN ('condition', 'medication', 'negation', 'icd_keyword')
 ),
 occurrences AS (
     SELECT *, substr(clinical_text, start, length(phrase)) AS written
@@ -24,7 +24,7 @@ entities AS (
                     AND found.start BETWEEN cue.start AND cue.start + length(cue.phrase) + 60
             ) THEN 'negated_finding' ELSE kind END AS entity_type
         FROM occurrences found
-        WHERE kind <> 'negation'
+        WHERE kind IN ('condition', 'medication')
     )
     GROUP BY ALL
 ),
@@ -36,11 +36,8 @@ codes AS (
 ),
 evidence AS (
     SELECT note_id, concept, count(DISTINCT lower(phrase)) AS found
-    FROM clinical_notes
-    JOIN clinical_terms ON kind = 'icd_keyword'
-        AND phrase <> '' AND CASE WHEN contains(lower(clinical_text), lower(phrase)) THEN regexp_matches(
-            lower(clinical_text), '(^|[^\pL\pN_])' || regexp_escape(lower(phrase)) || '([^\pL\pN_]|$)'
-        ) ELSE false END
+    FROM occurrences
+    WHERE kind = 'icd_keyword'
     GROUP BY ALL
 ),
 suggestions AS (

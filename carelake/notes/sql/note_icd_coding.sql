@@ -1,4 +1,20 @@
-WITH codes AS (
+WITH places AS (
+    SELECT note_id, clinical_text, term_id, kind, concept, phrase, weight,
+        unnest(list_filter(
+            range(1, length(clinical_text) + 1), lambda i: letters[i] = lower(phrase[1])
+        )) AS start
+    FROM (SELECT *, string_split(lower(clinical_text), '') AS letters FROM clinical_notes)
+    JOIN clinical_terms ON phrase <> '' AND contains(lower(clinical_text), lower(phrase))
+    WHERE kind = 'icd_keyword'
+),
+occurrences AS (
+    SELECT *, substr(clinical_text, start, length(phrase)) AS written
+    FROM places
+    WHERE lower(written) = lower(phrase)
+        AND (start = 1 OR NOT regexp_matches(substr(clinical_text, start - 1, 1), '[\pL\pN_]'))
+        AND NOT regexp_matches(substr(clinical_text, start + length(phrase), 1), '[\pL\pN_]')
+),
+codes AS (
     SELECT concept, count(DISTINCT lower(phrase)) AS keywords, max(weight) AS threshold, min(term_id) AS first_term
     FROM clinical_terms
     WHERE kind = 'icd_keyword'
@@ -6,11 +22,8 @@ WITH codes AS (
 ),
 evidence AS (
     SELECT note_id, concept, count(DISTINCT lower(phrase)) AS found
-    FROM clinical_notes
-    JOIN clinical_terms ON kind = 'icd_keyword'
-        AND phrase <> '' AND CASE WHEN contains(lower(clinical_text), lower(phrase)) THEN regexp_matches(
-            lower(clinical_text), '(^|[^\pL\pN_])' || regexp_escape(lower(phrase)) || '([^\pL\pN_]|$)'
-        ) ELSE false END
+    FROM occurrences
+    WHERE kind = 'icd_keyword'
     GROUP BY ALL
 ),
 suggestions AS (

@@ -1,6 +1,5 @@
 """Patient segments by k-means, with the number of segments chosen by silhouette."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -51,8 +50,9 @@ def segment_features(patients: DataFrame, admissions: DataFrame, labs: DataFrame
     return join_summaries(people, [history, lab_profiles(labs, SEGMENT_TESTS)], "patient_id")
 
 
-def try_cluster_counts(vectors: DataFrame, counts: Sequence[int], seed: int) -> list[Clustering]:
-    """Fit k-means to the ``features`` column for each count at once. Counts that leave a cluster empty drop out."""
+def try_cluster_counts(vectors: DataFrame, most: int, seed: int) -> list[Clustering]:
+    """Fit k-means to the ``features`` column for each count from 2, at once. Those that leave a cluster empty drop out."""
+    counts = range(2, vectors.select("features").distinct().limit(most).count() + 1)
 
     def fit(k: int) -> Clustering | None:
         model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors)
@@ -84,9 +84,8 @@ def patient_segmentation(
     scaled = standardise(impute(features.withColumn("raw", F.struct(*names)), names), names)
     vectors = scaled.select("patient_id", "raw.*", array_to_vector(F.array(*names)).alias("features"))
 
-    patients = features.count()
-    training = in_fixed_layout(vectors.select("patient_id", "features"), "patient_id", patients)
-    tried = try_cluster_counts(training, range(2, min(max_segments, patients) + 1), seed)
+    training = in_fixed_layout(vectors.select("patient_id", "features"), "patient_id", features.count())
+    tried = try_cluster_counts(training, max_segments, seed)
     best = max(tried, key=lambda clustering: clustering.silhouette, default=None)
     assigned = best.model.transform(vectors) if best else vectors.withColumn("prediction", F.lit(0))
     assigned = assigned.withColumns({"best_k": F.lit(best.k if best else 1), "cluster": F.col("prediction")})

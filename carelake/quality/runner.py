@@ -14,7 +14,7 @@ from carelake.quality.checks import ERROR, FAIL, Check, ValueSet
 from carelake.quality.suites import SUITES
 from carelake.session import concurrently, for_each
 from carelake.sources import files
-from carelake.sources.tables import MissingTableError, read_spread, read_table, stored_columns
+from carelake.sources.tables import MissingTableError, find_table, read_spread, read_table
 from carelake.sources.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def run_suite(spark: SparkSession, data_dir: str, table: str, as_of: date) -> li
     """Check one raw table. A column that its files lack fails the checks that need it, and no others."""
     suite = SUITES[table]
     rows = (read_spread if suite.parses_payloads else read_table)(spark, data_dir, table)
-    present = set(stored_columns(spark, data_dir, table))
+    present = set(find_table(spark, data_dir, table).stored_columns(spark))
     lacking = {check: sorted(set(suite.raw_columns(check)) - present) for check in suite.checks}
     results = run_checks(suite.derive(rows, as_of), table, [check for check in suite.checks if not lacking[check]])
     return results + [

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.functions.numeric import finite
 from carelake.session import use_utc
@@ -45,8 +47,31 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class TableLocation:
+    """``mixed_folder`` tells that files of other formats may lie beside the table's."""
+
     path: str
     file_format: str
+    mixed_folder: bool = False
+
+    @property
+    def options(self) -> dict:
+        own_files = {"pathGlobFilter": f"*.{self.file_format}*"} if self.mixed_folder else {}
+        return READ_OPTIONS[self.file_format] | own_files
+
+    def stored_columns(self, spark: SparkSession) -> list[str]:
+        """The columns that the files really have, whatever is declared."""
+        return spark.read.load(self.path, self.file_format, **self.options).columns
+
+    def load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: str) -> DataFrame:
+        """The declared columns, found by name. One that the files lack is null."""
+        use_utc(spark)
+        if self.file_format != "csv":
+            return reader.load(self.path, self.file_format, schema, **self.options)
+        # Spark applies a schema to CSV by position, so the declared types are put in the order of the header.
+        declared = StructType.fromDDL(schema)
+        header = self.stored_columns(spark)
+        stored = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+        return reader.load(self.path, "csv", StructType(stored), enforceSchema=False, **self.options).to(declared)
 
 
 def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
@@ -55,7 +80,7 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
     if files.is_folder(spark, folder):
         for file_format in FORMATS:
             if files.any_match(spark, f"{folder}/[^_.]*.{file_format}*"):
-                return TableLocation(folder, file_format)
+                return TableLocation(folder, file_format, mixed_folder=True)
         if files.any_match(spark, f"{folder}/*=*"):
             return TableLocation(folder, "parquet")
     for file_format in FORMATS:
@@ -79,18 +104,9 @@ def require_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) ->
         raise MissingTableError(f"Missing from {data_dir}: {', '.join(missing)}")
 
 
-def stored_columns(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """The columns that the table's files really have, whatever is declared."""
-    location = find_table(spark, data_dir, table)
-    return spark.read.load(location.path, location.file_format, **READ_OPTIONS[location.file_format]).columns
-
-
 def read_raw(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
     """A table exactly as stored, under its declared schema."""
-    use_utc(spark)
-    location = find_table(spark, data_dir, table)
-    options = READ_OPTIONS[location.file_format]
-    return spark.read.load(location.path, location.file_format, schema or SCHEMAS[table], **options)
+    return find_table(spark, data_dir, table).load(spark, spark.read, schema or SCHEMAS[table])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Stream sources: tables that grow by batch files, and Kafka topics."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import use_utc
 from carelake.sources.schemas import SCHEMAS
-from carelake.sources.tables import READ_OPTIONS, find_table, leaves_cores_idle, read_raw
+from carelake.sources.tables import find_table, leaves_cores_idle, read_raw
 
 KAFKA_PREFIX = "kafka://"
 KAFKA_MESSAGES_PER_BATCH = 100_000
@@ -20,16 +22,14 @@ def file_feed(
 
     A batch takes whole files, as many as fit in ``max_messages`` if all were like the largest so far.
     """
-    use_utc(spark)
-    location = find_table(spark, data_dir, table)
-    options = dict(READ_OPTIONS[location.file_format])
+    location, reader = find_table(spark, data_dir, table), spark.readStream
     if max_messages is not None:
         rows_per_file = read_raw(spark, data_dir, table, schema).groupBy("_metadata.file_path").count()
         largest = rows_per_file.agg(F.max("count")).first()[0] or 1
-        options["maxFilesPerTrigger"] = max(1, max_messages // largest)
+        reader = reader.option("maxFilesPerTrigger", max(1, max_messages // largest))
     # A stream won't read a single file by name, but it does by a pattern that only this name matches.
     folder, _, name = location.path.rpartition("/")
-    feed = spark.readStream.load(f"{folder}/{{{name}}}", location.file_format, schema or SCHEMAS[table], **options)
+    feed = replace(location, path=f"{folder}/{{{name}}}").load(spark, reader, schema or SCHEMAS[table])
     if leaves_cores_idle(spark, location.path):
         return feed.repartition(spark.sparkContext.defaultParallelism, feed.columns[0])
     return feed

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -43,10 +44,29 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def deliver(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Add a batch file to a table's folder, as a feed would, and return the data folder."""
     (folder / table).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / table / f"batch-{len(list((folder / table).iterdir()))}.parquet")
+    hidden = folder / table / "_writing"
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(hidden.with_name(f"batch-{len(list(hidden.parent.iterdir()))}.parquet"))
     return str(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def read_json(path: Path):
     return json.loads(path.read_text())
 
