@@ -9,6 +9,17 @@ from carelake.functions.numeric import finite
 
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
 
+# Text that could also be how an object, array, boolean or number is written.
+_LOOKS_LIKE_JSON = r"(?s)\A(?:[\[{].*|true|false|[-+.\deE]++)\z"
+
+
+def parsed_payload(payload: str, fields: Mapping[str, str]) -> Column:
+    """A struct of the ``{name: type}`` fields as ``body``, and ``whole``: true if the text is exactly one JSON value."""
+    body = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    # The parser reaches the end of this envelope only if the payload is neither cut off nor followed by anything.
+    enveloped = F.concat(F.lit('{"body":'), F.col(payload), F.lit(',"whole":true}'))
+    return F.from_json(enveloped, f"body struct<{body}>, whole boolean", _STANDARD_JSON)
+
 
 def with_payload_fields(messages: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFrame:
     """Replace a JSON text column by its ``{name: type}`` fields. Works on batches and streams.
@@ -16,20 +27,16 @@ def with_payload_fields(messages: DataFrame, payload: str, fields: Mapping[str,
     A field that is absent or of another type is null, and so is every field of a payload that isn't
     exactly one whole JSON object. Unknown fields are ignored.
     """
-    # Spark turns any JSON value into text if asked for a string, so text fields are read with their JSON type.
-    body = ", ".join(f"`{name}`: {'variant' if kind == 'string' else kind}" for name, kind in fields.items())
-    # The parser reaches "whole" only if the payload is neither cut off nor followed by anything.
-    enveloped = F.concat(F.lit('{"body":'), F.col(payload), F.lit(',"whole":true}'))
-    parsed = F.from_json(enveloped, f"body struct<{body}>, whole boolean", _STANDARD_JSON)
     # Behind a generator the payload is parsed once; a plain column would be parsed again in every filter on it.
-    decoded = messages.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    values = {
-        name: F.when(F.col("_parsed.whole"), _typed(F.col("_parsed.body")[name], kind)) for name, kind in fields.items()
-    }
-    return decoded.withColumns(values).drop("_parsed", payload)
+    decoded = messages.select("*", F.inline(F.array(parsed_payload(payload, fields))).alias("_body", "_whole"))
+    body, whole = F.col("_body"), F.col("_whole")
+    values = {name: F.when(whole, _if_typed(body[name], kind, payload, name)) for name, kind in fields.items()}
+    return decoded.withColumns(values).drop("_body", "_whole", payload)
 
 
-def _typed(value: Column, kind: str) -> Column:
+def _if_typed(value: Column, kind: str, payload: str, name: str) -> Column:
     if kind == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        # Asked for text, Spark also accepts any other value. The few doubtful ones are looked up again.
+        json_type = F.schema_of_variant(F.variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
+        return F.when(value.rlike(_LOOKS_LIKE_JSON), F.when(json_type == "STRING", value)).otherwise(value)
     return finite(value) if kind == "double" else value

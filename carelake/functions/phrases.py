@@ -10,7 +10,7 @@ from os.path import commonprefix
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelake.functions.numeric import ColumnOrName
+from carelake.functions.numeric import ColumnOrName, any_of, column
 
 ASCII_SPACE = " \t\n\r\f\v"
 
@@ -19,10 +19,13 @@ ASCII_SPACE = " \t\n\r\f\v"
 _ANY = "[\\x00-\U0010ffff]"
 _WORD = "[\\p{L}\\p{N}_\U00010400]"
 
+_NOT_WORD = r"[^\p{L}\p{N}_]"
 _STARTS_WORD = f"(?<!{_WORD})"
 _ENDS_WORD = f"(?!{_WORD})"
 _NOTHING = "(?!)"
 
+_BRANCHES_PER_TEST = 5
+
 
 def is_word_character(character: str) -> bool:
     return character.isalnum() or character == "_"
@@ -34,30 +37,47 @@ def any_phrase(phrases: Iterable[str]) -> str:
     Phrases that start alike share a branch, so the time per character barely grows with their number.
     """
     distinct = sorted({phrase.lower() for phrase in phrases if phrase})
-    return f"(?iu:{_branches(distinct)})" if distinct else _NOTHING
+    if not distinct:
+        return _NOTHING
+    return f"(?{'i' if all(map(str.isascii, distinct)) else 'iu'}:{_branches(distinct)})"
+
+
+def _literal(text: str) -> str:
+    return "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in text)
 
 
 def _branches(phrases: list[str]) -> str:
-    shared = commonprefix(phrases)
-    literal = "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in shared)
     if len(phrases) == 1:
-        return literal
+        return _literal(phrases[0])
+    shared = commonprefix(phrases)
     endings = [phrase[len(shared) :] for phrase in phrases]
-    longer = [_branches(list(alike)) for first, alike in groupby(endings, lambda ending: ending[:1]) if first]
-    return f"{literal}(?:{'|'.join(longer)}{'|' if '' in endings else ''})"
+    longer = [(first, _branches(list(alike))) for first, alike in groupby(endings, lambda ending: ending[:1]) if first]
+    choices = [branch for _, branch in longer]
+    if len(longer) > _BRANCHES_PER_TEST:
+        # Java tries alternatives one by one; a test of the next character skips several at a time.
+        bundles = (dict(longer[n : n + _BRANCHES_PER_TEST]) for n in range(0, len(longer), _BRANCHES_PER_TEST))
+        choices = [f"(?=[{_literal(''.join(bundle))}])(?:{'|'.join(bundle.values())})" for bundle in bundles]
+    return f"{_literal(shared)}(?:{'|'.join(choices)}{'|' if '' in endings else ''})"
 
 
-def occurrence(phrases: Iterable[str], condition: str = "") -> str:
-    """A pattern for where a phrase occurs and ``condition`` holds, capturing the longest phrase there.
+def _occurrence(phrases: Iterable[str], condition: str) -> str:
+    # Only the character before the phrase is consumed, so occurrences may overlap.
+    return f"{_NOT_WORD}(?=({any_phrase(phrases)}){_ENDS_WORD}){condition}"
 
-    It consumes nothing, so occurrences may overlap.
-    """
-    return f"{_STARTS_WORD}(?=({any_phrase(phrases)}){_ENDS_WORD}){condition}"
+
+def _after_a_space(text: ColumnOrName) -> Column:
+    return F.concat(F.lit(" "), text)
 
 
 def occurrences(text: ColumnOrName, phrases: Iterable[str], condition: str = "") -> Column:
-    """The longest phrase at each place where one occurs, as the text writes it."""
-    return F.regexp_extract_all(text, F.lit(occurrence(phrases, condition)), 1)
+    """The longest phrase at each place where one occurs and ``condition`` holds, as the text writes it."""
+    return F.regexp_extract_all(_after_a_space(text), F.lit(_occurrence(phrases, condition)), 1)
+
+
+def number_before(text: ColumnOrName, phrases: Iterable[str], condition: str = "") -> Column:
+    """The number that stands, white space apart, before the first such occurrence; null if there is none."""
+    number = r"(?:(?=\d)(?<!\d)(\d++(?:\.\d++)?)\s*(?=\s))?"
+    return F.regexp_extract(_after_a_space(text), number + _occurrence(phrases, condition), 1).try_cast("double")
 
 
 def shortly_after(cues: Iterable[str], max_gap: int) -> str:
@@ -79,9 +99,9 @@ def none_in_last(cues: Iterable[str], characters: int) -> str:
     )
 
 
-def contains_any(text: ColumnOrName, phrases: Iterable[str]) -> Column:
-    """The text holds one of the phrases, in any case and even inside a word."""
-    return F.regexp_like(text, F.lit(any_phrase(phrases)))
+def contains_any(lowered: ColumnOrName, phrases: Iterable[str]) -> Column:
+    """Lower-cased text holds one of a few phrases, even inside a word. Much cheaper than a pattern."""
+    return any_of(column(lowered).contains(phrase.lower()) for phrase in phrases)
 
 
 def strip_space(text: ColumnOrName) -> Column:

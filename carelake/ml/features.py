@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import stays, vitals
+from carelake.functions.keys import hash_first
 from carelake.functions.money import claim_denied
 from carelake.functions.numeric import any_of, clip, is_true, or_zero, ratio_or_value
 from carelake.functions.temporal import days_since, text_date, text_time, years_since
@@ -98,7 +99,7 @@ def latest_labs(labs: DataFrame, key: str, tests: Sequence[str], is_abnormal: Co
     abnormal = labs.where(is_abnormal).groupBy(key).agg(F.count_distinct("result_id").alias("abnormal_lab_count"))
     latest = (
         labs.where(F.col("test_name").isin(*tests) & F.col("result_numeric").isNotNull())
-        .groupBy(key, "test_name")
+        .groupBy(hash_first(key, "test_name"))
         .agg(F.max(F.struct(text_time("collection_datetime"), "result_numeric")).result_numeric.alias("value"))
         .groupBy(key)
         .agg(*(F.max(F.when(F.col("test_name") == test, F.col("value"))).alias(f"lab_{column_for(test)}") for test in tests))

@@ -1,5 +1,7 @@
 """The MLlib estimators that the models choose from, by name."""
 
+import operator
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -9,7 +11,12 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.literals import nested_literal
 
 _TREES = {"minInstancesPerNode": 10, "weightCol": "weight"}
 
@@ -41,3 +48,17 @@ def estimator(learner: str, seed: int) -> Estimator:
 
 def load_model(learner: str, path: str) -> Model:
     return LEARNERS[learner][1].load(path)
+
+
+def with_prediction(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    """Add what a model makes of ``features``: a classifier's probability of a true label, or a regressor's number."""
+    if isinstance(model, LogisticRegressionModel):
+        # This model would take its training summary, and with it the session, into the tasks. A session that
+        # has ever observed metrics can't be serialized, so the score is written out as an expression.
+        weights = nested_literal(model.coefficients.toArray().tolist(), "array<double>")
+        products = F.zip_with(vector_to_array(F.col("features")), weights, operator.mul)
+        return rows.withColumn(name, 1 / (1 + F.exp(-F.aggregate(products, F.lit(model.intercept), operator.add))))
+    if model.hasParam("probabilityCol"):
+        only_probability = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+        return model.transform(rows, only_probability).withColumn(name, vector_to_array(F.col(name))[1])
+    return model.transform(rows, {model.predictionCol: name})

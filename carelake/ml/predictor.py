@@ -5,7 +5,6 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from carelake.functions.draws import uniform
 from carelake.functions.numeric import total
 from carelake.ml.calibration import fit_isotonic, outcomes_by_score
 from carelake.ml.encoding import Encoder
-from carelake.ml.learners import estimator, load_model
+from carelake.ml.learners import estimator, load_model, with_prediction
 from carelake.operators.layout import in_fixed_layout
 from carelake.session import for_each
 from carelake.sources import files
@@ -53,16 +52,10 @@ class Predictor:
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """``score`` for rows that already have the ``features`` vector."""
-        scored, scores = rows, []
+        scored = rows
         for learner, model in self.models.items():
-            output = f"_{learner}"
-            if model.hasParam("probabilityCol"):
-                columns = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
-                scores.append(vector_to_array(F.col(output))[1])
-            else:
-                columns = {model.predictionCol: output}
-                scores.append(F.col(output))
-            scored = model.transform(scored, columns)
+            scored = with_prediction(scored, model, f"_{learner}")
+        scores = [F.col(f"_{learner}") for learner in self.models]
         mean_score = total(scores) / len(scores) if scores else F.lit(self.encoder.mean_label)
         scored = scored.select(*rows.columns, mean_score.alias("score"))
         if self.calibration is None:

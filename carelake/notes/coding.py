@@ -34,8 +34,9 @@ def with_suggestions(notes: DataFrame, vocabulary: Vocabulary, limit: int = MAX_
         F.slice(F.sort_array(F.collect_list(candidate)), 1, limit),
         lambda best: F.struct(best.concept.alias("icd10_code"), (-best.doubt).alias("confidence")),
     )
+    searched = notes.withColumn("keywords", F.array_distinct(occurrences(TEXT, keywords.phrases)))
     return (
-        matched_terms(notes, keywords, {"keywords": F.array_distinct(occurrences(TEXT, keywords.phrases))})
+        matched_terms(searched, keywords, ["keywords"])
         .groupBy(*carried, "concept")
         .agg(F.count_distinct("phrase").alias("keywords_found"))
         .join(keywords.concept_table(notes.sparkSession), "concept", "left")

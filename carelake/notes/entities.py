@@ -35,7 +35,7 @@ def with_entities(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     affirmed = mentions(F.col("kind"), F.col("found") - F.col("negated"))
     negated = mentions(F.lit("negated_finding"), F.col("negated"))
     return (
-        matched_terms(notes, searched, searches)
+        matched_terms(notes.withColumns(searches), searched, list(searches))
         .groupBy(*carried, "kind", "concept", "written")
         .agg(
             F.count_if((F.col("search") == "all") & F.col("kind").isNotNull()).alias("found"),

@@ -25,7 +25,7 @@ FINDING_KEYWORDS = {
 def finding_class(report: ColumnOrName) -> Column:
     """The class of a report's findings, from 0 to 4. A missing or blank report is normal."""
     blank = ~is_true(column(report).rlike(r"(?U)\S"))
-    by_keyword = ((contains_any(report, keywords), grade) for grade, keywords in FINDING_KEYWORDS.items())
+    by_keyword = ((contains_any(F.lower(report), keywords), grade) for grade, keywords in FINDING_KEYWORDS.items())
     return first_match([(blank, NORMAL), *by_keyword], UNSPECIFIC)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import band_below, or_zero
-from carelake.functions.phrases import none_in_last, occurrence, occurrences
+from carelake.functions.phrases import contains_any, none_in_last, number_before, occurrences
 from carelake.notes.results import read_notes
 from carelake.notes.vocabulary import TEXT, Vocabulary, matched_terms, note_columns, read_vocabulary
 from carelake.sources.tables import store
@@ -37,8 +37,6 @@ LIFESTYLE_FLAGS = (
 
 MAIN_FACTORS_SHOWN = 5
 
-_NUMBER_BEFORE = r"(?:(?<!\d)(\d++(?:\.\d++)?)\s*+)?"
-
 
 def with_risk_factors(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace each note's text by its ``factors``, heaviest first, and its ``pack_years``.
@@ -47,24 +45,24 @@ def with_risk_factors(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     factors = vocabulary.of_kind("risk_factor")
     not_negated = none_in_last(NEGATION_CUES, NEGATION_CHARACTERS)
-    first_pack_years = _NUMBER_BEFORE + occurrence(
-        (term.phrase for term in factors.terms if term.concept == PACK_YEARS), not_negated
+    pack_phrases = [term.phrase for term in factors.terms if term.concept == PACK_YEARS]
+
+    # The text is searched again, for vetoes or for the number, only where the first search found something.
+    mentions_packs = F.exists("affirmed", lambda written: contains_any(F.lower(written), pack_phrases))
+    vetoes = F.when(F.size("affirmed") > 0, occurrences(TEXT, vocabulary.of_kind("risk_veto").phrases))
+    searched = notes.withColumn("affirmed", occurrences(TEXT, factors.phrases, not_negated)).withColumns(
+        {"vetoes": vetoes, PACK_YEARS: F.when(mentions_packs, number_before(TEXT, pack_phrases, not_negated))}
     )
-    notes = notes.withColumn(PACK_YEARS, F.regexp_extract(TEXT, first_pack_years, 1).try_cast("double"))
-    searches = {
-        "risk_factor": occurrences(TEXT, factors.phrases, not_negated),
-        "risk_veto": occurrences(TEXT, vocabulary.of_kind("risk_veto").phrases),
-    }
 
-    def found(kind: str) -> Column:
-        return F.bool_or((F.col("search") == kind) & (F.col("kind") == kind))
+    def found(search: str, kind: str) -> Column:
+        return F.count_if((F.col("search") == search) & (F.col("kind") == kind)) > 0
 
-    carried = note_columns(notes)
+    carried = [*note_columns(notes), PACK_YEARS]
     factor = F.struct((-or_zero("weight")).alias("lightness"), "list_order", F.col("concept").alias("factor"), "weight")
     return (
-        matched_terms(notes, vocabulary.of_kind(*searches), searches)
+        matched_terms(searched, vocabulary.of_kind("risk_factor", "risk_veto"), ["affirmed", "vetoes"])
         .groupBy(*carried, "concept")
-        .agg((found("risk_factor") & ~found("risk_veto")).alias("present"))
+        .agg((found("affirmed", "risk_factor") & ~found("vetoes", "risk_veto")).alias("present"))
         .join(factors.concept_table(notes.sparkSession), "concept", "left")
         .groupBy(*carried)
         .agg(F.sort_array(F.collect_list(F.when(F.col("present"), factor))).alias("factors"))

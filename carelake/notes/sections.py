@@ -1,6 +1,6 @@
 """Cutting notes into their headed sections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.phrases import any_phrase, strip_space
@@ -14,25 +14,33 @@ COLON_OPTIONAL = ("assessment", "plan")
 CONTENT_CHARACTERS = 500
 
 # Content runs until a line that starts with a letter. Indented lines and list items continue it.
-_CONTENT = r"(?s:.*?)(?=\n[A-Za-z]|\z)"
+_CONTENT = rf"(?:[^\n]|\n(?![A-Za-z])){{0,{CONTENT_CHARACTERS}}}+"
 
 
 def sections(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per note and ``section`` whose header it holds, with the ``content`` after the first such header."""
-    found = []
-    for section, headers in vocabulary.of_kind("section").by_concept().items():
-        header = rf"{any_phrase(headers.phrases)}\s*+[:：]{'?+' if section in COLON_OPTIONAL else ''}\s*+"
-        with_header = F.regexp_extract(TEXT, header + _CONTENT, 0)
-        content = F.regexp_replace(F.nullif(with_header, F.lit("")), rf"\A{header}", "")
-        found += [F.lit(section), content]
-
-    carried = note_columns(notes)
-    contents = F.create_map(*found).cast("map<string, string>")
-    one_line = F.translate(F.substring("content", 1, CONTENT_CHARACTERS), "\n", " ")
+    """One row per note and ``section`` whose header it holds, with the ``content`` after the first such header.
+
+    One pass over the text collects every headed passage, and each section then picks the first of its own.
+    """
+    terms = vocabulary.of_kind("section").terms
+    with_colon = {term.concept: term.concept not in COLON_OPTIONAL for term in terms}
+
+    def header(needs_colon: bool, section: str | None = None) -> str:
+        own = [t.phrase for t in terms if with_colon[t.concept] == needs_colon and section in (None, t.concept)]
+        return rf"{any_phrase(own)}\s*+[:：]{'' if needs_colon else '?+'}\s*+"
+
+    def content_of(section: str) -> Column:
+        own_header = rf"^{header(with_colon[section], section)}"
+        first = F.get(F.filter("passages", lambda passage: passage.rlike(own_header)), 0)
+        return F.regexp_extract(first, f"{own_header}({_CONTENT})", 1)
+
+    any_passage = f"(?=((?:{header(True)}|{header(False)}){_CONTENT}))"
+    contents = F.map_from_arrays(F.lit(list(with_colon)), F.array(*map(content_of, with_colon)))
     return (
-        notes.select(*carried, F.explode(contents).alias("section", "content"))
+        notes.withColumn("passages", F.regexp_extract_all(TEXT, F.lit(any_passage), 1))
+        .select(*note_columns(notes), F.explode(contents.cast("map<string, string>")).alias("section", "content"))
         .where(F.col("content").isNotNull())
-        .withColumn("content", strip_space(one_line))
+        .withColumn("content", strip_space(F.replace("content", F.lit("\n"), F.lit(" "))))
     )
 
 

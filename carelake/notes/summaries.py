@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import hash_first
 from carelake.functions.numeric import or_zero
-from carelake.functions.phrases import contains_any, sentence_pieces
+from carelake.functions.phrases import any_phrase, sentence_pieces
 from carelake.notes.results import read_notes, upsert_by_note
 from carelake.notes.vocabulary import TEXT, note_columns, read_vocabulary
 
@@ -73,7 +74,7 @@ def _sentence_scores(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         .groupBy("note_id", "sentence_count", "token", "place")
         .agg(F.count("token").alias("count"))
     )
-    same_token = Window.partitionBy("note_id", "token")
+    same_token = Window.partitionBy(hash_first("note_id", "token"))
     documents, holders = F.col("sentence_count") + 1, F.count("place").over(same_token) + 1
     weights = counts.withColumns(
         {"rarity": 1 + F.log((1 + documents) / (1 + holders)), "count_in_note": F.sum("count").over(same_token)}
@@ -113,7 +114,7 @@ def with_summary(notes: DataFrame, stop_words: Sequence[str], sentences: int = 4
 def with_key_findings(notes: DataFrame) -> DataFrame:
     """Replace each note's text by its first findings, its count of danger words, the gravest one and its length."""
     sentences = _longer_than(sentence_pieces(TEXT), FINDING_CHARACTERS)
-    findings = F.filter(sentences, lambda sentence: contains_any(sentence, FINDING_MARKERS))
+    findings = F.filter(sentences, lambda sentence: sentence.rlike(any_phrase(FINDING_MARKERS)))
     dangers = F.array_compact(F.array(*(F.when(F.col("lowered").contains(word.lower()), word) for word in DANGER_WORDS)))
     return (
         notes.withColumn("lowered", F.lower(TEXT))

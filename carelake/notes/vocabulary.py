@@ -2,11 +2,11 @@
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.phrases import is_word_character
@@ -89,20 +89,20 @@ def note_columns(notes: DataFrame) -> list[str]:
     return [name for name in notes.columns if name != TEXT]
 
 
-def matched_terms(notes: DataFrame, vocabulary: Vocabulary, searches: Mapping[str, Column]) -> DataFrame:
-    """One row per note, named search and occurrence of a term; a search that finds nothing leaves a row of nulls.
+def matched_terms(notes: DataFrame, vocabulary: Vocabulary, searches: Sequence[str]) -> DataFrame:
+    """Turn columns of ``occurrences`` into a row per occurrence of a term; an empty one leaves a row of nulls.
 
     Adds ``search``, the term's ``kind``, ``concept`` and ``phrase``, and the text as ``written``. Only the
     matches are shuffled, never the text, and only once: later steps that group by note need no other shuffle.
     """
-    carried = note_columns(notes)
+    carried = [name for name in note_columns(notes) if name not in searches]
     implied = sorted({(longest, term.kind, term.concept, term.phrase) for longest, term in vocabulary.implied_terms()})
     terms = small_table(notes.sparkSession, implied, "longest string, kind string, concept string, phrase string")
-    results = F.array(*(F.struct(F.lit(name).alias("search"), found.alias("found")) for name, found in searches.items()))
+    results = F.array(*(F.struct(F.lit(name).alias("search"), F.col(name).alias("found")) for name in searches))
     return (
-        notes.select(*carried, results.alias("results"))
+        notes.drop(TEXT)
         .repartition("note_id")
-        .select(*carried, F.inline("results"))
+        .select(*carried, F.inline(results))
         .select(*carried, "search", F.explode_outer("found").alias("match"))
         .join(F.broadcast(terms), F.lower("match") == F.col("longest"), "left")
         .select(*carried, "search", "kind", "concept", "phrase", F.left("match", F.length("phrase")).alias("written"))

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import hash_first
 from carelake.functions.numeric import is_true
 from carelake.functions.temporal import MICROS_PER_HOUR
 from carelake.operators.joins import HOT_KEY_ROWS, hot_keys, with_shares
@@ -67,8 +68,8 @@ def peak_distinct(events: DataFrame, key: str, item: str, time: str, span_micros
         F.struct((slot + span_micros).alias("slot"), nothing.alias("seen"), (now + span_micros + 1).alias("expired")),
     )
     presence = (
-        events.dropna(subset=[key, item, time])
-        .select(key, item, F.inline(in_two_slots))
+        events.dropna(subset=[key, time])
+        .select(key, item, F.inline(F.when(F.col(item).isNotNull(), in_two_slots)))
         .groupBy(key, "slot", item)
         .agg(F.min("seen").alias("seen"), F.max("expired").alias("expired"))
     )
@@ -82,7 +83,7 @@ def peak_distinct(events: DataFrame, key: str, item: str, time: str, span_micros
         change(F.when(has_gap, F.col("expired")), -1),
         change(F.when(has_gap, F.col("seen")), 1),
     )
-    present = F.sum("by").over(Window.partitionBy(key, "slot").orderBy("at"))
+    present = F.sum("by").over(Window.partitionBy(hash_first(key, "slot")).orderBy("at"))
     return (
         presence.select(key, "slot", F.inline(changes))
         .where(F.col("at").isNotNull())

@@ -6,19 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.workspace import small_table
-
 # A key is hot when it has more rows than one task should get for a single key.
 HOT_KEY_ROWS = 200_000
 
 # The most rows that these operators ever broadcast.
-BROADCAST_ROWS = 10_000
+BROADCAST_ROWS = 100_000
 
 
 def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The heaviest keys as ``_hot_key``, each with the number of ``_shares`` its rows should be cut into.
 
-    The limit bounds the broadcast. A key beyond it holds under 0.01% of the rows and needs no help.
+    The limit bounds the broadcast. A key beyond it holds under 0.001% of the rows and needs no help.
     """
     counts = facts.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > hot_rows)
     heaviest = counts.orderBy(F.desc("count"), "_hot_key").limit(BROADCAST_ROWS)
@@ -52,11 +50,11 @@ def lookup_join(facts: DataFrame, details: DataFrame, key: str, broadcast_rows:
     Spark can't tell in advance that such an aggregate is small. It is computed first and broadcast if it is;
     otherwise the join is salted.
     """
-    head = details.limit(broadcast_rows + 1).collect()
+    head = details.limit(broadcast_rows + 1).toArrow()
     if len(head) > broadcast_rows:
         return salted_join(facts, details, key)
     added = [name for name in details.columns if name != key]
-    known = F.broadcast(small_table(facts.sparkSession, head, details.schema))
+    known = F.broadcast(facts.sparkSession.createDataFrame(head, details.schema))
     return facts.join(known, key, "left").select(*facts.columns, *added)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.functions.keys import hash_first
 from carelake.operators import cells
 from carelake.operators.cells import CELL_ROWS, SplitTree, locations_of, positions_by_value, squared_distances
 from carelake.sources.workspace import stage
@@ -27,7 +28,7 @@ def nearest_points(
     reaches into other cells.
     """
     # Of any number of points in one place, only the first k can ever be chosen.
-    in_one_place = Window.partitionBy("space", "location").orderBy("point_id")
+    in_one_place = Window.partitionBy(hash_first("space", "location")).orderBy("point_id")
     points = stage(points.withColumn("copy", F.row_number().over(in_one_place)).where(F.col("copy") <= k).drop("copy"))
     trees = cells.fit_cells(points, cell_rows)
     residents = cells.send_home(points, trees)
@@ -57,7 +58,7 @@ def nearest_points(
         with_radius = candidates.dropna(subset="radius").select("query", "space", "location", "radius")
         travellers = cells.send(with_radius, trees, other_cells_in_radius)
         candidates = candidates.unionByName(cells.meet(travellers, residents, search, schema, cell_rows))
-    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "point_id"))
+    place = F.row_number().over(Window.partitionBy(hash_first("query")).orderBy("distance", "point_id"))
     return candidates.withColumn("place", place).where(F.col("place") <= k).select("query", "point", "distance")
 
 

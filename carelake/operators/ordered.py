@@ -11,8 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import hash_first
 from carelake.functions.numeric import ColumnOrName, column, or_zero
 
+# The shuffle, window and join key of a block. See ``hash_first`` for why a hash leads it.
+_BLOCK = ["_hash", "_block"]
+
 _BLOCKS_PER_E_FOLD = 1024
 
 # Lifts the logarithm of even the smallest double above 0.
@@ -26,17 +30,26 @@ def magnitude_block(value: ColumnOrName) -> Column:
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    # One struct serves as the shuffle, window and join key, and it treats null keys as equal.
+    """Fold the keys and the block into one struct, which, unlike its fields, joins on nulls too."""
     group = F.struct(*keys) if keys else F.lit(0)
-    return rows.withColumn("_block", F.struct(group.alias("group"), block.alias("number")))
+    blocked = rows.withColumn("_block", F.struct(group.alias("group"), block.alias("number")))
+    return blocked.withColumn("_hash", F.xxhash64("_block")).drop(*keys)
+
+
+def _out_of_blocks(blocked: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return blocked.select(*(F.col("_block.group")[name].alias(name) if name in keys else name for name in columns))
+
+
+def _all_blocks() -> WindowSpec:
+    return Window.partitionBy(*hash_first("_block.group"))
 
 
 def _earlier_blocks() -> WindowSpec:
-    return Window.partitionBy("_block.group").orderBy("_block.number").rowsBetween(Window.unboundedPreceding, -1)
+    return _all_blocks().orderBy("_block.number").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _so_far_in_block(order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_totals(
@@ -48,14 +61,15 @@ def running_totals(
 ) -> DataFrame:
     """For each amount add ``<amount>_so_far``, its sum up to and including the row, and the key's ``<amount>_total``."""
     blocked = _in_blocks(rows, keys, block)
-    block_sums = blocked.groupBy("_block").agg(*(F.sum(name).alias(name) for name in amounts))
+    block_sums = blocked.groupBy(_BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
     carried = block_sums.select(
-        "_block",
+        *_BLOCK,
         *(or_zero(F.sum(name).over(_earlier_blocks())).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy("_block.group")).alias(f"{name}_total") for name in amounts),
+        *(F.sum(name).over(_all_blocks()).alias(f"{name}_total") for name in amounts),
     )
     sums = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(_so_far_in_block(order)) for name in amounts}
-    return blocked.join(carried, "_block").withColumns(sums).drop("_block")
+    added = carried.drop(*_BLOCK).columns
+    return _out_of_blocks(blocked.join(carried, _BLOCK).withColumns(sums), keys, [*rows.columns, *added])
 
 
 def ranked(
@@ -63,10 +77,10 @@ def ranked(
 ) -> DataFrame:
     """Add a 64-bit rank: 1 plus the number of the key's rows that come strictly earlier."""
     blocked = _in_blocks(rows, keys, block)
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
-    carried = sizes.select("_block", or_zero(F.sum("_size").over(_earlier_blocks())).alias("_earlier"))
-    rank = F.col("_earlier") + F.rank().over(Window.partitionBy("_block").orderBy(*order))
-    return blocked.join(carried, "_block").withColumn(name, rank).drop("_block", "_earlier")
+    sizes = blocked.groupBy(_BLOCK).agg(F.count("*").alias("_size"))
+    carried = sizes.select(*_BLOCK, or_zero(F.sum("_size").over(_earlier_blocks())).alias("_earlier"))
+    rank = F.col("_earlier") + F.rank().over(Window.partitionBy(_BLOCK).orderBy(*order))
+    return _out_of_blocks(blocked.join(carried, _BLOCK).withColumn(name, rank), keys, [*rows.columns, name])
 
 
 def forward_fill(
@@ -74,18 +88,18 @@ def forward_fill(
 ) -> DataFrame:
     """For each ``{new name: column}`` add the column's value or else the key's nearest earlier non-null one."""
     # Both the block summaries and the rows read this one shuffle, so the input is computed once.
-    blocked = _in_blocks(rows, keys, block).repartition("_block")
-    last_known = blocked.groupBy("_block").agg(
+    blocked = _in_blocks(rows, keys, block).repartition(*_BLOCK)
+    last_known = blocked.groupBy(_BLOCK).agg(
         *(
             F.max_by(source, F.when(column(source).isNotNull(), F.struct(*order))).alias(name)
             for name, source in filled.items()
         )
     )
     carried = last_known.select(
-        "_block", *(F.last(name, ignorenulls=True).over(_earlier_blocks()).alias(name) for name in filled)
+        *_BLOCK, *(F.last(name, ignorenulls=True).over(_earlier_blocks()).alias(name) for name in filled)
     )
     values = {
         name: F.coalesce(F.last(source, ignorenulls=True).over(_so_far_in_block(order)), name)
         for name, source in filled.items()
     }
-    return blocked.join(carried, "_block").withColumns(values).drop("_block")
+    return _out_of_blocks(blocked.join(carried, _BLOCK).withColumns(values), keys, [*rows.columns, *filled])

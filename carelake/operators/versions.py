@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import hash_first
 from carelake.functions.numeric import any_of, or_zero
 
 
@@ -15,7 +16,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     a much repeated key before the shuffle.
     """
     rest = [name for name in rows.columns if name not in (*key, *precedence)]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*precedence, *rest)).alias("_winner"))
+    winners = rows.groupBy(hash_first(*key)).agg(F.max(F.struct(*precedence, *rest)).alias("_winner"))
     return winners.select(*key, "_winner.*").select(rows.columns)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import beds, money, stays
-from carelake.functions.numeric import first_match, is_true
+from carelake.functions.numeric import first_match
 from carelake.functions.temporal import whole_days
-from carelake.operators.joins import salted_join, union_all
+from carelake.operators.joins import lookup_join, union_all
 from carelake.operators.quantiles import stack_columns
 from carelake.operators.versions import greatest_per_key
 from carelake.plans.cleaning import with_typed_lab_times
@@ -18,7 +18,7 @@ from carelake.sources.schemas import key_column
 from carelake.sources.snapshots import SnapshotTable
 from carelake.sources.tables import read_table, write_table
 from carelake.sources.warehouse import open_warehouse
-from carelake.sources.workspace import output_folder, stage
+from carelake.sources.workspace import output_folder
 
 # What decides between two rows of one lab result, most important first.
 LAB_PRECEDENCE = ("corrected", "resulted_datetime", "result_numeric", "patient_id", "test_name", "collection_datetime")
@@ -67,15 +67,16 @@ def warehouse_fact_load(spark: SparkSession, data_dir: str, *, target: str | Non
 
 def with_reject_reason(labs: DataFrame, patients: DataFrame) -> DataFrame:
     """Type raw lab results and name the first warehouse constraint that each breaks; null if it breaks none."""
-    registered = patients.select("patient_id", F.lit(True).alias("registered"))
+    # Unknown ids are found from that column alone. They are usually few, and then the wide rows aren't shuffled.
+    unknown = labs.select("patient_id").distinct().join(patients, "patient_id", "left_anti")
     broken = [
         (F.col("test_name").isNull(), "missing test_name"),
         (F.col("collection_datetime").isNull(), "missing or unreadable collection_datetime"),
         (F.col("patient_id").isNull(), "missing patient_id"),
-        (F.col("registered").isNull(), "unknown patient_id"),
+        (F.col("unknown"), "unknown patient_id"),
     ]
-    checked = salted_join(with_typed_lab_times(labs), registered, "patient_id")
-    return checked.withColumn("reject_reason", first_match(broken)).drop("registered")
+    checked = lookup_join(with_typed_lab_times(labs), unknown.withColumn("unknown", F.lit(True)), "patient_id")
+    return checked.withColumn("reject_reason", first_match(broken)).drop("unknown")
 
 
 def upsert_lab_results(table: SnapshotTable, accepted: DataFrame) -> None:
@@ -94,7 +95,7 @@ def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     checked = with_reject_reason(read_table(spark, data_dir, "lab_results"), read_table(spark, data_dir, "patients"))
-    checked = stage(checked.withColumn("corrected", is_true(F.col("result_status") == "Corrected")))
+    checked = checked.withColumn("corrected", F.col("result_status").eqNullSafe("Corrected"))
     is_rejected = F.col("reject_reason").isNotNull()
     accepted = checked.where(~is_rejected).drop("reject_reason")
     table = SnapshotTable(spark, f"{folder}/lab_results", "collection_year")

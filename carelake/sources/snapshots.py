@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.sources import files
-from carelake.sources.tables import write_table
-from carelake.sources.workspace import stage
+from carelake.sources.tables import rebalanced, write_table
+from carelake.sources.workspace import broadcast_if_small, stage
 
 # Replaced folders stay for this many further updates, for the sake of readers that are still running.
 GRACE_UPDATES = 20
@@ -55,7 +55,7 @@ class SnapshotTable:
         """Add rows and drop the slices that they replace, in one step."""
         number = self._snapshot["number"] + 1
         folder = files.OwnedFolder(self.spark, self.path, f"update={number}-")
-        write_table(rows, folder.path, partition_by=[self.partition_by], mode="errorifexists")
+        write_table(rows, folder.path, partition_by=[self.partition_by], mode="errorifexists", rebalance=False)
         written = [f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)]
         snapshot = {
             "number": number,
@@ -82,10 +82,10 @@ class SnapshotTable:
         partitions are searched.
         """
         if not self.slices():
-            self.commit(delivery, batch=batch)
+            self.commit(rebalanced(delivery, [self.partition_by]), batch=batch)
             return
         delivery = stage(delivery)
-        keys = delivery.select(F.struct(*key).alias("_key"))
+        keys = broadcast_if_small(delivery.select(F.struct(*key).alias("_key")))
         same_key = F.struct(*key) == F.col("_key")
         candidates = self.slices()
         if self.partition_by in key:
@@ -95,10 +95,9 @@ class SnapshotTable:
         holders = self._scan(candidates).join(keys, same_key, "left_semi").select(slice_name).distinct()
         touched = [name for (name,) in holders.collect()]
         stored = self.read(touched)
-        if merge is None:
-            self.commit(stored.join(keys, same_key, "left_anti").unionByName(delivery), touched, batch)
-        else:
-            self.commit(merge(stored.unionByName(delivery)), touched, batch)
+        changed = merge(stored.join(keys, same_key, "left_semi").unionByName(delivery)) if merge else delivery
+        unchanged = stored.join(keys, same_key, "left_anti")
+        self.commit(unchanged.unionByName(rebalanced(changed, [self.partition_by])), touched, batch)
 
     def _partition_name(self):
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))

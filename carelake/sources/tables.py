@@ -140,6 +140,11 @@ def delivered_once(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     return rows.select(key_column(table), *columns).distinct()
 
 
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a large partition is written by many tasks and a small one by one, in files of a good size."""
+    return rows.hint("rebalance", *map(F.col, partition_by))
+
+
 def write_table(
     rows: DataFrame,
     path: str,
@@ -148,14 +153,14 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     keep_other_partitions: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write a table as a folder of batch files.
 
-    Partitioned tables are rebalanced first: a large partition is written by many tasks and a small one by one.
     With ``keep_other_partitions``, overwriting replaces only the partitions that ``rows`` has.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", *map(F.col, partition_by))
+    if partition_by and rebalance:
+        rows = rebalanced(rows, partition_by)
     overwrite_mode = "dynamic" if keep_other_partitions else "static"
     writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **WRITE_OPTIONS[file_format])
     writer.save(path, file_format, mode, list(partition_by) or None)

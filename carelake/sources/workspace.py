@@ -7,11 +7,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+BROADCAST_KEYS = 500_000
+
 _choosing_folder = Lock()
 
 
@@ -43,6 +46,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Broadcast staged keys if a count shows them to be few, which spares the other side of a join its shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect a code list or a similar table that is small by nature, and fail if it turns out not to be."""
     collected = rows.limit(bound + 1).collect()

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carelake.ml.calibration import isotonic_calibration
@@ -78,6 +79,13 @@ def test_each_learner_finds_the_signal_and_scores_the_same_after_loading(spark,
     assert_same_rows(Predictor.load(spark, str(tmp_path)).score(unseen), scored)
 
 
+@pytest.mark.parametrize("learner", ["forest", "logistic"])
+def test_models_score_in_a_session_that_has_observed_metrics(spark, examples, learner):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    predictor = TrainingSet(examples, ModelSpec("id", ["signal"], learners=[learner]), seed=1).fit()
+    assert len(predictor.score(examples).collect()) == 900
+
+
 def test_balanced_classes_weigh_the_same(examples):
     training = TrainingSet(examples, ModelSpec("id", ["signal"], balance_classes=True), seed=1)
     assert_same_rows(training.rows.groupBy("label").sum("weight"), [(0.0, 450.0), (1.0, 450.0)])
