@@ -25,8 +25,9 @@ MIN_STAYS_PER_DRG = 20
 
 def finished_stays_with_age(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """Admissions that are over, with the patient's ``age`` in years; it is null for unknown patients."""
-    ages = read_table(spark, data_dir, "patients").select("patient_id", years_since(text_date("dob"), as_of).alias("age"))
-    return salted_join(read_table(spark, data_dir, "admissions").where(stays.not_still_admitted()), ages, "patient_id")
+    finished = read_table(spark, data_dir, "admissions").where(stays.not_still_admitted())
+    age = years_since(text_date("dob"), as_of).alias("age")
+    return salted_join(finished, read_table(spark, data_dir, "patients").select("patient_id", age), "patient_id")
 
 
 def with_risk_score(finished: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str, *, as_of: date
         F.avg("actual_cost").alias("avg_cost"),
         correlation("days", F.col("readmission_within_30d").cast("int")).alias("los_correlation"),
     )
-    return rates.drop(*factors).where((F.col("factor") != "drg_code") | (F.col("total_admissions") >= MIN_STAYS_PER_DRG))
+    is_rare_group = (F.col("factor") == "drg_code") & (F.col("total_admissions") < MIN_STAYS_PER_DRG)
+    return rates.drop(*factors).where(~is_rare_group)
 
 
 def readmission_risk_stratification(

@@ -61,6 +61,7 @@ def noshow_by_demographics(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, min_appointments: int = 20, top: int = 30
 ) -> DataFrame:
     """The groups of age, gender and insurance plan that miss the largest share of their appointments."""
+    groups = ["age_group", "gender", "insurance_plan_type"]
     rates = rate_by_demographics(
         read_table(spark, data_dir, "appointments"),
         read_table(spark, data_dir, "patients"),
@@ -68,11 +69,9 @@ def noshow_by_demographics(
         age_limits={"Under 18": 18, "18-34": 35, "35-49": 50, "50-64": 65},
         oldest="65+",
         as_of=as_of,
-    ).withColumnsRenamed(
-        {"age_band": "age_group", "events": "total_appointments", "outcomes": "no_shows", "rate_pct": "no_show_rate_pct"}
-    )
+    ).toDF(*groups, "total_appointments", "no_shows", "no_show_rate_pct")
     large_enough = rates.where(F.col("total_appointments") >= min_appointments)
-    return top_rows(large_enough, top, "no_show_rate_pct", "age_group", "gender", "insurance_plan_type")
+    return top_rows(large_enough, top, "no_show_rate_pct", *groups)
 
 
 def noshow_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,8 @@ def noshow_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lead = F.datediff("appointment_date", "created_at")
     bucket = F.coalesce(F.when(lead == 0, "Same day"), band_up_to(lead, LEAD_BUCKETS, None), F.lit("30+ days"))
-    return read_table(spark, data_dir, "appointments").groupBy(bucket.alias("lead_time_bucket")).agg(*_no_show_figures())
+    appointments = read_table(spark, data_dir, "appointments")
+    return appointments.groupBy(bucket.alias("lead_time_bucket")).agg(*_no_show_figures())
 
 
 def noshow_patient_segments(spark: SparkSession, data_dir: str, *, min_appointments: int = 3) -> DataFrame:

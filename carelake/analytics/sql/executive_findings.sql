@@ -11,7 +11,8 @@ WITH facts AS (
     SELECT hospital_id, 'Capacity', 100 * (occupancy_status = 'Occupied')::INT FROM bed_utilization
 ),
 broken AS (
-    SELECT hospital_id, area, if(area = 'Capacity', 'Watch', 'High') AS priority, sum(amount) / count(amount) AS metric_value
+    SELECT hospital_id, area, if(area = 'Capacity', 'Watch', 'High') AS priority,
+        sum(amount) / count(amount) AS metric_value
     FROM facts
     WHERE hospital_id IS NOT NULL
     GROUP BY hospital_id, area

@@ -23,7 +23,8 @@ SELECT
     100 * avg((claim_status IN ('Approved', 'Paid'))::INT) AS claim_approval_pct,
     100 * avg((claim_status IN ('Denied', 'Partially Approved'))::INT) AS denial_pct,
     coalesce(sum(gross_amount), 0) - coalesce(sum(insurance_adjustment), 0) AS net_revenue,
-    100 * (coalesce(sum(insurance_paid), 0) + coalesce(sum(patient_paid), 0)) / greatest(net_revenue, 1) AS collection_pct,
+    100 * (coalesce(sum(insurance_paid), 0) + coalesce(sum(patient_paid), 0)) / greatest(net_revenue, 1)
+        AS collection_pct,
     coalesce(sum(amount_due) FILTER (bad_debt_flag), 0) AS bad_debt
 FROM (SELECT *, unnest([hospital_id, 'All hospitals']) AS scope FROM facts)
 WHERE scope IS NOT NULL

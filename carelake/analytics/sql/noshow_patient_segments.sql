@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT count(*) AS booked, count(*) FILTER (appointment_status = 'No-Show') AS missed, 100.0 * missed / booked AS rate
+    SELECT count(*) AS booked, count(*) FILTER (appointment_status = 'No-Show') AS missed,
+        100.0 * missed / booked AS rate
     FROM appointments
     GROUP BY patient_id
     HAVING booked >= 3

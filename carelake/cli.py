@@ -34,7 +34,9 @@ def _add_job(commands, name: str, job: Job) -> None:
     for option in options:
         if option.name not in _NOT_AN_OPTION:
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_option(option.annotation))
+            command.add_argument(
+                flag, default=option.default, help="default: %(default)s", **_option(option.annotation)
+            )
     command.add_argument("--save", metavar="FOLDER", help="write the job's result here instead of showing it")
     command.add_argument("--save-format", choices=FORMATS, default="parquet")
     command.add_argument("--show", type=int, default=50, metavar="ROWS", help="default: %(default)s")

@@ -14,7 +14,7 @@ _LOOKS_LIKE_JSON = r"(?s)\A(?:[\[{].*|true|false|[-+.\deE]++)\z"
 
 
 def parsed_payload(payload: str, fields: Mapping[str, str]) -> Column:
-    """A struct of the ``{name: type}`` fields as ``body``, and ``whole``: true if the text is exactly one JSON value."""
+    """A struct of the ``{name: type}`` fields as ``body``, and whether the text is one ``whole`` JSON value."""
     body = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
     # The parser reaches the end of this envelope only if the payload is neither cut off nor followed by anything.
     enveloped = F.concat(F.lit('{"body":'), F.col(payload), F.lit(',"whole":true}'))

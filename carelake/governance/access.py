@@ -50,7 +50,12 @@ def table_for_role(
 
 
 def role_based_extracts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, user_id: str = "system", key: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    user_id: str = "system",
+    key: str | None = None,
 ) -> DataFrame:
     """The patient table as each role sees it, with null for what a role doesn't get. Reads go to ``job_audit``."""
     patients, pseudonymize = read_table(spark, data_dir, "patients"), Pseudonymizer(spark, key)

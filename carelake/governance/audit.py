@@ -37,7 +37,7 @@ class AuditLog:
 
     @property
     def has_records(self) -> bool:
-        return bool(files.list_names(self.spark, self.path))
+        return files.has_partitions(self.spark, self.path)
 
     def append(self, accesses: DataFrame) -> DataFrame:
         """Record accesses and return the whole log. A query may name patients, so only its hash is kept."""

@@ -24,7 +24,12 @@ def decrypt_fields(rows: DataFrame, fields: Sequence[str], cipher: Cipher, role:
 
 
 def phi_encryption(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: str | None = None, role: str = "physician"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    key: str | None = None,
+    role: str = "physician",
 ) -> DataFrame:
     """Store last names and birth dates as ``patients_encrypted``, and return what a role gets back from that.
 

@@ -25,7 +25,9 @@ def _erased_values() -> dict:
 def erase(patients: DataFrame, requests: DataFrame) -> DataFrame:
     """Overwrite the identifying fields of the requested patients. Their rows stay, for the clinical record."""
     marked = patients.join(requests.select("patient_id", F.lit(True).alias("requested")), "patient_id", "left")
-    replaced = {name: F.when(F.col("requested"), value).otherwise(F.col(name)) for name, value in _erased_values().items()}
+    replaced = {
+        name: F.when(F.col("requested"), value).otherwise(F.col(name)) for name, value in _erased_values().items()
+    }
     return marked.withColumns(replaced).drop("requested")
 
 

@@ -45,7 +45,7 @@ def retention_enforcement(
     def flag(table: str) -> tuple:
         counts = Observation()
         flagged = (
-            read_raw(spark, data_dir, table)
+            read_raw(spark, data_dir, table, keep_others=True)
             .withColumn("since", _retained_since(table))
             .withColumn("retention_expired", is_true(F.col("since") < cutoff))
             .observe(

@@ -20,9 +20,9 @@ _SMOOTHING_ROWS = 50
 
 @dataclass(frozen=True)
 class Encoder:
-    """Missing numbers become the median. A category becomes its smoothed mean label, and an unknown one the overall mean.
+    """One dense feature per column, which trees and linear models can both use.
 
-    That gives one dense feature per column, which trees and linear models can both use.
+    A missing number becomes the median, a category its smoothed mean label, and an unknown category the overall mean.
     """
 
     medians: dict[str, float]
@@ -58,7 +58,8 @@ class Encoder:
 def _category_means(train: DataFrame, categories: Sequence[str], mean_label: float) -> dict[str, dict[str, float]]:
     means = {name: {} for name in categories}
     if categories:
-        smoothed = (F.sum(F.col("label").cast("double")) + _SMOOTHING_ROWS * mean_label) / (F.count("*") + _SMOOTHING_ROWS)
+        label_sum = F.sum(F.col("label").cast("double"))
+        smoothed = (label_sum + _SMOOTHING_ROWS * mean_label) / (F.count("*") + _SMOOTHING_ROWS)
         commonest_first = Window.partitionBy("column_name").orderBy(F.desc("rows"), "value")
         commonest = (
             stack_columns(train, categories, keep=["label"], as_type="string")

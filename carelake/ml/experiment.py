@@ -31,7 +31,7 @@ def classifier_report(threshold: float = 0.5, rate_name: str = "positive_rate")
     """Test metrics at a threshold, with the number of labelled rows and their share of true labels."""
 
     def evaluate(scores: DataFrame) -> dict:
-        balance = scores.agg(F.count("label").alias("rows"), F.avg(F.col("label").cast("int")).alias(rate_name))
+        balance = scores.agg(F.count("label"), F.avg(F.col("label").cast("int"))).toDF("labelled_rows", rate_name)
         metrics = classification_metrics(scores.where(is_test()), threshold=threshold)
         on_test, overall = concurrently(scores.sparkSession, metrics.first, balance.first)
         return {**on_test.asDict(), "threshold": threshold, **overall.asDict()}
@@ -46,7 +46,8 @@ def publish(
     spark = examples.sparkSession
 
     def score_and_measure() -> DataFrame:
-        scores = store(predictor.score(examples).select(training.spec.key, "label", "split", "score"), f"{folder}/scores")
+        scored = predictor.score(examples).select(training.spec.key, "label", "split", "score")
+        scores = store(scored, f"{folder}/scores")
         files.write_json(spark, f"{folder}/metrics.json", evaluate(scores))
         return scores
 
@@ -59,10 +60,16 @@ def publish(
 
 
 def train_and_publish(examples: DataFrame, spec: ModelSpec, folder: str, seed: int, evaluate: Evaluation) -> DataFrame:
+    """Fit a model on the training examples and ``publish`` it."""
     training = TrainingSet(examples.where(is_train()), spec, seed)
     return publish(training, training.fit(), examples, folder, evaluate)
 
 
+def with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
+    """A classifier's scores as ``probability``, with ``predicted`` true from the threshold up."""
+    return scores.withColumn("predicted", F.col("score") >= threshold).withColumnRenamed("score", "probability")
+
+
 def out_of_fold_scores(training: TrainingSet) -> DataFrame:
     """Every training row's ``score`` by a model that was fitted without the row's ``fold``."""
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import stays, vitals
@@ -12,10 +12,11 @@ from carelake.functions.money import claim_denied
 from carelake.functions.numeric import any_of, clip, is_true, or_zero, ratio_or_value
 from carelake.functions.temporal import days_since, text_date, text_time, years_since
 from carelake.operators.joins import join_summaries, lookup_join, salted_join
-from carelake.prep.labs import column_for
+from carelake.operators.ordered import ranked
+from carelake.prep.labs import column_for, value_of
 from carelake.settings import AS_OF
 from carelake.sources.monitors import VITAL_SIGNS, read_readings
-from carelake.sources.tables import read_table
+from carelake.sources.tables import has_table, read_table
 
 # How the ICD-10 codes of each chronic condition begin.
 CONDITION_CODES = {
@@ -85,7 +86,8 @@ def demographics(patients: DataFrame, as_of: date, *columns: Column) -> DataFram
 def with_category_code(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the zero-based place of a category among the column's distinct values, ascending with null last."""
     known = rows.select(column).dropna().distinct()
-    codes = known.withColumn(name, F.row_number().over(Window.orderBy(column)) - 1)
+    places = ranked(known, [], [column], block=F.substring(column, 1, 4), name=name)
+    codes = places.withColumn(name, (F.col(name) - 1).cast("int"))
     after_all_known = known.agg(F.count("*").cast("int")).scalar()
     return lookup_join(rows, codes, column).withColumn(name, F.coalesce(name, after_all_known))
 
@@ -100,9 +102,10 @@ def latest_labs(labs: DataFrame, key: str, tests: Sequence[str], is_abnormal: Co
     latest = (
         labs.where(F.col("test_name").isin(*tests) & F.col("result_numeric").isNotNull())
         .groupBy(hash_first(key, "test_name"))
-        .agg(F.max(F.struct(text_time("collection_datetime"), "result_numeric")).result_numeric.alias("value"))
+        .agg(F.max(F.struct(text_time("collection_datetime"), "result_numeric")).alias("last"))
+        .select(key, "test_name", "last.result_numeric")
         .groupBy(key)
-        .agg(*(F.max(F.when(F.col("test_name") == test, F.col("value"))).alias(f"lab_{column_for(test)}") for test in tests))
+        .agg(*(F.max(value_of(test)).alias(f"lab_{column_for(test)}") for test in tests))
     )
     return [abnormal, latest]
 
@@ -110,7 +113,8 @@ def latest_labs(labs: DataFrame, key: str, tests: Sequence[str], is_abnormal: Co
 def stay_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """``readmission_features`` together with the raw columns of the stay and the patient's demographics."""
     finished = read_table(spark, data_dir, "admissions").where(stays.not_still_admitted())
-    described = salted_join(finished, demographics(read_table(spark, data_dir, "patients"), as_of), "patient_id").select(
+    people = demographics(read_table(spark, data_dir, "patients"), as_of)
+    described = salted_join(finished, people, "patient_id").select(
         "admission_id",
         "age",
         clip(or_zero(stays.stay_days()), 0, 365).cast("int").alias("length_of_stay"),
@@ -132,12 +136,20 @@ def stay_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     lab_summaries = latest_labs(labs, "admission_id", STAY_TESTS, F.col("abnormal_flag") != "Normal")
     joined = join_summaries(described, [conditions, *lab_summaries], "admission_id")
     features = _none_is_zero(joined, [*conditions.columns, "abnormal_lab_count"])
+    if has_table(spark, data_dir, "prescriptions"):
+        prescribed = read_table(spark, data_dir, "prescriptions").groupBy("admission_id")
+        counts = prescribed.agg(F.count_distinct("prescription_id").alias("prescription_count"))
+        features = _none_is_zero(features.join(counts, "admission_id", "left"), ["prescription_count"])
     return features.withColumn("readmitted_30d", F.col("readmission_within_30d")).drop("readmission_within_30d")
 
 
 def readmission_features(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """One row per finished stay with age, stay length, comorbidities, latest labs and the readmission label."""
-    return stay_features(spark, data_dir, as_of).drop(*DEMOGRAPHICS, *STAY_NUMBERS, *STAY_CATEGORIES, "discharge_status")
+    """One row per finished stay with age, stay length, comorbidities, latest labs and the readmission label.
+
+    Where the data folder has prescriptions, their number per stay is a feature too.
+    """
+    raw_columns = (*DEMOGRAPHICS, *STAY_NUMBERS, *STAY_CATEGORIES, "discharge_status")
+    return stay_features(spark, data_dir, as_of).drop(*raw_columns)
 
 
 def engagement_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -185,13 +197,17 @@ def churn_features(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -
 
 def icu_mortality_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per monitored patient with statistics of each vital sign, warning flags and the mortality label."""
-    statistics = {"mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
+    statistics = [
+        statistic(vital).cast("double").alias(f"{vital}_{name}")
+        for vital in VITAL_SIGNS
+        for name, statistic in {"mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}.items()
+    ]
     monitored = (
         read_readings(spark, data_dir, "patient_id", *VITAL_SIGNS, "alarm_triggered", "on_ventilator")
         .where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
         .agg(
-            *(of(vital).cast("double").alias(f"{vital}_{name}") for vital in VITAL_SIGNS for name, of in statistics.items()),
+            *statistics,
             F.count("heart_rate").alias("n_readings"),
             F.count_if("alarm_triggered").alias("alarm_count"),
             F.count_if(vitals.is_critical()).alias("critical_count"),
@@ -238,7 +254,8 @@ def with_fraud_signals(claims: DataFrame) -> DataFrame:
     Those figures are aggregated and joined back. A window would send all claims of an insurer to one task.
     """
     by_plan = claims.groupBy("insurance_plan_type").agg(F.avg("claim_amount").alias("plan_mean"))
-    by_insurer = claims.groupBy("insurance_provider").agg(F.avg(claim_denied().cast("int")).alias("provider_denial_rate"))
+    denial_rate = F.avg(claim_denied().cast("int"))
+    by_insurer = claims.groupBy("insurance_provider").agg(denial_rate.alias("provider_denial_rate"))
     by_patient = claims.groupBy("patient_id").agg(F.count("*").alias("patient_claim_frequency"))
     compared = salted_join(claims, by_patient, "patient_id")
     compared = lookup_join(lookup_join(compared, by_plan, "insurance_plan_type"), by_insurer, "insurance_provider")

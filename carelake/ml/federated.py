@@ -69,8 +69,9 @@ class Sites:
         self.stays = dict(collect_bounded(counts, MAX_HOSPITALS, "hospitals"))
         draw = uniform("admission_id", seed=seed, stream="shard")
         row = F.struct(draw.alias("draw"), F.array_append("inputs", F.col("label").cast("double")).alias("values"))
+        sizes = F.broadcast(small_table(examples.sparkSession, self.stays.items(), counts.schema))
         self._shards = stage(
-            self.examples.join(F.broadcast(small_table(examples.sparkSession, self.stays.items(), counts.schema)), "hospital_id")
+            self.examples.join(sizes, "hospital_id")
             .groupBy("hospital_id", F.floor(draw * F.ceil(F.col("count") / shard_rows)))
             .agg(F.flatten(F.sort_array(F.collect_list(row))["values"]).alias("values"))
             .select("hospital_id", "values")
@@ -176,7 +177,8 @@ def federated_readmission(
     """
     sites = Sites(site_examples(spark, data_dir, as_of), seed)
     history = [weights.tolist() for weights in federated_averaging(sites, exchanges, local_passes)]
-    files.write_json(spark, f"{output_folder(spark, output_dir)}/federated_model.json", dict(zip(PARAMETERS, history[-1])))
+    final_model = dict(zip(PARAMETERS, history[-1]))
+    files.write_json(spark, f"{output_folder(spark, output_dir)}/federated_model.json", final_model)
     return _auc_by_hospital(sites.examples, nested_literal(history, "array<array<double>>")).select(
         (F.col("model") + 1).alias("round_number"),
         "hospital_id",
@@ -192,8 +194,9 @@ def local_vs_pooled_models(spark: SparkSession, data_dir: str, *, as_of: date =
     local, pooled = fit_local_and_pooled(sites)
     both = [(hospital, [weights.tolist(), pooled.tolist()]) for hospital, weights in local.items()]
     models = F.broadcast(small_table(spark, both, "hospital_id string, models array<array<double>>"))
+    local_auc, pooled_auc = (F.max(F.when(F.col("model") == place, F.col("auc"))) for place in range(2))
     return (
         _auc_by_hospital(sites.examples.join(models, "hospital_id"), F.col("models"))
         .groupBy("hospital_id", "stays", "readmissions")
-        .agg(*(F.max(F.when(F.col("model") == n, F.col("auc"))).alias(name) for n, name in enumerate(["local_auc", "pooled_auc"])))
+        .agg(local_auc.alias("local_auc"), pooled_auc.alias("pooled_auc"))
     )

@@ -55,7 +55,8 @@ def claim_anomaly_scores(
     """Score how unusual each claim is, without labels, and flag the most unusual. The forest is saved."""
     folder = f"{output_folder(spark, output_dir)}/claim_anomalies"
     scores = stage(_with_anomaly_score(spark, data_dir, folder, seed).select("claim_id", "anomaly_score"))
-    return scores.withColumn("is_anomaly", F.col("anomaly_score") > cut_for_share(scores, "anomaly_score", flagged_share))
+    cut = cut_for_share(scores, "anomaly_score", flagged_share)
+    return scores.withColumn("is_anomaly", F.col("anomaly_score") > cut)
 
 
 def claim_fraud_model(
@@ -67,4 +68,4 @@ def claim_fraud_model(
     examples = experiment.split_examples(_with_anomaly_score(spark, data_dir, folder, seed), spec, seed)
     report = experiment.classifier_report(FRAUD_THRESHOLD, "fraud_rate")
     scores = experiment.train_and_publish(examples, spec, folder, seed, report)
-    return scores.withColumn("predicted", F.col("score") >= FRAUD_THRESHOLD).withColumnRenamed("score", "probability")
+    return experiment.with_verdict(scores, FRAUD_THRESHOLD)

@@ -29,8 +29,7 @@ def _classify(studies: DataFrame, spec: ModelSpec, output_dir: str | None, name:
         seed,
         experiment.classifier_report(ABNORMAL_THRESHOLD, "abnormal_rate"),
     )
-    predicted = scores.withColumn("predicted", F.col("score") >= ABNORMAL_THRESHOLD)
-    return predicted.withColumnsRenamed({"label": "is_abnormal", "score": "probability"})
+    return experiment.with_verdict(scores, ABNORMAL_THRESHOLD).withColumnRenamed("label", "is_abnormal")
 
 
 def classify_embeddings(
@@ -42,14 +41,16 @@ def classify_embeddings(
     """
     is_whole = (F.size("embedding") == dimensions) & F.forall("embedding", lambda value: finite(value).isNotNull())
     usable = studies.where(is_whole & F.col("is_abnormal").isNotNull())
-    spread = usable.selectExpr(key, "is_abnormal as label", *(f"embedding[{n}] as embedding_{n}" for n in range(dimensions)))
-    return _classify(spread, ModelSpec(key, spread.columns[2:], learners=["logistic"]), output_dir, "imaging_embeddings", seed)
+    values = [f"embedding[{place}] AS embedding_{place}" for place in range(dimensions)]
+    features = usable.selectExpr(key, "is_abnormal AS label", *values)
+    spec = ModelSpec(key, features.drop(key, "label").columns, learners=["logistic"])
+    return _classify(features, spec, output_dir, "imaging_embeddings", seed)
 
 
 def imaging_metadata_classifier(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Predict from a study's modality, body part and dose whether its report finds anything. Needs ``imaging_records``."""
+    """Predict from a study's metadata whether its report finds anything. Needs ``imaging_records``."""
     studies = read_table(spark, data_dir, "imaging_records").withColumns(
         {"image_count_log": F.log1p(F.coalesce("image_count", F.lit(1))), "label": finding_class("findings") != NORMAL}
     )

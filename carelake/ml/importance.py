@@ -30,7 +30,8 @@ def permutation_importance(predictor: Predictor, held_out: DataFrame, key: str,
         "own", lambda value, place: F.when(place == F.col("shuffled"), F.get("borrowed", place)).otherwise(value)
     )
     variants = (
-        held_out.withColumns({"own": F.array(*predictor.encoder.values()), "draw": uniform(key, seed=seed, stream="circle")})
+        held_out.withColumn("own", F.array(*predictor.encoder.values()))
+        .withColumn("draw", uniform(key, seed=seed, stream="circle"))
         .withColumn("borrowed", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
         .withColumn("shuffled", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(names) - 1))))
         .select("shuffled", "label", array_to_vector(variant).alias("features"))

@@ -66,13 +66,14 @@ def stay_length_metrics(rows: DataFrame, actual: str, predicted: str) -> DataFra
     """Errors of predicted stay lengths in days. The percent error leaves out stays of a day or less."""
     truth, error = F.col(actual), F.abs(F.col(predicted) - F.col(actual))
     buckets = {days: days for days in STAY_BUCKETS}
+    same_bucket = band_up_to(actual, buckets, 0) == band_up_to(predicted, buckets, 0)
     return rows.dropna(subset=[actual, predicted]).agg(
         F.count("*").alias("stays"),
         F.avg(error).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
         (1 - F.try_divide(F.avg(error * error), F.var_pop(truth))).alias("r2"),
         F.avg(F.when(truth > 1, 100 * error / truth)).alias("mape"),
-        F.avg((band_up_to(actual, buckets, 0) == band_up_to(predicted, buckets, 0)).cast("int")).alias("bucket_accuracy"),
+        F.avg(same_bucket.cast("int")).alias("bucket_accuracy"),
     )
 
 

@@ -53,8 +53,8 @@ def churn_model(
         seed,
         experiment.classifier_report(CHURN_THRESHOLD, "churn_rate"),
     )
-    verdicts = {"predicted": F.col("score") >= CHURN_THRESHOLD, "risk_segment": band_up_to("score", RISK_BANDS, "Critical")}
-    return scores.withColumns(verdicts).withColumnRenamed("score", "probability")
+    segment = band_up_to("probability", RISK_BANDS, "Critical")
+    return experiment.with_verdict(scores, CHURN_THRESHOLD).withColumn("risk_segment", segment)
 
 
 def icu_mortality_model(
@@ -101,7 +101,8 @@ def disease_risk_scorecard(
 
     def score_disease(disease: str) -> DataFrame:
         labelled = features.withColumnRenamed(f"target_{disease}", "label")
-        spec = ModelSpec("patient_id", labelled.drop("patient_id", "label", *DEMOGRAPHICS).columns, DEMOGRAPHICS, learners)
+        numbers = labelled.drop("patient_id", "label", *DEMOGRAPHICS).columns
+        spec = ModelSpec("patient_id", numbers, DEMOGRAPHICS, learners)
         examples = stage(with_split(labelled, spec.key, seed=seed))
         report = experiment.classifier_report(rate_name="prevalence")
         scores = experiment.train_and_publish(examples, spec, f"{folder}/disease_risk/{disease}", seed, report)

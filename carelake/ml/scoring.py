@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import stays
@@ -35,10 +35,38 @@ def load_or_train(path: str, spec: ModelSpec, history: DataFrame, seed: int) ->
     return predictor
 
 
-def _as_scores(scored: DataFrame, model: str, key: str, score: Column, threshold: float | None) -> DataFrame:
-    return scored.select(
-        F.lit(model).alias("model_name"), F.col(key).alias("record_id"), score.alias("score"), (score >= threshold).alias("flagged")
-    )
+def _new_and_earlier_stays(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame, DataFrame]:
+    admissions = read_table(spark, data_dir, "admissions")
+    people = demographics(read_table(spark, data_dir, "patients"), run_date)
+    new = admissions.where(stays.admitted_in(run_date, run_date))
+    earlier = admissions.where(stays.admitted_in(date.min, run_date - timedelta(days=1)))
+    return stage(salted_join(new, people, "patient_id")), salted_join(earlier, people, "patient_id")
+
+
+def _score_readmission(new: DataFrame, earlier: DataFrame, models: str, seed: int) -> DataFrame:
+    history = earlier.withColumnRenamed("readmission_within_30d", "label")
+    scored = load_or_train(f"{models}/readmission", READMISSION_AT_ADMISSION, history, seed).score(new)
+    return scored.select(F.lit("readmission"), "admission_id", "score", F.col("score") >= READMISSION_THRESHOLD)
+
+
+def _score_length_of_stay(new: DataFrame, earlier: DataFrame, models: str, seed: int) -> DataFrame:
+    history = earlier.withColumn("label", plausible_stay(stays.stay_days()))
+    scored = load_or_train(f"{models}/length_of_stay", LENGTH_AT_ADMISSION, history, seed).score(new)
+    return scored.select(F.lit("length_of_stay"), "admission_id", plausible_stay("score"), F.lit(None).cast("boolean"))
+
+
+def _score_fraud(claims: DataFrame, run_date: date, models: str, seed: int) -> DataFrame:
+    """Later claims are left out of the peer figures, so scoring a past day again gives the same scores."""
+    submitted = F.col("submission_date")
+    known = claim_examples(claims.where(submitted <= run_date))
+    new, earlier = known.where(submitted == run_date), known.where(submitted < run_date)
+    forest = IsolationForest.load(claims.sparkSession, f"{models}/isolation_forest")
+    if forest is None:
+        earlier = stage(earlier)
+        forest = IsolationForest.fit(earlier, "claim_id", anomaly_features(), f"{models}/isolation_forest", seed)
+    predictor = load_or_train(f"{models}/fraud", FRAUD, forest.score(earlier, anomaly_features()), seed)
+    scored = predictor.score(forest.score(new, anomaly_features()))
+    return scored.select(F.lit("fraud"), "claim_id", "score", F.col("score") >= FRAUD_THRESHOLD)
 
 
 def daily_model_scoring(
@@ -51,34 +79,12 @@ def daily_model_scoring(
     """
     folder = output_folder(spark, output_dir)
     models = f"{folder}/daily_models"
-    admissions = read_table(spark, data_dir, "admissions")
-    people = demographics(read_table(spark, data_dir, "patients"), run_date)
-    new_stays, earlier_stays = (
-        salted_join(admissions.where(stays.admitted_in(first, last)), people, "patient_id")
-        for first, last in [(run_date, run_date), (date.min, run_date - timedelta(days=1))]
+    new_stays, earlier_stays = _new_and_earlier_stays(spark, data_dir, run_date)
+    by_model = concurrently(
+        spark,
+        lambda: _score_readmission(new_stays, earlier_stays, models, seed),
+        lambda: _score_length_of_stay(new_stays, earlier_stays, models, seed),
+        lambda: _score_fraud(read_table(spark, data_dir, "insurance_claims"), run_date, models, seed),
     )
-
-    def readmission() -> DataFrame:
-        history = earlier_stays.withColumnRenamed("readmission_within_30d", "label")
-        predictor = load_or_train(f"{models}/readmission", READMISSION_AT_ADMISSION, history, seed)
-        return _as_scores(predictor.score(new_stays), "readmission", "admission_id", F.col("score"), READMISSION_THRESHOLD)
-
-    def length_of_stay() -> DataFrame:
-        history = earlier_stays.withColumn("label", plausible_stay(stays.stay_days()))
-        predictor = load_or_train(f"{models}/length_of_stay", LENGTH_AT_ADMISSION, history, seed)
-        return _as_scores(predictor.score(new_stays), "length_of_stay", "admission_id", plausible_stay("score"), None)
-
-    def fraud() -> DataFrame:
-        submitted = F.col("submission_date")
-        claims = claim_examples(read_table(spark, data_dir, "insurance_claims").where(submitted <= run_date))
-        earlier = claims.where(submitted < run_date)
-        forest = IsolationForest.load(spark, f"{models}/isolation_forest")
-        if forest is None:
-            earlier = stage(earlier)
-            forest = IsolationForest.fit(earlier, "claim_id", anomaly_features(), f"{models}/isolation_forest", seed)
-        predictor = load_or_train(f"{models}/fraud", FRAUD, forest.score(earlier, anomaly_features()), seed)
-        scored = predictor.score(forest.score(claims.where(submitted == run_date), anomaly_features()))
-        return _as_scores(scored, "fraud", "claim_id", F.col("score"), FRAUD_THRESHOLD)
-
-    scores = union_all(concurrently(spark, readmission, length_of_stay, fraud))
+    scores = union_all(each.toDF("model_name", "record_id", "score", "flagged") for each in by_model)
     return store(scores, f"{folder}/daily_scores/run_date={run_date}")

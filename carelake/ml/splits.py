@@ -51,5 +51,6 @@ def with_split(
 
 def stratified_split_folds(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Split stays with a known readmission label 80/20, and the training ones into five folds, class by class."""
-    labelled = read_table(spark, data_dir, "admissions").select("admission_id", F.col("readmission_within_30d").alias("label"))
-    return with_split(labelled.where(F.col("label").isNotNull()), "admission_id", seed=seed)
+    label = F.col("readmission_within_30d")
+    labelled = read_table(spark, data_dir, "admissions").where(label.isNotNull())
+    return with_split(labelled.select("admission_id", label.alias("label")), "admission_id", seed=seed)

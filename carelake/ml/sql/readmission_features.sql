@@ -10,7 +10,8 @@ last_results AS (
     FROM lab_results
     WHERE result_numeric IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY admission_id, test_name ORDER BY TRY_CAST(collection_datetime AS TIMESTAMP) DESC, result_numeric DESC
+        PARTITION BY admission_id, test_name ORDER BY TRY_CAST(collection_datetime AS TIMESTAMP) DESC,
+            result_numeric DESC
     )
 ),
 latest AS (
@@ -45,7 +46,8 @@ SELECT
     'N18' IN codes AS has_ckd,
     'J44' IN codes AS has_copd,
     list_has_any(codes, ['F32', 'F33']) AS has_depression,
-    (SELECT count(DISTINCT result_id) FROM lab_results WHERE admission_id = stays.admission_id AND abnormal_flag <> 'Normal')
+    (SELECT count(DISTINCT result_id)
+        FROM lab_results WHERE admission_id = stays.admission_id AND abnormal_flag <> 'Normal')
         AS abnormal_lab_count,
     latest.* EXCLUDE admission_id,
     readmission_within_30d AS readmitted_30d

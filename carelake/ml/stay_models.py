@@ -50,11 +50,16 @@ def readmission_model(
     report = experiment.classifier_report(READMISSION_THRESHOLD, "readmission_rate")
     folder = f"{output_folder(spark, output_dir)}/readmission"
     scores = experiment.publish(training, predictor, examples, folder, lambda scored: report(scored) | folds)
-    return scores.withColumn("predicted", F.col("score") >= READMISSION_THRESHOLD).withColumnRenamed("score", "probability")
+    return experiment.with_verdict(scores, READMISSION_THRESHOLD)
 
 
 def length_of_stay_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learner: str = "regression_forest", seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    learner: str = "regression_forest",
+    seed: int = SEED,
 ) -> DataFrame:
     """Train a model of the length of a stay, in days from 0.5 to 90, and predict every stay whose length is known."""
 
@@ -63,8 +68,8 @@ def length_of_stay_model(
         return stay_length_metrics(on_test, "label", "score").first().asDict()
 
     spec = replace(LENGTH_OF_STAY, learners=[learner])
-    measured = read_table(spark, data_dir, "admissions").withColumn("label", plausible_stay(stay_days())).dropna(subset="label")
-    examples = experiment.split_examples(measured, spec, seed, by_class=False)
+    measured = read_table(spark, data_dir, "admissions").withColumn("label", plausible_stay(stay_days()))
+    examples = experiment.split_examples(measured.dropna(subset="label"), spec, seed, by_class=False)
     folder = f"{output_folder(spark, output_dir)}/length_of_stay"
     return experiment.train_and_publish(examples, spec, folder, seed, evaluate).select(
         "admission_id", F.col("label").alias("actual_days"), "split", plausible_stay("score").alias("predicted_days")

@@ -66,7 +66,7 @@ def note_icd_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and exact matches of suggested codes against those recorded for the stay, by note type."""
     notes = read_notes(spark, data_dir, "admission_id", "note_type").where(F.col("admission_id").isNotNull())
     coded = with_suggestions(notes, read_vocabulary(spark, data_dir))
-    suggested = stage(coded.select("note_id", "admission_id", "note_type", F.col("suggestions.icd10_code").alias("codes")))
+    suggested = stage(coded.withColumn("codes", F.col("suggestions.icd10_code")).drop("suggestions"))
     # A stay's set of codes is bounded by the code system, however many diagnoses repeat them.
     recorded = (
         read_table(spark, data_dir, "diagnoses")

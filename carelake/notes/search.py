@@ -25,7 +25,9 @@ def notes_with_words(notes: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
-def note_keyword_search(spark: SparkSession, data_dir: str, *, words: Sequence[str] = ("sepsis", "lactate")) -> DataFrame:
+def note_keyword_search(
+    spark: SparkSession, data_dir: str, *, words: Sequence[str] = ("sepsis", "lactate")
+) -> DataFrame:
     """Find the notes that hold all the given words. There is no stemming, and negation is ignored."""
     notes = read_table(spark, data_dir, "clinical_notes")
     return notes_with_words(notes.select("note_id", "patient_id", "note_type", "note_datetime", TEXT), words)

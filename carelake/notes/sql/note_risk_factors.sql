@@ -39,5 +39,6 @@ SELECT
     note_id,
     concept AS factor,
     weight,
-    if(concept = 'pack_years', TRY_CAST(regexp_extract(text_before, '(\d+(\.\d+)?)\s+$', 1) AS DOUBLE), NULL) AS pack_years
+    if(concept = 'pack_years', TRY_CAST(regexp_extract(text_before, '(\d+(\.\d+)?)\s+$', 1) AS DOUBLE), NULL)
+        AS pack_years
 FROM factors

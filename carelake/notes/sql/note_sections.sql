@@ -11,7 +11,8 @@ SELECT
     note_id,
     section,
     regexp_replace(
-        replace(left(regexp_split_to_array(regexp_extract(clinical_text, pattern, 1), '\n[A-Za-z]')[1], 500), chr(10), ' '),
+        replace(left(regexp_split_to_array(regexp_extract(clinical_text, pattern, 1), '\n[A-Za-z]')[1], 500),
+            chr(10), ' '),
         '^[[:space:]]+|[[:space:]]+$', '', 'g'
     ) AS content
 FROM clinical_notes JOIN headers ON regexp_matches(clinical_text, pattern)

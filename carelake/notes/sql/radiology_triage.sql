@@ -17,5 +17,6 @@ WITH graded AS (
 )
 SELECT
     * EXCLUDE note_datetime,
-    if(urgent, row_number() OVER (PARTITION BY hospital_id, urgent ORDER BY note_datetime, note_id), NULL) AS queue_position
+    if(urgent, row_number() OVER (PARTITION BY hospital_id, urgent ORDER BY note_datetime, note_id), NULL)
+        AS queue_position
 FROM graded

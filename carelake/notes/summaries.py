@@ -80,7 +80,9 @@ def _sentence_scores(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         {"rarity": 1 + F.log((1 + documents) / (1 + holders)), "count_in_note": F.sum("count").over(same_token)}
     )
     own, whole = F.col("count") * F.col("rarity"), F.col("count_in_note") * F.col("rarity")
-    products = weights.groupBy("note_id", "place").agg(F.sum(own * whole).alias("dot"), F.sum(own * own).alias("square"))
+    products = weights.groupBy("note_id", "place").agg(
+        F.sum(own * whole).alias("dot"), F.sum(own * own).alias("square")
+    )
     square_of_whole = F.sum("dot").over(Window.partitionBy("note_id"))
     cosine = or_zero(F.try_divide("dot", F.sqrt("square") * F.sqrt(square_of_whole)))
     return products.select("note_id", "place", F.round(cosine, 9).alias("score")).where(F.col("place").isNotNull())
@@ -115,10 +117,10 @@ def with_key_findings(notes: DataFrame) -> DataFrame:
     """Replace each note's text by its first findings, its count of danger words, the gravest one and its length."""
     sentences = _longer_than(sentence_pieces(TEXT), FINDING_CHARACTERS)
     findings = F.filter(sentences, lambda sentence: sentence.rlike(any_phrase(FINDING_MARKERS)))
-    dangers = F.array_compact(F.array(*(F.when(F.col("lowered").contains(word.lower()), word) for word in DANGER_WORDS)))
+    dangers = [F.when(F.col("lowered").contains(word.lower()), word) for word in DANGER_WORDS]
     return (
         notes.withColumn("lowered", F.lower(TEXT))
-        .withColumn("dangers", dangers)
+        .withColumn("dangers", F.array_compact(F.array(*dangers)))
         .select(
             *note_columns(notes),
             F.array_join(F.slice(findings, 1, MAX_FINDINGS), " | ").alias("key_findings"),
@@ -130,7 +132,12 @@ def with_key_findings(notes: DataFrame) -> DataFrame:
 
 
 def note_extractive_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None, sentences: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    sentences: int = 4,
 ) -> DataFrame:
     """Summarise all notes, or one day's, by their most representative sentences, in ``note_summaries``."""
     stop_words = read_vocabulary(spark, data_dir).of_kind("stop_word").phrases

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -164,9 +164,11 @@ def meet(
     # One row per cell, so the size of this broadcast is bounded by ``MAX_CELLS``.
     shares = F.broadcast(visitors.groupBy("space", "cell").agg(F.ceil(F.count("*") / crowd).alias("shares")))
 
-    def grouped(rows: DataFrame, share):
+    def grouped(rows: DataFrame, share: Column) -> GroupedData:
         in_shares = rows.join(shares, ["space", "cell"]).withColumn("share", share)
-        return in_shares.select(*(F.col(name).alias(name) for name in in_shares.columns)).groupBy("space", "cell", "share")
+        # Both sides may stem from one table, and a cogroup can only tell their columns apart under fresh aliases.
+        aliased = in_shares.select(*(F.col(name).alias(name) for name in in_shares.columns))
+        return aliased.groupBy("space", "cell", "share")
 
     own_share = F.pmod(F.xxhash64(*visitors.columns), F.col("shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))

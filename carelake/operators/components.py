@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("end")) for end in edges.columns))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
+    ends = [F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("end")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").end.alias("component"))
 
 

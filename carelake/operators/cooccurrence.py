@@ -7,7 +7,7 @@ from carelake.operators.reporting import top_rows
 from carelake.sources.workspace import small_table, stage
 
 # How many of the commonest items are tried first.
-LEADING_ITEMS = 63
+LEADING_ITEMS = 64
 
 
 def top_pairs(rows: DataFrame, owner: str, item: str, count: int, leading: int = LEADING_ITEMS) -> DataFrame:
@@ -17,17 +17,16 @@ def top_pairs(rows: DataFrame, owner: str, item: str, count: int, leading: int =
     is widened until the next item is too rare to enter the list. An owner with a great many items, such as a
     placeholder id, thus adds no more work than any other.
     """
-    held = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
-    held = stage(held.distinct())
-    supports = held.groupBy("item").agg(F.count("*").alias("owners"))
+    held = stage(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct())
+    commonest_first = held.groupBy("item").agg(F.count("*").alias("owners")).orderBy(F.desc("owners"), "item")
     while True:
-        commonest = top_rows(supports, leading + 1, "owners", "item").collect()
-        pairs = _pair_counts(held.where(F.col("item").isin([row.item for row in commonest[:leading]])))
+        pairs = _pair_counts(held.join(commonest_first.limit(leading), "item", "left_semi"))
         best = top_rows(pairs, count, "owners", "first", "second")
-        if len(commonest) <= leading:
+        first_left_out = commonest_first.offset(leading).first()
+        if first_left_out is None:
             return best
         found = best.collect()
-        if len(found) == count and found[-1].owners > commonest[-1].owners:
+        if len(found) == count and found[-1].owners > first_left_out.owners:
             return small_table(rows.sparkSession, found, best.schema)
         leading *= 4
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelake.functions.numeric import first_match
 from carelake.operators import cells
 from carelake.operators.cells import CELL_ROWS, SplitTree, locations_of, squared_distances
 from carelake.operators.components import connected_components
@@ -86,9 +85,10 @@ def _roles(visits: DataFrame, min_points: int) -> DataFrame:
         .groupBy(F.col("source").alias("node"))
         .agg(F.min(F.coalesce("component", "target")).alias("cluster_id"))
     )
-    role = first_match([(F.col("cluster_id").isNull(), "noise")], "border")
+    role = F.when(F.col("cluster_id").isNull(), "noise").otherwise("border")
+    others = sparse.join(borders, "node", "left").select("node", "cluster_id", role.alias("point_role"))
     cores = clusters.toDF("node", "cluster_id").withColumn("point_role", F.lit("core"))
-    return cores.unionByName(sparse.join(borders, "node", "left").select("node", "cluster_id", role.alias("point_role")))
+    return cores.unionByName(others)
 
 
 def _chunk_rows(columns: int) -> int:

@@ -63,7 +63,7 @@ def nearest_points(
 
 
 def _squared_radius(distance: np.ndarray, locations: np.ndarray, decimals: int | None) -> np.ndarray:
-    """Slightly more than the squared Euclidean length of a distance, to take in all that rounds to it."""
+    """Slightly more than the squared Euclidean length of a distance, to take in all that is rounded to it."""
     rounding = 0.0 if decimals is None else 10.0**-decimals
     return (distance + rounding) * locations.shape[1] * (1 + 1e-12)
 

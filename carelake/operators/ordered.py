@@ -59,7 +59,7 @@ def running_totals(
     block: Column,
     amounts: Sequence[str],
 ) -> DataFrame:
-    """For each amount add ``<amount>_so_far``, its sum up to and including the row, and the key's ``<amount>_total``."""
+    """For each amount add ``<amount>_so_far``, its sum up to and with the row, and the key's ``<amount>_total``."""
     blocked = _in_blocks(rows, keys, block)
     block_sums = blocked.groupBy(_BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
     carried = block_sums.select(

@@ -42,7 +42,8 @@ class HistoryTable:
 def latest_cover(claims: DataFrame) -> DataFrame:
     """The cover on each patient's latest submitted claim."""
     precedence = ["submission_date", "claim_id"]
-    return greatest_per_key(claims.select("patient_id", *precedence, *COVER), ["patient_id"], precedence).drop(*precedence)
+    latest = greatest_per_key(claims.select("patient_id", *precedence, *COVER), ["patient_id"], precedence)
+    return latest.drop(*precedence)
 
 
 def patient_history_scd2(
@@ -61,4 +62,5 @@ def patient_history_scd2(
         batch = claims if year == first_year else claims.where(submitted >= date(year, 1, 1))
         batch = batch if year == last_year else batch.where(submitted < year_end)
         history.merge(latest_cover(batch), year_end)
-    return history.read().select("patient_id", "scd_version", *COVER, "scd_valid_from", "scd_valid_to", "scd_is_current")
+    validity = ("scd_valid_from", "scd_valid_to", "scd_is_current")
+    return history.read().select("patient_id", "scd_version", *COVER, *validity)

@@ -15,7 +15,8 @@ def export_and_reload(rows: DataFrame, table: str, output_dir: str) -> DataFrame
 
     def round_trip(file_format: str) -> DataFrame:
         write_table(rows, f"{output_dir}/{file_format}/{table}", file_format)
-        return read_raw(spark, f"{output_dir}/{file_format}", table).select(F.lit(file_format).alias("source_format"), "*")
+        reloaded = read_raw(spark, f"{output_dir}/{file_format}", table)
+        return reloaded.select(F.lit(file_format).alias("source_format"), "*")
 
     return union_all(for_each(spark, round_trip, FORMATS))
 

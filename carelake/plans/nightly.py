@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ from carelake.sources.workspace import output_folder, small_table
 
 log = logging.getLogger(__name__)
 
-# A table is written in a later stage than the tables it refers to.
+# Each table's stage. A table is written in a later stage than the tables it refers to.
 STAGES = {
-    1: ("patients",),
-    2: ("admissions", "appointments", "insurance_claims", "emergency_visits"),
-    3: ("diagnoses", "lab_results", "billing", "clinical_notes", "icu_vitals"),
+    **dict.fromkeys(["patients", "hospitals", "departments", "doctors"], 1),
+    **dict.fromkeys(["admissions", "appointments", "insurance_claims", "emergency_visits"], 2),
+    **dict.fromkeys(["diagnoses", "lab_results", "prescriptions", "billing", "clinical_notes", "icu_vitals"], 3),
 }
 
 CLEANERS = {
@@ -41,6 +42,12 @@ class QualityGateError(RuntimeError):
     """Quality checks failed and the run was told to halt on that."""
 
 
+class _Load(NamedTuple):
+    table: str
+    rows_read: int
+    stored: DataFrame
+
+
 def daily_batch_run(
     spark: SparkSession,
     data_dir: str,
@@ -61,22 +68,12 @@ def daily_batch_run(
 
     status = {"as_of": as_of, "tables": tables}
     files.write_json(spark, f"{folder}/{STATUS_FILE}", {**status, "state": "running"})
-    loads, written_ids = [], []
-    for stage, in_stage in STAGES.items():
-        due = [name for name in in_stage if name in tables]
-        promoted = for_each(spark, lambda name: _promote(spark, data_dir, folder, name, as_of), due)
-        for name, (rows_read, written) in zip(due, promoted):
-            loads.append((name, name in CLEANERS, stage, rows_read))
-            written_ids.append(written.select(F.lit(name), F.col(key_column(name)).cast("string")).toDF("table_name", "id"))
+    loads = []
+    for stage in sorted(set(STAGES.values())):
+        due = [name for name in tables if STAGES[name] == stage]
+        loads += for_each(spark, lambda name: _promote(spark, data_dir, folder, name, as_of), due)
     files.write_json(spark, f"{folder}/{STATUS_FILE}", {**status, "state": "complete"})
-
-    read = small_table(spark, loads, "table_name string, cleaned boolean, stage int, rows_read bigint")
-    stored = (
-        union_all(written_ids)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("rows_written"), F.count_distinct("id").alias("distinct_ids"))
-    )
-    return align_summaries([read, stored], "table_name").fillna(0)
+    return _reconcile(spark, loads)
 
 
 def is_complete(spark: SparkSession, output_dir: str, as_of: date, tables: Sequence[str] = CORE_TABLES) -> bool:
@@ -85,20 +82,20 @@ def is_complete(spark: SparkSession, output_dir: str, as_of: date, tables: Seque
     if not files.exists(spark, path):
         return False
     status = files.read_json(spark, path)
-    return status["state"] == "complete" and status["as_of"] == as_of.isoformat() and set(tables) <= set(status["tables"])
+    is_done = status["state"] == "complete" and status["as_of"] == as_of.isoformat()
+    return is_done and set(tables) <= set(status["tables"])
 
 
 def _tables_to_load(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    known = [name for in_stage in STAGES.values() for name in in_stage]
     if table != "all":
-        if table not in known:
-            raise ValueError(f"The nightly run has no table {table}; choose from {', '.join(known)} or all")
+        if table not in STAGES:
+            raise ValueError(f"The nightly run has no table {table}; choose from {', '.join(STAGES)} or all")
         require_tables(spark, data_dir, list(dict.fromkeys([*CORE_TABLES, table])))
         return [table]
     require_tables(spark, data_dir, CORE_TABLES)
-    delivered = [name for name in known if has_table(spark, data_dir, name)]
-    for name in sorted(set(known) - set(delivered)):
-        log.warning("No %s in %s; its processed table is left as it is", name, data_dir)
+    delivered = [name for name in STAGES if has_table(spark, data_dir, name)]
+    if absent := [name for name in STAGES if name not in delivered]:
+        log.info("Not in %s, so not loaded: %s", data_dir, ", ".join(absent))
     return delivered
 
 
@@ -113,12 +110,29 @@ def _check_quality(spark: SparkSession, data_dir: str, folder: str, as_of: date,
         log.warning("Loading despite failed quality checks: %s", failed)
 
 
-def _promote(spark: SparkSession, data_dir: str, folder: str, table: str, as_of: date) -> tuple[int, DataFrame]:
-    """Write one processed table. Returns the raw rows counted on the way, and the table as stored."""
+def _promote(spark: SparkSession, data_dir: str, folder: str, table: str, as_of: date) -> _Load:
+    """Write one processed table, counting the raw rows on the way."""
     counted = Observation()
-    rows = (read_table if table in CLEANERS else read_raw)(spark, data_dir, table)
+    rows = (read_table if table in CLEANERS else read_raw)(spark, data_dir, table, keep_others=True)
     rows = rows.observe(counted, F.count("*").alias("rows"))
     if table in CLEANERS:
         rows = CLEANERS[table](rows, as_of)
-    written = store_patients(rows, folder) if table == "patients" else store(rows, f"{folder}/{table}")
-    return counted.get["rows"], written
+    stored = store_patients(rows, folder) if table == "patients" else store(rows, f"{folder}/{table}")
+    return _Load(table, counted.get["rows"], stored)
+
+
+def _reconcile(spark: SparkSession, loads: Sequence[_Load]) -> DataFrame:
+    """Set the rows that were read against the rows and distinct ids that the stored tables hold."""
+    read = small_table(
+        spark,
+        [(load.table, load.table in CLEANERS, STAGES[load.table], load.rows_read) for load in loads],
+        "table_name string, cleaned boolean, stage int, rows_read bigint",
+    )
+    ids = union_all(
+        load.stored.select(F.lit(load.table), F.col(key_column(load.table)).cast("string")).toDF("table_name", "id")
+        for load in loads
+    )
+    written = ids.groupBy("table_name").agg(
+        F.count("*").alias("rows_written"), F.count_distinct("id").alias("distinct_ids")
+    )
+    return align_summaries([read, written], "table_name").fillna(0)

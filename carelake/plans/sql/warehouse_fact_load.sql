@@ -8,7 +8,8 @@ WITH stays AS (
 SELECT 'admissions' AS table_name, admission_id AS row_id, 'length_of_stay' AS column_name, los AS derived_value
 FROM stays
 UNION ALL
-SELECT DISTINCT 'emergency_visits', visit_id, 'total_ed_minutes', trunc(epoch(discharge_datetime - arrival_datetime) / 60)
+SELECT DISTINCT 'emergency_visits', visit_id, 'total_ed_minutes',
+    trunc(epoch(discharge_datetime - arrival_datetime) / 60)
 FROM emergency_visits
 UNION ALL
 SELECT 'bed_utilization', bed_id, 'cleaning_minutes', trunc(epoch(cleaning_end - cleaning_start) / 60)

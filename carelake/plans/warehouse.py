@@ -48,7 +48,9 @@ def _typed_facts(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFr
     return rows, []
 
 
-def warehouse_fact_load(spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def warehouse_fact_load(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Reload five fact tables with their derived columns, and list every derived value as stored.
 
     ``target`` is a folder or a JDBC URL.
@@ -104,7 +106,15 @@ def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
         upsert_lab_results(table, accepted.where(~F.col("corrected")))
         upsert_lab_results(table, accepted.where("corrected"))
 
-    concurrently(spark, load_deliveries, lambda: write_table(checked.where(is_rejected), f"{folder}/lab_results_rejected"))
+    concurrently(
+        spark, load_deliveries, lambda: write_table(checked.where(is_rejected), f"{folder}/lab_results_rejected")
+    )
     return table.read().select(
-        "result_id", "patient_id", "test_name", "result_numeric", "collection_datetime", "resulted_datetime", "corrected"
+        "result_id",
+        "patient_id",
+        "test_name",
+        "result_numeric",
+        "collection_datetime",
+        "resulted_datetime",
+        "corrected",
     )

@@ -34,7 +34,9 @@ _NUMBER_STRATEGIES = {
 }
 
 
-def impute(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = (), strategy: str = "median") -> DataFrame:
+def impute(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = (), strategy: str = "median"
+) -> DataFrame:
     """Fill numbers with their column's exact median, mean or commonest value, and categories with the commonest.
 
     Numbers become doubles. A column without any value stays null.
@@ -143,7 +145,9 @@ def vitals_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lab_knn_imputation(spark: SparkSession, data_dir: str, *, tests: Sequence[str] = IMPUTED_TESTS, k: int = 5) -> DataFrame:
+def lab_knn_imputation(
+    spark: SparkSession, data_dir: str, *, tests: Sequence[str] = IMPUTED_TESTS, k: int = 5
+) -> DataFrame:
     """Each patient's greatest value of some lab tests, with missing ones filled from the most similar patients."""
     greatest = lab_profiles(read_table(spark, data_dir, "lab_results"), tests, F.max)
     return impute_from_neighbours(greatest, "patient_id", [column_for(test) for test in tests], k)

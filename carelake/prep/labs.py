@@ -11,15 +11,18 @@ def column_for(test: str) -> str:
     return test.lower().replace(" ", "_")
 
 
+def value_of(test: str) -> Column:
+    """The numeric result of rows that report the test, and null for all others."""
+    return F.when(F.col("test_name") == test, F.col("result_numeric"))
+
+
 def lab_profiles(
     labs: DataFrame, tests: Sequence[str], aggregate: Callable[[Column], Column] = F.avg, min_tests: int = 1
 ) -> DataFrame:
     """One row per patient who has values of at least ``min_tests`` of the tests, with an aggregate of each."""
-    values = [aggregate(F.when(F.col("test_name") == test, F.col("result_numeric"))) for test in tests]
-    names = [column_for(test) for test in tests]
     return (
         labs.where(F.col("test_name").isin(*tests) & F.col("patient_id").isNotNull())
         .groupBy("patient_id")
-        .agg(*(value.alias(name) for value, name in zip(values, names)))
-        .dropna(subset=names, thresh=min_tests)
+        .agg(*(aggregate(value_of(test)).alias(column_for(test)) for test in tests))
+        .dropna(subset=[column_for(test) for test in tests], thresh=min_tests)
     )

@@ -44,7 +44,9 @@ def lab_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return principal_components(standard_profiles(read_table(spark, data_dir, "lab_results")), _PROFILE_COLUMNS)
 
 
-def lab_phenotype_clusters(spark: SparkSession, data_dir: str, *, radius: float = 1.5, min_patients: int = 5) -> DataFrame:
+def lab_phenotype_clusters(
+    spark: SparkSession, data_dir: str, *, radius: float = 1.5, min_patients: int = 5
+) -> DataFrame:
     """Find dense groups of patients with like standardised lab profiles, and leave the rest as noise."""
     profiles = standard_profiles(read_table(spark, data_dir, "lab_results"))
     return dbscan(profiles.withColumn("location", F.array(*_PROFILE_COLUMNS)), "patient_id", radius, min_patients)

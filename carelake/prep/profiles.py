@@ -48,7 +48,7 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def histograms(rows: DataFrame, measures: Mapping[str, Column], bins: int) -> DataFrame:
-    """The ``row_count`` of each non-empty one of equal bins (``bucket``) from a measure's least to its greatest value."""
+    """The ``row_count`` of each non-empty ``bucket``, of equal bins from a measure's least to its greatest value."""
     values = stack_columns(rows.withColumns(dict(measures)), list(measures)).dropna()
     # One row per measure.
     ranges = F.broadcast(values.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high")))

@@ -54,7 +54,10 @@ def outlier_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cap_and_scale(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Flag and cap outliers, and rescale the uncapped value three ways, by the statistics of its group."""
     spreads = rows.groupBy(group).agg(
-        F.avg(value).alias("mean"), _deviation(value).alias("deviation"), F.min(value).alias("low"), F.max(value).alias("high")
+        F.avg(value).alias("mean"),
+        _deviation(value).alias("deviation"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
     statistics = align_summaries([spreads, _with_fences(percentiles(rows, [group], value, QUARTILES))], group)
     own = F.col(value)

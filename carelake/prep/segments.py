@@ -51,14 +51,15 @@ def segment_features(patients: DataFrame, admissions: DataFrame, labs: DataFrame
 
 
 def try_cluster_counts(vectors: DataFrame, most: int, seed: int) -> list[Clustering]:
-    """Fit k-means to the ``features`` column for each count from 2, at once. Those that leave a cluster empty drop out."""
+    """Fit k-means to the ``features`` column for every count from 2 that leaves no cluster empty, at once."""
     counts = range(2, vectors.select("features").distinct().limit(most).count() + 1)
 
     def fit(k: int) -> Clustering | None:
         model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors)
         if min(model.summary.clusterSizes) == 0:
             return None
-        return Clustering(k, model.summary.trainingCost, ClusteringEvaluator().evaluate(model.transform(vectors)), model)
+        silhouette = ClusteringEvaluator().evaluate(model.transform(vectors))
+        return Clustering(k, model.summary.trainingCost, silhouette, model)
 
     return list(filter(None, for_each(vectors.sparkSession, fit, counts)))
 
@@ -91,7 +92,8 @@ def patient_segmentation(
     assigned = assigned.withColumns({"best_k": F.lit(best.k if best else 1), "cluster": F.col("prediction")})
     stored = store(assigned.drop("features", "prediction"), f"{folder}/segment_assignments")
 
-    profiles = stored.groupBy("cluster").agg(F.count("*").alias("patients"), *(F.avg(name).alias(name) for name in names))
+    means = [F.avg(name).alias(name) for name in names]
+    profiles = stored.groupBy("cluster").agg(F.count("*").alias("patients"), *means)
     write_table(profiles, f"{folder}/segment_profiles", "csv")
     report = [{"k": each.k, "inertia": each.inertia, "silhouette": each.silhouette} for each in tried]
     files.write_json(spark, f"{folder}/segment_counts.json", report)

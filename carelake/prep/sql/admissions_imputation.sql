@@ -14,7 +14,9 @@ SELECT
     coalesce(actual_cost, median(actual_cost) OVER ()) AS actual_cost,
     coalesce(insurance_approved_cost, median(insurance_approved_cost) OVER ()) AS insurance_approved_cost,
     coalesce(ward, (SELECT commonest FROM modes WHERE column_name = 'ward')) AS ward,
-    coalesce(admission_source, (SELECT commonest FROM modes WHERE column_name = 'admission_source')) AS admission_source,
-    coalesce(discharge_status, (SELECT commonest FROM modes WHERE column_name = 'discharge_status')) AS discharge_status,
+    coalesce(admission_source, (SELECT commonest FROM modes WHERE column_name = 'admission_source'))
+        AS admission_source,
+    coalesce(discharge_status, (SELECT commonest FROM modes WHERE column_name = 'discharge_status'))
+        AS discharge_status,
     coalesce(drg_code, (SELECT commonest FROM modes WHERE column_name = 'drg_code')) AS drg_code
 FROM admissions

@@ -26,7 +26,8 @@ donations AS (
 filled AS (
     SELECT patient_id, test_name, amount AS own, coalesce(amount, donated, overall) AS amount
     FROM slots
-    LEFT JOIN (SELECT patient_id, test_name, avg(amount) AS donated FROM donations GROUP BY ALL) USING (patient_id, test_name)
+    LEFT JOIN (SELECT patient_id, test_name, avg(amount) AS donated FROM donations GROUP BY ALL)
+        USING (patient_id, test_name)
     LEFT JOIN (SELECT test_name, avg(amount) AS overall FROM known GROUP BY ALL) USING (test_name)
 )
 SELECT

@@ -3,10 +3,12 @@ WITH profiles AS (
     FROM (UNPIVOT (SELECT {type: typeof(min(COLUMNS(*))), known: count(COLUMNS(*)), rows: count(*)} FROM patients) ON *)
     UNION ALL
     SELECT 'admissions', *
-    FROM (UNPIVOT (SELECT {type: typeof(min(COLUMNS(*))), known: count(COLUMNS(*)), rows: count(*)} FROM admissions) ON *)
+    FROM (UNPIVOT (SELECT {type: typeof(min(COLUMNS(*))), known: count(COLUMNS(*)), rows: count(*)}
+        FROM admissions) ON *)
     UNION ALL
     SELECT 'lab_results', *
-    FROM (UNPIVOT (SELECT {type: typeof(min(COLUMNS(*))), known: count(COLUMNS(*)), rows: count(*)} FROM lab_results) ON *)
+    FROM (UNPIVOT (SELECT {type: typeof(min(COLUMNS(*))), known: count(COLUMNS(*)), rows: count(*)}
+        FROM lab_results) ON *)
 )
 SELECT
     table_name,

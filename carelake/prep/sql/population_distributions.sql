@@ -11,12 +11,14 @@ numbers(measure, amount) AS (
 ),
 buckets(measure, bucket) AS (
     SELECT measure, least(30 * (amount - low) // greatest(high - low, 1), 29)::VARCHAR
-    FROM numbers JOIN (SELECT measure, min(amount) AS low, max(amount) AS high FROM numbers GROUP BY ALL) USING (measure)
+    FROM numbers JOIN (SELECT measure, min(amount) AS low, max(amount) AS high FROM numbers GROUP BY ALL)
+        USING (measure)
     UNION ALL SELECT 'gender', gender FROM patients
     UNION ALL SELECT 'insurance_plan_type', insurance_plan_type FROM patients
     UNION ALL SELECT 'admission_type', admission_type FROM admissions
 )
-SELECT measure, bucket, count(*) AS row_count, 100.0 * row_count / sum(row_count) OVER (PARTITION BY measure) AS share_pct
+SELECT measure, bucket, count(*) AS row_count,
+    100.0 * row_count / sum(row_count) OVER (PARTITION BY measure) AS share_pct
 FROM buckets
 WHERE bucket IS NOT NULL
 GROUP BY measure, bucket

@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 
 INVALID_VALUES_SHOWN = 5
 
-_RESULT_SCHEMA = "table_name string, check_name string, observed double, status string, threshold double, details string"
+_RESULT_SCHEMA = (
+    "table_name string, check_name string, observed double, status string, threshold double, details string"
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ def run_checks(rows: DataFrame, table: str, checks: Sequence[Check]) -> list[Che
         lambda: _measure(rows, [check for check in checks if check.needs_shuffle]),
     )
     measured = scanned | shuffled
-    return [_judge(rows, table, check, measured[check]) for check in checks]
+    return [_verdict(rows, table, check, measured[check]) for check in checks]
 
 
 def _measure(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, Row]:
@@ -53,7 +55,7 @@ def _measure(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, Row]:
     return dict(zip(checks, rows.agg(*map(measures, checks)).first())) if checks else {}
 
 
-def _judge(rows: DataFrame, table: str, check: Check, measured: Row) -> CheckResult:
+def _verdict(rows: DataFrame, table: str, check: Check, measured: Row) -> CheckResult:
     status = check.status(measured.observed)
     details = {name: value for name, value in (asdict(check) | measured.asDict()).items() if name != "observed"}
     if isinstance(check, ValueSet) and status == FAIL:
@@ -66,7 +68,7 @@ def run_suite(spark: SparkSession, data_dir: str, table: str, as_of: date) -> li
     """Check one raw table. A column that its files lack fails the checks that need it, and no others."""
     suite = SUITES[table]
     rows = (read_spread if suite.parses_payloads else read_table)(spark, data_dir, table)
-    present = set(find_table(spark, data_dir, table).stored_columns(spark))
+    present = set(find_table(spark, data_dir, table).stored_schema(spark).names)
     lacking = {check: sorted(set(suite.raw_columns(check)) - present) for check in suite.checks}
     results = run_checks(suite.derive(rows, as_of), table, [check for check in suite.checks if not lacking[check]])
     return results + [

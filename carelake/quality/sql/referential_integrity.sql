@@ -19,7 +19,8 @@ children(child_table, child_column, id) AS (
     UNION ALL SELECT 'clinical_notes', 'admission_id', admission_id FROM clinical_notes
 ),
 parents(child_column, id, known) AS (
-    SELECT 'patient_id', patient_id, true FROM patients UNION ALL SELECT 'admission_id', admission_id, true FROM admissions
+    SELECT 'patient_id', patient_id, true FROM patients UNION ALL SELECT 'admission_id', admission_id,
+        true FROM admissions
 )
 SELECT
     child_table,

@@ -1,12 +1,15 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
 import json
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def any_match(spark: SparkSession, glob: str) -> bool:
@@ -37,9 +40,19 @@ def any_match(spark: SparkSession, glob: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned table has been given any rows."""
+    return any_match(spark, f"{folder}/*=*")
+
+
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each data file at or under a path, listed only as far as the caller reads."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    listing = filesystem.listFiles(location, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(_HIDDEN):
+            yield status.getLen()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -77,8 +90,9 @@ def publish_next(spark: SparkSession, folder: str, document: Any) -> None:
 
 def read_latest(spark: SparkSession, folder: str) -> Any | None:
     """The last document of a series, if it has any."""
-    names = list_names(spark, folder)
-    return read_json(spark, f"{folder}/{names[-1]}") if names else None
+    filesystem, documents = _locate(spark, f"{folder}/*.json")
+    by_name = filesystem.globStatus(documents)
+    return read_json(spark, by_name[-1].getPath().toString()) if by_name else None
 
 
 class OwnedFolder:

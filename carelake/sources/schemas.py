@@ -57,6 +57,13 @@ SCHEMAS = {
     "bed_utilization": """
         bed_id string, hospital_id string, ward string, bed_type string, patient_id string, occupancy_status string,
         occupancy_start timestamp, occupancy_end timestamp, cleaning_start timestamp, cleaning_end timestamp""",
+    "hospitals": """
+        hospital_id string, hospital_name string, hospital_type string, network_id string, city string, state string,
+        total_beds bigint, icu_beds bigint, is_active boolean""",
+    "departments": "department_id string, hospital_id string, department_name string, is_active boolean",
+    "doctors": """
+        doctor_id string, hospital_id string, department_id string, first_name string, last_name string,
+        specialization string, joining_date string, is_active boolean""",
     "staff_schedule": """
         schedule_id string, employee_id string, hospital_id string, employee_type string, shift_type string,
         shift_date string, scheduled_hours bigint, actual_hours double, overtime_hours double, status string,
@@ -70,13 +77,13 @@ SCHEMAS = {
         image_count bigint, radiation_dose double, ai_confidence_score double, report_status string""",
     "prescriptions": """
         prescription_id string, patient_id string, admission_id string, doctor_id string, hospital_id string,
-        medication_name string, drug_class string, dosage string, route string, frequency string,
+        medication_name string, generic_name string, drug_class string, dosage string, route string, frequency string,
         start_date string, end_date string, days_supply bigint, controlled_substance boolean,
         prescription_status string""",
     "procedures": """
         procedure_id string, patient_id string, doctor_id string, hospital_id string, cpt_code string,
-        procedure_name string, procedure_date string, duration_minutes bigint, outcome string,
-        complication_flag boolean, facility_fee double, physician_fee double""",
+        procedure_name string, procedure_category string, procedure_date string, duration_minutes bigint,
+        outcome string, complication_flag boolean, facility_fee double, physician_fee double""",
     "wearable_data": """
         device_id string, timestamp string, patient_id string, device_type string, steps bigint,
         calories_burned bigint, heart_rate bigint, sleep_hours double, spo2 double, blood_glucose double""",

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from carelake.functions.numeric import finite
 from carelake.session import use_utc
@@ -25,7 +26,7 @@ _TIME_WITH_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # is something else than empty text, so it gets one made of Unicode non-characters, which no file holds.
 READ_OPTIONS = {
     "parquet": {},
-    "csv": {"header": True, "multiLine": True, "escape": '"', "nullValue": "\ufdd0null\ufdd0"},
+    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\ufdd0null\ufdd0"},
     "json": {},
 }
 WRITE_OPTIONS = {
@@ -58,20 +59,46 @@ class TableLocation:
         own_files = {"pathGlobFilter": f"*.{self.file_format}*"} if self.mixed_folder else {}
         return READ_OPTIONS[self.file_format] | own_files
 
-    def stored_columns(self, spark: SparkSession) -> list[str]:
-        """The columns that the files really have, whatever is declared."""
-        return spark.read.load(self.path, self.file_format, **self.options).columns
+    def stored_schema(self, spark: SparkSession) -> StructType:
+        """The columns that the files really have, from one Parquet footer or CSV header."""
+        return spark.read.load(self.path, self.file_format, **self.options).schema
 
-    def load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: str) -> DataFrame:
-        """The declared columns, found by name. One that the files lack is null."""
+    def load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: str, keep_others: bool = False
+    ) -> DataFrame:
+        """The declared columns with their declared types, followed by any others if ``keep_others``.
+
+        Feeds differ: a column that the files lack is null, and one stored as another type, such as a date as
+        text, is converted.
+        """
         use_utc(spark)
-        if self.file_format != "csv":
-            return reader.load(self.path, self.file_format, schema, **self.options)
-        # Spark applies a schema to CSV by position, so the declared types are put in the order of the header.
         declared = StructType.fromDDL(schema)
-        header = self.stored_columns(spark)
-        stored = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-        return reader.load(self.path, "csv", StructType(stored), enforceSchema=False, **self.options).to(declared)
+        if self.file_format == "json":
+            return reader.load(self.path, "json", declared, **self.options)
+        readable = StructType([self._read_as(spark, field, declared) for field in self.stored_schema(spark)])
+        rows = reader.load(self.path, self.file_format, readable, **self.options)
+        if readable == declared:
+            return rows
+        conformed = [
+            (F.col(field.name) if field.name in readable.names else F.lit(None))
+            .try_cast(field.dataType)
+            .alias(field.name)
+            for field in declared
+        ]
+        return rows.select(*conformed, *(name for name in readable.names if keep_others and name not in declared.names))
+
+    def _read_as(self, spark: SparkSession, stored: StructField, declared: StructType) -> StructField:
+        """The declared field where the reader itself can deliver it, which lets filters on it reach the scan."""
+        if stored.name not in declared.names:
+            return stored
+        wanted = declared[stored.name]
+        is_direct = (
+            self.file_format == "csv"
+            or stored.dataType == wanted.dataType
+            or (stored.dataType, wanted.dataType) == (TimestampNTZType(), TimestampType())
+            or files.any_match(spark, f"{self.path}/{stored.name}=*")
+        )
+        return wanted if is_direct else stored
 
 
 def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
@@ -81,7 +108,7 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
         for file_format in FORMATS:
             if files.any_match(spark, f"{folder}/[^_.]*.{file_format}*"):
                 return TableLocation(folder, file_format, mixed_folder=True)
-        if files.any_match(spark, f"{folder}/*=*"):
+        if files.has_partitions(spark, folder):
             return TableLocation(folder, "parquet")
     for file_format in FORMATS:
         if files.exists(spark, f"{folder}.{file_format}"):
@@ -104,21 +131,25 @@ def require_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) ->
         raise MissingTableError(f"Missing from {data_dir}: {', '.join(missing)}")
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
-    """A table exactly as stored, under its declared schema."""
-    return find_table(spark, data_dir, table).load(spark, spark.read, schema or SCHEMAS[table])
+def read_raw(
+    spark: SparkSession, data_dir: str, table: str, schema: str | None = None, *, keep_others: bool = False
+) -> DataFrame:
+    """A table's values as stored, under its declared schema. Jobs that copy tables ``keep_others`` columns too."""
+    return find_table(spark, data_dir, table).load(spark, spark.read, schema or SCHEMAS[table], keep_others)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
-    """A table under its declared schema, with NaN and infinity read as the missing values they stand for."""
-    rows = read_raw(spark, data_dir, table, schema)
+def read_table(spark: SparkSession, data_dir: str, table: str, *, keep_others: bool = False) -> DataFrame:
+    """``read_raw``, with NaN and infinity read as the missing values they stand for."""
+    rows = read_raw(spark, data_dir, table, keep_others=keep_others)
     doubles = {name: finite(name) for name, data_type in rows.dtypes if data_type == "double"}
     return rows.withColumns(doubles) if doubles else rows
 
 
 def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
     """Whether the files are so small that Spark would read them with fewer tasks than it has cores."""
-    return files.size_in_bytes(spark, path) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    cores = spark.sparkContext.defaultParallelism
+    tasks_so_far = accumulate(1 + size // _SMALLEST_SPLIT_BYTES for size in files.file_sizes(spark, path))
+    return all(tasks < cores for tasks in tasks_so_far)
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -141,7 +172,7 @@ def delivered_once(rows: DataFrame, table: str, *columns: str) -> DataFrame:
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that a large partition is written by many tasks and a small one by one, in files of a good size."""
+    """Arrange rows so that a large partition is written by many tasks and a small one by one."""
     return rows.hint("rebalance", *map(F.col, partition_by))
 
 

@@ -41,7 +41,12 @@ def _combine_vitals(summaries: DataFrame) -> DataFrame:
 
 
 def icu_stream_live_windows(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Keep five-minute vitals per hospital in ``icu_board``. A reading counts however late it arrives."""
     board = StreamOutput(output_folder(spark, output_dir), "icu_board", 10, live)

@@ -61,7 +61,12 @@ def feed_landing(
 
 
 def emergency_stream_landing(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Land the emergency visit feed, and return each visit once with the minutes it took."""
     visits = land(spark, source, FEEDS["emergency_visits"], output_folder(spark, output_dir), max_messages, live)

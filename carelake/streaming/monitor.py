@@ -89,7 +89,7 @@ class MonitorService:
 
     def _stored(self, output: StreamOutput, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         schema = compute(self.messages).schema
-        if not files.list_names(self.spark, output.path):
+        if not files.exists(self.spark, output.path):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(output.path).select(schema.names)
 
@@ -102,7 +102,12 @@ def _service(
 
 
 def icu_monitor(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Run the whole monitoring service, and count what its tables hold per hospital when it ends."""
     service = _service(spark, source, output_dir, max_messages, live)
@@ -111,7 +116,12 @@ def icu_monitor(
 
 
 def icu_stream_ingest(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Append every monitor message to ``icu_readings``, decoded and stored by hospital, and return its vitals."""
     service = _service(spark, source, output_dir, max_messages, live)
@@ -122,7 +132,12 @@ def icu_stream_ingest(
 
 
 def icu_stream_alerts(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Append an alert to ``icu_alerts`` for every vital sign past a threshold, and notify of critical ones."""
     service = _service(spark, source, output_dir, max_messages, live)
@@ -131,7 +146,12 @@ def icu_stream_alerts(
 
 
 def icu_stream_rolling_vitals(
-    spark: SparkSession, source: str, *, output_dir: str | None = None, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output_dir: str | None = None,
+    max_messages: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Append each patient's five-minute sliding statistics to ``icu_windows`` as the windows close."""
     service = _service(spark, source, output_dir, max_messages, live)

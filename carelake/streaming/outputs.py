@@ -49,7 +49,7 @@ class StreamOutput:
         def land(batch: DataFrame, _: int) -> None:
             spark = batch.sparkSession
             fresh = batch.dropDuplicates(list(key))
-            if files.list_names(spark, self.path):
+            if files.has_partitions(spark, self.path):
                 first, last = (batch.agg(bound(time)).scalar() for bound in (F.min, F.max))
                 landed = spark.read.schema(batch.schema).parquet(self.path)
                 nearby = landed.where(F.col(time).between(first, last) | F.col(time).isNull())

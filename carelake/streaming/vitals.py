@@ -81,5 +81,6 @@ def vitals_windows(messages: DataFrame, length: str = "5 minutes", slide: str =
         readings.withWatermark("event_timestamp", LATE_READINGS_WAIT)
         .groupBy(F.window("event_timestamp", length, slide), *BEDSIDE)
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *BEDSIDE, *statistics)
+        .select("window.*", *BEDSIDE, *statistics)
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )

@@ -1,4 +1,4 @@
-"""Judging a synthetic table: how close its rows come to real ones, and how alike the distributions are."""
+"""Assessing a synthetic table: how close its rows come to real ones, and how alike the distributions are."""
 
 from collections.abc import Sequence
 
@@ -23,21 +23,25 @@ PASSING_PRIVACY_SCORE = 50
 def ks_statistics(real: DataFrame, synthetic: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Per column, the exact greatest gap between the two tables' empirical distribution functions."""
     both = real.select(*columns, F.lit(True).alias("label")).union(synthetic.select(*columns, F.lit(False)))
-    totals = class_totals(stack_columns(both, columns, keep=["label"]).withColumnRenamed("value", "score"), ["column_name"])
+    values = stack_columns(both, columns, keep=["label"]).withColumnRenamed("value", "score")
+    totals = class_totals(values, ["column_name"])
     gap = F.try_divide("positives_so_far", "positives_total") - F.try_divide("negatives_so_far", "negatives_total")
     return dict.fromkeys(columns) | dict(totals.groupBy("column_name").agg(F.max(F.abs(gap))).collect())
 
 
-def distances_to_real(real: DataFrame, synthetic: DataFrame, columns: Sequence[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+def distances_to_real(
+    real: DataFrame, synthetic: DataFrame, columns: Sequence[str], cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """Each distinct synthetic row's ``copies`` and Euclidean ``distance`` to the nearest real row.
 
     Columns are standardised by the real rows' mean and population deviation.
     """
     scales = real.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    location = F.array(*((F.col(name) - (mean or 0.0)) / (deviation or 1.0) for name, (mean, deviation) in zip(columns, scales)))
+    scaled = [(F.col(name) - (mean or 0.0)) / (deviation or 1.0) for name, (mean, deviation) in zip(columns, scales)]
 
     def distinct_locations(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*columns).agg(F.lit(0).alias("space"), location.alias("location"), F.count("*").alias("copies"))
+        distinct = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+        return distinct.withColumns({"space": F.lit(0), "location": F.array(*scaled)})
 
     queries = distinct_locations(synthetic).select("space", "location", F.struct(*columns, "copies").alias("query"))
     points = distinct_locations(real).select("space", "location", F.lit(0).alias("point_id"), F.lit(0).alias("point"))
@@ -45,17 +49,21 @@ def distances_to_real(real: DataFrame, synthetic: DataFrame, columns: Sequence[s
     return nearest.select("query.copies", F.sqrt(F.col("distance") * len(columns)).alias("distance"))
 
 
-def privacy_report(real: DataFrame, synthetic: DataFrame, columns: Sequence[str], output_dir: str | None = None) -> DataFrame:
+def privacy_report(
+    real: DataFrame, synthetic: DataFrame, columns: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
     """One row on privacy and fidelity over numeric columns, where null counts as 0; also ``privacy_report.json``."""
     spark = real.sparkSession
-    real, synthetic = (rows.select(*(or_zero(name).cast("double").alias(name) for name in columns)) for rows in (real, synthetic))
+    numbers = [or_zero(name).cast("double").alias(name) for name in columns]
+    real, synthetic = real.select(numbers), synthetic.select(numbers)
 
     def closeness() -> dict:
         copies, distance = F.col("copies"), F.col("distance")
+        too_close = F.when(distance < HIGH_RISK_DISTANCE, copies).otherwise(0)
         summary = distances_to_real(real, synthetic, columns).agg(
             (F.sum(copies * distance) / F.sum(copies)).alias("avg_nn_distance"),
             F.min(distance).alias("min_nn_distance"),
-            percent(F.sum(F.when(distance < HIGH_RISK_DISTANCE, copies).otherwise(0)), F.sum(copies)).alias("high_risk_pct"),
+            percent(F.sum(too_close), F.sum(copies)).alias("high_risk_pct"),
         )
         return summary.first().asDict()
 

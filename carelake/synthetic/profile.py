@@ -51,7 +51,8 @@ def fit_profile(rows: DataFrame, numbers: Sequence[str], categories: Sequence[st
         return F.struct(F.avg(name), F.stddev_samp(name), F.min(name), F.max(name), null_rate)
 
     pairs = list(combinations(range(len(numbers)), 2))
-    summary = rows.agg(F.count("*"), F.array(*(correlation(numbers[i], numbers[j]) for i, j in pairs)), *map(statistics, numbers))
+    correlations = F.array(*(correlation(numbers[i], numbers[j]) for i, j in pairs))
+    summary = rows.agg(F.count("*"), correlations, *map(statistics, numbers))
     (count, pairwise, *per_column), tails, frequencies = concurrently(
         rows.sparkSession,
         summary.first,
@@ -106,7 +107,10 @@ def draw_rows(spark: SparkSession, profile: Profile, count: int, seed: int, stre
     mixing = axes * np.sqrt(variances.clip(min=0)) @ axes.T
     mixing /= np.linalg.norm(mixing, axis=1, keepdims=True)
 
-    noise = {f"_normal_{name}": standard_normal("sample_id", seed=seed, stream=f"{stream}/{name}") for name in profile.numbers}
+    noise = {
+        f"_normal_{name}": standard_normal("sample_id", seed=seed, stream=f"{stream}/{name}")
+        for name in profile.numbers
+    }
     chances = {f"_chance_{name}": chance(name) for name in profile.categories}
     values = []
     for weights, (name, number) in zip(mixing, profile.numbers.items()):

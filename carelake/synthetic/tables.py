@@ -18,7 +18,9 @@ from carelake.synthetic.network import draw_from_network, fit_network
 from carelake.synthetic.privacy import privacy_report
 from carelake.synthetic.profile import draw_rows, fit_profile
 
-PATIENT_CATEGORIES = ("gender", "ethnicity", "blood_group", "marital_status", "insurance_plan_type", "annual_income_band")
+PATIENT_CATEGORIES = (
+    "gender", "ethnicity", "blood_group", "marital_status", "insurance_plan_type", "annual_income_band"
+)
 
 # A cohort of at most this many patients is too small to imitate; the first patients of the register stand in.
 TOO_FEW_TO_IMITATE = 5
@@ -77,13 +79,15 @@ def synthetic_patients_network(
     return store(drawn, f"{folder}/synthetic_patients_network", "csv")
 
 
-def synthetic_admissions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def synthetic_admissions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Draw as many stays as there are, keeping the correlations of hours, days and costs.
 
     The statistics that they are drawn from are saved as ``admissions_profile.json``.
     """
-    whole_numbers = ["icu_hours", "expected_los_days"]
-    profile = fit_profile(read_table(spark, data_dir, "admissions"), [*whole_numbers, "actual_cost", "insurance_approved_cost"])
+    whole_numbers, costs = ["icu_hours", "expected_los_days"], ["actual_cost", "insurance_approved_cost"]
+    profile = fit_profile(read_table(spark, data_dir, "admissions"), whole_numbers + costs)
     files.write_json(spark, f"{output_folder(spark, output_dir)}/admissions_profile.json", asdict(profile))
     drawn = draw_rows(spark, profile, profile.rows, seed)
     return drawn.withColumns({name: F.round(name).cast("long") for name in whole_numbers})
@@ -92,7 +96,7 @@ def synthetic_admissions(spark: SparkSession, data_dir: str, *, output_dir: str
 def synthetic_admissions_review(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Draw synthetic stays and judge them against the real ones, before they are shared."""
+    """Draw synthetic stays and measure them against the real ones, before they are shared."""
     folder = output_folder(spark, output_dir)
     drawn = stage(synthetic_admissions(spark, data_dir, output_dir=folder, seed=seed))
     return privacy_report(read_table(spark, data_dir, "admissions"), drawn, drawn.columns[1:], folder)

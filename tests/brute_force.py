@@ -55,7 +55,9 @@ def risk_factors(text: str, terms: Sequence[dict]) -> list[tuple]:
     cues = ("denies", "denied", "no ", "not ", "without", "negative for", "absence of", "rules out")
     rows = []
     for factor in {term["concept"] for term in terms if term["kind"] == "risk_factor"}:
-        own, vetoes = ([t for t in terms if (t["kind"], t["concept"]) == (kind, factor)] for kind in ("risk_factor", "risk_veto"))
+        own, vetoes = (
+            [t for t in terms if (t["kind"], t["concept"]) == (kind, factor)] for kind in ("risk_factor", "risk_veto")
+        )
         affirmed = [
             start
             for term in own
@@ -74,7 +76,9 @@ def extractive_summary(text: str, stop_words: set[str]) -> tuple[int, str]:
     sentences = [piece for piece in pieces if len(piece) > 15]
     if len(sentences) <= 4:
         return len(sentences), text
-    counts = [Counter(t for t in re.findall(r"\w\w+", each.lower()) if t not in stop_words) for each in [*sentences, text]]
+    counts = [
+        Counter(t for t in re.findall(r"\w\w+", each.lower()) if t not in stop_words) for each in [*sentences, text]
+    ]
     holders = Counter(token for document in counts for token in document)
     *weights, whole = [
         {token: count * (1 + math.log((1 + len(counts)) / (1 + holders[token]))) for token, count in document.items()}

@@ -61,7 +61,7 @@ def large_data() -> str:
 
 @pytest.fixture(scope="session")
 def rough_data(medium_data, tmp_path_factory) -> str:
-    """The sample tables made harder: nulls wherever allowed, repeated rows, and one patient with a third of all rows."""
+    """The sample tables made harder: nulls wherever allowed, repeats, and one patient with a third of all rows."""
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
     for table, required in REQUIRED_COLUMNS.items():
         rows = pq.read_table(f"{medium_data}/{table}.parquet")

@@ -83,7 +83,9 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _sort_key(row: Sequence) -> tuple:
     # Exact values come first, so that rounding noise in a float never changes the order of distinct rows.
     exact = [(value is None, value) for value in row if not isinstance(value, float | Decimal | int)]
-    numbers = [float(f"{value:.7g}") if abs(value) > 1e-9 else 0.0 for value in row if isinstance(value, float | Decimal | int)]
+    numbers = [
+        float(f"{value:.7g}") if abs(value) > 1e-9 else 0.0 for value in row if isinstance(value, float | Decimal | int)
+    ]
     return repr(exact), numbers
 
 

@@ -13,8 +13,14 @@ def test_every_job_is_documented_and_listed():
 
 def test_keywords_become_typed_options():
     nightly = build_parser().parse_args(["daily_batch_run", "raw", "--as-of", "2025-03-01", "--fail-on-error"])
-    assert (nightly.as_of, nightly.fail_on_error, nightly.table, nightly.output_dir) == (date(2025, 3, 1), True, "all", None)
-    assert build_parser().parse_args(["patient_erasure", "raw", "--patient-ids", "P1", "P2"]).patient_ids == ["P1", "P2"]
+    assert (
+        nightly.as_of, nightly.fail_on_error, nightly.table, nightly.output_dir
+    ) == (date(2025, 3, 1), True, "all", None)
+    assert (
+        build_parser()
+        .parse_args(["patient_erasure", "raw", "--patient-ids", "P1", "P2"])
+        .patient_ids == ["P1", "P2"]
+    )
 
 
 def test_keys_are_not_accepted_on_the_command_line():

@@ -33,7 +33,9 @@ def test_text_times_allow_a_space_and_a_fraction_but_no_zone(spark):
 
 def test_days_are_rounded_down_and_minutes_cut_toward_zero(spark):
     start = F.timestamp_seconds(F.lit(0))
-    durations = F.array(temporal.whole_days(start, F.timestamp_seconds("x")), temporal.whole_minutes(start, F.timestamp_seconds("x")))
+    durations = F.array(
+        temporal.whole_days(start, F.timestamp_seconds("x")), temporal.whole_minutes(start, F.timestamp_seconds("x"))
+    )
     assert evaluate(spark, durations, "int", [86_399, 86_400, -1, -61]) == [[0, 1439], [1, 1440], [-1, 0], [-1, -1]]
 
 
@@ -55,11 +57,15 @@ def test_a_leap_day_falls_back_in_earlier_years():
 
 def test_weeks_start_on_monday(spark):
     sunday_and_monday = [datetime(2024, 1, 7, 12), datetime(2024, 1, 8, 12)]
-    assert evaluate(spark, temporal.week_start("x"), "timestamp", sunday_and_monday) == [date(2024, 1, 1), date(2024, 1, 8)]
+    assert evaluate(
+        spark, temporal.week_start("x"), "timestamp", sunday_and_monday
+    ) == [date(2024, 1, 1), date(2024, 1, 8)]
 
 
 def test_nan_and_infinity_are_missing(spark):
-    assert evaluate(spark, numeric.finite("x"), "double", [-1.5, math.nan, math.inf, -math.inf]) == [-1.5, None, None, None]
+    assert evaluate(
+        spark, numeric.finite("x"), "double", [-1.5, math.nan, math.inf, -math.inf]
+    ) == [-1.5, None, None, None]
 
 
 def test_clip_keeps_null(spark):
@@ -120,7 +126,9 @@ def test_pseudonyms_equal_the_standard_hmac(spark, key):
 def test_draws_follow_their_distribution_and_ignore_the_layout(spark):
     def draws(partitions):
         ids = spark.range(20_000, numPartitions=partitions)
-        drawn = ids.select("id", uniform("id", seed=1), uniform("id", seed=1, stream="b"), standard_normal("id", seed=1))
+        drawn = ids.select(
+            "id", uniform("id", seed=1), uniform("id", seed=1, stream="b"), standard_normal("id", seed=1)
+        )
         return np.array(sorted(drawn.collect()))[:, 1:]
 
     values = draws(1)

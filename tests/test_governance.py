@@ -20,9 +20,29 @@ from carelake.sources.workspace import small_table
 from tests.support import assert_same_rows, read_json, write_tables
 
 PATIENTS = [
-    {"patient_id": "P1", "first_name": "Zoë", "last_name": " Quill ", "dob": "2014-12-31", "address_zip": "12345-6789", "gender": "F"},
-    {"patient_id": "P2", "first_name": "", "last_name": " Quill ", "dob": "2015-01-01", "address_zip": "12", "gdpr_erasure_flag": False},
-    {"patient_id": "P3", "first_name": "Forgetmenot", "dob": "1904-01-01", "hospital_id": "H1", "gdpr_erasure_flag": True},
+    {
+        "patient_id": "P1",
+        "first_name": "Zoë",
+        "last_name": " Quill ",
+        "dob": "2014-12-31",
+        "address_zip": "12345-6789",
+        "gender": "F",
+    },
+    {
+        "patient_id": "P2",
+        "first_name": "",
+        "last_name": " Quill ",
+        "dob": "2015-01-01",
+        "address_zip": "12",
+        "gdpr_erasure_flag": False,
+    },
+    {
+        "patient_id": "P3",
+        "first_name": "Forgetmenot",
+        "dob": "1904-01-01",
+        "hospital_id": "H1",
+        "gdpr_erasure_flag": True,
+    },
     {"patient_id": "P4", "last_name": "", "dob": "2025-06-01"},
     {"patient_id": "P5", "dob": "unknown"},
 ]
@@ -72,12 +92,20 @@ def test_the_key_comes_from_the_session_and_stays_out_of_the_plan(spark, capsys,
 
 class TestEncryption:
     def test_ciphertexts_differ_and_decrypt_to_the_exact_text(self, spark, register, tmp_path):
-        rows = phi_encryption(spark, register, output_dir=str(tmp_path), key="made-up key").orderBy("patient_id").collect()
-        assert [(row.last_name_decrypted, row.dob_decrypted) for row in rows] == [(p.get("last_name"), p["dob"]) for p in PATIENTS]
+        rows = (
+            phi_encryption(spark, register, output_dir=str(tmp_path), key="made-up key")
+            .orderBy("patient_id")
+            .collect()
+        )
+        assert [(row.last_name_decrypted, row.dob_decrypted) for row in rows] == [
+            (p.get("last_name"), p["dob"]) for p in PATIENTS
+        ]
         assert rows[0].last_name_encrypted != rows[1].last_name_encrypted
         assert rows[0].last_name_digest == "ENC:" + hashlib.sha256(b" Quill ").hexdigest()
         assert rows[2].last_name_encrypted is rows[2].last_name_digest is None
-        assert spark.read.parquet(f"{tmp_path}/patients_encrypted").columns == ["patient_id", "last_name_encrypted", "dob_encrypted"]
+        assert spark.read.parquet(f"{tmp_path}/patients_encrypted").columns == [
+            "patient_id", "last_name_encrypted", "dob_encrypted"
+        ]
 
     @pytest.fixture
     def protected(self, spark):
@@ -133,7 +161,9 @@ def test_erasure_leaves_no_trace_logs_once_and_warns_of_strangers(spark, registe
 
 def test_records_expire_strictly_before_the_cutoff(spark, tmp_path, caplog):
     admitted = {"old": "2018-01-01T23:59:59", "kept": "2018-01-02T00:00:00", "undated": "pending"}
-    tables = dict.fromkeys(RETAINED_TABLES, []) | {"admissions": [{"admission_id": k, "admit_date": v} for k, v in admitted.items()]}
+    tables = dict.fromkeys(RETAINED_TABLES, []) | {
+        "admissions": [{"admission_id": k, "admit_date": v} for k, v in admitted.items()]
+    }
     retention_enforcement(spark, write_tables(tmp_path / "in", **tables), output_dir=str(tmp_path))
     flags = spark.read.parquet(f"{tmp_path}/retention/admissions").select("admission_id", "retention_expired")
     assert dict(flags.collect()) == {"old": True, "kept": False, "undated": False}
@@ -146,7 +176,12 @@ def access(user: str, at: datetime, patient: str | None = None, audit_id: str =
 
 def test_the_audit_log_keeps_every_access_and_serves_a_trail_in_order(spark, tmp_path):
     noon = datetime(2024, 1, 31, 12)
-    accesses = [access("u", noon + timedelta(days=1), "P1"), access("u", noon, "P1", "B"), access("u", noon, "P2"), access("u", noon)]
+    accesses = [
+        access("u", noon + timedelta(days=1), "P1"),
+        access("u", noon, "P1", "B"),
+        access("u", noon, "P2"),
+        access("u", noon),
+    ]
     data_dir = write_tables(tmp_path / "in", access_log=accesses + [access("u", noon, "P1")] * 2)
     assert access_log_trails(spark, data_dir, output_dir=str(tmp_path)).count() == 5
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carelake.analytics.capacity import ward_census
 from carelake.plans import nightly
-from carelake.plans.cleaning import clean_admissions, clean_lab_results, clean_patients, etl_patients
+from carelake.plans.cleaning import clean_admissions, clean_lab_results, clean_patients, etl_admissions, etl_patients
 from carelake.plans.history import HistoryTable
 from carelake.plans.nightly import QualityGateError, daily_batch_run, is_complete
 from carelake.plans.warehouse import warehouse_fact_load, warehouse_lab_upsert
@@ -25,7 +26,13 @@ def test_patients_get_standard_codes_and_no_erased_initial_survives(spark):
         spark,
         "patients",
         [
-            {"first_name": "Émile", "gender": "MALE", "dob": "1899-12-31", "blood_group": " ab- ", "address_state": " éAST o'HARE "},
+            {
+                "first_name": "Émile",
+                "gender": "MALE",
+                "dob": "1899-12-31",
+                "blood_group": " ab- ",
+                "address_state": " éAST o'HARE ",
+            },
             {"first_name": "Ada", "gender": "female", "dob": "2025-01-01", "gdpr_erasure_flag": True},
             {"first_name": "", "gender": "f", "dob": "2024-12-31"},
             {"dob": "2021-02-30"},
@@ -50,7 +57,9 @@ def test_a_cleaned_stay_is_counted_in_calendar_days(spark):
         {"admit_date": "2024-01-02T00:00:00", "discharge_date": "2024-01-01T23:00:00", "discharge_status": "dead"},
         {"admit_date": "pending", "discharge_status": "Against Medical Advice"},
     ]
-    cleaned = clean_admissions(frame(spark, "admissions", raw)).select("length_of_stay", "long_stay_flag", "discharge_status")
+    cleaned = clean_admissions(frame(spark, "admissions", raw)).select(
+        "length_of_stay", "long_stay_flag", "discharge_status"
+    )
     assert_same_rows(cleaned, [(31, True, "Expired"), (-1, False, "dead"), (None, None, "AMA")])
 
 
@@ -63,8 +72,13 @@ def test_lab_turnaround_rounds_halves_away_from_zero_and_the_first_problem_is_ta
         ("2024-02-01T12:00:00", -1.0): (744.0, "NEGATIVE_VALUE"),
         ("", 100_001.0): (None, "IMPLAUSIBLE_HIGH"),
     }
-    raw = [{"collection_datetime": "2024-01-01T12:00:00.9", "resulted_datetime": at, "result_numeric": x} for at, x in cases]
-    assert_same_rows(clean_lab_results(frame(spark, "lab_results", raw)).select("tat_hours", "data_quality_flag"), cases.values())
+    raw = [
+        {"collection_datetime": "2024-01-01T12:00:00.9", "resulted_datetime": at, "result_numeric": x}
+        for at, x in cases
+    ]
+    assert_same_rows(
+        clean_lab_results(frame(spark, "lab_results", raw)).select("tat_hours", "data_quality_flag"), cases.values()
+    )
 
 
 def test_the_processed_table_keeps_other_columns_and_comes_with_its_validation(spark, small_data, tmp_path):
@@ -74,6 +88,11 @@ def test_the_processed_table_keeps_other_columns_and_comes_with_its_validation(s
     assert read_json(tmp_path / "patients_validation.json")["total_records"] == raw.count()
 
 
+def test_a_report_reads_processed_tables_as_well_as_raw_ones(spark, medium_data, tmp_path):
+    etl_admissions(spark, medium_data, output_dir=str(tmp_path))
+    assert_same_rows(ward_census(spark, str(tmp_path)), ward_census(spark, medium_data).collect())
+
+
 class TestNightlyRun:
     @pytest.fixture
     def core_data(self, small_data, tmp_path) -> str:
@@ -97,7 +116,9 @@ class TestNightlyRun:
     def test_a_rerun_after_a_stop_completes_without_doubling(self, spark, core_data, tmp_path, monkeypatch):
         folder = str(tmp_path / "out")
         with monkeypatch.context() as broken:
-            broken.setitem(nightly.CLEANERS, "lab_results", lambda rows, _: rows.withColumn("x", F.raise_error("lost").cast("int")))
+            broken.setitem(
+                nightly.CLEANERS, "lab_results", lambda rows, _: rows.withColumn("x", F.raise_error("lost").cast("int"))
+            )
             with pytest.raises(PySparkException, match="lost"):
                 daily_batch_run(spark, core_data, output_dir=folder)
         assert Path(folder, "admissions", "_SUCCESS").exists() and not is_complete(spark, folder, AS_OF)
@@ -119,7 +140,9 @@ class TestHistory:
         return lambda **plans: small_table(spark, plans.items(), "id string, plan string")
 
     def versions(self, history):
-        return history.read().select("id", "scd_version", "plan", F.year("scd_valid_from"), F.year("scd_valid_to"), "scd_is_current")
+        return history.read().select(
+            "id", "scd_version", "plan", F.year("scd_valid_from"), F.year("scd_valid_to"), "scd_is_current"
+        )
 
     def test_changes_open_versions_and_replays_change_nothing(self, spark, tmp_path, batch):
         history = HistoryTable(spark, str(tmp_path), "id", ["plan"])
@@ -164,9 +187,13 @@ def test_reloading_the_warehouse_leaves_one_row_per_key(spark, rough_data, tmp_p
 
 def test_the_same_lab_row_wins_in_any_order_of_deliveries_and_rejects_keep_their_reason(spark, tmp_path):
     def result(result_id, **changes):
-        return {"result_id": result_id, "patient_id": "P", "test_name": "BUN", "collection_datetime": "2023-06-01T08:00:00"} | changes
+        return {
+            "result_id": result_id, "patient_id": "P", "test_name": "BUN", "collection_datetime": "2023-06-01T08:00:00"
+        } | changes
 
-    original = [result("L1", result_numeric=9.0, resulted_datetime="2025-01-01T00:00:00"), result("L2", result_numeric=1.0)]
+    original = [
+        result("L1", result_numeric=9.0, resulted_datetime="2025-01-01T00:00:00"), result("L2", result_numeric=1.0)
+    ]
     correction = [
         result("L1", result_numeric=2.0, result_status="Corrected", collection_datetime="2024-06-01T08:00:00"),
         result("L2", resulted_datetime="unknown"),
@@ -180,11 +207,15 @@ def test_the_same_lab_row_wins_in_any_order_of_deliveries_and_rejects_keep_their
     for run, deliveries in enumerate(permutations([original, correction])):
         folder = tmp_path / f"run{run}"
         for number, rows in enumerate(deliveries):
-            data_dir = write_tables(folder / f"in{number}", patients=[{"patient_id": "P"}], lab_results=rows * 2 + rejects)
+            data_dir = write_tables(
+                folder / f"in{number}", patients=[{"patient_id": "P"}], lab_results=rows * 2 + rejects
+            )
             stored = warehouse_lab_upsert(spark, data_dir, output_dir=str(folder))
         winners = stored.select("result_id", "result_numeric", F.year("collection_datetime"), "corrected")
         assert_same_rows(winners, [("L1", 2.0, 2024, True), ("L2", 1.0, 2023, False)])
-    assert dict(spark.read.parquet(f"{folder}/lab_results_rejected").select("result_id", "reject_reason").collect()) == {
+    assert dict(
+        spark.read.parquet(f"{folder}/lab_results_rejected").select("result_id", "reject_reason").collect()
+    ) == {
         "L2": "unknown patient_id",
         "L3": "missing patient_id",
         "L4": "missing test_name",

@@ -43,7 +43,17 @@ def test_metrics_equal_their_definitions_with_tied_scores(spark):
     predicted = scores >= 0.3
     tp, fp, fn, tn = (int(((predicted == p) & (labels == t)).sum()) for p in (True, False) for t in (True, False))
     ranking = auc(labels, scores), np.mean([labels[scores >= score].mean() for score in scores[labels]]).item()
-    mixed = (*ranking, np.mean((scores - labels) ** 2).item(), tp, fp, fn, tn, tp / (tp + fp), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn))
+    mixed = (
+        *ranking,
+        np.mean((scores - labels) ** 2).item(),
+        tp,
+        fp,
+        fn,
+        tn,
+        tp / (tp + fp),
+        tp / (tp + fn),
+        2 * tp / (2 * tp + fp + fn),
+    )
     assert_same_rows(
         classification_metrics(small_table(spark, rows, "model string, label boolean, score double"), ["model"], 0.3),
         [("mixed", *mixed), ("one class", None, None, 0.01, 0, 0, 0, 1, None, None, None)],
@@ -60,16 +70,23 @@ def test_isotonic_calibration_equals_pooling_adjacent_violators(spark, large_dat
 def examples(spark):
     """The label follows the signal and the ward; the noise, and a column without values, have nothing to do with it."""
     random = Random(2)
-    rows = [(n, random.random(), random.random(), None, random.choice(["icu", "day", "maternity", None])) for n in range(900)]
+    rows = [
+        (n, random.random(), random.random(), None, random.choice(["icu", "day", "maternity", None]))
+        for n in range(900)
+    ]
     labelled = [(*row, row[1] > 0.7 or row[4] == "icu") for row in rows]
     return small_table(spark, labelled, "id int, signal double, noise double, empty int, ward string, label boolean")
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_each_learner_finds_the_signal_and_scores_the_same_after_loading(spark, examples, tmp_path, learner):
-    training = TrainingSet(examples.where("id < 700"), ModelSpec("id", ["signal", "noise", "empty"], ["ward"], [learner]), seed=1)
+    training = TrainingSet(
+        examples.where("id < 700"), ModelSpec("id", ["signal", "noise", "empty"], ["ward"], [learner]), seed=1
+    )
     predictor = training.fit()
-    unseen = examples.where("id >= 700").union(small_table(spark, [(-1, None, None, 5, "new ward", False)], examples.schema))
+    unseen = examples.where("id >= 700").union(
+        small_table(spark, [(-1, None, None, 5, "new ward", False)], examples.schema)
+    )
     scored = predictor.score(unseen).collect()
     assert auc([row.label for row in scored], [row.score for row in scored]) > 0.95
     assert set(list(training.importances(predictor))[:2]) == {"signal", "ward"}
@@ -83,7 +100,7 @@ def test_each_learner_finds_the_signal_and_scores_the_same_after_loading(spark,
 def test_models_score_in_a_session_that_has_observed_metrics(spark, examples, learner):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     predictor = TrainingSet(examples, ModelSpec("id", ["signal"], learners=[learner]), seed=1).fit()
-    assert len(predictor.score(examples).collect()) == 900
+    assert len(predictor.score(examples.repartition(2)).collect()) == 900
 
 
 def test_balanced_classes_weigh_the_same(examples):
@@ -103,10 +120,14 @@ def test_the_isolation_forest_sets_outliers_apart_and_treats_copies_alike(spark,
     def scores(forest: IsolationForest) -> list[float]:
         return [row.anomaly_score for row in sorted(forest.score(rows, F.col("at")).collect())]
 
-    *ordinary, centre, copy, outlier = found = scores(IsolationForest.fit(rows, "id", F.col("at"), f"{tmp_path}/a", seed=1))
+    *ordinary, centre, copy, outlier = found = scores(
+        IsolationForest.fit(rows, "id", F.col("at"), f"{tmp_path}/a", seed=1)
+    )
     assert 0.3 < centre == copy < np.mean(ordinary) < 0.5 and max(ordinary) < outlier < 1
     assert scores(IsolationForest.fit(rows.repartition(3), "id", F.col("at"), f"{tmp_path}/b", seed=1)) == found
-    assert scores(IsolationForest.fit(rows, "id", F.lit([1.0, 1.0]), f"{tmp_path}/c", seed=1)) == pytest.approx([0.5] * 603)
+    assert scores(
+        IsolationForest.fit(rows, "id", F.lit([1.0, 1.0]), f"{tmp_path}/c", seed=1)
+    ) == pytest.approx([0.5] * 603)
 
 
 def test_the_cut_comes_as_close_to_the_share_as_ties_allow(spark):

@@ -1,4 +1,4 @@
-"""The model jobs, judged on rows that they didn't learn from."""
+"""The model jobs, measured on rows that they didn't learn from."""
 
 from datetime import date
 from random import Random
@@ -99,18 +99,29 @@ def test_shuffling_shows_which_features_matter(spark, large_data):
 
 def test_neither_test_labels_nor_the_layout_of_the_rows_change_a_model(spark, tmp_path):
     random = Random(1)
-    rows = [(n, random.random(), random.choice("abc"), random.choice(["train", "test"]), random.random() < 0.3) for n in range(400)]
+    rows = [
+        (n, random.random(), random.choice("abc"), random.choice(["train", "test"]), random.random() < 0.3)
+        for n in range(400)
+    ]
     flipped = [(*row, label != (row[-1] == "test")) for *row, label in reversed(rows)]
     spec = ModelSpec("id", ["x"], ["kind"], balance_classes=True)
 
     def scores(examples: list, partitions: int) -> list:
-        table = small_table(spark, examples, "id int, x double, kind string, split string, label boolean").repartition(partitions)
-        return experiment.train_and_publish(table, spec, f"{tmp_path}/{partitions}", 1, lambda _: {}).drop("label").collect()
+        table = small_table(
+            spark, examples, "id int, x double, kind string, split string, label boolean"
+        ).repartition(partitions)
+        return (
+            experiment.train_and_publish(table, spec, f"{tmp_path}/{partitions}", 1, lambda _: {})
+            .drop("label")
+            .collect()
+        )
 
     assert_same_rows(scores(flipped, 5), scores(rows, 2))
 
 
-def test_daily_scoring_reuses_its_models_ignores_outcomes_and_replaces_one_day(spark, rough_data, tmp_path, monkeypatch):
+def test_daily_scoring_reuses_its_models_ignores_outcomes_and_replaces_one_day(
+    spark, rough_data, tmp_path, monkeypatch
+):
     tables = {table: read_rows(rough_data, table) for table in ("admissions", "patients", "insurance_claims")}
     new_stays = [stay for stay in tables["admissions"] if (stay["admit_date"] or "").startswith(str(AS_OF))]
     new_claims = [claim for claim in tables["insurance_claims"] if claim["submission_date"] == AS_OF]
@@ -160,7 +171,9 @@ class TestAcrossHospitals:
 def test_embeddings_are_classified_and_broken_ones_left_out(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 3)).tolist()
     broken = [None, [], [1.0, 2.0], [1.0, None, 2.0], [1.0, float("nan"), 2.0]]
-    rows = [(n, vector, sum(vector) > 0 if n < 300 else True) for n, vector in enumerate(vectors + broken)] + [(-1, vectors[0], None)]
+    rows = [
+        (n, vector, sum(vector) > 0 if n < 300 else True) for n, vector in enumerate(vectors + broken)
+    ] + [(-1, vectors[0], None)]
     studies = small_table(spark, rows, "id int, embedding array<float>, is_abnormal boolean")
     scores = classify_embeddings(studies, "id", dimensions=3).toPandas()
     assert sorted(scores.id) == list(range(300)) and held_out_auc(scores, label="is_abnormal") > 0.95
@@ -168,6 +181,10 @@ def test_embeddings_are_classified_and_broken_ones_left_out(spark):
 
 def test_study_metadata_predicts_what_the_report_finds(spark, tmp_path):
     findings = {"CT": "Mass in the left lobe", "US": "Unremarkable", None: None}
-    studies = [{"image_id": f"I{n}-{kind}", "modality": kind, "findings": text} for n in range(60) for kind, text in findings.items()]
+    studies = [
+        {"image_id": f"I{n}-{kind}", "modality": kind, "findings": text}
+        for n in range(60)
+        for kind, text in findings.items()
+    ]
     scores = imaging_metadata_classifier(spark, write_tables(tmp_path, imaging_records=studies)).toPandas()
     assert scores.is_abnormal.sum() == 60 and held_out_auc(scores, label="is_abnormal") == 1

@@ -65,7 +65,9 @@ TERMS = [
     )
 ]
 
-FILLERS = ["denies", "piano", "12", "3.5", "1.2.3", "é", "x" * 25, "🙂" * 20, "urgent", "sepsis", "lactate", "a b c d e f g h i"]
+FILLERS = [
+    "denies", "piano", "12", "3.5", "1.2.3", "é", "x" * 25, "🙂" * 20, "urgent", "sepsis", "lactate", "a b c d e f g h i"
+]
 SEPARATORS = [" "] * 8 + ["", "_", "-", "\n", "\r\n", "\n  ", ". ", "?!", ":", " ：\t", "𐐀"]
 
 
@@ -84,7 +86,9 @@ def notes() -> list[dict]:
 
     at_the_limits = [f"r/o{filler * gap} pain" for gap in (59, 60) for filler in ("-", "🙂")]
     at_the_limits += [f"denies{filler * gap} smoker" for gap in (73, 74) for filler in ("-", "🙂")]
-    at_the_limits += [f"not 9 pack-years{'-' * 80} 1.2.3\npack-years, 7 pack-year", "Plan " + "é" * 600, "pain " * 12_000 + "K+"]
+    at_the_limits += [
+        f"not 9 pack-years{'-' * 80} 1.2.3\npack-years, 7 pack-year", "Plan " + "é" * 600, "pain " * 12_000 + "K+"
+    ]
     return [note(number, each) for number, each in enumerate([*at_the_limits, *(text() for _ in range(400))])]
 
 
@@ -99,7 +103,9 @@ def test_entities_equal_a_search_at_every_position(spark, notes, awkward_data):
 
 
 def test_risk_factors_equal_a_search_at_every_position(spark, notes, awkward_data):
-    expected = [(each["note_id"], *row) for each in notes for row in brute_force.risk_factors(each["clinical_text"], TERMS)]
+    expected = [
+        (each["note_id"], *row) for each in notes for row in brute_force.risk_factors(each["clinical_text"], TERMS)
+    ]
     assert_same_rows(note_risk_factors(spark, awkward_data), expected)
 
 
@@ -108,12 +114,15 @@ def test_summaries_equal_tf_idf_note_by_note(spark, request, data):
     data_dir = request.getfixturevalue(data)
     terms, all_notes = read_rows(data_dir, "clinical_terms"), read_rows(data_dir, "clinical_notes")
     stop_words = {term["phrase"].lower() for term in terms if term["kind"] == "stop_word"}
-    expected = [(each["note_id"], *brute_force.extractive_summary(each["clinical_text"], stop_words)) for each in all_notes]
+    expected = [
+        (each["note_id"], *brute_force.extractive_summary(each["clinical_text"], stop_words)) for each in all_notes
+    ]
     assert_same_rows(note_extractive_summary(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
-    "job", [note_icd_coding, note_risk_scores, note_lifestyle_flags, note_sections, note_key_findings, note_keyword_search]
+    "job",
+    [note_icd_coding, note_risk_scores, note_lifestyle_flags, note_sections, note_key_findings, note_keyword_search],
 )
 def test_job_matches_its_sql_on_awkward_text(spark, awkward_data, job):
     assert_matches_sql(spark, job, awkward_data)
@@ -136,7 +145,9 @@ def test_an_unreadable_note_is_marked_and_the_others_are_processed(spark, tmp_pa
     # The second text is deliberately not UTF-8.
     texts = pa.array([b"pain relief", b"pain \xff", None, b""]).view(pa.string())
     table = arrow_table("clinical_notes", [note(number, None) for number in range(4)])
-    pq.write_table(table.drop_columns("clinical_text").append_column("clinical_text", texts), f"{data_dir}/clinical_notes.parquet")
+    pq.write_table(
+        table.drop_columns("clinical_text").append_column("clinical_text", texts), f"{data_dir}/clinical_notes.parquet"
+    )
 
     note_entities(spark, data_dir, output_dir=str(tmp_path))
     stored = SnapshotTable(spark, f"{tmp_path}/note_entities", "note_year").read().orderBy("note_id").collect()
@@ -154,7 +165,9 @@ def test_the_coding_report_exports_each_notes_codes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", clinical_notes=written, clinical_terms=TERMS)
     note_auto_coding_report(spark, data_dir, output_dir=str(tmp_path))
     exported = spark.read.csv(f"{tmp_path}/auto_coded_notes", header=True)
-    assert_same_rows(exported.select("note_id", "top_three_codes", "conditions", "medications"), [("N0000", "R07.9 I20.9", "3", "1")])
+    assert_same_rows(
+        exported.select("note_id", "top_three_codes", "conditions", "medications"), [("N0000", "R07.9 I20.9", "3", "1")]
+    )
 
 
 def test_urgent_reports_queue_by_hospital_oldest_first(spark, tmp_path):

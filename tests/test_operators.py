@@ -109,19 +109,25 @@ def test_percentiles_equal_numpy(spark):
         None: [7.0],
     }
     missing = [(name, value) for name in [*groups, "nothing"] for value in (None, math.nan, math.inf)]
-    rows = small_table(spark, [(name, v) for name, values in groups.items() for v in values] + missing, "g string, x double")
+    rows = small_table(
+        spark, [(name, v) for name, values in groups.items() for v in values] + missing, "g string, x double"
+    )
     fractions = {"least": 0.0, "low": 0.05, "median": 0.5, "high": 0.9, "greatest": 1.0}
     expected = [(name, *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(percentiles(rows, ["g"], "x", fractions), expected)
 
 
 def test_mode_ties_go_to_the_smallest_value(spark):
-    rows = small_table(spark, [("b", None), ("b", None), ("", None), ("", None), *[(None, None)] * 3], "x string, y string")
+    rows = small_table(
+        spark, [("b", None), ("b", None), ("", None), ("", None), *[(None, None)] * 3], "x string, y string"
+    )
     assert column_modes(rows, ["x", "y"]) == {"x": ""}
 
 
 def test_correlation_is_null_where_one_side_is_constant(spark):
-    rows = small_table(spark, [(1.0, 0.1, 3.0), (2.0, 0.1, 1.0), (3.0, 0.1, None), (None, 9.0, 0.0)], "x double, y double, z double")
+    rows = small_table(
+        spark, [(1.0, 0.1, 3.0), (2.0, 0.1, 1.0), (3.0, 0.1, None), (None, 9.0, 0.0)], "x double, y double, z double"
+    )
     assert_same_rows(rows.repartition(3).agg(correlation("x", "y"), correlation("x", "z")), [(None, -1.0)])
 
 
@@ -149,13 +155,21 @@ def test_followers_equal_all_pairs(spark, hot_rows):
 def test_peak_distinct_equals_looking_back_from_every_event(spark):
     random = Random(5)
     events = [
-        (user, random.choice([*range(8), None]), START + timedelta(minutes=20 * random.randrange(15), microseconds=random.randrange(2)))
+        (
+            user,
+            random.choice([*range(8), None]),
+            START + timedelta(minutes=20 * random.randrange(15), microseconds=random.randrange(2)),
+        )
         for user in range(60)
         for _ in range(random.randrange(1, 25))
     ]
     expected = defaultdict(int)
     for user, item, now in events:
-        seen = {other for u, other, t in events if u == user and other is not None and timedelta() <= now - t <= timedelta(hours=1)}
+        seen = {
+            other
+            for u, other, t in events
+            if u == user and other is not None and timedelta() <= now - t <= timedelta(hours=1)
+        }
         if item is not None:
             expected[user] = max(expected[user], len(seen))
     rows = small_table(spark, events, "user int, item int, time timestamp")
@@ -166,7 +180,9 @@ def test_peak_distinct_equals_looking_back_from_every_event(spark):
 def test_top_pairs_are_exact_wherever_the_search_starts(spark, leading):
     random = Random(6)
     items = [f"item{n:02}" for n in range(30)]
-    held = [(owner, item) for owner in range(150) for item in random.choices(items, [1 / (n + 1) for n in range(30)], k=5)]
+    held = [
+        (owner, item) for owner in range(150) for item in random.choices(items, [1 / (n + 1) for n in range(30)], k=5)
+    ]
     held += [(0, item) for item in items] + [(None, "item00"), (None, "item01"), (1, None)]
     by_owner = defaultdict(set)
     for owner, item in held:
@@ -174,7 +190,9 @@ def test_top_pairs_are_exact_wherever_the_search_starts(spark, leading):
             by_owner[owner].add(item)
     pairs = Counter(pair for own in by_owner.values() for pair in combinations(sorted(own), 2))
     expected = sorted(((*pair, owners) for pair, owners in pairs.items()), key=lambda row: (-row[2], row))[:6]
-    assert_same_rows(top_pairs(small_table(spark, held, "owner int, item string"), "owner", "item", 6, leading), expected)
+    assert_same_rows(
+        top_pairs(small_table(spark, held, "owner int, item string"), "owner", "item", 6, leading), expected
+    )
 
 
 @pytest.mark.parametrize("task_edges", [40, 10_000])

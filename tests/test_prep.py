@@ -16,14 +16,18 @@ from tests.support import assert_matches_sql, assert_same_rows, read_json, run_s
 
 @pytest.mark.parametrize(("strategy", "filled"), [("median", 2.5), ("mean", 4.0), ("most_frequent", 1.0)])
 def test_imputation_strategies(spark, strategy, filled):
-    rows = small_table(spark, [(n, None, "a") for n in (1, 1, 4, 10)] + [(None, None, None)], "x int, empty int, kind string")
+    rows = small_table(
+        spark, [(n, None, "a") for n in (1, 1, 4, 10)] + [(None, None, None)], "x int, empty int, kind string"
+    )
     imputed = impute(rows, ["x", "empty"], ["kind"], strategy)
     assert_same_rows(imputed, [(x, None, "a") for x in (1.0, 1.0, 4.0, 10.0, filled)])
 
 
 def test_neighbour_imputation_is_exact_across_cells_patterns_and_ties(spark, tmp_path):
     random = Random(1)
-    profiles = [(f"P{n:03}", *(random.choice([None, random.randrange(30) / 10]) for _ in IMPUTED_TESTS)) for n in range(300)]
+    profiles = [
+        (f"P{n:03}", *(random.choice([None, random.randrange(30) / 10]) for _ in IMPUTED_TESTS)) for n in range(300)
+    ]
     profiles = [profile for profile in profiles if profile[1:] != (None,) * 4]
     labs = [
         {"patient_id": patient, "test_name": test, "result_numeric": value}
@@ -45,7 +49,9 @@ def test_a_constant_group_scales_to_zero_and_a_value_on_a_fence_is_no_outlier(sp
     values = [("flat", 0.1)] * 7 + [("spread", x) for x in (-3.0, 1.0, 2.0, 3.0, 6.0)]
     scaled = cap_and_scale(small_table(spark, values, "test string, x double").repartition(3), "test", "x")
     assert_same_rows(scaled.where("test = 'flat'").distinct(), [("flat", 0.1, False, 0.1, 0.0, 0.0, 0.0)])
-    ends = scaled.where("abs(x) > 2.5 and x != 3").select("x", "is_outlier", "capped_value", "minmax_score", "robust_score")
+    ends = scaled.where("abs(x) > 2.5 and x != 3").select(
+        "x", "is_outlier", "capped_value", "minmax_score", "robust_score"
+    )
     assert_same_rows(ends, [(-3.0, True, -2.0, 0.0, -2.5), (6.0, False, 6.0, 1.0, 2.0)])
 
 

@@ -60,7 +60,9 @@ def test_the_gate_sums_up_the_checks_that_sql_finds(spark, rough_data):
         counts = Counter(status for _, _, status in checks)
         failed = ",".join(sorted(name for name, _, status in checks if status == "FAIL"))
         score, status = 100 * counts["PASS"] / len(checks), "FAIL" if failed else "PASS"
-        expected.append((table, len(checks), counts["PASS"], counts["WARN"], counts["FAIL"], score, status, failed, False))
+        expected.append(
+            (table, len(checks), counts["PASS"], counts["WARN"], counts["FAIL"], score, status, failed, False)
+        )
     assert_same_rows(quality_gate(spark, rough_data), expected)
 
 

@@ -23,13 +23,20 @@ def test_a_return_counts_from_just_after_discharge_to_exactly_thirty_days(spark,
     stays = [{"patient_id": "P", "admit_date": (left + gap).isoformat()} for gap in gaps]
     ends_before_it_starts = {"patient_id": "P", "admit_date": "2024-01-10T00:00:00", "discharge_date": left.isoformat()}
     data_dir = write_tables(tmp_path, admissions=[*stays, ends_before_it_starts | {"discharge_status": "AMA"}])
-    assert_same_rows(time_to_readmission(spark, data_dir), [(f"{days} days", 1, 100 / 3) for days in ("0-3", "4-7", "22-30")])
+    assert_same_rows(
+        time_to_readmission(spark, data_dir), [(f"{days} days", 1, 100 / 3) for days in ("0-3", "4-7", "22-30")]
+    )
 
 
 def test_a_rate_on_the_benchmark_is_at_it(spark, tmp_path):
     readmitted = {"on the upper end": 39, "above": 40, "on the lower end": 30, "below": 29}
     stays = [
-        {"hospital_id": name, "admit_date": "2020-06-30 00:00:00", "discharge_status": "AMA", "readmission_within_30d": n < count}
+        {
+            "hospital_id": name,
+            "admit_date": "2020-06-30 00:00:00",
+            "discharge_status": "AMA",
+            "readmission_within_30d": n < count,
+        }
         for name, count in readmitted.items()
         for n in range(250)
     ]
@@ -62,7 +69,9 @@ def test_approximate_turnarounds_are_real_ones_near_the_right_rank(spark, rough_
     _, exact = run_sql(
         rough_data,
         """SELECT hospital_id, test_panel, list(minutes ORDER BY minutes) FROM (
-            SELECT *, epoch(TRY_CAST(resulted_datetime AS TIMESTAMP) - TRY_CAST(collection_datetime AS TIMESTAMP)) / 60 AS minutes
+            SELECT *,
+                epoch(TRY_CAST(resulted_datetime AS TIMESTAMP) - TRY_CAST(collection_datetime AS TIMESTAMP)) / 60
+                    AS minutes
             FROM lab_results
         ) WHERE minutes IS NOT NULL GROUP BY ALL""",
     )
@@ -87,7 +96,9 @@ class TestForecast:
         counts = {date(2024, 1, 9) + timedelta(days=n): days - n + n % 3 for n in range(days) if n % 11 != 5}
         rows = self.forecast(spark, tmp_path, counts)
 
-        assert [row.admission_day for row in rows] == [*counts, *(max(counts) + timedelta(days=n + 1) for n in range(14))]
+        assert [row.admission_day for row in rows] == [
+            *counts, *(max(counts) + timedelta(days=n + 1) for n in range(14))
+        ]
         design = np.array([(t, row.admission_day.weekday(), row.admission_day.month) for t, row in enumerate(rows)])
         design = np.column_stack([np.ones(len(rows)), design[:, design[:-14].std(axis=0) > 0]])
         expected = design @ np.linalg.lstsq(design[:-14], list(counts.values()))[0]
@@ -109,7 +120,9 @@ class TestDashboard:
             return {"hospital_id": "calm", "employee_type": role, "shift_date": day, "status": status, **hours}
 
         def form(day, rating):
-            return {"hospital_id": "tense", "survey_date": day, "overall_rating": rating, "likelihood_recommend": rating}
+            return {
+                "hospital_id": "tense", "survey_date": day, "overall_rating": rating, "likelihood_recommend": rating
+            }
 
         return write_tables(
             tmp_path,
@@ -117,11 +130,17 @@ class TestDashboard:
                 {"hospital_id": "tense", "admit_date": "2024-01-01T00:00:00", "readmission_within_30d": True},
                 {"hospital_id": "tense", "admit_date": "2024-07-01T00:00:00", "readmission_within_30d": False},
             ],
-            bed_utilization=[{"hospital_id": "calm", "occupancy_status": each} for each in ["Occupied"] * 4 + ["Blocked"]],
-            billing=[{"hospital_id": "calm", "service_date": date(2024, 2, 1), "gross_amount": 732.0, "amount_due": 100.0}],
+            bed_utilization=[
+                {"hospital_id": "calm", "occupancy_status": each} for each in ["Occupied"] * 4 + ["Blocked"]
+            ],
+            billing=[
+                {"hospital_id": "calm", "service_date": date(2024, 2, 1), "gross_amount": 732.0, "amount_due": 100.0}
+            ],
             insurance_claims=[],
             emergency_visits=[],
-            patient_feedback=[form("2024-01-05", 9), form("2024-01-06", 7), form("2024-02-01", 6), form("2024-02-02", 0)],
+            patient_feedback=[
+                form("2024-01-05", 9), form("2024-01-06", 7), form("2024-02-01", 6), form("2024-02-02", 0)
+            ],
             staff_schedule=[
                 shift("Nurse", "2024-01-01", "Completed", 12),
                 shift("Nurse", "2024-01-08", "Called Off", 0),
@@ -131,7 +150,9 @@ class TestDashboard:
 
     def test_figures_follow_the_chosen_period_and_hospital(self, spark, data_dir):
         chosen = executive_kpis(spark, data_dir, last_day=date(2024, 6, 30), hospital_id="tense")
-        assert_same_rows(chosen.select("scope", "readmission_pct", "occupancy_pct", "net_revenue"), [("tense", 100.0, None, 0.0)])
+        assert_same_rows(
+            chosen.select("scope", "readmission_pct", "occupancy_pct", "net_revenue"), [("tense", 100.0, None, 0.0)]
+        )
 
     def test_a_hospital_is_stable_unless_it_misses_a_target(self, spark, data_dir):
         assert_same_rows(
@@ -144,7 +165,9 @@ class TestDashboard:
         )
 
     def test_the_review_marks_every_target(self, spark, data_dir):
-        review = {row.kpi: (row.value, row.status) for row in kpi_target_review(spark, data_dir, hospital_id="calm").collect()}
+        review = {
+            row.kpi: (row.value, row.status) for row in kpi_target_review(spark, data_dir, hospital_id="calm").collect()
+        }
         assert {kpi: outcome for kpi, outcome in review.items() if outcome != (None, "No data")} == {
             "occupancy_pct": (80, "Met"),
             "collection_pct": (0, "Missed"),
@@ -159,9 +182,13 @@ class TestDashboard:
         assert_same_rows(monthly, [(date(2024, 1, 1), 50.0), (date(2024, 2, 1), -100.0)])
 
     def test_staffing_by_role_and_by_weekday(self, spark, data_dir):
-        roles = staffing_by_role(spark, data_dir).select("employee_type", "completion_rate", "overtime_hours", "utilization_pct")
+        roles = staffing_by_role(spark, data_dir).select(
+            "employee_type", "completion_rate", "overtime_hours", "utilization_pct"
+        )
         assert_same_rows(roles, [("Nurse", 0.5, 2.0, 60.0), ("Porter", 1.0, 5.0, 150.0)])
-        week = staffing_by_weekday(spark, data_dir).select("weekday_num", "scheduled_shifts", "called_off_shifts", "demand_ratio")
+        week = staffing_by_weekday(spark, data_dir).select(
+            "weekday_num", "scheduled_shifts", "called_off_shifts", "demand_ratio"
+        )
         assert_same_rows(week, [(0, 2, 1, 1.0), (1, 1, 0, 0.0), *((day, 0, 0, 0.0) for day in range(2, 7))])
 
 
@@ -173,5 +200,7 @@ def test_search_is_literal_covers_numbers_and_exports_all_columns(spark, tmp_pat
     ]
     data_dir = write_tables(tmp_path / "in", billing=invoices)
     found = record_search_export(spark, data_dir, output_dir=str(tmp_path), table="billing", text="2.5")
-    assert dict(found.select("invoice_id", "matched_columns").collect()) == {"I1": "gross_amount", "I2": "amount_due,service_type"}
+    assert dict(found.select("invoice_id", "matched_columns").collect()) == {
+        "I1": "gross_amount", "I2": "amount_due,service_type"
+    }
     assert "bad_debt_flag" in spark.read.csv(f"{tmp_path}/billing_matches", header=True).columns

@@ -1,7 +1,9 @@
 import math
-from datetime import datetime
+from datetime import date, datetime
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -60,6 +62,22 @@ def test_csv_columns_are_matched_by_their_header(spark, tmp_path):
     assert (patient.patient_id, patient.deceased_flag, patient.first_name) == ("P1", True, None)
 
 
+def test_files_of_another_shape_are_brought_to_the_declared_schema(spark, tmp_path):
+    stored = {
+        "quantity": [2, 3], "invoice_id": ["I1", "I2"], "service_date": ["2024-02-29", "soon"], "gross_amount": [5, 6]
+    }
+    (tmp_path / "billing" / "hospital_id=007").mkdir(parents=True)
+    pq.write_table(pa.table(stored), tmp_path / "billing" / "hospital_id=007" / "batch.parquet")
+
+    invoices = read_table(spark, str(tmp_path), "billing")
+    assert invoices.dtypes == frame(spark, "billing", []).dtypes
+    assert_same_rows(
+        invoices.select("hospital_id", "service_date", "gross_amount", "amount_due"),
+        [("007", date(2024, 2, 29), 5.0, None), ("007", None, 6.0, None)],
+    )
+    assert read_table(spark, str(tmp_path), "billing", keep_others=True).columns == [*invoices.columns, "quantity"]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingTableError, match="patients"):
         find_table(spark, str(tmp_path), "patients")

@@ -17,7 +17,9 @@ lattice_points = arrays(float, st.tuples(st.integers(1, 40), st.just(2)), elemen
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(points=lattice_points, queries=lattice_points, cells=st.integers(1, 16), radius=st.sampled_from([0, 1, 3, np.inf]))
+@given(
+    points=lattice_points, queries=lattice_points, cells=st.integers(1, 16), radius=st.sampled_from([0, 1, 3, np.inf])
+)
 def test_a_query_reaches_the_home_of_every_point_within_its_radius(points, queries, cells, radius):
     tree = SplitTree.fit(points, cells)
     homes = tree.home(points)

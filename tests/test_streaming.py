@@ -37,7 +37,10 @@ def test_a_rule_fires_just_past_its_threshold_but_not_at_it(spark):
     past = [rule.threshold + (1 if rule.comparison == ">" else -1) for rule in ALERT_RULES]
     messages = [message(n, **{rule.vital: past[n]}) for n, rule in enumerate(ALERT_RULES)]
     messages += [message(100 + n, **{rule.vital: rule.threshold}) for n, rule in enumerate(ALERT_RULES)]
-    raised = {(row.event_id, row.alert_type): row.alert_message for row in alerts(frame(spark, "icu_vitals", messages)).collect()}
+    raised = {
+        (row.event_id, row.alert_type): row.alert_message
+        for row in alerts(frame(spark, "icu_vitals", messages)).collect()
+    }
     assert all((n, rule.name) in raised and (100 + n, rule.name) not in raised for n, rule in enumerate(ALERT_RULES))
     assert {
         "[WARNING] HYPOXIA_WARNING: 91.0 (threshold: 92)",
@@ -47,8 +50,12 @@ def test_a_rule_fires_just_past_its_threshold_but_not_at_it(spark):
 
 
 def test_windows_with_equal_length_and_slide_do_not_overlap(spark):
-    messages = frame(spark, "icu_vitals", [message(1, "10:04:59"), message(2, "10:05:00"), message(3, timestamp="pending")])
-    windows = vitals_windows(messages, slide="5 minutes").select(clock("window_start"), "reading_count", "critical_count")
+    messages = frame(
+        spark, "icu_vitals", [message(1, "10:04:59"), message(2, "10:05:00"), message(3, timestamp="pending")]
+    )
+    windows = vitals_windows(messages, slide="5 minutes").select(
+        clock("window_start"), "reading_count", "critical_count"
+    )
     assert_same_rows(windows, [("10:00", 1, None), ("10:05", 1, None)])
 
 
@@ -62,7 +69,11 @@ def test_the_service_resumes_without_losing_or_repeating_rows(spark, tmp_path):
         return service
 
     cut_off = {"event_id": 3, "payload": '{"hospital_id": "H1", "heart_'}
-    deliver(tmp_path / "feed", "icu_vitals", [message(1, "10:00:30", heart_rate=160, spo2=80), message(2, "10:12:00"), cut_off])
+    deliver(
+        tmp_path / "feed",
+        "icu_vitals",
+        [message(1, "10:00:30", heart_rate=160, spo2=80), message(2, "10:12:00"), cut_off],
+    )
     assert_same_rows(run_service().stored_windows().select(clock("window_end")), [("10:01",), ("10:02",)])
 
     forget_commit(tmp_path, "icu_readings", 0)
@@ -128,9 +139,13 @@ def test_bulk_access_is_noticed_across_batches(spark, tmp_path):
 
     feed = deliver(tmp_path / "feed", "access_log", [*accesses("P1", "P2", None), {"patient_ref": "P9"}])
     figures = ["access_count", "distinct_patients", "bulk_access"]
-    assert_same_rows(access_log_watch(spark, feed, output_dir=str(tmp_path), patient_limit=2).select(figures), [(3, 2, False)] * 4)
+    assert_same_rows(
+        access_log_watch(spark, feed, output_dir=str(tmp_path), patient_limit=2).select(figures), [(3, 2, False)] * 4
+    )
     deliver(tmp_path / "feed", "access_log", accesses("P2", "P3"))
-    assert_same_rows(access_log_watch(spark, feed, output_dir=str(tmp_path), patient_limit=2).select(figures), [(5, 3, True)] * 4)
+    assert_same_rows(
+        access_log_watch(spark, feed, output_dir=str(tmp_path), patient_limit=2).select(figures), [(5, 3, True)] * 4
+    )
 
 
 def test_a_visit_lands_once_across_batches_and_replays_however_late(spark, tmp_path):
@@ -153,7 +168,9 @@ def test_a_feed_with_its_own_schema_lands_the_same_way(spark, tmp_path):
 
 def test_kafka_records_take_the_shape_of_stored_messages(spark):
     records = [(b"P1", b"{}", datetime(2024, 1, 1), partition, 7) for partition in (0, 1)]
-    messages = kafka_messages(small_table(spark, records, "key binary, value binary, timestamp timestamp, partition int, offset long"))
+    messages = kafka_messages(
+        small_table(spark, records, "key binary, value binary, timestamp timestamp, partition int, offset long")
+    )
     assert messages.dtypes == frame(spark, "icu_vitals", []).dtypes
     assert messages.select("event_id").distinct().count() == 2
     options = kafka_options("kafka://a.invalid:9092,b.invalid:9092/icu.vitals", 500)

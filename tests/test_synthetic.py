@@ -19,9 +19,13 @@ from tests.support import assert_same_rows, read_json, write_tables
 def test_synthetic_patients_have_the_shares_and_ages_of_their_cohort(spark, rough_data, tmp_path):
     drawn = synthetic_patients(spark, rough_data, output_dir=str(tmp_path), rare_blood_group="B+").toPandas()
     real = pd.read_parquet(f"{rough_data}/patients.parquet")
-    real["age"] = (pd.Timestamp("2024-12-31") - pd.to_datetime(real.dob, format="%Y-%m-%d", errors="coerce")).dt.days / 365.25
+    real["age"] = (
+        pd.Timestamp("2024-12-31") - pd.to_datetime(real.dob, format="%Y-%m-%d", errors="coerce")
+    ).dt.days / 365.25
     real = real.dropna(subset="age")
-    cohorts = {"all": (real, len(real)), "rare": (real[real.blood_group.str.contains("B+", regex=False, na=False)], 200)}
+    cohorts = {
+        "all": (real, len(real)), "rare": (real[real.blood_group.str.contains("B+", regex=False, na=False)], 200)
+    }
 
     for cohort, (imitated, size) in cohorts.items():
         rows = drawn[drawn.cohort == cohort]
@@ -36,7 +40,9 @@ def test_synthetic_patients_have_the_shares_and_ages_of_their_cohort(spark, roug
 
 
 def test_a_cohort_of_five_is_not_imitated(spark, tmp_path):
-    patients = [{"patient_id": f"P{n:02}", "dob": "1980-01-01", "blood_group": "O+" if n < 55 else "AB-"} for n in range(60)]
+    patients = [
+        {"patient_id": f"P{n:02}", "dob": "1980-01-01", "blood_group": "O+" if n < 55 else "AB-"} for n in range(60)
+    ]
     drawn = synthetic_patients(spark, write_tables(tmp_path, patients=patients))
     assert_same_rows(drawn.where("cohort = 'rare'").groupBy("blood_group").count(), [("O+", 200)])
 
@@ -55,7 +61,11 @@ def test_synthetic_stays_keep_correlations_and_null_rates_and_repeat_by_seed(spa
 def test_the_network_keeps_dependences_and_invents_none(spark, tmp_path):
     random = Random(1)
     patients = [
-        {"dob": f"{year}-06-01", "insurance_plan_type": "Senior" if year < 1960 else None, "gender": random.choice("MF")}
+        {
+            "dob": f"{year}-06-01",
+            "insurance_plan_type": "Senior" if year < 1960 else None,
+            "gender": random.choice("MF"),
+        }
         for year in random.choices(range(1930, 2000), k=3000)
     ]
     drawn = synthetic_patients_network(spark, write_tables(tmp_path, patients=patients)).toPandas()
@@ -75,7 +85,9 @@ def test_the_privacy_report_equals_comparing_all_pairs(spark, tmp_path):
     figures = [distances.mean(), distances.min(), at_risk, *gaps, 100 * (1 - np.mean(gaps)), privacy]
 
     def with_zero_as_null(table: np.ndarray):
-        return small_table(spark, [[value or None for value in row] for row in table.tolist()], "x double, y double, z double")
+        return small_table(
+            spark, [[value or None for value in row] for row in table.tolist()], "x double, y double, z double"
+        )
 
     report = privacy_report(with_zero_as_null(real), with_zero_as_null(synthetic), ["x", "y", "z"], str(tmp_path))
     assert_same_rows(report, [(*map(float, figures), "PASS" if privacy > 50 else "REVIEW")])
