@@ -17,7 +17,7 @@ from carelake.analytics.care_programme import finished_stays_with_age
 from carelake.functions.draws import uniform
 from carelake.functions.literals import nested_literal
 from carelake.functions.numeric import clip, is_true, or_zero, total
-from carelake.functions.stays import stay_days
+from carelake.functions.stays import READMISSION_BENCHMARK_PCT, stay_days
 from carelake.ml.metrics import classification_metrics
 from carelake.settings import AS_OF, SEED
 from carelake.sources import files
@@ -100,12 +100,13 @@ def _probability(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def federated_averaging(sites: Sites, exchanges: int, local_passes: int) -> list[np.ndarray]:
-    """The shared parameters after each exchange (McMahan et al., 2017).
+    """The shared parameters after each exchange (McMahan et al., 2017), starting from the national rate.
 
     Every shard trains the shared model by mini-batch gradient descent. Weighting the results by rows averages
     the shards within a hospital, and the hospitals by their share of all rows.
     """
-    history = [np.zeros(len(PARAMETERS))]
+    national_odds = READMISSION_BENCHMARK_PCT / (100 - READMISSION_BENCHMARK_PCT)
+    history = [np.array([np.log(national_odds) if name == "intercept" else 0.0 for name in PARAMETERS])]
     all_stays = sum(sites.stays.values())
 
     def train(_: str, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:

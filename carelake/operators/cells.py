@@ -5,6 +5,7 @@ apart. Cells follow the data, so dense regions get small cells and no task holds
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,39 +26,30 @@ CELL_ROWS = 4096
 MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 16
 
+# A row may be copied to many cells, so rows are routed in small portions.
+_ROUTED_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class SplitTree:
-    """A k-d tree in heap order. ``low`` and ``high`` are each node's box, and the leaves are the cells."""
+    """A k-d tree with its inner nodes in heap order. Its leaves are the cells, numbered from left to right."""
 
     depth: int
     axis: np.ndarray
     cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: float) -> "SplitTree":
-        """Halve the sample along its widest axis until there are enough cells. Every home cell holds some of it."""
+        """Halve the sample again and again until there are enough cells. Every home cell holds some of it."""
         depth = math.ceil(math.log2(max(cells, 1)))
-        inner = 2**depth - 1
-        axis, cut = np.zeros(inner, dtype=int), np.full(inner, np.inf)
-        high = np.full((2 * inner + 1, sample.shape[1]), np.inf)
-        low = -high
-        members = {0: sample}
-        for node in range(inner):
-            points, left, right = members.pop(node), 2 * node + 1, 2 * node + 2
-            if len(points) and np.ptp(points, axis=0).any():
-                axis[node] = np.argmax(np.std(points - points[0], axis=0))
-                values = np.sort(points[:, axis[node]])
-                rises = np.flatnonzero(np.diff(values)) + 1
-                cut[node] = values[rises[np.argmin(np.abs(rises - len(values) / 2))]] if len(rises) else np.inf
+        axis, cut = np.zeros(2**depth - 1, dtype=int), np.zeros(2**depth - 1)
+        waiting = deque([sample])
+        for node in range(len(cut)):
+            points = waiting.popleft()
+            axis[node], cut[node] = _halving_cut(points)
             goes_left = points[:, axis[node]] < cut[node]
-            members[left], members[right] = points[goes_left], points[~goes_left]
-            low[[left, right]], high[[left, right]] = low[node], high[node]
-            high[left, axis[node]] = min(cut[node], high[node, axis[node]])
-            low[right, axis[node]] = cut[node]
-        return cls(depth, axis, cut, low, high)
+            waiting += [points[goes_left], points[~goes_left]]
+        return cls(depth, axis, cut)
 
     def home(self, locations: np.ndarray) -> np.ndarray:
         """The cell in which each location lies."""
@@ -66,6 +58,28 @@ class SplitTree:
             nodes = 2 * nodes + 1 + (locations[rows, self.axis[nodes]] >= self.cut[nodes])
         return nodes - len(self.cut)
 
+
+def _halving_cut(points: np.ndarray) -> tuple[int, float]:
+    """The widest axis and the value on it that splits the points most evenly. Equal points all go left."""
+    spreads = np.std(points - points[0], axis=0) if len(points) else np.zeros(1)
+    if not spreads.any():
+        return 0, np.inf
+    values = np.sort(points[:, spreads.argmax()])
+    rises = np.flatnonzero(np.diff(values)) + 1
+    return spreads.argmax(), values[rises[np.abs(rises - len(values) / 2).argmin()]]
+
+
+class Boxes:
+    """The smallest box around the points of each cell of a tree, and of each subtree above the cells."""
+
+    def __init__(self, tree: SplitTree, cells: np.ndarray, points: np.ndarray):
+        low = np.full((2**tree.depth, points.shape[1]), np.inf)
+        high = -low
+        np.minimum.at(low, cells, points)
+        np.maximum.at(high, cells, points)
+        shapes = [(2**level, -1, points.shape[1]) for level in range(tree.depth + 1)]
+        self._levels = [(low.reshape(shape).min(axis=1), high.reshape(shape).max(axis=1)) for shape in shapes]
+
     def reach(
         self, locations: np.ndarray, squared_radius: np.ndarray, ranks: tuple[np.ndarray, np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -73,19 +87,19 @@ class SplitTree:
 
         With ``ranks`` of the rows and of the cells, a row reaches only cells of a lower rank than its own.
         """
-        rows, cells = np.arange(len(locations)), np.zeros(len(locations), dtype=np.int64)
-        for level in range(self.depth + 1):
+        rows, nodes = np.arange(len(locations)), np.zeros(len(locations), dtype=np.int64)
+        for level, (low, high) in enumerate(self._levels):
             if level:
-                rows, cells = np.repeat(rows, 2), (2 * cells[:, None] + [0, 1]).ravel()
-            nodes, at = cells + 2**level - 1, locations[rows]
-            gaps = np.maximum(0, np.maximum(self.low[nodes] - at, at - self.high[nodes]))
-            squared_gap = np.square(gaps).sum(axis=1)
-            # The box of an empty cell lies at infinity, which not even an unlimited radius reaches.
+                rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
+            at = locations[rows]
+            squared_gap = np.square(np.maximum(0, np.maximum(low[nodes] - at, at - high[nodes]))).sum(axis=1)
+            # An empty box is infinitely far away, and not even an unlimited radius should reach it.
             within = (squared_gap <= squared_radius[rows]) & np.isfinite(squared_gap)
             if ranks is not None:
-                within &= ranks[1].reshape(2**level, -1).min(axis=1)[cells] < ranks[0][rows]
-            rows, cells = rows[within], cells[within]
-        return rows, cells
+                row_ranks, cell_ranks = ranks
+                within &= cell_ranks.reshape(len(low), -1).min(axis=1)[nodes] < row_ranks[rows]
+            rows, nodes = rows[within], nodes[within]
+        return rows, nodes
 
 
 def locations_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -123,29 +137,43 @@ def fit_cells(points: DataFrame, cell_rows: int = CELL_ROWS) -> dict[int, SplitT
     return trees
 
 
-def send(
-    rows: DataFrame,
-    trees: dict[int, SplitTree],
-    route: Callable[[SplitTree, pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-) -> DataFrame:
-    """Copy rows to each ``cell`` that ``route`` pairs them with. Rows of spaces without points go nowhere."""
+def measure_boxes(residents: DataFrame, trees: dict[int, SplitTree]) -> dict[int, Boxes]:
+    """Each space's boxes, from two opposite corners of every cell."""
+    extents = (
+        residents.select("space", "cell", F.posexplode("location").alias("axis", "value"))
+        .groupBy("space", "cell", "axis")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .sort_by([("cell", "ascending"), ("axis", "ascending")])
+    )
+    boxes = {}
+    for space, positions in positions_by_value(extents.column("space").to_numpy()):
+        cell, axis, low, high = (extents.column(name).to_numpy()[positions] for name in ("cell", "axis", "low", "high"))
+        corners = np.concatenate([low, high]).reshape(-1, axis.max() + 1)
+        boxes[space] = Boxes(trees[space], np.tile(cell[axis == 0], 2), corners)
+    return boxes
+
+
+def send(rows: DataFrame, route: Callable[[int, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Copy rows to each ``cell`` that ``route``, given a space and some of its rows, pairs them with."""
 
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space, positions in positions_by_value(batch.column("space").to_numpy()):
-                if space in trees:
-                    in_space = batch.take(positions)
-                    copies, cells = route(trees[space], in_space)
-                    yield in_space.take(copies).append_column("cell", pa.array(cells, pa.int64()))
+                for start in range(0, len(positions), _ROUTED_AT_ONCE):
+                    some = batch.take(positions[start : start + _ROUTED_AT_ONCE])
+                    copies, cells = route(space, some)
+                    yield some.take(copies).append_column("cell", pa.array(cells, pa.int64()))
 
     return rows.mapInArrow(to_cells, StructType(list(rows.schema)).add("cell", "long"))
 
 
 def send_home(rows: DataFrame, trees: dict[int, SplitTree]) -> DataFrame:
-    """Add the ``cell`` in which each row lies."""
+    """Add the ``cell`` in which each row lies. Rows of spaces without points go nowhere."""
+    in_known_spaces = rows.where(F.col("space").isin(list(trees)))
     if all(tree.depth == 0 for tree in trees.values()):
-        return rows.where(F.col("space").isin(list(trees))).withColumn("cell", F.lit(0).cast("long"))
-    return send(rows, trees, lambda tree, batch: (np.arange(batch.num_rows), tree.home(locations_of(batch))))
+        return in_known_spaces.withColumn("cell", F.lit(0).cast("long"))
+    return send(in_known_spaces, lambda space, some: (np.arange(some.num_rows), trees[space].home(locations_of(some))))
 
 
 def meet(

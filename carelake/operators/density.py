@@ -20,6 +20,7 @@ from carelake.operators import cells
 from carelake.operators.cells import CELL_ROWS, SplitTree, locations_of, squared_distances
 from carelake.operators.components import connected_components
 from carelake.operators.joins import salted_join
+from carelake.session import concurrently
 from carelake.sources.workspace import stage
 
 # Distance matrices inside a task have about this many entries.
@@ -41,16 +42,8 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     settled_schema = StructType([*homed.schema, *added])
     settled = stage(homed.groupBy("cell").applyInArrow(lambda cell: _settle(cell, radius, min_points), settled_schema))
 
-    cell_count = 2 ** max((tree.depth for tree in trees.values()), default=0)
-    cell_ranks = _rank_groups(settled.where("envoy").select("cell", "location").toArrow(), cell_count, radius)
-
-    def cells_to_visit(tree: SplitTree, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        is_main = batch.column("main").to_numpy(zero_copy_only=False)
-        ranks = np.where(is_main, cell_ranks[batch.column("home").to_numpy()], np.inf)
-        return tree.reach(locations_of(batch), np.full(batch.num_rows, radius**2 * (1 + 1e-12)), (ranks, cell_ranks))
-
     visits = cells.meet(
-        cells.send(settled.withColumnRenamed("cell", "home"), trees, cells_to_visit),
+        _send_unsettled(settled, trees, radius),
         settled,
         lambda visitors, residents: _visit(visitors, residents, radius),
         f"node {id_type}, sure boolean, neighbours bigint, touched array<{id_type}>",
@@ -64,6 +57,25 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     return salted_join(rows.select(key, "location"), by_location, "location").drop("location")
 
 
+def _send_unsettled(settled: DataFrame, trees: dict[int, SplitTree], radius: float) -> DataFrame:
+    """Copy each point to the cells that it has to visit."""
+    cell_count = 2 ** max((tree.depth for tree in trees.values()), default=0)
+    envoys, boxes = concurrently(
+        settled.sparkSession,
+        settled.where("envoy").select("cell", "location").toArrow,
+        lambda: cells.measure_boxes(settled, trees),
+    )
+    cell_ranks = _rank_groups(envoys, cell_count, radius)
+
+    def route(space: int, some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        is_main = some.column("main").to_numpy(zero_copy_only=False)
+        ranks = np.where(is_main, cell_ranks[some.column("home").to_numpy()], np.inf)
+        generous_radius = np.full(some.num_rows, radius**2 * (1 + 1e-12))
+        return boxes[space].reach(locations_of(some), generous_radius, (ranks, cell_ranks))
+
+    return cells.send(settled.withColumnRenamed("cell", "home"), route)
+
+
 def _roles(visits: DataFrame, min_points: int) -> DataFrame:
     """The role and cluster of every node but the cores that link to nothing, which are clusters of their own."""
     sparse = (

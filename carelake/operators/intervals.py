@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from carelake.functions.keys import hash_first
 from carelake.functions.numeric import is_true
-from carelake.functions.temporal import MICROS_PER_HOUR
 from carelake.operators.joins import HOT_KEY_ROWS, hot_keys, with_shares
-from carelake.operators.ordered import running_totals
+from carelake.operators.ordered import minute_block_if_hot, running_totals
 
 
 def count_followers(
@@ -41,8 +40,7 @@ def count_followers(
         .where(F.col("time").isNotNull())
         .withColumn("starts", (F.col("probe") < 0).cast("int"))
     )
-    hour_of_hot_key = F.when(F.col("_shares") > 1, F.floor(F.col("time") / MICROS_PER_HOUR)).otherwise(0)
-    swept = running_totals(events, [key], ["time", "probe"], hour_of_hot_key, ["starts"])
+    swept = running_totals(events, [key], ["time", "probe"], minute_block_if_hot("time"), ["starts"])
 
     others_started = (F.col("starts_so_far") - F.col("own_start")).cast("decimal(20, 0)")
     sums = swept.agg(*(F.sum(F.when(F.col("probe") == n, others_started)).alias(f"edge{n}") for n in range(len(edges))))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.keys import hash_first
 from carelake.operators import cells
-from carelake.operators.cells import CELL_ROWS, SplitTree, locations_of, positions_by_value, squared_distances
+from carelake.operators.cells import CELL_ROWS, Boxes, SplitTree, locations_of, positions_by_value, squared_distances
 from carelake.sources.workspace import stage
 
 # Inside a task, points are compared in blocks of about this size.
@@ -31,7 +31,9 @@ def nearest_points(
     in_one_place = Window.partitionBy(hash_first("space", "location")).orderBy("point_id")
     points = stage(points.withColumn("copy", F.row_number().over(in_one_place)).where(F.col("copy") <= k).drop("copy"))
     trees = cells.fit_cells(points, cell_rows)
+    has_several_cells = any(tree.depth for tree in trees.values())
     residents = cells.send_home(points, trees)
+    residents = stage(residents) if has_several_cells else residents
 
     carried = [queries.schema[name] for name in ("query", "space", "location")]
     chosen = [points.schema[name] for name in ("point_id", "point")]
@@ -46,22 +48,30 @@ def nearest_points(
         columns += [homed.column(field.name).take(found) for field in chosen]
         return pa.table([*columns, distances, pa.array(radius, mask=~is_last)], names=schema.names)
 
-    def other_cells_in_radius(tree: SplitTree, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        locations = locations_of(batch)
-        rows, reached = tree.reach(locations, _squared_radius(batch.column("radius").to_numpy(), locations, decimals))
-        away = reached != tree.home(locations)[rows]
-        return rows[away], reached[away]
-
     candidates = cells.meet(cells.send_home(queries, trees), residents, search, schema, cell_rows)
-    if any(tree.depth for tree in trees.values()):
+    if has_several_cells:
         candidates = stage(candidates)
         with_radius = candidates.dropna(subset="radius").select("query", "space", "location", "radius")
-        travellers = cells.send(with_radius, trees, other_cells_in_radius)
+        travellers = _send_beyond_home(with_radius, trees, cells.measure_boxes(residents, trees), decimals)
         candidates = candidates.unionByName(cells.meet(travellers, residents, search, schema, cell_rows))
     place = F.row_number().over(Window.partitionBy(hash_first("query")).orderBy("distance", "point_id"))
     return candidates.withColumn("place", place).where(F.col("place") <= k).select("query", "point", "distance")
 
 
+def _send_beyond_home(
+    queries: DataFrame, trees: dict[int, SplitTree], boxes: dict[int, Boxes], decimals: int | None
+) -> DataFrame:
+    """Copy each query to the other cells within its ``radius``."""
+
+    def route(space: int, some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        locations, radius = locations_of(some), some.column("radius").to_numpy()
+        rows, reached = boxes[space].reach(locations, _squared_radius(radius, locations, decimals))
+        away = reached != trees[space].home(locations)[rows]
+        return rows[away], reached[away]
+
+    return cells.send(queries, route)
+
+
 def _squared_radius(distance: np.ndarray, locations: np.ndarray, decimals: int | None) -> np.ndarray:
     """Slightly more than the squared Euclidean length of a distance, to take in all that is rounded to it."""
     rounding = 0.0 if decimals is None else 10.0**-decimals
@@ -71,7 +81,8 @@ def _squared_radius(distance: np.ndarray, locations: np.ndarray, decimals: int |
 def _search(queries: np.ndarray, points: np.ndarray, k: int, decimals: int | None) -> list[np.ndarray]:
     """The same two steps within one cell. Returns queries, points and distances, by query and nearest first."""
     tree = SplitTree.fit(points, len(points) / _BLOCK_POINTS)
-    blocks = dict(positions_by_value(tree.home(points)))
+    point_homes = tree.home(points)
+    blocks = dict(positions_by_value(point_homes))
     radius = np.full(len(queries), np.inf)
 
     def compare(asking: np.ndarray, block: int) -> tuple[np.ndarray, ...]:
@@ -84,7 +95,7 @@ def _search(queries: np.ndarray, points: np.ndarray, k: int, decimals: int | Non
 
     homes = tree.home(queries)
     pairs = [compare(asking, block) for block, asking in positions_by_value(homes)]
-    rows, reached = tree.reach(queries, _squared_radius(radius, queries, decimals))
+    rows, reached = Boxes(tree, point_homes, points).reach(queries, _squared_radius(radius, queries, decimals))
     away = reached != homes[rows]
     rows, reached = rows[away], reached[away]
     pairs += [compare(rows[at], block) for block, at in positions_by_value(reached)]

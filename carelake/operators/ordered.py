@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.keys import hash_first
 from carelake.functions.numeric import ColumnOrName, column, or_zero
+from carelake.functions.temporal import MICROS_PER_MINUTE
 
 # The shuffle, window and join key of a block. See ``hash_first`` for why a hash leads it.
 _BLOCK = ["_hash", "_block"]
@@ -29,6 +30,11 @@ def magnitude_block(value: ColumnOrName) -> Column:
     return or_zero(F.signum(value).cast("long") * steps)
 
 
+def minute_block_if_hot(micros: ColumnOrName) -> Column:
+    """Blocks for sparse events that ``with_shares`` has marked: one per minute for a hot key, else just one."""
+    return F.when(F.col("_shares") > 1, F.floor(column(micros) / MICROS_PER_MINUTE)).otherwise(0)
+
+
 def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Fold the keys and the block into one struct, which, unlike its fields, joins on nulls too."""
     group = F.struct(*keys) if keys else F.lit(0)

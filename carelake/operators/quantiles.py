@@ -52,6 +52,9 @@ def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Map
             for rank in ranks.values()
         )
     )
+    if list(keys) == ["column_name"]:
+        # Stacked columns are few by construction, and each wants at most two blocks per fraction.
+        wanted = F.broadcast(wanted)
     end_rank = F.col("block_start") + F.sum("copies").over(Window.partitionBy("block").orderBy("value"))
     candidates = values.join(wanted, "block").withColumn("end_rank", end_rank)
 

@@ -22,6 +22,9 @@ IMPUTED_TESTS = ("HbA1c", "Glucose", "Creatinine", "Hemoglobin")
 # Distances are compared to this many decimals, so that ties don't depend on floating-point noise.
 _DISTANCE_DECIMALS = 9
 
+# Long enough to hold several readings of one monitor, and short enough for an id that thousands of beds share.
+_FILL_BLOCK_SECONDS = 300
+
 
 def _column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return rows.agg(*(F.avg(name).alias(name) for name in columns)).first().asDict() if columns else {}
@@ -135,7 +138,7 @@ def vitals_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         readings.dropna(subset=identity),
         ["patient_id"],
         ["event_timestamp", "event_id"],
-        F.date_trunc("hour", "event_timestamp"),
+        F.floor(F.unix_seconds("event_timestamp") / _FILL_BLOCK_SECONDS),
         {f"known_{name}": name for name in vitals},
     )
     return filled.select(

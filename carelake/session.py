@@ -44,6 +44,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, in this session's process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def use_utc(spark: SparkSession) -> None:
     """All stored times are UTC, so days and hours must be cut in UTC wherever the cluster runs."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -51,10 +56,15 @@ def use_utc(spark: SparkSession) -> None:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB rather than on the heap, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    """Streams started inside keep their state in RocksDB, not on the heap, unless the session says otherwise.
+
+    Every state partition is a store of its own, so a single machine gets one per core instead of Spark's 200.
+    """
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    defaults = _STATE_ON_DISK | one_per_core
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

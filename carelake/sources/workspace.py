@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carelake.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 BROADCAST_KEYS = 500_000
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="carelake-")
         if context.getCheckpointDir() is None:

@@ -80,7 +80,8 @@ def category_frequencies(rows: DataFrame, categories: Sequence[str]) -> dict[str
 
 def sample_ids(spark: SparkSession, count: int) -> DataFrame:
     """``sample_id`` 1 to ``count``, in as many partitions as keep each task small."""
-    return spark.range(1, count + 1, numPartitions=1 + count // _ROWS_PER_TASK).toDF("sample_id")
+    partitions = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=partitions).toDF("sample_id")
 
 
 def place_of_draw(cumulative_shares: Column, draw: Column) -> Column:

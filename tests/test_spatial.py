@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from carelake.operators.cells import SplitTree
+from carelake.operators.cells import Boxes, SplitTree
 from carelake.operators.density import dbscan
 from carelake.operators.neighbours import nearest_points
 from carelake.sources.workspace import small_table
@@ -23,7 +23,7 @@ lattice_points = arrays(float, st.tuples(st.integers(1, 40), st.just(2)), elemen
 def test_a_query_reaches_the_home_of_every_point_within_its_radius(points, queries, cells, radius):
     tree = SplitTree.fit(points, cells)
     homes = tree.home(points)
-    reached = set(zip(*tree.reach(queries, np.full(len(queries), radius**2))))
+    reached = set(zip(*Boxes(tree, homes, points).reach(queries, np.full(len(queries), radius**2))))
     within = np.linalg.norm(queries[:, None] - points[None], axis=2) <= radius
     assert {(query, homes[point]) for query, point in zip(*np.nonzero(within))} <= reached
     assert {cell for _, cell in reached} | set(tree.home(queries)) <= set(homes)
