@@ -111,7 +111,10 @@ def latest_labs(labs: DataFrame, key: str, tests: Sequence[str], is_abnormal: Co
 
 
 def stay_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """``readmission_features`` together with the raw columns of the stay and the patient's demographics."""
+    """``readmission_features`` together with the raw columns of the stay and the patient's demographics.
+
+    Where the data folder has prescriptions, their number per stay is added too.
+    """
     finished = read_table(spark, data_dir, "admissions").where(stays.not_still_admitted())
     people = demographics(read_table(spark, data_dir, "patients"), as_of)
     described = salted_join(finished, people, "patient_id").select(
@@ -144,12 +147,9 @@ def stay_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 
 def readmission_features(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """One row per finished stay with age, stay length, comorbidities, latest labs and the readmission label.
-
-    Where the data folder has prescriptions, their number per stay is a feature too.
-    """
-    raw_columns = (*DEMOGRAPHICS, *STAY_NUMBERS, *STAY_CATEGORIES, "discharge_status")
-    return stay_features(spark, data_dir, as_of).drop(*raw_columns)
+    """One row per finished stay with age, stay length, comorbidities, latest labs and the readmission label."""
+    model_only = (*DEMOGRAPHICS, *STAY_NUMBERS, *STAY_CATEGORIES, "discharge_status", "prescription_count")
+    return stay_features(spark, data_dir, as_of).drop(*model_only)
 
 
 def engagement_features(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

@@ -5,7 +5,7 @@ Here the values are counted in a shuffle, a histogram locates the narrow block t
 and only those blocks are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from carelake.operators.ordered import magnitude_block
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str = "double"):
+def stack_columns(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str = "double"
+) -> DataFrame:
     """One row per input row and column, as ``column_name`` and ``value``, so one pass serves all the columns."""
     values = [F.col(name).cast(as_type).alias(name) for name in columns]
     return rows.select(*keep, *values).unpivot(list(keep), list(columns), "column_name", "value")
@@ -32,46 +34,53 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Map
     return percentiles_of_counts(value_counts(rows, keys, value), keys, fractions)
 
 
-def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """``percentiles`` for values that ``value_counts`` has already counted."""
-    value = finite(F.col("value").cast("double"))
-    block = F.struct(F.struct(*keys).alias("group"), magnitude_block(value).alias("number"))
-    values = counts.select(block.alias("block"), value.alias("value"), "copies").where(F.col("value").isNotNull())
+def percentiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], few_groups: bool = False
+) -> DataFrame:
+    """``percentiles`` for values that ``value_counts`` has already counted.
 
-    in_group = Window.partitionBy("block.group")
-    histogram = (
-        values.groupBy("block")
-        .agg(F.sum("copies").alias("size"))
-        .withColumn("block_start", F.sum("size").over(in_group.orderBy("block.number")) - F.col("size"))
-        .withColumn("last_rank", F.sum("size").over(in_group) - 1)
+    A group wants at most two blocks per fraction. If the caller knows that there are ``few_groups``, the list
+    of those blocks is broadcast and the other values aren't shuffled again.
+    """
+    values = (
+        counts.select(F.struct(*keys).alias("group"), finite(F.col("value").cast("double")).alias("value"), "copies")
+        .where(F.col("value").isNotNull())
+        .withColumn("block", magnitude_block("value"))
     )
     ranks = {name: F.col("last_rank") * fraction for name, fraction in fractions.items()}
-    wanted = histogram.where(
-        any_of(
-            (F.ceil(rank) >= F.col("block_start")) & (F.floor(rank) < F.col("block_start") + F.col("size"))
-            for rank in ranks.values()
-        )
+    wanted = _blocks_holding(values, ranks.values())
+    end_rank = F.col("first_rank") + F.sum("copies").over(Window.partitionBy("group", "block").orderBy("value"))
+    return (
+        values.join(F.broadcast(wanted) if few_groups else wanted, ["group", "block"])
+        .repartition("group")
+        .withColumn("end_rank", end_rank)
+        .groupBy("group")
+        .agg(*(_interpolated(rank).alias(name) for name, rank in ranks.items()))
+        .select("group.*", *ranks)
     )
-    if list(keys) == ["column_name"]:
-        # Stacked columns are few by construction, and each wants at most two blocks per fraction.
-        wanted = F.broadcast(wanted)
-    end_rank = F.col("block_start") + F.sum("copies").over(Window.partitionBy("block").orderBy("value"))
-    candidates = values.join(wanted, "block").withColumn("end_rank", end_rank)
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(rank < F.col("end_rank"), F.col("value")))
 
-    def interpolated(rank: Column) -> Column:
-        below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return below + (above - below) * F.max(rank - F.floor(rank))
+def _blocks_holding(values: DataFrame, ranks: Iterable[Column]) -> DataFrame:
+    """The blocks with a value next to one of the ranks, with their ``first_rank`` and their group's ``last_rank``."""
+    in_group, size, first_rank = Window.partitionBy("group"), F.col("size"), F.col("first_rank")
+    return (
+        values.groupBy("group", "block")
+        .agg(F.sum("copies").alias("size"))
+        .withColumn("first_rank", F.sum(size).over(in_group.orderBy("block")) - size)
+        .withColumn("last_rank", F.sum(size).over(in_group) - 1)
+        .where(any_of((F.ceil(rank) >= first_rank) & (F.floor(rank) < first_rank + size) for rank in ranks))
+    )
+
 
-    groups = candidates.groupBy(*(F.col("block.group")[key].alias(key) for key in keys))
-    return groups.agg(*(interpolated(rank).alias(name) for name, rank in ranks.items()))
+def _interpolated(rank: Column) -> Column:
+    below, above = (F.min(F.when(at < F.col("end_rank"), F.col("value"))) for at in (F.floor(rank), F.ceil(rank)))
+    return below + (above - below) * F.max(rank - F.floor(rank))
 
 
 def column_percentiles(rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Percentiles of whole columns: one row per ``column_name`` that has a value."""
-    return percentiles(stack_columns(rows, columns), ["column_name"], "value", fractions)
+    counts = value_counts(stack_columns(rows, columns), ["column_name"])
+    return percentiles_of_counts(counts, ["column_name"], fractions, few_groups=True)
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:

@@ -120,7 +120,7 @@ def etl_patients(
 ) -> DataFrame:
     """Clean the patient register into the processed ``patients`` table, and return the columns that cleaning sets."""
     cleaned = clean_patients(read_table(spark, data_dir, "patients", keep_others=True), as_of, mask_names)
-    return store_patients(cleaned, output_folder(spark, output_dir)).select(
+    return store_patients(cleaned, output_folder(spark, output_dir, apart_from=data_dir)).select(
         "patient_id",
         "first_name",
         "last_name",
@@ -144,7 +144,7 @@ def etl_patients_validation(spark: SparkSession, data_dir: str, *, as_of: date =
 def etl_admissions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Clean admissions into the processed ``admissions`` table, and return the columns that cleaning sets."""
     cleaned = clean_admissions(read_table(spark, data_dir, "admissions", keep_others=True))
-    return store(cleaned, f"{output_folder(spark, output_dir)}/admissions").select(
+    return store(cleaned, f"{output_folder(spark, output_dir, apart_from=data_dir)}/admissions").select(
         "admission_id",
         "patient_id",
         "hospital_id",
@@ -159,7 +159,7 @@ def etl_admissions(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def etl_lab_results(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Clean lab results into the processed ``lab_results`` table, and return the columns that cleaning sets."""
     cleaned = clean_lab_results(read_table(spark, data_dir, "lab_results", keep_others=True))
-    return store(cleaned, f"{output_folder(spark, output_dir)}/lab_results").select(
+    return store(cleaned, f"{output_folder(spark, output_dir, apart_from=data_dir)}/lab_results").select(
         "result_id",
         "patient_id",
         "test_name",

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from carelake.operators.joins import union_all
 from carelake.sources.tables import MissingTableError, delivered_once, has_table, read_table
 from carelake.sources.warehouse import open_warehouse
-from carelake.sources.workspace import output_folder
 
 # Each code system's feed, and the feed's columns for the code, what describes it and its category.
 CODE_SYSTEMS = {
@@ -48,4 +47,4 @@ def warehouse_code_tables(spark: SparkSession, data_dir: str, *, target: str | N
     delivered = [system for system, (table, *_) in CODE_SYSTEMS.items() if has_table(spark, data_dir, table)]
     if not delivered:
         raise MissingTableError(f"No feed with codes in {data_dir}")
-    return open_warehouse(output_folder(spark, target)).replace("codes", code_table(union_all(map(uses_of, delivered))))
+    return open_warehouse(spark, target, data_dir).replace("codes", code_table(union_all(map(uses_of, delivered))))

@@ -62,7 +62,7 @@ def daily_batch_run(
     Tables of one stage are written side by side. Every write replaces its table, so a stopped run is simply
     run again. ``is_complete`` tells later jobs when they may start.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, apart_from=data_dir)
     tables = _tables_to_load(spark, data_dir, table)
     _check_quality(spark, data_dir, folder, as_of, fail_on_error)
 

@@ -55,7 +55,7 @@ def warehouse_fact_load(
 
     ``target`` is a folder or a JDBC URL.
     """
-    warehouse = open_warehouse(output_folder(spark, target))
+    warehouse = open_warehouse(spark, target, data_dir)
     derived = derived_columns(as_of)
 
     def load(table: str) -> DataFrame:
@@ -95,7 +95,7 @@ def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Rows that break a constraint go to ``lab_results_rejected`` with the reason.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, apart_from=data_dir)
     checked = with_reject_reason(read_table(spark, data_dir, "lab_results"), read_table(spark, data_dir, "patients"))
     checked = checked.withColumn("corrected", F.col("result_status").eqNullSafe("Corrected"))
     is_rejected = F.col("reject_reason").isNotNull()

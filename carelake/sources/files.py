@@ -26,6 +26,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    one, other = (
+        filesystem.makeQualified(path) for filesystem, path in (_locate(spark, first), _locate(spark, second))
+    )
+    return one.equals(other)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; empty if there is no such folder."""
     filesystem, location = _locate(spark, folder)

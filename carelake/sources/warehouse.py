@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from carelake.sources.tables import store
+from carelake.sources.workspace import output_folder
 
 
 @dataclass(frozen=True)
@@ -35,5 +36,8 @@ class JdbcWarehouse:
         return rows
 
 
-def open_warehouse(target: str) -> FolderWarehouse | JdbcWarehouse:
-    return JdbcWarehouse(target) if target.startswith("jdbc:") else FolderWarehouse(target)
+def open_warehouse(spark: SparkSession, target: str | None, data_dir: str) -> FolderWarehouse | JdbcWarehouse:
+    """The warehouse at a JDBC URL, or in a folder other than the one that it is loaded from."""
+    if target and target.startswith("jdbc:"):
+        return JdbcWarehouse(target)
+    return FolderWarehouse(output_folder(spark, target, apart_from=data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.session import is_local
+from carelake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,8 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder it was given, or else a new one in the shared folder."""
+def output_folder(spark: SparkSession, output_dir: str | None, apart_from: str | None = None) -> str:
+    """Where a job writes: the folder it was given, or else a new one in the shared folder.
+
+    A job whose outputs are named like its inputs passes its data folder as ``apart_from``, so that a slip
+    of the hand can't overwrite the source.
+    """
+    if output_dir and apart_from and files.is_same_path(spark, output_dir, apart_from):
+        raise ValueError(f"The output folder must differ from the data folder, {apart_from}")
     return output_dir or f"{shared_folder(spark)}/carelake-{uuid4().hex}"
 
 

@@ -7,23 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carelake.session import build_session
-
-# The columns of each sample table that are never null.
-REQUIRED_COLUMNS = {
-    "patients": "patient_id",
-    "admissions": "admission_id",
-    "diagnoses": "diagnosis_id",
-    "lab_results": "result_id",
-    "icu_vitals": "event_id broker_time topic_offset topic_partition",
-    "clinical_notes": "note_id clinical_text note_datetime note_type patient_id",
-    "clinical_terms": "term_id concept kind phrase",
-    "appointments": """appointment_id appointment_date appointment_status appointment_type doctor_id hospital_id
-        patient_id specialization""",
-    "billing": "invoice_id billing_date gross_amount patient_id payment_status service_date service_type",
-    "insurance_claims": "claim_id claim_amount claim_status insurance_provider patient_id submission_date",
-    "emergency_visits": "visit_id arrival_datetime hospital_id patient_id",
-    "bed_utilization": "bed_id hospital_id occupancy_status ward",
-}
+from tests.support import SAMPLE_TABLES
 
 # Rows with one id are equal in these feeds, whereas a lab result may be repeated with other values.
 REPEATS_ARE_COPIES = ("diagnoses", "emergency_visits")
@@ -63,7 +47,7 @@ def large_data() -> str:
 def rough_data(medium_data, tmp_path_factory) -> str:
     """The sample tables made harder: nulls wherever allowed, repeats, and one patient with a third of all rows."""
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
-    for table, required in REQUIRED_COLUMNS.items():
+    for table, required in SAMPLE_TABLES.items():
         rows = pq.read_table(f"{medium_data}/{table}.parquet")
         if table in REPEATS_ARE_COPIES:
             rows = rows.take(np.unique(rows.column(0).to_numpy(), return_index=True)[1])

@@ -4,7 +4,7 @@ import pytest
 
 from carelake.catalog import equivalent_sql, jobs
 from carelake.sources.schemas import SCHEMAS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import SAMPLE_TABLES, assert_matches_sql, write_tables
 
 # Jobs without SQL that report on a fixed list of things, and so have rows even then.
 FIXED_ROWS = {
@@ -17,14 +17,10 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
-
-
 @pytest.mark.parametrize(("name", "job"), jobs().items(), ids=list(jobs()))
-def test_job_runs_on_empty_tables(spark, empty_data, name, job):
+def test_job_runs_on_empty_tables(spark, tmp_path, name, job):
     if equivalent_sql(job):
-        assert_matches_sql(spark, job, empty_data)
+        assert_matches_sql(spark, job, write_tables(tmp_path, **dict.fromkeys(SAMPLE_TABLES, [])))
     else:
-        assert len(job(spark, empty_data).collect()) == FIXED_ROWS.get(name, 0)
+        every_table = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
+        assert len(job(spark, every_table).collect()) == FIXED_ROWS.get(name, 0)

@@ -93,6 +93,12 @@ def test_a_report_reads_processed_tables_as_well_as_raw_ones(spark, medium_data,
     assert_same_rows(ward_census(spark, str(tmp_path)), ward_census(spark, medium_data).collect())
 
 
+@pytest.mark.parametrize("load", [etl_patients, daily_batch_run])
+def test_a_load_refuses_to_overwrite_its_source(spark, tmp_path, load):
+    with pytest.raises(ValueError, match="must differ"):
+        load(spark, write_tables(tmp_path, patients=[]), output_dir=f"file://{tmp_path}/")
+
+
 class TestNightlyRun:
     @pytest.fixture
     def core_data(self, small_data, tmp_path) -> str:
@@ -128,6 +134,12 @@ class TestNightlyRun:
         assert all(load.rows_written == load.rows_read > 0 for load in loads)
         assert is_complete(spark, folder, AS_OF) and not is_complete(spark, folder, date(2025, 1, 1))
 
+    def test_further_tables_are_loaded_where_they_are_delivered(self, spark, core_data, tmp_path):
+        write_tables(Path(core_data), doctors=[{"doctor_id": "D1"}], prescriptions=[{"prescription_id": "R1"}] * 2)
+        loads = daily_batch_run(spark, core_data, output_dir=str(tmp_path))
+        further = loads.where(~F.col("table_name").isin(*CORE_TABLES))
+        assert_same_rows(further, [("doctors", False, 1, 1, 1, 1), ("prescriptions", False, 3, 2, 2, 1)])
+
     def test_one_table_can_be_loaded_alone(self, spark, core_data, tmp_path):
         loads = daily_batch_run(spark, core_data, output_dir=str(tmp_path), table="diagnoses")
         assert [load.table_name for load in loads.collect()] == ["diagnoses"]

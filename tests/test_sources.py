@@ -107,14 +107,14 @@ def test_collecting_more_than_the_bound_fails(spark):
         collect_bounded(spark.range(4), 3, "codes")
 
 
-def test_a_database_table_is_truncated_and_its_url_stays_out_of_logs():
+def test_a_database_table_is_truncated_and_its_url_stays_out_of_logs(spark):
     # The address and password are made up for the test, and nothing connects to them.
     url = "jdbc:postgresql://warehouse.invalid/care?password=made-up"
-    rows = mock.Mock()
-    open_warehouse(url).replace("billing", rows)
+    rows, warehouse = mock.Mock(), open_warehouse(spark, url, "raw")
+    warehouse.replace("billing", rows)
     address, table, mode, options = rows.write.jdbc.call_args.args
     assert (address, table, mode, options["truncate"]) == (url, "billing", "overwrite", "true")
-    assert "made-up" not in repr(open_warehouse(url))
+    assert "made-up" not in repr(warehouse)
 
 
 class TestSnapshotTable:
