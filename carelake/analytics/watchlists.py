@@ -1,6 +1,6 @@
 """What needs a clinician's attention now: critical monitor readings and critical lab results."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from carelake.functions import vitals
 from carelake.functions.numeric import first_match
 from carelake.functions.temporal import end_of, hours_between, text_in_period, text_time
 from carelake.settings import AS_OF
-from carelake.sources.monitors import BEDSIDE, VITAL_SIGNS, read_readings
+from carelake.sources.monitors import BEDSIDE, VITAL_SIGNS, decode_readings, may_be_dated_from
 from carelake.sources.tables import read_table
 
 # Named critical lab values: test, comparison, limit and what it means.
@@ -27,13 +27,21 @@ CRITICAL_LAB_VALUES = (
 )
 
 
-def icu_active_alerts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, minutes: int = 60) -> DataFrame:
-    """Critical monitor readings since the last hour of the reporting day began, with simple organ scores."""
-    recent = F.col("event_timestamp") >= end_of(as_of) - F.lit(timedelta(minutes=minutes))
+def icu_active_alerts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, minutes: int = 60, clock_error_hours: int | None = None
+) -> DataFrame:
+    """Critical monitor readings since the last hour of the reporting day began, with simple organ scores.
+
+    If no monitor's clock runs more than ``clock_error_hours`` ahead of the broker's, older files aren't even read.
+    """
+    since = datetime.combine(as_of, time(), UTC) + timedelta(days=1, minutes=-minutes)
+    messages = read_table(spark, data_dir, "icu_vitals").where(may_be_dated_from(since.date()))
+    if clock_error_hours is not None:
+        messages = messages.where(F.col("broker_time") >= since - timedelta(hours=clock_error_hours))
     scores = [score.alias(name) for name, score in vitals.organ_scores().items()]
     return (
-        read_readings(spark, data_dir, *BEDSIDE, "timestamp", *VITAL_SIGNS)
-        .where(vitals.is_critical() & recent)
+        decode_readings(messages, *BEDSIDE, "timestamp", *VITAL_SIGNS)
+        .where(vitals.is_critical() & (F.col("event_timestamp") >= since))
         .select("event_id", *BEDSIDE, "event_timestamp", "heart_rate", "spo2", *scores)
     )
 

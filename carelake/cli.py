@@ -9,8 +9,9 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from carelake.catalog import Job, jobs
+from carelake.plans.nightly import QualityGateError
 from carelake.session import build_session
-from carelake.sources.tables import FORMATS, write_table
+from carelake.sources.tables import FORMATS, MissingTableError, write_table
 
 # Secrets don't belong on a command line; jobs read them from the Spark configuration.
 _NOT_AN_OPTION = ("key",)
@@ -57,7 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("carelake").setLevel(logging.INFO)
 
-    result = job(build_session(f"carelake {job.__name__}"), source, **options)
+    try:
+        result = job(build_session(f"carelake {job.__name__}"), source, **options)
+    except (MissingTableError, QualityGateError, PermissionError) as refusal:
+        raise SystemExit(f"{job.__name__} stopped: {refusal}") from refusal
     if save:
         write_table(result, save, save_format, mode="errorifexists")
     else:

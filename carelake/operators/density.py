@@ -4,7 +4,7 @@ In a dense region nearly all points are neighbours of each other, so listing pai
 Instead, most points are settled inside their own cell and only the rest travel:
 
 1. In each cell, points with enough neighbours at home are *sure* cores. They link up into fragments.
-2. One central point of each cell's main fragment is collected, which links most main fragments into groups.
+2. Each cell's main fragment sends one central *envoy*. Envoys within the radius link their fragments into groups.
 3. Points that aren't settled visit the cells within their radius: unsure points and minor fragments all of
    them, main fragments only those of a larger group. The largest group stays at home.
 4. The links found join fragments and the remaining cores into clusters.
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.operators import cells
-from carelake.operators.cells import CELL_ROWS, SplitTree, locations_of, squared_distances
+from carelake.operators.cells import CELL_ROWS, Boxes, locations_of, squared_distances
 from carelake.operators.components import connected_components
 from carelake.operators.joins import salted_join
 from carelake.session import concurrently
-from carelake.sources.workspace import stage
+from carelake.sources.workspace import small_table, stage
 
 # Distance matrices inside a task have about this many entries.
 _MATRIX_ENTRIES = 2**18
@@ -42,14 +42,24 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     settled_schema = StructType([*homed.schema, *added])
     settled = stage(homed.groupBy("cell").applyInArrow(lambda cell: _settle(cell, radius, min_points), settled_schema))
 
+    envoys, boxes = concurrently(
+        rows.sparkSession,
+        settled.where("envoy").select("cell", "node", "location").toArrow,
+        lambda: cells.measure_boxes(settled, trees),
+    )
+    leaders = _link(locations_of(envoys), radius)
+    links = zip(envoys.column("node").to_pylist(), envoys.column("node").take(leaders).to_pylist())
+    group_links = small_table(rows.sparkSession, links, f"source {id_type}, target {id_type}")
+    cell_ranks = _rank_cells(envoys.column("cell").to_numpy(), leaders, 2 ** trees[0].depth if trees else 1)
+
     visits = cells.meet(
-        _send_unsettled(settled, trees, radius),
+        _send_unsettled(settled, boxes, cell_ranks, radius),
         settled,
         lambda visitors, residents: _visit(visitors, residents, radius),
         f"node {id_type}, sure boolean, neighbours bigint, touched array<{id_type}>",
         cell_rows,
     )
-    roles = _roles(stage(visits), min_points)
+    roles = _roles(stage(visits), group_links, min_points)
     cluster = F.when(F.col("point_role").isNull(), F.col("node")).otherwise(F.col("cluster_id"))
     by_location = settled.join(roles, "node", "left").select(
         "location", F.coalesce("point_role", F.lit("core")).alias("point_role"), cluster.alias("cluster_id")
@@ -57,15 +67,8 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     return salted_join(rows.select(key, "location"), by_location, "location").drop("location")
 
 
-def _send_unsettled(settled: DataFrame, trees: dict[int, SplitTree], radius: float) -> DataFrame:
+def _send_unsettled(settled: DataFrame, boxes: dict[int, Boxes], cell_ranks: np.ndarray, radius: float) -> DataFrame:
     """Copy each point to the cells that it has to visit."""
-    cell_count = 2 ** max((tree.depth for tree in trees.values()), default=0)
-    envoys, boxes = concurrently(
-        settled.sparkSession,
-        settled.where("envoy").select("cell", "location").toArrow,
-        lambda: cells.measure_boxes(settled, trees),
-    )
-    cell_ranks = _rank_groups(envoys, cell_count, radius)
 
     def route(space: int, some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         is_main = some.column("main").to_numpy(zero_copy_only=False)
@@ -76,8 +79,8 @@ def _send_unsettled(settled: DataFrame, trees: dict[int, SplitTree], radius: flo
     return cells.send(settled.withColumnRenamed("cell", "home"), route)
 
 
-def _roles(visits: DataFrame, min_points: int) -> DataFrame:
-    """The role and cluster of every node but the cores that link to nothing, which are clusters of their own."""
+def _roles(visits: DataFrame, group_links: DataFrame, min_points: int) -> DataFrame:
+    """Step 4. The role and cluster of every node but cores that link to nothing, which are clusters of their own."""
     sparse = (
         visits.where(~F.col("sure"))
         .groupBy("node")
@@ -90,7 +93,8 @@ def _roles(visits: DataFrame, min_points: int) -> DataFrame:
         .join(sparse.toDF("target", "sparse"), "target", "left_anti")
         .join(sparse.toDF("source", "sparse"), "source", "left")
     )
-    clusters = stage(connected_components(to_cores.where(F.col("sparse").isNull())))
+    between_cores = to_cores.where(F.col("sparse").isNull()).drop("sparse").unionByName(group_links)
+    clusters = stage(connected_components(between_cores))
     borders = (
         to_cores.where("sparse")
         .join(clusters.toDF("target", "component"), "target", "left")
@@ -142,11 +146,11 @@ def _settle(cell: pa.Table, radius: float, min_points: int) -> pa.Table:
     return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
 
-def _rank_groups(envoys: pa.Table, cell_count: int, radius: float) -> np.ndarray:
+def _rank_cells(envoy_cells: np.ndarray, leaders: np.ndarray, cell_count: int) -> np.ndarray:
     """Step 2. Each cell's rank: 0 if its main fragment is in the group that spans most cells, and so on."""
-    _, group, sizes = np.unique(_link(locations_of(envoys), radius), return_inverse=True, return_counts=True)
+    _, group, sizes = np.unique(leaders, return_inverse=True, return_counts=True)
     ranks = np.full(cell_count, cell_count)
-    ranks[envoys.column("cell").to_numpy()] = np.argsort(np.argsort(-sizes))[group]
+    ranks[envoy_cells] = np.argsort(np.argsort(-sizes))[group]
     return ranks
 
 

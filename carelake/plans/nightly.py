@@ -17,7 +17,7 @@ from carelake.session import for_each
 from carelake.settings import AS_OF
 from carelake.sources import files
 from carelake.sources.schemas import key_column
-from carelake.sources.tables import has_table, read_raw, read_table, require_tables, store
+from carelake.sources.tables import has_table, read_raw, read_table, require_tables, store, write_table
 from carelake.sources.workspace import output_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,9 @@ def daily_batch_run(
     for stage in sorted(set(STAGES.values())):
         due = [name for name in tables if STAGES[name] == stage]
         loads += for_each(spark, lambda name: _promote(spark, data_dir, folder, name, as_of), due)
+    if "clinical_notes" in tables and has_table(spark, data_dir, "clinical_terms"):
+        # The note jobs that follow look for their vocabulary beside the notes.
+        write_table(read_raw(spark, data_dir, "clinical_terms"), f"{folder}/clinical_terms")
     files.write_json(spark, f"{folder}/{STATUS_FILE}", {**status, "state": "complete"})
     return _reconcile(spark, loads)
 
@@ -105,7 +108,7 @@ def _check_quality(spark: SparkSession, data_dir: str, folder: str, as_of: date,
     failed = ", ".join(f"{each.table_name}.{each.check_name}" for each in results if each.status in (FAIL, ERROR))
     if failed and fail_on_error:
         log.error("The nightly run is halted by failed quality checks: %s", failed)
-        raise QualityGateError(failed)
+        raise QualityGateError(f"Failed quality checks: {failed}")
     if failed:
         log.warning("Loading despite failed quality checks: %s", failed)
 

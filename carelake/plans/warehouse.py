@@ -16,7 +16,7 @@ from carelake.session import concurrently, for_each
 from carelake.settings import AS_OF
 from carelake.sources.schemas import key_column
 from carelake.sources.snapshots import SnapshotTable
-from carelake.sources.tables import read_table, write_table
+from carelake.sources.tables import read_table, require_tables, write_table
 from carelake.sources.warehouse import open_warehouse
 from carelake.sources.workspace import output_folder
 
@@ -57,6 +57,7 @@ def warehouse_fact_load(
     """
     warehouse = open_warehouse(spark, target, data_dir)
     derived = derived_columns(as_of)
+    require_tables(spark, data_dir, list(derived))
 
     def load(table: str) -> DataFrame:
         facts, partition_by = _typed_facts(spark, data_dir, table)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from carelake.functions.numeric import clip, or_zero, percent
 from carelake.functions.stays import stay_days
 from carelake.functions.temporal import days_since, text_date
-from carelake.operators.joins import union_all
+from carelake.operators.joins import align_summaries, union_all
 from carelake.operators.moments import correlation
 from carelake.operators.quantiles import stack_columns, value_counts
 from carelake.operators.reporting import share_of_total
 from carelake.prep.labs import column_for, lab_profiles
 from carelake.settings import AS_OF
 from carelake.sources.tables import read_table
+from carelake.sources.workspace import small_table
 
 PROFILED_TABLES = ("patients", "admissions", "lab_results")
 
@@ -84,16 +85,17 @@ def lab_correlation_matrix(
     spark: SparkSession, data_dir: str, *, tests: Sequence[str] = KEY_TESTS, min_tests: int = 3
 ) -> DataFrame:
     """For each pair of tests, the correlation of patients' mean values, over the patients who have both."""
-
-    def pair(first: str, second: str) -> Column:
-        x, y = column_for(first), column_for(second)
-        return F.struct(
-            F.lit(first).alias("test_a"),
-            F.lit(second).alias("test_b"),
-            F.regr_count(x, y).alias("patients"),
-            correlation(x, y).alias("correlation"),
-        )
-
+    pairs = list(combinations(sorted(tests), 2))
+    cells = F.array(*(F.array(*map(column_for, pair)) for pair in pairs))
     means = lab_profiles(read_table(spark, data_dir, "lab_results"), tests, min_tests=min_tests)
-    pairs = means.agg(F.array(*(pair(*two) for two in combinations(sorted(tests), 2))).alias("pairs"))
-    return pairs.select(F.inline("pairs"))
+    # One narrow aggregate over the matrix's cells compiles, unlike a single row with hundreds of running sums.
+    measured = (
+        means.select(F.posexplode(cells).alias("cell", "both"))
+        .select("cell", F.col("both")[0].alias("x"), F.col("both")[1].alias("y"))
+        .groupBy("cell")
+        .agg(F.regr_count("x", "y").alias("patients"), correlation("x", "y").alias("correlation"))
+    )
+    names = small_table(
+        spark, [(cell, *pair) for cell, pair in enumerate(pairs)], "cell int, test_a string, test_b string"
+    )
+    return align_summaries([names, measured], "cell").drop("cell").fillna(0, ["patients"])

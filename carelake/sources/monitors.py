@@ -1,6 +1,9 @@
 """The messages of the bedside monitor topic, decoded into readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.functions.payloads import with_payload_fields
 from carelake.functions.temporal import text_time
@@ -49,6 +52,15 @@ def decode_readings(messages: DataFrame, *fields: str) -> DataFrame:
     return readings.withColumn("event_timestamp", text_time("timestamp")) if "timestamp" in wanted else readings
 
 
+def may_be_dated_from(day: date) -> Column:
+    """A cheap test on the raw payload that every reading of that day or later passes, and few others do.
+
+    The payload must hold such a date, or else an escape sequence that could spell one.
+    """
+    latest_date = F.array_max(F.regexp_extract_all("payload", F.lit(r'"(\d{4}-\d\d-\d\d)'), 1))
+    return (latest_date >= day.isoformat()) | F.col("payload").contains("\\u")
+
+
 def read_readings(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The stored monitor messages as readings."""
     return decode_readings(read_spread(spark, data_dir, "icu_vitals"), *fields)

@@ -28,12 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        # Spark keeps its checkpoints in a subfolder of the folder that it was given.
+        in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
             if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="carelake-")
-        if context.getCheckpointDir() is None:
+        if not in_use or not files.is_same_path(spark, in_use, folder):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

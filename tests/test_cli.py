@@ -4,6 +4,7 @@ import pytest
 
 from carelake.catalog import jobs
 from carelake.cli import build_parser, main
+from tests.support import assert_same_rows
 
 
 def test_every_job_is_documented_and_listed():
@@ -33,3 +34,14 @@ def test_a_result_is_shown_or_saved(spark, small_data, tmp_path, capsys):
     assert "denial_reason" in capsys.readouterr().out
     main(["claim_denial_reasons", small_data, "--top", "2", "--save", f"{tmp_path}/out", "--save-format", "json"])
     assert spark.read.json(f"{tmp_path}/out").count() == 2
+
+
+def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="payer_mix stopped: No table billing"):
+        main(["payer_mix", str(tmp_path)])
+
+
+def test_note_jobs_can_follow_the_nightly_run_on_its_output(spark, small_data, tmp_path):
+    main(["daily_batch_run", small_data, "--output-dir", f"{tmp_path}/processed"])
+    main(["note_icd_coding", f"{tmp_path}/processed", "--save", f"{tmp_path}/codes"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/codes"), jobs()["note_icd_coding"](spark, small_data).collect())

@@ -14,6 +14,7 @@ from carelake.analytics.readmissions import readmission_by_hospital, time_to_rea
 from carelake.analytics.revenue import receivables_aging
 from carelake.analytics.search import record_search_export
 from carelake.analytics.staffing import staffing_by_role, staffing_by_weekday
+from carelake.analytics.watchlists import icu_active_alerts
 from tests.support import assert_same_rows, run_sql, write_tables
 
 
@@ -55,6 +56,19 @@ def test_receivables_age_from_the_reporting_date(spark, tmp_path):
     assert dict(aging.select("bucket_order", "pct_of_total_ar").collect()) == {1: 40, 2: 20, 4: 20, 5: 20}
 
 
+def test_active_alerts_go_by_the_monitors_clock_however_it_is_written(spark, tmp_path):
+    # The messages are made up for the test. The last one comes from a monitor whose clock is years ahead.
+    times = ["2024-12-31T22:59:59.9", "2024-12-31 23:00:00", r"\u0032024-12-31T23:30:00", "2031-01-01T00:00:00"]
+    arrivals = [datetime(2024, 12, 31, 23)] * 3 + [datetime(2022, 1, 1)]
+    messages = [
+        {"event_id": number, "broker_time": arrival, "payload": f'{{"spo2": 80, "timestamp": "{time}"}}'}
+        for number, (time, arrival) in enumerate(zip(times, arrivals))
+    ]
+    data_dir = write_tables(tmp_path, icu_vitals=messages)
+    assert_same_rows(icu_active_alerts(spark, data_dir).select("event_id"), zip([1, 2, 3]))
+    assert_same_rows(icu_active_alerts(spark, data_dir, clock_error_hours=1).select("event_id"), zip([1, 2]))
+
+
 def test_approximate_reach_is_close_to_the_exact_count(spark, large_data):
     _, exact = run_sql(
         large_data,

@@ -78,3 +78,10 @@ def test_density_clusters_equal_the_textbook_algorithm(spark, cell_rows):
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     rows = small_table(spark, zip(ids, locations.tolist()), "patient_id string, location array<double>")
     assert_same_rows(dbscan(rows, "patient_id", 1.0, 5, cell_rows), expected)
+
+
+def test_cells_that_are_linked_only_by_their_envoys_form_one_cluster(spark):
+    square = np.random.default_rng(3).uniform(0, 0.5, (400, 2))
+    two_squares = np.vstack([square, square + 10])
+    rows = small_table(spark, enumerate(two_squares.tolist()), "id int, location array<double>")
+    assert_same_rows(dbscan(rows, "id", 1.0, 5, cell_rows=100), [(n, "core", n // 400 * 400) for n in range(800)])
