@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numeric import ColumnOrName, band_up_to, clip, or_zero
 from carelake.functions.stays import stay_days
+from carelake.operators.moments import deviation
 from carelake.operators.ordered import magnitude_block, running_totals
 from carelake.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def stay_length_metrics(rows: DataFrame, actual: str, predicted: str) -> DataFra
         F.count("*").alias("stays"),
         F.avg(error).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        (1 - F.try_divide(F.avg(error * error), F.var_pop(truth))).alias("r2"),
+        (1 - F.try_divide(F.avg(error * error), deviation(truth) ** 2)).alias("r2"),
         F.avg(F.when(truth > 1, 100 * error / truth)).alias("mape"),
         F.avg(same_bucket.cast("int")).alias("bucket_accuracy"),
     )

@@ -18,6 +18,7 @@ from carelake.ml.features import (
 from carelake.ml.predictor import ModelSpec
 from carelake.ml.splits import with_split
 from carelake.operators.joins import align_summaries, union_all
+from carelake.operators.moments import varies
 from carelake.operators.quantiles import QUARTILES, percentiles
 from carelake.session import for_each
 from carelake.settings import AS_OF, SEED
@@ -95,9 +96,7 @@ def disease_risk_scorecard(
     """
     folder = output_folder(spark, output_dir)
     features = stage(patient_features(spark, data_dir, as_of))
-    has_both_classes = features.agg(
-        *((F.min(f"target_{name}") < F.max(f"target_{name}")).alias(name) for name in TARGET_DISEASES)
-    ).first()
+    has_both_classes = features.agg(*(varies(f"target_{name}").alias(name) for name in TARGET_DISEASES)).first()
 
     def score_disease(disease: str) -> DataFrame:
         labelled = features.withColumnRenamed(f"target_{disease}", "label")

@@ -16,6 +16,7 @@ from carelake.ml.calibration import fit_isotonic, outcomes_by_score
 from carelake.ml.encoding import Encoder
 from carelake.ml.learners import estimator, load_model, with_prediction
 from carelake.operators.layout import in_fixed_layout
+from carelake.operators.moments import varies
 from carelake.session import for_each
 from carelake.sources import files
 from carelake.sources.workspace import stage
@@ -92,8 +93,8 @@ class TrainingSet:
     def __init__(self, train: DataFrame, spec: ModelSpec, seed: int):
         self.spec, self.seed = spec, seed
         label = F.col("label").cast("double")
-        count, mean, varies = train.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first()
-        self.is_learnable = bool(varies) and count >= MIN_TRAINING_ROWS
+        count, mean, labels_differ = train.agg(F.count("*"), F.avg(label), varies(label)).first()
+        self.is_learnable = bool(labels_differ) and count >= MIN_TRAINING_ROWS
         self.encoder = Encoder.fit(train, spec.numbers, spec.categories, mean or 0.0)
         balanced = spec.balance_classes and self.is_learnable
         encoded = train.select(
@@ -109,7 +110,7 @@ class TrainingSet:
     def fit(self, where: Column | None = None) -> Predictor:
         """Fit all learners at once, on all rows or those that meet a condition."""
         rows = self.rows if where is None else self.rows.where(where)
-        learnable = self.is_learnable and (where is None or rows.agg(F.min("label") < F.max("label")).first()[0])
+        learnable = self.is_learnable and (where is None or rows.agg(varies("label")).first()[0])
         learners = self.spec.learners if learnable else ()
         models = for_each(rows.sparkSession, lambda learner: estimator(learner, self.seed).fit(rows), learners)
         return Predictor(self.encoder, dict(zip(learners, models)))

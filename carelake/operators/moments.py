@@ -45,9 +45,18 @@ def least_squares(fitted: Moments, features: Sequence[str]) -> Column:
     return linear_combination(features, slopes, fitted.means[-1] - slopes @ fitted.means[:-1])
 
 
-def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """Aggregate: Pearson's coefficient over the rows that have both values; null if either is constant there.
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: the values differ. Their variance can't tell, since merging partial sums leaves rounding noise."""
+    return F.min(value) < F.max(value)
 
-    In ANSI mode Spark's ``corr`` fails on a constant column instead.
-    """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+def deviation(value: ColumnOrName) -> Column:
+    """Aggregate: the population deviation, and exactly 0 if the values are all equal or there are none."""
+    return F.when(varies(value), F.stddev_pop(value)).otherwise(0.0)
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: Pearson's coefficient over the rows that have both values; null if either is constant there."""
+    has_both = column(x).isNotNull() & column(y).isNotNull()
+    x, y = F.when(has_both, column(x)), F.when(has_both, column(y))
+    return F.try_divide(F.covar_pop(x, y), deviation(x) * deviation(y))

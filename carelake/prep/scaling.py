@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numeric import clip, or_zero, percent, ratio_or_value
 from carelake.operators.joins import align_summaries, lookup_join
+from carelake.operators.moments import deviation
 from carelake.operators.quantiles import QUARTILES, percentiles, percentiles_of_counts, stack_columns, value_counts
 from carelake.sources.tables import read_table, store
 from carelake.sources.workspace import output_folder, small_table, stage
@@ -33,11 +34,6 @@ def _is_outlier(value: str) -> Column:
     return F.greatest(F.col("lower_fence") - F.col(value), F.col(value) - F.col("upper_fence")) > _FENCE_TOLERANCE
 
 
-def _deviation(name: str) -> Column:
-    """Aggregate: the population deviation, and exactly 0 for a constant column."""
-    return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
-
-
 def outlier_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles, fences and the number of outliers of each column, from one scan of the rows."""
     counts = stage(value_counts(stack_columns(rows, columns), ["column_name"]))
@@ -55,7 +51,7 @@ def cap_and_scale(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Flag and cap outliers, and rescale the uncapped value three ways, by the statistics of its group."""
     spreads = rows.groupBy(group).agg(
         F.avg(value).alias("mean"),
-        _deviation(value).alias("deviation"),
+        deviation(value).alias("deviation"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     )
@@ -73,11 +69,11 @@ def cap_and_scale(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 def standardise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rescale columns to mean 0 and population deviation 1. Missing values and constant columns become 0."""
-    statistics = rows.agg(*(F.struct(F.avg(name), _deviation(name)) for name in columns)).first()
+    statistics = rows.agg(*(F.struct(F.avg(name), deviation(name)) for name in columns)).first()
     return rows.withColumns(
         {
-            name: or_zero((F.col(name) - mean) / deviation) if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(columns, statistics)
+            name: or_zero((F.col(name) - mean) / spread) if spread else F.lit(0.0)
+            for name, (mean, spread) in zip(columns, statistics)
         }
     )
 

@@ -52,14 +52,15 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
     return any_match(spark, f"{folder}/*=*")
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The bytes of each data file at or under a path, listed only as far as the caller reads."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and bytes of each visible file at or under a path, listed only as far as the caller reads."""
     filesystem, location = _locate(spark, path)
-    listing = filesystem.listFiles(location, True)
+    listing = filesystem.listStatusIterator(location)
     while listing.hasNext():
         status = listing.next()
-        if not status.getPath().getName().startswith(_HIDDEN):
-            yield status.getLen()
+        found = status.getPath().toString()
+        if not found.rpartition("/")[2].startswith(_HIDDEN):
+            yield from data_files(spark, found) if status.isDirectory() else [(found, status.getLen())]
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatch
 from itertools import accumulate
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +50,24 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class TableLocation:
-    """``mixed_folder`` tells that files of other formats may lie beside the table's."""
+    """Where a table is, and the ``pattern`` of its files' names, since files of other formats may lie beside them."""
 
     path: str
     file_format: str
-    mixed_folder: bool = False
-
-    @property
-    def options(self) -> dict:
-        own_files = {"pathGlobFilter": f"*.{self.file_format}*"} if self.mixed_folder else {}
-        return READ_OPTIONS[self.file_format] | own_files
+    pattern: str = "*"
 
     def stored_schema(self, spark: SparkSession) -> StructType:
-        """The columns that the files really have, from one Parquet footer or CSV header."""
-        return spark.read.load(self.path, self.file_format, **self.options).schema
+        """The columns that the table really has, going by one of its files."""
+        own_files = (path for path, _ in files.data_files(spark, self.path) if fnmatch(basename(path), self.pattern))
+        one_file = next(own_files, None)
+        if one_file is None:
+            return StructType()
+        return spark.read.load(one_file, self.file_format, **READ_OPTIONS[self.file_format]).schema
+
+    def leaves_cores_idle(self, spark: SparkSession) -> bool:
+        """Whether the files are so few and small that Spark would read them with fewer tasks than it has cores."""
+        tasks_per_file = (1 + size // _SMALLEST_SPLIT_BYTES for _, size in files.data_files(spark, self.path))
+        return all(tasks < spark.sparkContext.defaultParallelism for tasks in accumulate(tasks_per_file))
 
     def load(
         self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: str, keep_others: bool = False
@@ -73,32 +79,33 @@ class TableLocation:
         """
         use_utc(spark)
         declared = StructType.fromDDL(schema)
-        if self.file_format == "json":
-            return reader.load(self.path, "json", declared, **self.options)
-        readable = StructType([self._read_as(spark, field, declared) for field in self.stored_schema(spark)])
-        rows = reader.load(self.path, self.file_format, readable, **self.options)
-        if readable == declared:
+        # A stream won't read a single file by name, but it does by a pattern that only this name matches.
+        path = f"{dirname(self.path)}/{{{basename(self.path)}}}" if isinstance(reader, DataStreamReader) else self.path
+        options = READ_OPTIONS[self.file_format] | {"pathGlobFilter": self.pattern}
+        rows = reader.load(path, self.file_format, self._reader_schema(spark, declared), **options)
+        if rows.schema == declared:
             return rows
+        present = {name: F.col(name) for name in rows.columns}
         conformed = [
-            (F.col(field.name) if field.name in readable.names else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in declared
+            present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in declared
         ]
-        return rows.select(*conformed, *(name for name in readable.names if keep_others and name not in declared.names))
-
-    def _read_as(self, spark: SparkSession, stored: StructField, declared: StructType) -> StructField:
-        """The declared field where the reader itself can deliver it, which lets filters on it reach the scan."""
-        if stored.name not in declared.names:
-            return stored
-        wanted = declared[stored.name]
-        is_direct = (
-            self.file_format == "csv"
-            or stored.dataType == wanted.dataType
-            or (stored.dataType, wanted.dataType) == (TimestampNTZType(), TimestampType())
-            or files.any_match(spark, f"{self.path}/{stored.name}=*")
-        )
-        return wanted if is_direct else stored
+        others = [name for name in present if name not in declared.names] if keep_others else []
+        return rows.select(*conformed, *others)
+
+    def _reader_schema(self, spark: SparkSession, declared: StructType) -> StructType:
+        """The declared types wherever the reader itself can deliver them, which lets filters reach the scan."""
+        if self.file_format == "json":
+            return declared
+        wanted = {field.name: field for field in declared}
+        stored = self.stored_schema(spark)
+        if self.file_format == "csv":
+            # A schema applies to CSV by position, so it has to follow the header.
+            return StructType([wanted.get(field.name, field) for field in stored])
+        as_stored = {
+            field.name: StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+            for field in stored
+        }
+        return StructType(list((wanted | as_stored).values()))
 
 
 def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
@@ -107,7 +114,7 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
     if files.is_folder(spark, folder):
         for file_format in FORMATS:
             if files.any_match(spark, f"{folder}/[^_.]*.{file_format}*"):
-                return TableLocation(folder, file_format, mixed_folder=True)
+                return TableLocation(folder, file_format, f"*.{file_format}*")
         if files.has_partitions(spark, folder):
             return TableLocation(folder, "parquet")
     for file_format in FORMATS:
@@ -145,20 +152,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *, keep_others: b
     return rows.withColumns(doubles) if doubles else rows
 
 
-def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether the files are so small that Spark would read them with fewer tasks than it has cores."""
-    cores = spark.sparkContext.defaultParallelism
-    tasks_so_far = accumulate(1 + size // _SMALLEST_SPLIT_BYTES for size in files.file_sizes(spark, path))
-    return all(tasks < cores for tasks in tasks_so_far)
-
-
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``read_table`` for jobs that work hard on every row, such as parsing or searching text.
 
     A small table is dealt out to all cores first. A large one already is, and isn't shuffled.
     """
     rows = read_table(spark, data_dir, table)
-    if leaves_cores_idle(spark, find_table(spark, data_dir, table).path):
+    if find_table(spark, data_dir, table).leaves_cores_idle(spark):
         return rows.repartition(spark.sparkContext.defaultParallelism, key_column(table))
     return rows
 
@@ -188,6 +188,7 @@ def write_table(
 ) -> None:
     """Write a table as a folder of batch files.
 
+    A partitioned table is ``rebalanced`` first, unless the caller has arranged the rows already.
     With ``keep_other_partitions``, overwriting replaces only the partitions that ``rows`` has.
     """
     if partition_by and rebalance:

@@ -1,13 +1,11 @@
 """Stream sources: tables that grow by batch files, and Kafka topics."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import use_utc
 from carelake.sources.schemas import SCHEMAS
-from carelake.sources.tables import find_table, leaves_cores_idle, read_raw
+from carelake.sources.tables import find_table, read_raw
 
 KAFKA_PREFIX = "kafka://"
 KAFKA_MESSAGES_PER_BATCH = 100_000
@@ -27,10 +25,8 @@ def file_feed(
         rows_per_file = read_raw(spark, data_dir, table, schema).groupBy("_metadata.file_path").count()
         largest = rows_per_file.agg(F.max("count")).first()[0] or 1
         reader = reader.option("maxFilesPerTrigger", max(1, max_messages // largest))
-    # A stream won't read a single file by name, but it does by a pattern that only this name matches.
-    folder, _, name = location.path.rpartition("/")
-    feed = replace(location, path=f"{folder}/{{{name}}}").load(spark, reader, schema or SCHEMAS[table])
-    if leaves_cores_idle(spark, location.path):
+    feed = location.load(spark, reader, schema or SCHEMAS[table])
+    if location.leaves_cores_idle(spark):
         return feed.repartition(spark.sparkContext.defaultParallelism, feed.columns[0])
     return feed
 

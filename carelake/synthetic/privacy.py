@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numeric import clip, or_zero, percent, total
 from carelake.ml.metrics import class_totals
 from carelake.operators.cells import CELL_ROWS
+from carelake.operators.moments import deviation
 from carelake.operators.neighbours import nearest_points
 from carelake.operators.quantiles import stack_columns
 from carelake.session import concurrently
@@ -36,8 +37,8 @@ def distances_to_real(
 
     Columns are standardised by the real rows' mean and population deviation.
     """
-    scales = real.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    scaled = [(F.col(name) - (mean or 0.0)) / (deviation or 1.0) for name, (mean, deviation) in zip(columns, scales)]
+    scales = real.agg(*(F.struct(F.avg(name), deviation(name)) for name in columns)).first()
+    scaled = [(F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(columns, scales)]
 
     def distinct_locations(rows: DataFrame) -> DataFrame:
         distinct = rows.groupBy(*columns).agg(F.count("*").alias("copies"))

@@ -146,8 +146,8 @@ class TestRoles:
 def test_erasure_leaves_no_trace_logs_once_and_warns_of_strangers(spark, register, tmp_path, caplog):
     folder = str(tmp_path / "out")
     patient_erasure(spark, register, output_dir=folder)
-    for _ in range(2):
-        stored = patient_erasure(spark, register, output_dir=folder, patient_ids=["P1", "P1", "P3", "nobody"])
+    for requests in (["P1", "P1"], ["P1"], ["nobody"]):
+        stored = patient_erasure(spark, register, output_dir=folder, patient_ids=requests)
 
     rows = {row.patient_id: tuple(row)[1:] for row in stored.collect()}
     assert rows["P1"] == (*["ERASED"] * 7, None, True) and rows["P3"] == (*["ERASED"] * 7, "H1", True)

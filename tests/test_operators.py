@@ -124,11 +124,11 @@ def test_mode_ties_go_to_the_smallest_value(spark):
     assert column_modes(rows, ["x", "y"]) == {"x": ""}
 
 
-def test_correlation_is_null_where_one_side_is_constant(spark):
-    rows = small_table(
-        spark, [(1.0, 0.1, 3.0), (2.0, 0.1, 1.0), (3.0, 0.1, None), (None, 9.0, 0.0)], "x double, y double, z double"
-    )
-    assert_same_rows(rows.repartition(3).agg(correlation("x", "y"), correlation("x", "z")), [(None, -1.0)])
+def test_correlation_is_null_where_one_side_is_constant_despite_rounding_noise(spark):
+    x = F.when(F.col("id") > 0, F.col("id"))
+    constants = [F.when(x.isNotNull(), tenths / 10).otherwise(9) for tenths in range(1, 20)]
+    correlations = spark.range(93, numPartitions=4).agg(correlation(x, -x), *(correlation(x, y) for y in constants))
+    assert_same_rows(correlations, [(-1.0, *[None] * len(constants))])
 
 
 @pytest.mark.parametrize("hot_rows", [10, 10_000])

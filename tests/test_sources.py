@@ -78,6 +78,14 @@ def test_files_of_another_shape_are_brought_to_the_declared_schema(spark, tmp_pa
     assert read_table(spark, str(tmp_path), "billing", keep_others=True).columns == [*invoices.columns, "quantity"]
 
 
+def test_a_column_that_only_some_batch_files_have_is_read_from_those(spark, tmp_path):
+    (tmp_path / "patients").mkdir()
+    for name in ("gender", "ethnicity"):
+        pq.write_table(pa.table({"patient_id": [name], name: ["known"]}), tmp_path / "patients" / f"{name}.parquet")
+    patients = read_table(spark, str(tmp_path), "patients").select("gender", "ethnicity")
+    assert_same_rows(patients, [("known", None), (None, "known")])
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingTableError, match="patients"):
         find_table(spark, str(tmp_path), "patients")
