@@ -14,8 +14,7 @@ from carelake.functions.privacy import short_digest
 from carelake.functions.temporal import MICROS_PER_HOUR, month_start
 from carelake.governance.policy import RETENTION_DAYS
 from carelake.operators.intervals import peak_distinct
-from carelake.operators.joins import hot_keys, with_shares
-from carelake.operators.ordered import minute_block_if_hot, ranked
+from carelake.operators.ordered import ranked, time_block, with_block_length
 from carelake.sources import files
 from carelake.sources.tables import read_table, store, write_table
 from carelake.sources.workspace import output_folder
@@ -79,8 +78,8 @@ class AuditLog:
 def trails(records: DataFrame) -> DataFrame:
     """Number each patient's dated records by time, then id. Records equal in both share a position."""
     dated = records.select("patient_ref", *TRAIL_COLUMNS).dropna(subset=["patient_ref", "accessed_at"])
-    marked = with_shares(dated, "patient_ref", hot_keys(dated, "patient_ref"))
-    block = minute_block_if_hot(F.unix_micros("accessed_at"))
+    marked = with_block_length(dated, "patient_ref", "accessed_at")
+    block = time_block(F.unix_micros("accessed_at"))
     numbered = ranked(marked, ["patient_ref"], ["accessed_at", "audit_id"], block, "trail_position")
     return numbered.select("patient_ref", "trail_position", *TRAIL_COLUMNS)
 

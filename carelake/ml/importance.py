@@ -13,7 +13,7 @@ from carelake.ml.predictor import Predictor
 from carelake.sources.workspace import small_table
 
 # Rows swap values within random circles of about this size, so the shuffle needs no global order.
-_CIRCLE_ROWS = 10_000
+_CIRCLE_ROWS = 500
 
 _UNSHUFFLED = -1
 

@@ -14,8 +14,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 FOLDS = 5
 
-# A class is numbered in this many independent pieces, so even the majority class is never sorted in one task.
-_DRAW_BLOCKS = 16_384
+# A class is numbered in this many pieces per core, so even the majority class is never sorted in one task.
+_BLOCKS_PER_CORE = 32
 
 
 def is_train() -> Column:
@@ -35,7 +35,8 @@ def with_split(
     one row and don't depend on the order or layout of the input.
     """
     drawn = rows.withColumn("_draw", uniform(key, seed=seed, stream="split"))
-    numbered = ranked(drawn, strata, ["_draw", key], F.floor(F.col("_draw") * _DRAW_BLOCKS), "_place")
+    blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    numbered = ranked(drawn, strata, ["_draw", key], F.floor(F.col("_draw") * blocks), "_place")
 
     def tests_among(first: Column) -> Column:
         return F.floor(first * test_share + 0.5)

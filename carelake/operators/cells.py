@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.functions.draws import uniform
@@ -123,10 +124,10 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def fit_cells(points: DataFrame, cell_rows: int = CELL_ROWS) -> dict[int, SplitTree]:
-    """A tree for each space that has points, fitted to a sample of bounded size."""
+def fit_cells(points: DataFrame, cell_rows: int = CELL_ROWS) -> tuple[dict[int, SplitTree], int]:
+    """A tree for each space that has points, fitted to a sample of bounded size, and the rows per cell it aims at."""
     sizes = dict(points.groupBy("space").count().collect())
-    cell_rows = max(cell_rows, sum(sizes.values()) / MAX_CELLS)
+    cell_rows = max(cell_rows, math.ceil(sum(sizes.values()) / MAX_CELLS))
     trees = dict.fromkeys(sizes, SplitTree.fit(np.zeros((0, 1)), 1))
     large = [space for space, size in sizes.items() if size > cell_rows]
     if large:
@@ -134,7 +135,7 @@ def fit_cells(points: DataFrame, cell_rows: int = CELL_ROWS) -> dict[int, SplitT
         sample = points.where(F.col("space").isin(large) & is_sampled).select("space", "location").toArrow()
         for space, positions in positions_by_value(sample.column("space").to_numpy()):
             trees[space] = SplitTree.fit(locations_of(sample.take(positions)), sizes[space] / cell_rows)
-    return trees
+    return trees, cell_rows
 
 
 def measure_boxes(residents: DataFrame, trees: dict[int, SplitTree]) -> dict[int, Boxes]:
@@ -180,15 +181,15 @@ def meet(
     visitors: DataFrame,
     residents: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-    cell_rows: int = CELL_ROWS,
+    schema: StructType,
+    cell_rows: int,
 ) -> DataFrame:
     """Apply ``compare`` to the visitors and residents of each visited cell.
 
     A cell that draws a crowd is met in several shares, each with its own copy of the residents.
     """
     visitors = stage(visitors)
-    crowd = 16 * cell_rows
+    crowd = 2 * cell_rows
     # One row per cell, so the size of this broadcast is bounded by ``MAX_CELLS``.
     shares = F.broadcast(visitors.groupBy("space", "cell").agg(F.ceil(F.count("*") / crowd).alias("shares")))
 
@@ -198,6 +199,10 @@ def meet(
         aliased = in_shares.select(*(F.col(name).alias(name) for name in in_shares.columns))
         return aliased.groupBy("space", "cell", "share")
 
+    def compare_if_visited(arrived: pa.Table, homed: pa.Table) -> pa.Table:
+        return compare(arrived, homed) if arrived.num_rows else to_arrow_schema(schema).empty_table()
+
     own_share = F.pmod(F.xxhash64(*visitors.columns), F.col("shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    return grouped(visitors, own_share).cogroup(grouped(residents, every_share)).applyInArrow(compare, schema)
+    meetings = grouped(visitors, own_share).cogroup(grouped(residents, every_share))
+    return meetings.applyInArrow(compare_if_visited, schema)

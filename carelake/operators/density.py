@@ -36,7 +36,7 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     id_type = rows.schema[key].dataType.simpleString()
     points = rows.groupBy("location").agg(F.min(key).alias("id"), F.count("*").alias("copies"), F.lit(0).alias("space"))
     points = stage(points)
-    trees = cells.fit_cells(points, cell_rows)
+    trees, cell_rows = cells.fit_cells(points, cell_rows)
     homed = cells.send_home(points, trees)
     added = StructType.fromDDL(f"node {id_type}, sure boolean, main boolean, envoy boolean")
     settled_schema = StructType([*homed.schema, *added])
@@ -56,7 +56,7 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
         _send_unsettled(settled, boxes, cell_ranks, radius),
         settled,
         lambda visitors, residents: _visit(visitors, residents, radius),
-        f"node {id_type}, sure boolean, neighbours bigint, touched array<{id_type}>",
+        StructType.fromDDL(f"node {id_type}, sure boolean, neighbours bigint, touched array<{id_type}>"),
         cell_rows,
     )
     roles = _roles(stage(visits), group_links, min_points)

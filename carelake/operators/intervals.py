@@ -6,13 +6,13 @@ and keeps a running count, so its work is linear however many pairs there are.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import hash_first
 from carelake.functions.numeric import is_true
-from carelake.operators.joins import HOT_KEY_ROWS, hot_keys, with_shares
-from carelake.operators.ordered import minute_block_if_hot, running_totals
+from carelake.operators.joins import HOT_KEY_ROWS
+from carelake.operators.ordered import running_totals, time_block, with_block_length
 
 
 def count_followers(
@@ -29,18 +29,17 @@ def count_followers(
     edges = [0, *buckets.values()]
     starts_at, ends_at = F.unix_micros(start), F.unix_micros(end)
 
-    def event(time, probe, own_start):
+    def event(time: Column, probe: int, own_start: Column) -> Column:
         return F.struct(time.alias("time"), F.lit(probe).alias("probe"), own_start.cast("int").alias("own_start"))
 
     probes = [event(ends_at + edge, number, is_true(starts_at <= ends_at + edge)) for number, edge in enumerate(edges)]
-    keyed = periods.where(F.col(key).isNotNull())
     events = (
-        with_shares(keyed, key, hot_keys(keyed, key, hot_rows))
-        .select(key, "_shares", F.inline(F.array(event(starts_at, -1, F.lit(False)), *probes)))
+        with_block_length(periods.where(F.col(key).isNotNull()), key, start, hot_rows)
+        .select("*", F.inline(F.array(event(starts_at, -1, F.lit(False)), *probes)))
         .where(F.col("time").isNotNull())
         .withColumn("starts", (F.col("probe") < 0).cast("int"))
     )
-    swept = running_totals(events, [key], ["time", "probe"], minute_block_if_hot("time"), ["starts"])
+    swept = running_totals(events, [key], ["time", "probe"], time_block("time"), ["starts"])
 
     others_started = (F.col("starts_so_far") - F.col("own_start")).cast("decimal(20, 0)")
     sums = swept.agg(*(F.sum(F.when(F.col("probe") == n, others_started)).alias(f"edge{n}") for n in range(len(edges))))
@@ -72,7 +71,7 @@ def peak_distinct(events: DataFrame, key: str, item: str, time: str, span_micros
         .agg(F.min("seen").alias("seen"), F.max("expired").alias("expired"))
     )
 
-    def change(at, by):
+    def change(at: Column, by: int) -> Column:
         return F.struct(at.alias("at"), F.lit(by).alias("by"))
 
     has_gap = ~is_true(F.col("seen") <= F.col("expired"))

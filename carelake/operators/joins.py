@@ -3,28 +3,35 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it has more rows than one task should get for a single key.
+# A key is hot if it holds more than this share of the rows, or more rows than one task should get of any key.
+# A key of fewer rows than the least is never worth splitting.
+HOT_KEY_SHARE = 1 / 200
 HOT_KEY_ROWS = 200_000
+_LEAST_HOT_KEY_ROWS = 500
 
 # The most rows that these operators ever broadcast.
 BROADCAST_ROWS = 100_000
 
 
-def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The heaviest keys as ``_hot_key``, each with the number of ``_shares`` its rows should be cut into.
+def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, **figures: Column) -> DataFrame:
+    """The heaviest keys as ``_hot_key``, with the number of ``_shares`` to cut each into and any other aggregates.
 
     The limit bounds the broadcast. A key beyond it holds under 0.001% of the rows and needs no help.
     """
-    counts = facts.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > hot_rows)
-    heaviest = counts.orderBy(F.desc("count"), "_hot_key").limit(BROADCAST_ROWS)
-    return F.broadcast(heaviest.select("_hot_key", F.ceil(F.col("count") / hot_rows).alias("_shares")))
+    counts = facts.groupBy(F.col(key).alias("_hot_key")).agg(
+        F.count("*").alias("rows"), *(figure.alias(name) for name, figure in figures.items())
+    )
+    fair_share = F.greatest(F.count("*") * HOT_KEY_SHARE, F.lit(_LEAST_HOT_KEY_ROWS))
+    share_rows = facts.agg(F.least(fair_share, F.lit(hot_rows))).scalar()
+    hot = counts.withColumn("_shares", F.ceil(F.col("rows") / share_rows)).where(F.col("_shares") > 1)
+    return F.broadcast(hot.orderBy(F.desc("rows"), "_hot_key").limit(BROADCAST_ROWS).drop("rows"))
 
 
 def with_shares(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``_shares`` from ``hot_keys``; it is 1 for keys that aren't hot."""
+    """Add the columns of ``hot_keys``. ``_shares`` is 1 for keys that aren't hot."""
     marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_hot_key")
 

@@ -30,7 +30,7 @@ def nearest_points(
     # Of any number of points in one place, only the first k can ever be chosen.
     in_one_place = Window.partitionBy(hash_first("space", "location")).orderBy("point_id")
     points = stage(points.withColumn("copy", F.row_number().over(in_one_place)).where(F.col("copy") <= k).drop("copy"))
-    trees = cells.fit_cells(points, cell_rows)
+    trees, cell_rows = cells.fit_cells(points, cell_rows)
     has_several_cells = any(tree.depth for tree in trees.values())
     residents = cells.send_home(points, trees)
     residents = stage(residents) if has_several_cells else residents

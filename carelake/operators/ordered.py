@@ -3,7 +3,7 @@
 A window partitioned by key sends all rows of a hot key to one task. These operators cut each key's rows into
 blocks along the sort order, run the window inside each block, and pass one summary row per block on to the
 later blocks. The caller names the ``block``: any expression that never falls as the order rises, such as the
-hour of a timestamp or ``magnitude_block`` of a number.
+hour of a timestamp, ``time_block``, or ``magnitude_block`` of a number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import hash_first
-from carelake.functions.numeric import ColumnOrName, column, or_zero
-from carelake.functions.temporal import MICROS_PER_MINUTE
+from carelake.functions.numeric import ColumnOrName, clip, column, or_zero
+from carelake.functions.temporal import MICROS_PER_DAY, micros_between
+from carelake.operators.joins import HOT_KEY_ROWS, hot_keys, with_shares
 
 # The shuffle, window and join key of a block. See ``hash_first`` for why a hash leads it.
 _BLOCK = ["_hash", "_block"]
 
+# Events crowd into some periods, so a hot key is cut into many more blocks than it has shares.
+_BLOCKS_PER_SHARE = 32
+
 _BLOCKS_PER_E_FOLD = 1024
 
 # Lifts the logarithm of even the smallest double above 0.
@@ -30,9 +34,18 @@ def magnitude_block(value: ColumnOrName) -> Column:
     return or_zero(F.signum(value).cast("long") * steps)
 
 
-def minute_block_if_hot(micros: ColumnOrName) -> Column:
-    """Blocks for sparse events that ``with_shares`` has marked: one per minute for a hot key, else just one."""
-    return F.when(F.col("_shares") > 1, F.floor(column(micros) / MICROS_PER_MINUTE)).otherwise(0)
+def with_block_length(rows: DataFrame, key: str, time: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Prepare sparse events for ``time_block``: most keys are a single block, and a hot one gets as many as it needs.
+
+    No block of a hot key is longer than a day, whatever stray times stretch its history.
+    """
+    marked = with_shares(rows, key, hot_keys(rows, key, hot_rows, _span=micros_between(F.min(time), F.max(time))))
+    length = clip(F.floor(F.col("_span") / (F.col("_shares") * _BLOCKS_PER_SHARE)), 1, MICROS_PER_DAY)
+    return marked.withColumn("_block_length", length).drop("_span", "_shares")
+
+
+def time_block(micros: ColumnOrName) -> Column:
+    return or_zero(F.floor(column(micros) / F.col("_block_length")))
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
