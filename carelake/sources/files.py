@@ -3,7 +3,8 @@
 import json
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from typing import Any
+from posixpath import basename
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,12 @@ from pyspark.sql import SparkSession
 _HIDDEN = ("_", ".")
 
 
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -52,15 +59,19 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
     return any_match(spark, f"{folder}/*=*")
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The path and bytes of each visible file at or under a path, listed only as far as the caller reads."""
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The visible files at or under a path, listed only as far as the caller reads."""
     filesystem, location = _locate(spark, path)
     listing = filesystem.listStatusIterator(location)
     while listing.hasNext():
         status = listing.next()
         found = status.getPath().toString()
-        if not found.rpartition("/")[2].startswith(_HIDDEN):
-            yield from data_files(spark, found) if status.isDirectory() else [(found, status.getLen())]
+        if basename(found).startswith(_HIDDEN):
+            continue
+        if status.isDirectory():
+            yield from data_files(spark, found)
+        else:
+            yield DataFile(found, status.getLen(), status.getModificationTime())
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
+from functools import lru_cache
 from itertools import accumulate
 from posixpath import basename, dirname
 
@@ -58,15 +59,14 @@ class TableLocation:
 
     def stored_schema(self, spark: SparkSession) -> StructType:
         """The columns that the table really has, going by one of its files."""
-        own_files = (path for path, _ in files.data_files(spark, self.path) if fnmatch(basename(path), self.pattern))
-        one_file = next(own_files, None)
-        if one_file is None:
-            return StructType()
-        return spark.read.load(one_file, self.file_format, **READ_OPTIONS[self.file_format]).schema
+        for file in files.data_files(spark, self.path):
+            if fnmatch(basename(file.path), self.pattern):
+                return _file_schema(spark, file, self.file_format)
+        return StructType()
 
     def leaves_cores_idle(self, spark: SparkSession) -> bool:
         """Whether the files are so few and small that Spark would read them with fewer tasks than it has cores."""
-        tasks_per_file = (1 + size // _SMALLEST_SPLIT_BYTES for _, size in files.data_files(spark, self.path))
+        tasks_per_file = (1 + file.size // _SMALLEST_SPLIT_BYTES for file in files.data_files(spark, self.path))
         return all(tasks < spark.sparkContext.defaultParallelism for tasks in accumulate(tasks_per_file))
 
     def load(
@@ -108,6 +108,12 @@ class TableLocation:
         return StructType(list((wanted | as_stored).values()))
 
 
+@lru_cache(maxsize=64)
+def _file_schema(spark: SparkSession, file: files.DataFile, file_format: str) -> StructType:
+    """Finding this out takes a Spark job, so it is remembered for as long as the file is unchanged."""
+    return spark.read.load(file.path, file_format, **READ_OPTIONS[file_format]).schema
+
+
 def find_table(spark: SparkSession, data_dir: str, table: str) -> TableLocation:
     """Look for a folder of batch files named like the table, then for ``<table>.<format>``."""
     folder = f"{data_dir}/{table}"

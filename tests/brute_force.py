@@ -4,12 +4,20 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 import numpy as np
 
 ASCII_SPACE = " \t\n\r\f\v"
 
 
+def readable(text: str | None) -> datetime | None:
+    try:
+        return datetime.fromisoformat(text or "")
+    except ValueError:
+        return None
+
+
 def density_clusters(ids: Sequence[str], locations: np.ndarray, radius: float, min_points: int) -> list[tuple]:
     near = np.array([np.square(locations - at).sum(axis=1) <= radius**2 for at in locations])
     is_core = near.sum(axis=1) >= min_points

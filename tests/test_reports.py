@@ -1,5 +1,6 @@
 """Reports that SQL doesn't restate, their options, and edges that the sample tables don't reach."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -15,7 +16,8 @@ from carelake.analytics.revenue import receivables_aging
 from carelake.analytics.search import record_search_export
 from carelake.analytics.staffing import staffing_by_role, staffing_by_weekday
 from carelake.analytics.watchlists import icu_active_alerts
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.brute_force import readable
+from tests.support import assert_same_rows, read_rows, write_tables
 
 
 def test_a_return_counts_from_just_after_discharge_to_exactly_thirty_days(spark, tmp_path):
@@ -70,32 +72,32 @@ def test_active_alerts_go_by_the_monitors_clock_however_it_is_written(spark, tmp
 
 
 def test_approximate_reach_is_close_to_the_exact_count(spark, large_data):
-    _, exact = run_sql(
-        large_data,
-        """SELECT disease_category, year(TRY_CAST(diagnosis_date AS DATE)) AS y, count(*), count(DISTINCT patient_id)
-        FROM diagnoses WHERE y IS NOT NULL GROUP BY disease_category, ROLLUP (y)""",
-    )
-    estimates = {row[:2]: row[2:] for row in disease_reach_approx(spark, large_data).collect()}
-    assert estimates == {row[:2]: (row[2], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact}
+    patients = defaultdict(list)
+    for diagnosis in read_rows(large_data, "diagnoses"):
+        if diagnosed := readable(diagnosis["diagnosis_date"]):
+            for year in (diagnosed.year, None):
+                patients[diagnosis["disease_category"], year].append(diagnosis["patient_id"])
+    exact = {
+        group: (len(ids), pytest.approx(len(set(ids) - {None}), rel=0.05, abs=2)) for group, ids in patients.items()
+    }
+    assert {row[:2]: row[2:] for row in disease_reach_approx(spark, large_data).collect()} == exact
 
 
 def test_approximate_turnarounds_are_real_ones_near_the_right_rank(spark, rough_data):
-    _, exact = run_sql(
-        rough_data,
-        """SELECT hospital_id, test_panel, list(minutes ORDER BY minutes) FROM (
-            SELECT *,
-                epoch(TRY_CAST(resulted_datetime AS TIMESTAMP) - TRY_CAST(collection_datetime AS TIMESTAMP)) / 60
-                    AS minutes
-            FROM lab_results
-        ) WHERE minutes IS NOT NULL GROUP BY ALL""",
-    )
+    turnarounds = defaultdict(list)
+    for result in read_rows(rough_data, "lab_results"):
+        collected, resulted = readable(result["collection_datetime"]), readable(result["resulted_datetime"])
+        if collected and resulted:
+            turnarounds[result["hospital_id"], result["test_panel"]].append(
+                (resulted - collected) / timedelta(minutes=1)
+            )
     estimates = {row[:2]: row[2:] for row in lab_turnaround_approx(spark, rough_data).collect()}
-    assert len(estimates) == len(exact)
-    for *group, minutes in exact:
-        count, *percentiles = estimates[tuple(group)]
+    assert estimates.keys() == turnarounds.keys()
+    for group, minutes in turnarounds.items():
+        count, *percentiles = estimates[group]
         assert count == len(minutes)
         for fraction, estimate in zip((0.5, 0.9), percentiles):
-            places = np.flatnonzero(np.isclose(minutes, estimate, rtol=1e-12)) + 1
+            places = np.flatnonzero(np.isclose(sorted(minutes), estimate, rtol=1e-12)) + 1
             assert np.abs(places - fraction * count).min() <= 0.01 * count + 1
 
 
