@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.analytics.demographics import age_band
@@ -189,7 +189,7 @@ def disease_reach_approx(spark: SparkSession, data_dir: str, *, relative_error:
     )
 
 
-def _condition_outcomes(admissions: DataFrame, *periods) -> DataFrame:
+def _condition_outcomes(admissions: DataFrame, *periods: Column) -> DataFrame:
     return admissions.groupBy(recode("drg_code", DRG_CONDITIONS, "Other").alias("condition_name"), *periods).agg(
         F.count("*").alias("cases"),
         percent_of_rows(stays.died()).alias("critical_rate_pct"),

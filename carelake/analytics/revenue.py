@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import money, stays
@@ -146,7 +146,7 @@ def revenue_cycle_kpis(
     return store(figures, f"{output_folder(spark, output_dir)}/revenue_cycle_kpis", "csv")
 
 
-def _denial_figures() -> list:
+def _denial_figures() -> list[Column]:
     return [
         F.count("*").alias("total_claims"),
         F.count_if(money.claim_denied()).alias("denied_claims"),

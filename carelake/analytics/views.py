@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.analytics.emergency import read_visits
@@ -27,10 +27,10 @@ def _per_hospital(*summaries: DataFrame) -> DataFrame:
 def patient_360(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """One row per registered patient across stays, appointments, diagnoses, charges and labs."""
 
-    def per_patient(table, *figures):
+    def per_patient(table: str, *figures: Column) -> DataFrame:
         return read_table(spark, data_dir, table).groupBy("patient_id").agg(*figures)
 
-    def distinct_and_flagged(table, item, flag, names):
+    def distinct_and_flagged(table: str, item: str, flag: str, names: list[str]) -> DataFrame:
         # Two plain aggregations, where two distinct counts would shuffle every row twice.
         items = read_table(spark, data_dir, table).where(F.col(item).isNotNull())
         flagged = items.groupBy("patient_id", item).agg(F.bool_or(flag).alias("flagged"))

@@ -27,9 +27,7 @@ def _option(annotation: type) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def _add_job(commands, name: str, job: Job) -> None:
-    description = inspect.getdoc(job).replace("``", "")
-    command = commands.add_parser(name, help=description.partition("\n")[0].replace("%", "%%"), description=description)
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     _, source, *options = inspect.signature(job).parameters.values()
     command.add_argument("source", metavar=source.name)
     for option in options:
@@ -48,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelake", description="Run a job of the hospital data platform on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        _add_job(commands, name, job)
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.partition("\n")[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import or_zero
@@ -75,7 +75,7 @@ def note_icd_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_set("icd10_code").alias("truth"))
     )
 
-    def right_among(first: int):
+    def right_among(first: int) -> Column:
         return F.size(F.array_intersect(F.slice("codes", 1, first), "truth"))
 
     right = right_among(MAX_SUGGESTIONS)

@@ -32,7 +32,7 @@ def sections(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def content_of(section: str) -> Column:
         own_header = rf"^{header(with_colon[section], section)}"
         first = F.get(F.filter("passages", lambda passage: passage.rlike(own_header)), 0)
-        return F.regexp_extract(first, f"{own_header}({_CONTENT})", 1)
+        return F.regexp_replace(first, own_header, "")
 
     any_passage = f"(?=((?:{header(True)}|{header(False)}){_CONTENT}))"
     contents = F.map_from_arrays(F.lit(list(with_colon)), F.array(*map(content_of, with_colon)))

@@ -65,6 +65,12 @@ def lookup_join(facts: DataFrame, details: DataFrame, key: str, broadcast_rows:
     return facts.join(known, key, "left").select(*facts.columns, *added)
 
 
+def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, where null matches null."""
+    packed = F.struct(*keys.columns)
+    return rows.join(keys.select(packed.alias("_key")), packed == F.col("_key"), how)
+
+
 def join_summaries(base: DataFrame, summaries: Iterable[DataFrame], key: str) -> DataFrame:
     """Left join summaries with one row per key onto a base table.
 

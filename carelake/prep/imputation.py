@@ -1,26 +1,16 @@
-"""Filling missing values: from a column's statistics, from earlier readings, or from similar rows."""
+"""Filling missing values: from a column's statistics, or from earlier readings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import total
-from carelake.operators.cells import CELL_ROWS
-from carelake.operators.joins import salted_join
-from carelake.operators.neighbours import nearest_points
 from carelake.operators.ordered import forward_fill
 from carelake.operators.quantiles import column_medians, column_modes
-from carelake.prep.labs import column_for, lab_profiles
 from carelake.session import concurrently
 from carelake.sources.monitors import read_readings
 from carelake.sources.tables import read_table
-from carelake.sources.workspace import stage
-
-IMPUTED_TESTS = ("HbA1c", "Glucose", "Creatinine", "Hemoglobin")
-
-# Distances are compared to this many decimals, so that ties don't depend on floating-point noise.
-_DISTANCE_DECIMALS = 9
 
 # Long enough to hold several readings of one monitor, and short enough for an id that thousands of beds share.
 _FILL_BLOCK_SECONDS = 300
@@ -55,72 +45,11 @@ def impute(
     )
 
 
-def _count_filled(before_and_after: Sequence[tuple[Column, Column]]) -> Column:
+def count_filled(before_and_after: Iterable[tuple[Column, Column]]) -> Column:
+    """How many of a row's values were missing before and are known after."""
     return total((before.isNull() & after.isNotNull()).cast("int") for before, after in before_and_after)
 
 
-def impute_from_neighbours(
-    rows: DataFrame, key: str, columns: Sequence[str], k: int = 5, cell_rows: int = CELL_ROWS
-) -> DataFrame:
-    """Fill each missing value with the mean over the ``k`` nearest rows that have it, and add ``imputed_count``.
-
-    Nearness is the mean squared difference over the columns that both rows have, and ties go to the smaller key.
-    Where no such row shares a column, the column's mean is used.
-
-    Which columns two rows share depends on both, so there is no single space to search. Each combination of
-    wanted column, the receiver's columns and the shared ones is a space of its own. Their number grows
-    exponentially with the columns, so this is meant for a handful.
-    """
-    width = len(columns)
-    profile = F.array(*(F.col(name).cast("double") for name in columns))
-    known = total(F.when(F.col(name).isNotNull(), 1 << place).otherwise(0) for place, name in enumerate(columns))
-    profiles = stage(rows.select(key, profile.alias("profile"), known.alias("known")))
-    patterns, *means = profiles.agg(F.collect_set("known"), *(F.avg(F.get("profile", i)) for i in range(width))).first()
-    needs = [pattern * width + wanted for pattern in patterns for wanted in range(width) if not pattern >> wanted & 1]
-
-    def has(mask: str, place: Column | int) -> Column:
-        return F.getbit(mask, F.lit(place)) == 1
-
-    def in_spaces(pairs: DataFrame, *carried: Column) -> DataFrame:
-        location = F.array_compact(F.array(*(F.when(has("shared", i), F.get("profile", i)) for i in range(width))))
-        space = F.shiftleft("need", width) + F.col("shared")
-        return pairs.where(F.col("shared") > 0).select(space.alias("space"), location.alias("location"), *carried)
-
-    each_need = F.explode(F.lit(needs).cast("array<int>"))
-    wanted, receiver_knows = F.col("need") % width, (F.col("need") / width).cast("int")
-    donors = (
-        profiles.withColumn("need", each_need)
-        .where(has("known", wanted))
-        .withColumn("shared", F.col("known").bitwiseAND(receiver_knows))
-    )
-    receivers = (
-        profiles.where(F.bit_count("known") < width)
-        .select("profile", "known")
-        .distinct()
-        .withColumn("need", each_need)
-        .where(F.col("known") == receiver_knows)
-        .withColumn("shared", F.explode(F.sequence(F.lit(0), "known")))
-        .where(F.col("shared").bitwiseAND(F.col("known")) == F.col("shared"))
-    )
-    nearest = nearest_points(
-        in_spaces(receivers, F.struct("profile", wanted.alias("wanted")).alias("query")),
-        in_spaces(donors, F.col(key).alias("point_id"), F.get("profile", wanted).alias("point")),
-        k,
-        _DISTANCE_DECIMALS,
-        cell_rows,
-    )
-    estimates = nearest.groupBy("query.profile").agg(
-        F.array(*(F.avg(F.when(F.col("query.wanted") == i, F.col("point"))) for i in range(width))).alias("estimates")
-    )
-    own = [F.get("profile", i) for i in range(width)]
-    filled = [F.coalesce(own[i], F.get("estimates", i), F.lit(means[i])) for i in range(width)]
-    return salted_join(profiles, estimates, "profile").select(
-        key,
-        *(value.alias(name) for value, name in zip(filled, columns)),
-        _count_filled(list(zip(own, filled))).alias("imputed_count"),
-    )
-
-
 def admissions_imputation(spark: SparkSession, data_dir: str, *, strategy: str = "median") -> DataFrame:
     """Admissions with missing numbers filled by a strategy, and missing categories by the commonest value."""
     numbers = ["icu_hours", "expected_los_days", "actual_cost", "insurance_approved_cost"]
@@ -144,13 +73,5 @@ def vitals_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(
         *identity,
         *(F.col(f"known_{name}").alias(name) for name in vitals),
-        _count_filled([(F.col(name), F.col(f"known_{name}")) for name in vitals]).alias("filled_count"),
+        count_filled([(F.col(name), F.col(f"known_{name}")) for name in vitals]).alias("filled_count"),
     )
-
-
-def lab_knn_imputation(
-    spark: SparkSession, data_dir: str, *, tests: Sequence[str] = IMPUTED_TESTS, k: int = 5
-) -> DataFrame:
-    """Each patient's greatest value of some lab tests, with missing ones filled from the most similar patients."""
-    greatest = lab_profiles(read_table(spark, data_dir, "lab_results"), tests, F.max)
-    return impute_from_neighbours(greatest, "patient_id", [column_for(test) for test in tests], k)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import or_zero
@@ -59,7 +59,7 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    def rows_where(flag: str):
+    def rows_where(flag: str) -> Column:
         return or_zero(F.sum(F.when(F.col(flag), F.col("count"))))
 
     links = [(child, key_column(parent)) for parent, children in CHILD_TABLES.items() for child in children]

@@ -5,7 +5,7 @@ Every job saves its results, with thresholds and details, as JSON under ``qualit
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import first_match, percent
@@ -19,7 +19,7 @@ from carelake.sources.workspace import output_folder
 def summarise(results: DataFrame) -> DataFrame:
     """Score each table from its check results. ``proceed`` tells whether all core tables passed."""
 
-    def with_status(status: str):
+    def with_status(status: str) -> Column:
         return F.count_if(F.col("status") == status)
 
     checks = F.count("*") - with_status(ERROR)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.reporting import top_rows
@@ -48,7 +48,7 @@ def run_checks(rows: DataFrame, table: str, checks: Sequence[Check]) -> list[Che
 
 
 def _measure(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, Row]:
-    def measures(check: Check):
+    def measures(check: Check) -> Column:
         details = (value.alias(name) for name, value in check.details().items())
         return F.struct(check.observed().cast("double").alias("observed"), *details)
 

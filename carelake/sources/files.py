@@ -7,6 +7,7 @@ from posixpath import basename
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -18,7 +19,7 @@ class DataFile(NamedTuple):
     modified: int
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -55,10 +55,10 @@ def decode_readings(messages: DataFrame, *fields: str) -> DataFrame:
 def may_be_dated_from(day: date) -> Column:
     """A cheap test on the raw payload that every reading of that day or later passes, and few others do.
 
-    The payload must hold such a date, or else an escape sequence that could spell one.
+    The payload must give such a date, or else an escape sequence that could spell one.
     """
-    latest_date = F.array_max(F.regexp_extract_all("payload", F.lit(r'"(\d{4}-\d\d-\d\d)'), 1))
-    return (latest_date >= day.isoformat()) | F.col("payload").contains("\\u")
+    dates = F.regexp_extract_all("payload", F.lit(r'"timestamp"\s*:\s*"(\d{4}-\d\d-\d\d)'), 1)
+    return (F.array_max(dates) >= day.isoformat()) | F.col("payload").contains("\\u")
 
 
 def read_readings(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

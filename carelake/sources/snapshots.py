@@ -6,10 +6,11 @@ JSON list of the folders that now make up the table. A job that stops before tha
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.operators.joins import join_on_keys
 from carelake.sources import files
 from carelake.sources.tables import rebalanced, write_table
 from carelake.sources.workspace import broadcast_if_small, stage
@@ -85,21 +86,20 @@ class SnapshotTable:
             self.commit(rebalanced(delivery, [self.partition_by]), batch=batch)
             return
         delivery = stage(delivery)
-        keys = broadcast_if_small(delivery.select(F.struct(*key).alias("_key")))
-        same_key = F.struct(*key) == F.col("_key")
+        keys = broadcast_if_small(delivery.select(*key))
         candidates = self.slices()
         if self.partition_by in key:
             partitions = delivery.select(self._partition_name()).distinct().collect()
             candidates = [name for (partition,) in partitions for name in self.slices(partition)]
         slice_name = F.format_string(f"update=%s/{self.partition_by}=%s", "update", self._partition_name())
-        holders = self._scan(candidates).join(keys, same_key, "left_semi").select(slice_name).distinct()
+        holders = join_on_keys(self._scan(candidates), keys, "left_semi").select(slice_name).distinct()
         touched = [name for (name,) in holders.collect()]
         stored = self.read(touched)
-        changed = merge(stored.join(keys, same_key, "left_semi").unionByName(delivery)) if merge else delivery
-        unchanged = stored.join(keys, same_key, "left_anti")
+        changed = merge(join_on_keys(stored, keys, "left_semi").unionByName(delivery)) if merge else delivery
+        unchanged = join_on_keys(stored, keys, "left_anti")
         self.commit(unchanged.unionByName(rebalanced(changed, [self.partition_by])), touched, batch)
 
-    def _partition_name(self):
+    def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
 
     def _scan(self, slices: Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def icu_stream_live_windows(
     live: bool = False,
 ) -> DataFrame:
     """Keep five-minute vitals per hospital in ``icu_board``. A reading counts however late it arrives."""
-    board = StreamOutput(output_folder(spark, output_dir), "icu_board", 10, live)
+    board = StreamOutput(output_folder(spark, output_dir), "icu_board", refresh_seconds=10, live=live)
     messages = open_feed(spark, source, "icu_vitals", max_messages=max_messages)
     run_together(lambda: board.accumulate(messages, _VITALS_KEY, _summarise_vitals, _combine_vitals))
     windows = SnapshotTable(spark, board.path, "window_month").read()
@@ -83,7 +83,7 @@ def watch_bulk_access(
 ) -> DataFrame:
     """Keep, from a stream of accesses, each user's count and estimated distinct patients per sliding hour."""
     spark = accesses.sparkSession
-    board = StreamOutput(output_folder(spark, output_dir), "access_board", 60, live)
+    board = StreamOutput(output_folder(spark, output_dir), "access_board", refresh_seconds=60, live=live)
     run_together(lambda: board.accumulate(accesses, _ACCESS_KEY, _summarise_accesses, _combine_accesses))
     windows = SnapshotTable(spark, board.path, "window_day").read()
     return windows.select(

@@ -40,7 +40,7 @@ def land(
 ) -> DataFrame:
     """Append a feed's new events to its table in ``folder``, and return the table when the stream ends."""
     events = open_feed(spark, source, feed.table, feed.schema, max_messages)
-    output = StreamOutput(folder, feed.table, 10, live)
+    output = StreamOutput(folder, feed.table, refresh_seconds=10, live=live)
     run_together(lambda: output.append_new(events, feed.key, feed.time, feed.partition_by))
     return spark.read.schema(events.schema).parquet(output.path).select(events.columns)
 

@@ -38,9 +38,9 @@ class MonitorService:
         self.spark = messages.sparkSession
         self.messages = messages
         self.notify = notify
-        self.readings = StreamOutput(folder, "icu_readings", 10, live)
-        self.alerts = StreamOutput(folder, "icu_alerts", 5, live)
-        self.windows = StreamOutput(folder, "icu_windows", 60, live)
+        self.readings = StreamOutput(folder, "icu_readings", refresh_seconds=10, live=live)
+        self.alerts = StreamOutput(folder, "icu_alerts", refresh_seconds=5, live=live)
+        self.windows = StreamOutput(folder, "icu_windows", refresh_seconds=60, live=live)
 
     def start_readings(self) -> StreamingQuery:
         return self.readings.append(enriched_readings(self.messages), ["hospital_id"])

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from carelake.operators.joins import join_on_keys
 from carelake.sources import files
 from carelake.sources.snapshots import SnapshotTable
 from carelake.sources.tables import write_table
+from carelake.sources.workspace import broadcast_if_small, stage
 
 _POLL_SECONDS = 0.2
 
@@ -46,16 +48,19 @@ class StreamOutput:
         narrows the search to the span of the batch.
         """
 
+        def not_yet_landed(events: DataFrame) -> DataFrame:
+            first, last = (events.agg(bound(time)).scalar() for bound in (F.min, F.max))
+            landed = events.sparkSession.read.schema(events.schema).parquet(self.path)
+            nearby = landed.where(F.col(time).between(first, last) | F.col(time).isNull())
+            # Looking the batch's keys up first means that the table's many keys are read but never shuffled.
+            repeats = join_on_keys(nearby, broadcast_if_small(events.select(*key)), "left_semi")
+            return join_on_keys(events, repeats.select(*key), "left_anti")
+
         def land(batch: DataFrame, _: int) -> None:
-            spark = batch.sparkSession
-            fresh = batch.dropDuplicates(list(key))
-            if files.has_partitions(spark, self.path):
-                first, last = (batch.agg(bound(time)).scalar() for bound in (F.min, F.max))
-                landed = spark.read.schema(batch.schema).parquet(self.path)
-                nearby = landed.where(F.col(time).between(first, last) | F.col(time).isNull())
-                known = nearby.select(F.struct(*key).alias("_key"))
-                fresh = fresh.join(known, F.struct(*key) == F.col("_key"), "left_anti")
-            write_table(fresh, self.path, partition_by=partition_by, mode="append")
+            events = batch.dropDuplicates(list(key))
+            if files.exists(batch.sparkSession, self.path):
+                events = not_yet_landed(stage(events))
+            write_table(events, self.path, partition_by=partition_by, mode="append")
 
         return self.for_each_batch(rows, land)
 

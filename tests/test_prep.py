@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from carelake.catalog import equivalent_sql
-from carelake.prep.imputation import IMPUTED_TESTS, impute, impute_from_neighbours, lab_knn_imputation
+from carelake.prep.donors import IMPUTED_TESTS, impute_from_neighbours, lab_knn_imputation
+from carelake.prep.imputation import impute
 from carelake.prep.phenotypes import PROFILE_TESTS, lab_phenotype_clusters, lab_principal_components
 from carelake.prep.scaling import cap_and_scale
 from carelake.prep.segments import patient_segmentation
