@@ -1,5 +1,6 @@
 import math
 from datetime import date, datetime
+from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from carelake.sources import snapshots
 from carelake.sources.snapshots import SnapshotTable
 from carelake.sources.tables import FORMATS, MissingTableError, find_table, read_raw, read_table, write_table
 from carelake.sources.warehouse import open_warehouse
-from carelake.sources.workspace import collect_bounded, output_folder, shared_folder, small_table
+from carelake.sources.workspace import collect_bounded, output_folder, shared_folder, small_table, stage
 from tests.support import assert_same_rows, deliver, frame, write_tables
 
 # Awkward text, made up for the test.
@@ -102,6 +103,15 @@ def test_outputs_default_to_the_shared_folder_of_the_session(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_staged_rows_live_in_the_shared_folder_and_no_longer_need_their_source(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/rdd-*"))
+    staged = stage(read_table(spark, write_tables(tmp_path, patients=[{"patient_id": "P1"}]), "patients"))
+    write_tables(tmp_path, patients=[])
+    assert staged.first().patient_id == "P1"
+    assert set(shared.glob("*/rdd-*")) - before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
