@@ -1,5 +1,6 @@
 """Connected components of a graph that is given as a table of edges."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -9,56 +10,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import salted_join
-from carelake.sources.workspace import stage
+from carelake.sources.workspace import BROADCAST_KEYS, stage_and_count
 
-# A graph of at most this many edges is finished in one task.
-TASK_EDGES = 2_000_000
 
+def least_linked(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For use within a task: the least node that each of the nodes 0 to ``nodes - 1`` reaches by the edges."""
+    label = np.arange(nodes)
+    while (label[sources] != label[targets]).any():
+        np.minimum.at(label, np.maximum(label[sources], label[targets]), np.minimum(label[sources], label[targets]))
+        while (label != label[label]).any():
+            label = label[label]
+    return label
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+
+def connected_components(edges: DataFrame, broadcast_nodes: int = BROADCAST_KEYS) -> DataFrame:
     """Each ``node`` that has an edge from ``source`` to another ``target``, with the least node of its ``component``.
 
-    The graph is contracted until what remains of it fits in a task: every node merges into the neighbour that
-    draws the lowest hash. That shrinks even a long chain by a constant factor per step, so the number of steps
-    is logarithmic (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions").
+    The graph is contracted until no edge is left. In each step every node draws a hash, and merges into the
+    lowest draw that it reaches within any one batch of edges. That shrinks even a long chain by a constant
+    factor, so the number of steps is logarithmic (Łącki, Mirrokni and Włodarczyk, "Connected Components at
+    Scale via Local Contractions"). A step's merges are broadcast if they are few, and else joined with salt.
     """
+
+    def relabel(pairs: DataFrame, name: str, labels: DataFrame, most_labels: int) -> DataFrame:
+        other_first = pairs.select(*sorted(pairs.columns, key=lambda column: column == name))
+        if most_labels <= broadcast_nodes:
+            labelled = other_first.join(F.broadcast(labels.toDF(name, "_label")), name, "left")
+        else:
+            labelled = salted_join(other_first, labels.toDF(name, "_label"), name)
+        return labelled.withColumn(name, F.coalesce("_label", name)).select(pairs.columns)
+
     merges = []
     for step in count():
-        ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-        edges = stage(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
-        if edges.count() <= task_edges:
+        offers, offered = stage_and_count(_offers(edges, step))
+        if not offered:
             break
-        merges.append(stage(_lowest_neighbours(edges, step)))
-        edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
+        lowest = F.min(F.struct(F.xxhash64("target", F.lit(step)), "target")).target
+        merges.append(stage_and_count(offers.groupBy("source").agg(lowest)))
+        edges = relabel(relabel(offers, "source", *merges[-1]), "target", *merges[-1])
 
-    labels = edges.groupBy().applyInArrow(_label_in_task, edges.toDF("node", "component").schema)
-    if not merges:
-        return labels
-    for merge in reversed(merges):
-        labels = stage(_relabel(merge, "component", labels))
-    least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return _relabel(labels, "component", least)
+    labels, labelled = merges.pop() if merges else (offers, 0)
+    for merge, _ in reversed(merges):
+        labels, labelled = stage_and_count(relabel(merge.toDF("node", "component"), "component", labels, labelled))
+    labels = labels.toDF("node", "component")
+    return relabel(labels, "component", labels.groupBy("component").agg(F.min("node")), labelled)
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("end")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer").end.alias("component"))
+def _offers(edges: DataFrame, step: int) -> DataFrame:
+    """Turn each batch of edges into stars: every node points to the lowest draw that it reaches in the batch."""
+    edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
 
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, draws = pa.concat_arrays(batch.columns[:2]), pa.concat_arrays(batch.columns[2:])
+            nodes = pc.unique(ends.take(pc.sort_indices(draws)))
+            roots = least_linked(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+            yield pa.record_batch({"source": nodes, "target": nodes.take(roots)})
 
-def _relabel(pairs: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in one of two columns by their labels; a node without a label stays."""
-    other_first = pairs.select(*sorted(pairs.columns, key=lambda column: column == name))
-    labelled = salted_join(other_first, labels.toDF(name, "_label"), name)
-    return labelled.withColumn(name, F.coalesce("_label", name)).select(pairs.columns)
-
-
-def _label_in_task(edges: pa.Table) -> pa.Table:
-    nodes = pc.unique(pa.chunked_array(edges.column("source").chunks + edges.column("target").chunks)).sort()
-    sources, targets = (pc.index_in(edges.column(end), nodes).to_numpy() for end in ("source", "target"))
-    label = np.arange(len(nodes))
-    while (label[sources] != label[targets]).any():
-        np.minimum.at(label, np.maximum(label[sources], label[targets]), np.minimum(label[sources], label[targets]))
-        while (label != label[label]).any():
-            label = label[label]
-    return pa.table({"node": nodes, "component": nodes.take(label)})
+    drawn = edges.select("*", *(F.xxhash64(end, F.lit(step)).alias(f"{end}_draw") for end in edges.columns))
+    return drawn.mapInArrow(to_stars, edges.schema.toNullable())

@@ -57,6 +57,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    staged = stage(rows)
+    return staged, staged.count()
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Broadcast staged keys if a count shows them to be few, which spares the other side of a join its shuffle."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

@@ -195,9 +195,10 @@ def test_top_pairs_are_exact_wherever_the_search_starts(spark, leading):
     )
 
 
-@pytest.mark.parametrize("task_edges", [40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, task_edges):
+@pytest.mark.parametrize("broadcast_nodes", [40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, broadcast_nodes):
     chain = Random(7).sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((250, n) for n in range(200, 250)), (301, 300), (300, 301), (400, 400)]
     expected = [*((n, 0) for n in chain), *((n, 200) for n in range(200, 251)), (300, 300), (301, 300)]
-    assert_same_rows(connected_components(small_table(spark, edges, "source int, target int"), task_edges), expected)
+    scattered = small_table(spark, edges, "source int, target int").repartition(8)
+    assert_same_rows(connected_components(scattered, broadcast_nodes), expected)
