@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from carelake.llm.batches import map_slices, strings
 from carelake.llm.pii_candidates import CUES, digits_of, iban_remainder, passes_luhn
+from carelake.llm.tables import draw_documents
 from carelake.settings import SEED
 from carelake.sources.workspace import stage_and_count
 
 EXAMPLES = 8_000
+_SOURCE_DOCUMENTS = 400
 
 # In a shape, these characters stand for a random one of their alphabet.
 _ALPHABETS = {
@@ -97,11 +99,11 @@ def planted_examples(docs: DataFrame, examples: int = EXAMPLES, seed: int = SEED
     Digits and at signs are taken out of the prose first, so that it holds no unmarked personal data of its own.
     """
     excerpt = F.translate(F.substring(F.col("text").cast("string"), 1, 1000), string.digits + "@", "")
-    drawn = docs.select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "text").orderBy("draw", "text")
-    prose, sources = stage_and_count(drawn.limit(examples // 20 or 1).select("draw", excerpt.alias("text")))
+    drawn = draw_documents(docs.select("doc_id", excerpt.alias("text")), _SOURCE_DOCUMENTS, seed)
+    prose, sources = stage_and_count(drawn.select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "text"))
 
     def plant(draws: pa.Array, texts: pa.Array) -> zip:
         generators = zip(strings(texts), map(Random, draws.to_pylist()))
-        return zip(*(_plant(text, random) for text, random in generators for _ in range(examples // sources)))
+        return zip(*(_plant(text, random) for text, random in generators for _ in range(examples // sources or 1)))
 
     return map_slices(prose, plant, "text string, spans array<struct<kind: string, start: int, end: int>>")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.batches import ship, utf8, with_computed
 from carelake.llm.learning import Calibration
+from carelake.llm.tables import draw_documents
 from carelake.sources.workspace import stage
 
 THRESHOLD = 0.3
@@ -78,8 +79,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAININ
     of a document's conflicting labels the lower counts. With no labels at all every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = draw_documents(stage(known.join(docs.select("doc_id"), "doc_id", "left_semi")), max_rows)
     examples = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
     examples = stage(examples.groupBy("doc_id", "quality").agg(F.min("text").alias("text")))
     # Splitting by text keeps the copies of a document on one side.

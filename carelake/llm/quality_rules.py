@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.tables import is_drawn
 from carelake.sources.workspace import stage
 
 SAMPLE_ROWS = 1_000
@@ -130,8 +131,7 @@ def plan_cascade(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int
     The JVM's clock is read between the rules, row by row, so the costs hold no scan or scheduling time.
     """
     # Staging the sample keeps Spark from computing derived input columns for the rows outside it.
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = stage(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < share * 2**40))
+    sample = stage(docs.where(is_drawn(docs, sample_rows)))
 
     def trial(rejects: Column) -> Column:
         # Within its own lambda, a rule can't share work with the others, just as in the cascade.

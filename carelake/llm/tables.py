@@ -1,8 +1,9 @@
 """The tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.settings import SEED
 from carelake.sources.tables import find_table
 
 SCHEMAS = {
@@ -12,6 +13,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_DRAWS = 2**52
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its declared schema. One that is too small to keep all cores busy is dealt out to them."""
@@ -27,5 +30,19 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _draw(seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
+
+
+def is_drawn(rows: DataFrame, about: int, seed: int = SEED) -> Column:
+    """Picks about so many of the rows by a hash of their ``doc_id``, whatever the table's layout."""
+    return _draw(seed) < about / max(rows.count(), 1)
+
+
+def draw_documents(rows: DataFrame, most: int, seed: int = SEED) -> DataFrame:
+    """At most so many drawn rows. The task that picks them gets about twice as many, however large the table."""
+    return rows.where(is_drawn(rows, 2 * most, seed)).orderBy(_draw(seed)).limit(most)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
