@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.batches import ship, utf8, with_computed
+from carelake.llm.dictionaries import build_dictionary, excerpt
 from carelake.llm.learning import Calibration
 from carelake.llm.tables import draw_documents
 from carelake.sources.workspace import stage
@@ -19,9 +20,6 @@ TRAINING_ROWS = 8_000
 
 _DICTIONARY_BYTES = 64 * 1024
 
-# Each training text gives the dictionaries this many characters from its middle, so long texts don't dominate them.
-_EXCERPT_CHARACTERS = 2048
-
 # On longer input, zstandard learns the text's own statistics and the dictionary stops mattering.
 _BLOCK_BYTES = 512
 
@@ -41,12 +39,7 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _build_dictionary(texts: Sequence[bytes]) -> bytes:
-    blocks = [block for text in texts for block in _blocks(text)]
-    try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, blocks, k=200, d=8).as_bytes()
-    except zstandard.ZstdError:
-        # There is too little text to choose from, so it serves as the dictionary as it is.
-        return b" " + b"".join(blocks)[:_DICTIONARY_BYTES]
+    return build_dictionary([block for text in texts for block in _blocks(text)], _DICTIONARY_BYTES)
 
 
 def _evidence(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
@@ -85,9 +78,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAININ
     # Splitting by text keeps the copies of a document on one side.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ONE_IN)) == 0
 
-    middle = F.greatest((F.length("text") - _EXCERPT_CHARACTERS) / 2, F.lit(0)).cast("int") + 1
-    excerpts = examples.where(~calibrates).withColumn("text", F.substring("text", middle, F.lit(_EXCERPT_CHARACTERS)))
-    excerpts = excerpts.toArrow().sort_by("doc_id")
+    excerpts = examples.where(~calibrates).select("doc_id", "quality", excerpt()).toArrow().sort_by("doc_id")
     texts, is_good = excerpts["text"].combine_chunks(), excerpts["quality"].to_numpy() == 1
     good, bad = (_build_dictionary(utf8(texts.filter(side))) for side in (is_good, ~is_good))
 

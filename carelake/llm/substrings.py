@@ -6,7 +6,7 @@ minimiser's bucket as one string, which takes three times the text instead of tw
 equal windows together. Hashes only route: windows are compared by their words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from carelake.llm import batches
 from carelake.llm.batches import offsets_of, ranges, utf8
-from carelake.llm.tables import shuffle_partitions, text_bytes
+from carelake.llm.dictionaries import build_dictionary, excerpt
+from carelake.llm.tables import draw_documents, shuffle_partitions, text_bytes
 from carelake.llm.words import Words, gram_hashes, sliding
 
 # The text whose runs make up one bucket. A task holds one bucket at a time.
@@ -31,6 +32,10 @@ _MOST_HEAVY_MINIMISERS = 1_000_000
 _LONGEST_RUN = 1024
 _PACKING_BYTES = 4 * 1024 * 1024
 
+# The more buckets there are, the fewer runs a parcel holds. With a dictionary even a single run compresses well.
+_DICTIONARY_BYTES = 256 * 1024
+_DICTIONARY_TEXTS = 1_500
+
 _RUN = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "<i2")])
 _PLACE = ("doc_id", "variant", "start")
 _SPANS = "doc_id long, variant int, start int, end int"
@@ -55,15 +60,18 @@ def remove_repeated_passages(
     placed = docs.where(F.col("doc_id").isNotNull()).select(_identity().alias("key"), "text").select("key.*", "text")
     scheme = _Scheme(window, minimiser_words, max(shuffle_partitions(spark), text_bytes(docs) // BUCKET_TEXT_BYTES))
     heavy = batches.ship(spark, _heavy_minimisers(placed, scheme, heavy_runs))
-    span_schema = batches.arrow_schema(_SPANS)
+    samples = draw_documents(docs.select("doc_id", excerpt()), _DICTIONARY_TEXTS).toArrow()["text"]
+    dictionary, span_schema = build_dictionary(utf8(samples), _DICTIONARY_BYTES), batches.arrow_schema(_SPANS)
 
     def pack(doc_ids: pa.Array, variants: pa.Array, texts: pa.Array) -> list[list]:
-        parcels = list(scheme.parcels(doc_ids.to_numpy(), variants.to_numpy(), Words(utf8(texts)), heavy.value))
+        compress = zstandard.ZstdCompressor(5, zstandard.ZstdCompressionDict(dictionary)).compress
+        identities = doc_ids.to_numpy(), variants.to_numpy()
+        parcels = list(scheme.parcels(*identities, Words(utf8(texts)), heavy.value, compress))
         return [[parcel[part] for parcel in parcels] for part in range(3)]
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
-        runs, phrases = (b"".join(map(unpack, utf8(bucket[name].combine_chunks()))) for name in ("runs", "phrases"))
+        unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+        runs, phrases = (b"".join(map(unpack, utf8(bucket[name]))) for name in ("runs", "phrases"))
         spans = scheme.repeated_spans(np.frombuffer(runs, _RUN), phrases.split(b"\n")[:-1])
         return pa.table(batches.to_batch(spans, span_schema))
 
@@ -97,7 +105,9 @@ class _Scheme:
         heads = np.flatnonzero(begins)
         return starts[heads], np.diff(heads, append=len(starts)), minimisers[heads]
 
-    def parcels(self, doc_ids: np.ndarray, variants: np.ndarray, words: Words, heavy: np.ndarray) -> Iterator[tuple]:
+    def parcels(
+        self, doc_ids: np.ndarray, variants: np.ndarray, words: Words, heavy: np.ndarray, compress: Callable
+    ) -> Iterator[tuple]:
         """For each bucket, the places and the strings of the batch's runs that go there, compressed.
 
         A run that repeats an earlier one of the batch is settled on the spot. Only its place travels, to any
@@ -127,7 +137,6 @@ class _Scheme:
 
         bucket = (keys % np.uint64(self.buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        compress = zstandard.ZstdCompressor(level=3).compress
         for members in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
             yield bucket[members[0]], compress(runs[members].tobytes()), compress(b"\n".join([*phrases[members], b""]))
 
