@@ -61,7 +61,8 @@ def test_classes_and_link_counts_match_brute_force(spark, width, threshold, bloc
     original, passage, chain = prose(random, 150), prose(random, 70), [prose(random, 100)]
     for _ in range(25):
         chain.append(edited(random, chain[-1], 2))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, "Two  WORDS", "two words", "two words more", "É", "é", "go " * 40, "go " * 9]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, "Two  WORDS", "two words", "two words more", "É", "é"]
+    texts += ["go " * 40, "go " * 9]
     texts += [edited(random, original, random.randrange(7)) for _ in range(70)] + [original.upper()] * 20
     texts += [f"{passage} {prose(random, random.randrange(20))}" for _ in range(30)]
     texts += [long := prose(random, 8000), edited(random, long, 50), *(prose(random, 40) for _ in range(20))]

@@ -65,7 +65,9 @@ def test_held_out_plantings_are_found(spark, medium_data, detector):
     planted = planted_examples(read_corpus(spark, medium_data, "documents"), 2000, seed=1)
     rows = find_personal_data(planted.withColumnRenamed("spans", "truth"), detector).collect()
     caught = [
-        any(span.start <= true.start and true.end <= span.end for span in row.spans) for row in rows for true in row.truth
+        any(span.start <= true.start and true.end <= span.end for span in row.spans)
+        for row in rows
+        for true in row.truth
     ]
     assert np.mean(caught) > 0.97
     assert np.mean([row.spans != row.strict_spans for row in rows if not row.truth]) < 0.02

@@ -24,13 +24,15 @@ def dedup(spark, rows, *options):
     return remove_repeated_passages(documents(spark, rows), *options).drop("text", "removed_spans")
 
 
-@pytest.mark.parametrize(("window", "minimiser_words", "heavy_runs"), [(20, 4, 512), (20, 4, 0), (5, 5, 20), (7, 1, 20)])
+@pytest.mark.parametrize(
+    ("window", "minimiser_words", "heavy_runs"), [(20, 4, 512), (20, 4, 0), (5, 5, 20), (7, 1, 20)]
+)
 def test_matches_brute_force_whichever_minimisers_are_split(spark, window, minimiser_words, heavy_runs):
     random = Random(1)
     passage, original = prose(random, 60), prose(random, 200)
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(random, random.randrange(30))}\n{passage}\t{prose(random, random.randrange(30))}" for _ in range(60)),
+        *(f"{prose(random, n % 30)}\n{passage}\t{prose(random, n // 2)}" for n in range(60)),
         *(edited(random, original, edits) for edits in range(12)),
         *(prose(random, 300, vocabulary=2) for _ in range(5)),
         "echo " * 3000,
