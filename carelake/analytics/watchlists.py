@@ -4,13 +4,15 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.functions import vitals
 from carelake.functions.numeric import first_match
 from carelake.functions.temporal import end_of, hours_between, text_in_period, text_time
 from carelake.settings import AS_OF
-from carelake.sources.monitors import BEDSIDE, VITAL_SIGNS, decode_readings, may_be_dated_from
-from carelake.sources.tables import read_table
+from carelake.sources.monitors import BEDSIDE, PAYLOAD_FIELDS, VITAL_SIGNS, decode_readings, may_be_dated_from
+from carelake.sources.tables import read_table, require_tables
+from carelake.streaming.monitor import readings_output
 
 # Named critical lab values: test, comparison, limit and what it means.
 CRITICAL_LAB_VALUES = (
@@ -28,22 +30,33 @@ CRITICAL_LAB_VALUES = (
 
 
 def icu_active_alerts(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, minutes: int = 60, clock_error_hours: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    minutes: int = 60,
+    clock_error_hours: int | None = None,
+    from_readings: bool = False,
 ) -> DataFrame:
     """Critical monitor readings since the last hour of the reporting day began, with simple organ scores.
 
-    If no monitor's clock runs more than ``clock_error_hours`` ahead of the broker's, older files aren't even read.
+    With ``from_readings``, the data folder is the monitoring service's, whose decoded ``icu_readings`` let the scan
+    skip the past. Raw messages are all searched, unless no monitor's clock is over ``clock_error_hours`` fast.
     """
     since = datetime.combine(as_of, time(), UTC) + timedelta(days=1, minutes=-minutes)
-    messages = read_table(spark, data_dir, "icu_vitals").where(may_be_dated_from(since.date()))
-    if clock_error_hours is not None:
-        messages = messages.where(F.col("broker_time") >= since - timedelta(hours=clock_error_hours))
+    if from_readings:
+        fields = ", ".join(f"{name} {PAYLOAD_FIELDS[name]}" for name in (*BEDSIDE, *VITAL_SIGNS))
+        require_tables(spark, data_dir, ["icu_readings"])
+        schema = StructType.fromDDL(f"event_id bigint, event_timestamp timestamp, {fields}")
+        readings = readings_output(data_dir).read(spark, schema)
+    else:
+        messages = read_table(spark, data_dir, "icu_vitals").where(may_be_dated_from(since.date()))
+        if clock_error_hours is not None:
+            messages = messages.where(F.col("broker_time") >= since - timedelta(hours=clock_error_hours))
+        readings = decode_readings(messages, *BEDSIDE, "timestamp", *VITAL_SIGNS)
     scores = [score.alias(name) for name, score in vitals.organ_scores().items()]
-    return (
-        decode_readings(messages, *BEDSIDE, "timestamp", *VITAL_SIGNS)
-        .where(vitals.is_critical() & (F.col("event_timestamp") >= since))
-        .select("event_id", *BEDSIDE, "event_timestamp", "heart_rate", "spo2", *scores)
-    )
+    active = readings.where(vitals.is_critical() & (F.col("event_timestamp") >= since))
+    return active.select("event_id", *BEDSIDE, "event_timestamp", "heart_rate", "spo2", *scores)
 
 
 def critical_lab_alerts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -13,12 +13,15 @@ _STANDARD_JSON = {"allowSingleQuotes": "false"}
 _LOOKS_LIKE_JSON = r"(?s)\A(?:[\[{].*|true|false|[-+.\deE]++)\z"
 
 
-def parsed_payload(payload: str, fields: Mapping[str, str]) -> Column:
-    """A struct of the ``{name: type}`` fields as ``body``, and whether the text is one ``whole`` JSON value."""
-    body = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    # The parser reaches the end of this envelope only if the payload is neither cut off nor followed by anything.
-    enveloped = F.concat(F.lit('{"body":'), F.col(payload), F.lit(',"whole":true}'))
-    return F.from_json(enveloped, f"body struct<{body}>, whole boolean", _STANDARD_JSON)
+def _sealed_and_parsed(payload: str, fields: Mapping[str, str]) -> Column:
+    """Parse the payload as the first element of an array whose second is a seal, the payload's own hash.
+
+    A payload that is cut off swallows the seal, and one that goes on after its object displaces it.
+    """
+    element = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, "_seal": "bigint"}.items())
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), F.col(payload), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    return F.from_json(sealed, f"array<struct<{element}>>", _STANDARD_JSON)
 
 
 def with_payload_fields(messages: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFrame:
@@ -28,10 +31,11 @@ def with_payload_fields(messages: DataFrame, payload: str, fields: Mapping[str,
     exactly one whole JSON object. Unknown fields are ignored.
     """
     # Behind a generator the payload is parsed once; a plain column would be parsed again in every filter on it.
-    decoded = messages.select("*", F.inline(F.array(parsed_payload(payload, fields))).alias("_body", "_whole"))
-    body, whole = F.col("_body"), F.col("_whole")
+    decoded = messages.withColumn("_parsed", F.explode(F.array(_sealed_and_parsed(payload, fields))))
+    body = F.get("_parsed", 0)
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["_seal"] == F.xxhash64(payload))
     values = {name: F.when(whole, _if_typed(body[name], kind, payload, name)) for name, kind in fields.items()}
-    return decoded.withColumns(values).drop("_body", "_whole", payload)
+    return decoded.withColumns(values).drop("_parsed", payload)
 
 
 def _if_typed(value: Column, kind: str, payload: str, name: str) -> Column:

@@ -1,13 +1,15 @@
 """Reading the notes that a run covers, and keeping its results in tables keyed by note."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.temporal import in_period
 from carelake.notes.vocabulary import TEXT
-from carelake.sources.snapshots import SnapshotTable
+from carelake.operators.versions import greatest_per_key
+from carelake.sources.snapshots import MergedTable
 from carelake.sources.tables import read_spread
 from carelake.sources.workspace import output_folder
 
@@ -23,6 +25,7 @@ def read_notes(spark: SparkSession, data_dir: str, *columns: str, run_date: date
 def upsert_by_note(results: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Put one row per note into a table stored by ``note_year``, replacing earlier results. Returns the table."""
     spark = results.sparkSession
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/{name}", "note_year")
-    table.upsert(results, ["note_id"])
-    return table.read()
+    latest = partial(greatest_per_key, key=["note_id"], precedence=["run_number"])
+    table = MergedTable(spark, f"{output_folder(spark, output_dir)}/{name}", "note_year", latest)
+    table.upsert(results.withColumn("run_number", F.lit(table.next_update)))
+    return table.current().drop("run_number")

@@ -15,7 +15,7 @@ from carelake.plans.cleaning import with_typed_lab_times
 from carelake.session import concurrently, for_each
 from carelake.settings import AS_OF
 from carelake.sources.schemas import key_column
-from carelake.sources.snapshots import SnapshotTable
+from carelake.sources.snapshots import MergedTable
 from carelake.sources.tables import read_table, require_tables, write_table
 from carelake.sources.warehouse import open_warehouse
 from carelake.sources.workspace import output_folder
@@ -79,16 +79,21 @@ def with_reject_reason(labs: DataFrame, patients: DataFrame) -> DataFrame:
         (F.col("unknown"), "unknown patient_id"),
     ]
     checked = lookup_join(with_typed_lab_times(labs), unknown.withColumn("unknown", F.lit(True)), "patient_id")
-    return checked.withColumn("reject_reason", first_match(broken)).drop("unknown")
+    corrected = F.col("result_status").eqNullSafe("Corrected")
+    return checked.withColumns({"reject_reason": first_match(broken), "corrected": corrected}).drop("unknown")
 
 
-def upsert_lab_results(table: SnapshotTable, accepted: DataFrame) -> None:
-    """Upsert one delivery. The best row of each result wins, whichever delivery brought it."""
+def winning_results(accepted: DataFrame) -> DataFrame:
+    return greatest_per_key(accepted, ["result_id"], LAB_PRECEDENCE)
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, ["result_id"], LAB_PRECEDENCE)
 
-    table.upsert(winners(accepted.withColumn("collection_year", F.year("collection_datetime"))), ["result_id"], winners)
+def lab_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The warehouse's lab results. The best row of each result wins, whichever delivery brought it."""
+    return MergedTable(spark, f"{folder}/lab_results", "collection_year", winning_results)
+
+
+def upsert_lab_results(table: MergedTable, accepted: DataFrame) -> None:
+    table.upsert(winning_results(accepted.withColumn("collection_year", F.year("collection_datetime"))))
 
 
 def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -98,10 +103,9 @@ def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     folder = output_folder(spark, output_dir, apart_from=data_dir)
     checked = with_reject_reason(read_table(spark, data_dir, "lab_results"), read_table(spark, data_dir, "patients"))
-    checked = checked.withColumn("corrected", F.col("result_status").eqNullSafe("Corrected"))
     is_rejected = F.col("reject_reason").isNotNull()
     accepted = checked.where(~is_rejected).drop("reject_reason")
-    table = SnapshotTable(spark, f"{folder}/lab_results", "collection_year")
+    table = lab_table(spark, folder)
 
     def load_deliveries() -> None:
         upsert_lab_results(table, accepted.where(~F.col("corrected")))
@@ -110,7 +114,7 @@ def warehouse_lab_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     concurrently(
         spark, load_deliveries, lambda: write_table(checked.where(is_rejected), f"{folder}/lab_results_rejected")
     )
-    return table.read().select(
+    return table.current().select(
         "result_id",
         "patient_id",
         "test_name",

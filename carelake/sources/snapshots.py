@@ -6,19 +6,17 @@ JSON list of the folders that now make up the table. A job that stops before tha
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carelake.operators.joins import join_on_keys
 from carelake.sources import files
 from carelake.sources.tables import rebalanced, write_table
-from carelake.sources.workspace import broadcast_if_small, stage
 
 # Replaced folders stay for this many further updates, for the sake of readers that are still running.
 GRACE_UPDATES = 20
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many updates of a ``MergedTable`` are merged into one, so many of those again, and so on.
+MERGE_EVERY = 16
 
 
 class SnapshotTable:
@@ -38,6 +36,10 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._snapshot["number"] > 0
 
+    @property
+    def next_update(self) -> int:
+        return self._snapshot["number"] + 1
+
     def has_applied(self, batch: int) -> bool:
         """Whether the table already holds this batch or a later one, so that a replay can be skipped."""
         return self._snapshot["batch"] is not None and batch <= self._snapshot["batch"]
@@ -54,7 +56,7 @@ class SnapshotTable:
 
     def commit(self, rows: DataFrame, replacing: Sequence[str] = (), batch: int | None = None) -> None:
         """Add rows and drop the slices that they replace, in one step."""
-        number = self._snapshot["number"] + 1
+        number = self.next_update
         folder = files.OwnedFolder(self.spark, self.path, f"update={number}-")
         write_table(rows, folder.path, partition_by=[self.partition_by], mode="errorifexists", rebalance=False)
         written = [f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)]
@@ -69,39 +71,6 @@ class SnapshotTable:
         self._last_used[folder] = number
         self._remove_own_replaced_folders()
 
-    def upsert(
-        self,
-        delivery: DataFrame,
-        key: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        batch: int | None = None,
-    ) -> None:
-        """Insert new keys and update known ones, rewriting only the slices that hold a delivered key.
-
-        The delivery has one row per key. ``merge`` reduces stored and delivered rows to one row per key;
-        without it the delivered row wins. If the key includes the partition column, only the delivery's
-        partitions are searched.
-        """
-        if not self.slices():
-            self.commit(rebalanced(delivery, [self.partition_by]), batch=batch)
-            return
-        delivery = stage(delivery)
-        keys = broadcast_if_small(delivery.select(*key))
-        candidates = self.slices()
-        if self.partition_by in key:
-            partitions = delivery.select(self._partition_name()).distinct().collect()
-            candidates = [name for (partition,) in partitions for name in self.slices(partition)]
-        slice_name = F.format_string(f"update=%s/{self.partition_by}=%s", "update", self._partition_name())
-        holders = join_on_keys(self._scan(candidates), keys, "left_semi").select(slice_name).distinct()
-        touched = [name for (name,) in holders.collect()]
-        stored = self.read(touched)
-        changed = merge(join_on_keys(stored, keys, "left_semi").unionByName(delivery)) if merge else delivery
-        unchanged = join_on_keys(stored, keys, "left_anti")
-        self.commit(unchanged.unionByName(rebalanced(changed, [self.partition_by])), touched, batch)
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-
     def _scan(self, slices: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._snapshot["schema"]).add("update", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -116,3 +85,33 @@ class SnapshotTable:
             elif number - last_used > GRACE_UPDATES:
                 folder.remove()
                 del self._last_used[folder]
+
+
+class MergedTable(SnapshotTable):
+    """A keyed table in which an update costs what it holds, however long the history.
+
+    An update only adds its rows, and readers ``merge`` the rows of a key into one. Merged rows may be merged
+    again. Recent updates are merged in storage now and then, so that a row is rewritten, and the list of slices
+    grows, only logarithmically in the number of updates.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, partition_by)
+        self.merge = merge
+
+    def current(self) -> DataFrame:
+        """One row per key."""
+        return self.merge(self.read()) if len(set(map(_update_of, self.slices()))) > 1 else self.read()
+
+    def upsert(self, delivery: DataFrame, batch: int | None = None) -> None:
+        """Insert new keys and update known ones. The delivery has one row per key."""
+        span = 1
+        while self.next_update % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        recent = [name for name in self.slices() if _update_of(name) > self.next_update - span]
+        rows = self.merge(delivery.unionByName(self.read(recent))).select(delivery.columns) if recent else delivery
+        self.commit(rebalanced(rows, [self.partition_by]), recent, batch)
+
+
+def _update_of(slice_name: str) -> int:
+    return int(slice_name.removeprefix("update=").partition("-")[0])

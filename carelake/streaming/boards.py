@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.temporal import month_start
 from carelake.governance.audit import BULK_ACCESS_PATIENTS
 from carelake.sources.monitors import decode_readings
-from carelake.sources.snapshots import SnapshotTable
+from carelake.sources.snapshots import MergedTable
 from carelake.sources.workspace import output_folder
 from carelake.streaming.feeds import open_feed
 from carelake.streaming.outputs import StreamOutput, run_together
@@ -51,9 +51,9 @@ def icu_stream_live_windows(
     """Keep five-minute vitals per hospital in ``icu_board``. A reading counts however late it arrives."""
     board = StreamOutput(output_folder(spark, output_dir), "icu_board", refresh_seconds=10, live=live)
     messages = open_feed(spark, source, "icu_vitals", max_messages=max_messages)
-    run_together(lambda: board.accumulate(messages, _VITALS_KEY, _summarise_vitals, _combine_vitals))
-    windows = SnapshotTable(spark, board.path, "window_month").read()
-    return windows.select(
+    windows = MergedTable(spark, board.path, "window_month", _combine_vitals)
+    run_together(lambda: board.accumulate(messages, _summarise_vitals, windows))
+    return windows.current().select(
         "window_start",
         "hospital_id",
         "reading_count",
@@ -84,9 +84,9 @@ def watch_bulk_access(
     """Keep, from a stream of accesses, each user's count and estimated distinct patients per sliding hour."""
     spark = accesses.sparkSession
     board = StreamOutput(output_folder(spark, output_dir), "access_board", refresh_seconds=60, live=live)
-    run_together(lambda: board.accumulate(accesses, _ACCESS_KEY, _summarise_accesses, _combine_accesses))
-    windows = SnapshotTable(spark, board.path, "window_day").read()
-    return windows.select(
+    windows = MergedTable(spark, board.path, "window_day", _combine_accesses)
+    run_together(lambda: board.accumulate(accesses, _summarise_accesses, windows))
+    return windows.current().select(
         "user_id", "window_start", "access_count", F.hll_sketch_estimate("patients").alias("distinct_patients")
     ).withColumn("bulk_access", F.col("distinct_patients") > patient_limit)
 

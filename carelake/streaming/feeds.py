@@ -12,6 +12,9 @@ KAFKA_MESSAGES_PER_BATCH = 100_000
 
 _OFFSET_BITS = 48
 
+# By default Spark ignores files that are a week older than the newest, which would lose backfills.
+_ANY_FILE_AGE = "100000d"
+
 
 def file_feed(
     spark: SparkSession, data_dir: str, table: str, schema: str | None = None, max_messages: int | None = None
@@ -20,7 +23,7 @@ def file_feed(
 
     A batch takes whole files, as many as fit in ``max_messages`` if all were like the largest so far.
     """
-    location, reader = find_table(spark, data_dir, table), spark.readStream
+    location, reader = find_table(spark, data_dir, table), spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if max_messages is not None:
         rows_per_file = read_raw(spark, data_dir, table, schema).groupBy("_metadata.file_path").count()
         largest = rows_per_file.agg(F.max("count")).first()[0] or 1
@@ -48,24 +51,27 @@ def kafka_options(source: str, max_messages: int | None = None) -> dict[str, str
     servers, _, topic = source.removeprefix(KAFKA_PREFIX).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected {KAFKA_PREFIX}host:port/topic, not {source}")
-    return {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(max_messages or KAFKA_MESSAGES_PER_BATCH),
-    }
+    limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **limit}
 
 
 def open_feed(
-    spark: SparkSession, source: str, table: str, schema: str | None = None, max_messages: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    schema: str | None = None,
+    max_messages: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """A table's rows as a stream, from a data folder or from a Kafka topic of JSON rows.
 
     Kafka needs the ``spark-sql-kafka`` package. Monitor messages are passed on undecoded, as they are stored.
+    With ``whole_backlog`` every batch takes all that has arrived, whatever the limit.
     """
     if not source.startswith(KAFKA_PREFIX):
-        return file_feed(spark, source, table, schema, max_messages)
+        return file_feed(spark, source, table, schema, None if whole_backlog else max_messages)
     use_utc(spark)
+    max_messages = None if whole_backlog else max_messages or KAFKA_MESSAGES_PER_BATCH
     messages = kafka_messages(spark.readStream.load(format="kafka", **kafka_options(source, max_messages)))
     if table == "icu_vitals":
         return messages

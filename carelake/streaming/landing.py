@@ -36,13 +36,22 @@ FEEDS = {
 
 
 def land(
-    spark: SparkSession, source: str, feed: Feed, folder: str, max_messages: int | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    feed: Feed,
+    folder: str,
+    max_messages: int | None = None,
+    live: bool = False,
+    period: str = "year",
 ) -> DataFrame:
-    """Append a feed's new events to its table in ``folder``, and return the table when the stream ends."""
+    """Append a feed's new events to its table in ``folder``, and return the table when the stream ends.
+
+    Repeats are sought only within an event's ``period``. A busy feed wants a short one, and a table keeps its first.
+    """
     events = open_feed(spark, source, feed.table, feed.schema, max_messages)
-    output = StreamOutput(folder, feed.table, refresh_seconds=10, live=live)
-    run_together(lambda: output.append_new(events, feed.key, feed.time, feed.partition_by))
-    return spark.read.schema(events.schema).parquet(output.path).select(events.columns)
+    output = StreamOutput(folder, feed.table, refresh_seconds=10, live=live, partition_by=feed.partition_by)
+    run_together(lambda: output.append_new(events, feed.key, feed.time, period))
+    return output.read(spark, events.schema)
 
 
 def feed_landing(
@@ -53,11 +62,12 @@ def feed_landing(
     table: str = "appointments",
     max_messages: int | None = None,
     live: bool = False,
+    period: str = "year",
 ) -> DataFrame:
     """Land the appointment, admission, emergency or wearable feed. Repeats land once and late events are kept."""
     if table not in FEEDS:
         raise ValueError(f"There is no feed of {table}; choose from {', '.join(FEEDS)}")
-    return land(spark, source, FEEDS[table], output_folder(spark, output_dir), max_messages, live)
+    return land(spark, source, FEEDS[table], output_folder(spark, output_dir), max_messages, live, period)
 
 
 def emergency_stream_landing(
@@ -67,10 +77,11 @@ def emergency_stream_landing(
     output_dir: str | None = None,
     max_messages: int | None = None,
     live: bool = False,
+    period: str = "year",
 ) -> DataFrame:
     """Land the emergency visit feed, and return each visit once with the minutes it took."""
-    visits = land(spark, source, FEEDS["emergency_visits"], output_folder(spark, output_dir), max_messages, live)
-    return visits.select(
+    folder = output_folder(spark, output_dir)
+    return land(spark, source, FEEDS["emergency_visits"], folder, max_messages, live, period).select(
         "visit_id",
         "patient_id",
         "hospital_id",

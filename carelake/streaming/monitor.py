@@ -13,50 +13,71 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.functions.vitals import CRITICAL
 from carelake.operators.joins import align_summaries
 from carelake.session import state_on_disk
-from carelake.sources import files
 from carelake.sources.monitors import BEDSIDE, VITAL_SIGNS
-from carelake.sources.tables import store
-from carelake.sources.workspace import output_folder, small_table
+from carelake.sources.tables import write_table
+from carelake.sources.workspace import output_folder, stage
 from carelake.streaming.feeds import open_feed
 from carelake.streaming.outputs import StreamOutput, run_together
-from carelake.streaming.vitals import alerts, enriched_readings, vitals_windows
+from carelake.streaming.vitals import CLOCK_TOLERANCE, alerts, enriched_readings, vitals_windows
 
 log = logging.getLogger(__name__)
 
 # Is told a batch's number and its count of critical alerts. After a failure it may hear of a batch again.
 Notifier = Callable[[int, int], None]
 
+_BATCHES_PER_FOLDER = 1_000
+
+
+def readings_output(folder: str, live: bool = False) -> StreamOutput:
+    return StreamOutput(folder, "icu_readings", refresh_seconds=10, live=live, partition_by=("hospital_id",))
+
 
 def log_critical_alerts(batch: int, critical_alerts: int) -> None:
     log.warning("%d critical alerts in batch %d", critical_alerts, batch)
 
 
 class MonitorService:
-    """The three outputs of a feed of monitor messages. Each is a query of its own, with its own pace."""
-
-    def __init__(self, messages: DataFrame, folder: str, live: bool = False, notify: Notifier = log_critical_alerts):
+    """The three outputs of a feed of monitor messages. Each is a query of its own, with its own pace.
+
+    If ``messages`` come in batches of limited size, the windows need the same feed ``unlimited``. A backlog is not
+    in time order, so the watermark must not move before all of it has been counted.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: str,
+        live: bool = False,
+        notify: Notifier = log_critical_alerts,
+        unlimited: DataFrame | None = None,
+    ):
         self.spark = messages.sparkSession
         self.messages = messages
+        self.unlimited = messages if unlimited is None else unlimited
         self.notify = notify
-        self.readings = StreamOutput(folder, "icu_readings", refresh_seconds=10, live=live)
+        self.readings = readings_output(folder, live)
         self.alerts = StreamOutput(folder, "icu_alerts", refresh_seconds=5, live=live)
         self.windows = StreamOutput(folder, "icu_windows", refresh_seconds=60, live=live)
 
     def start_readings(self) -> StreamingQuery:
-        return self.readings.append(enriched_readings(self.messages), ["hospital_id"])
+        return self.readings.append(enriched_readings(self.messages))
 
     def start_alerts(self) -> StreamingQuery:
         def store_and_notify(batch: DataFrame, number: int) -> None:
-            # A replayed batch overwrites its own partition, so no alert is stored twice.
-            stored = store(batch, f"{self.alerts.path}/batch={number}")
-            if critical := stored.where(F.col("alert_severity") == CRITICAL).count():
+            raised = stage(batch)
+            count, critical = raised.agg(F.count("*"), F.count_if(F.col("alert_severity") == CRITICAL)).first()
+            if count:
+                # A replayed batch overwrites its own partition, so no alert is stored twice.
+                write_table(raised, f"{self.alerts.path}/series={number // _BATCHES_PER_FOLDER}/batch={number}")
+            if critical:
                 self.notify(number, critical)
 
         return self.alerts.for_each_batch(alerts(self.messages), store_and_notify)
 
     def start_windows(self) -> StreamingQuery:
+        tolerance = CLOCK_TOLERANCE if self.windows.live else None
         with state_on_disk(self.spark):
-            return self.windows.append(vitals_windows(self.messages))
+            return self.windows.append(vitals_windows(self.unlimited, clock_tolerance=tolerance))
 
     def run(self) -> None:
         """Keep all three tables. If one output fails, the others are stopped and the failure is raised."""
@@ -88,17 +109,15 @@ class MonitorService:
         return align_summaries(counts, "hospital_id").fillna(0)
 
     def _stored(self, output: StreamOutput, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        schema = compute(self.messages).schema
-        if not files.exists(self.spark, output.path):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(output.path).select(schema.names)
+        return output.read(self.spark, compute(self.messages).schema)
 
 
 def _service(
     spark: SparkSession, source: str, output_dir: str | None, max_messages: int | None, live: bool
 ) -> MonitorService:
     messages = open_feed(spark, source, "icu_vitals", max_messages=max_messages)
-    return MonitorService(messages, output_folder(spark, output_dir), live)
+    unlimited = open_feed(spark, source, "icu_vitals", whole_backlog=True)
+    return MonitorService(messages, output_folder(spark, output_dir), live, unlimited=unlimited)
 
 
 def icu_monitor(

@@ -3,15 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from carelake.operators.joins import join_on_keys
 from carelake.sources import files
-from carelake.sources.snapshots import SnapshotTable
+from carelake.sources.snapshots import MergedTable
 from carelake.sources.tables import write_table
-from carelake.sources.workspace import broadcast_if_small, stage
+from carelake.sources.workspace import broadcast_if_small, small_table, stage
+
+PERIODS = ("year", "quarter", "month", "week", "day")
 
 _POLL_SECONDS = 0.2
 
@@ -22,68 +25,91 @@ class StreamOutput:
 
     When ``live``, it refreshes every ``refresh_seconds`` until stopped. Otherwise it works off what has arrived
     and ends. Either way it goes on from where the last run on this folder left off.
+
+    A folder name can't tell empty text from null, so the files hold a copy of the ``partition_by`` columns too.
     """
 
     folder: str
     name: str
     refresh_seconds: int
     live: bool = False
+    partition_by: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The given columns of the rows that have been appended."""
+        if not files.exists(spark, self.path):
+            return small_table(spark, [], schema)
+        copies = {name: f"{name}_exact" for name in self.partition_by}
+        stored = StructType([*schema, *(StructField(copy, schema[name].dataType) for name, copy in copies.items())])
+        rows = spark.read.schema(stored).parquet(self.path)
+        return rows.select(*(F.col(copies.get(name, name)).alias(name) for name in schema.names))
+
+    def append(self, rows: DataFrame) -> StreamingQuery:
         """Append rows as Parquet. The sink's own log hides the files of batches that didn't finish."""
-        return self._writer(rows).start(self.path, "parquet", "append", list(partition_by) or None)
+        writer = self._writer(self._with_exact_copies(rows))
+        return writer.start(self.path, "parquet", "append", list(self.partition_by) or None)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         return self._writer(rows).foreachBatch(handle).start()
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], time: str, partition_by: Sequence[str]) -> StreamingQuery:
+    def append_new(self, rows: DataFrame, key: Sequence[str], time: str, period: str) -> StreamingQuery:
         """Append the rows whose key isn't in the table yet.
 
         Dropping repeats in stream state needs a watermark, which loses late rows, or else state without end.
-        The table already knows its keys, so it is asked. A repeat has the ``time`` of its original, which
-        narrows the search to the span of the batch.
+        The table already knows its keys, so it is asked. A repeat has the ``time`` of its original, and each
+        partition has a folder per ``period`` of that time, so only the batch's own periods are listed and read.
         """
+        if period not in PERIODS:
+            raise ValueError(f"The period must be one of {', '.join(PERIODS)}")
+        layouts = f"{self.folder}/_layout/{self.name}"
+        if files.read_latest(rows.sparkSession, layouts) is None:
+            files.publish_next(rows.sparkSession, layouts, {"period": period})
+        period = files.read_latest(rows.sparkSession, layouts)["period"]
+        start = F.date_trunc(period, F.col(time).try_cast("timestamp"))
+        period_name = F.coalesce(F.date_format(start, "yyyy-MM-dd"), F.lit("undated"))
 
         def not_yet_landed(events: DataFrame) -> DataFrame:
+            spark, periods = events.sparkSession, events.agg(F.collect_set("event_period")).first()[0]
+            folders = f"{self.path}/{'*=*/' * len(self.partition_by)}event_period={{{','.join(periods)}}}"
+            if not periods or not files.any_match(spark, folders):
+                return events
             first, last = (events.agg(bound(time)).scalar() for bound in (F.min, F.max))
-            landed = events.sparkSession.read.schema(events.schema).parquet(self.path)
+            landed = spark.read.schema(events.schema).option("basePath", self.path).parquet(folders)
             nearby = landed.where(F.col(time).between(first, last) | F.col(time).isNull())
             # Looking the batch's keys up first means that the table's many keys are read but never shuffled.
             repeats = join_on_keys(nearby, broadcast_if_small(events.select(*key)), "left_semi")
             return join_on_keys(events, repeats.select(*key), "left_anti")
 
         def land(batch: DataFrame, _: int) -> None:
-            events = batch.dropDuplicates(list(key))
+            events = batch.dropDuplicates(list(key)).withColumn("event_period", period_name)
             if files.exists(batch.sparkSession, self.path):
                 events = not_yet_landed(stage(events))
-            write_table(events, self.path, partition_by=partition_by, mode="append")
+            layout = [*self.partition_by, "event_period"]
+            write_table(self._with_exact_copies(events), self.path, partition_by=layout, mode="append")
 
         return self.for_each_batch(rows, land)
 
     def accumulate(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        summarise: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame], DataFrame],
+        self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: MergedTable
     ) -> StreamingQuery:
-        """Upsert each batch's summaries into a ``SnapshotTable`` that is stored by the first key column.
+        """Upsert each batch's summaries into a table.
 
-        ``combine`` merges stored and new summaries of a key. The table is the only state, so nothing piles up
-        in the executors and a row counts however late it is.
+        The table is the only state, so nothing piles up in the executors and a row counts however late it is.
         """
-        table = SnapshotTable(rows.sparkSession, self.path, key[0])
 
         def upsert(batch: DataFrame, number: int) -> None:
             if not table.has_applied(number):
-                table.upsert(summarise(batch), key, combine, number)
+                table.upsert(summarise(batch), number)
 
         return self.for_each_batch(rows, upsert)
 
+    def _with_exact_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *(F.col(name).alias(f"{name}_exact") for name in self.partition_by))
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         pace = {"processingTime": f"{self.refresh_seconds} seconds"} if self.live else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/_progress/{self.name}").trigger(**pace)

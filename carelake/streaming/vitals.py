@@ -1,16 +1,21 @@
 """What the monitoring service computes from messages. Every function works on batches and on streams."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import vitals
+from carelake.functions.numeric import is_true
 from carelake.functions.vitals import ALERT_RULES, AlertRule
 from carelake.sources.monitors import BEDSIDE, VITAL_SIGNS, decode_readings
 
 LATE_READINGS_WAIT = "10 minutes"
 
+# Being less than the wait, a clock that is this far ahead can't make another monitor's punctual reading late.
+CLOCK_TOLERANCE = timedelta(minutes=5)
+
 
 def enriched_readings(messages: DataFrame) -> DataFrame:
     """One row per message, malformed ones included: broker details, payload fields and derived vitals."""
@@ -58,12 +63,18 @@ def alerts(messages: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> Dat
     )
 
 
-def vitals_windows(messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+def vitals_windows(
+    messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute", clock_tolerance: timedelta | None = None
+) -> DataFrame:
     """Sliding statistics per patient and bed; equal ``length`` and ``slide`` give windows that don't overlap.
 
     On a stream a window closes, and its state is dropped, once readings ten minutes past its end have been seen.
+    One monitor with a wrong clock could so close all windows for good. Readings that are dated more than
+    ``clock_tolerance`` after they reached the broker are therefore left out, if it is given.
     """
     readings = decode_readings(messages, *BEDSIDE, "timestamp", *VITAL_SIGNS, "alarm_triggered")
+    if clock_tolerance is not None:
+        readings = readings.where(~is_true(F.col("event_timestamp") > F.col("broker_time") + clock_tolerance))
     statistics = {
         "avg_hr": F.avg("heart_rate"),
         "min_hr": F.min("heart_rate"),

@@ -93,6 +93,11 @@ def test_payload_fields_of_the_wrong_type_and_malformed_payloads_are_null(spark)
         '{"n": [1], "s": {"s": "a"}, "d": 1e999, "b": false}': (None, None, None, False),
         '{"n": 1.5, "s": "", "d": "NaN", "b": null}': (None, "", None, None),
         '{"n": 99999999999, "d": 0.5}': (None, None, 0.5, None),
+        '{"n": 200, "s": "P"},"x":1': nothing,
+        '{"n": 200},"whole":true} junk': nothing,
+        '{"n": 200},{"_seal": 0}] junk': nothing,
+        '{"n": 200},{"n": 1}': nothing,
+        '{"n": 200, "extra": [1': nothing,
         '{"n": 1, "s": "cut': nothing,
         '{"n": 1, "s": "a"': nothing,
         '{"n": 1, "s": "a",': nothing,

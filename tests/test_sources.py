@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carelake.operators.versions import greatest_per_key
 from carelake.plans.interchange import export_and_reload
 from carelake.sources import snapshots
-from carelake.sources.snapshots import SnapshotTable
+from carelake.sources.snapshots import MergedTable, SnapshotTable
 from carelake.sources.tables import FORMATS, MissingTableError, find_table, read_raw, read_table, write_table
 from carelake.sources.warehouse import open_warehouse
 from carelake.sources.workspace import collect_bounded, output_folder, shared_folder, small_table, stage
@@ -143,15 +144,30 @@ class TestSnapshotTable:
     @pytest.fixture
     def table(self, spark, tmp_path, rows):
         table = SnapshotTable(spark, str(tmp_path), "year")
-        table.upsert(rows(("a", 2023, 1), ("b", 2024, 1), (None, None, 1)), ["id"])
+        table.commit(rows(("a", 2023, 1), ("b", 2024, 1), (None, None, 1)))
         return table
 
-    def test_upsert_moves_keys_and_leaves_other_slices_alone(self, spark, table, rows):
-        untouched = table.slices("2024")
-        table.upsert(rows(("a", 2025, 2), (None, None, 2), ("c", 2024, 2)), ["id"])
-        reopened = SnapshotTable(spark, table.path, "year")
-        assert_same_rows(reopened.read(), [("a", 2025, 2), ("b", 2024, 1), ("c", 2024, 2), (None, None, 2)])
-        assert set(untouched) < set(reopened.slices("2024"))
+    @pytest.fixture
+    def merged(self, spark, table):
+        return lambda: MergedTable(spark, table.path, "year", lambda rows: greatest_per_key(rows, ["id"], ["value"]))
+
+    def test_upsert_moves_keys_and_leaves_other_slices_alone(self, table, merged, rows):
+        merged().upsert(rows(("a", 2025, 2), (None, None, 2), ("c", 2024, 2)))
+        assert_same_rows(merged().current(), [("a", 2025, 2), ("b", 2024, 1), ("c", 2024, 2), (None, None, 2)])
+        assert set(table.slices()) < set(merged().slices())
+
+    def test_an_upsert_reads_no_stored_file_and_writes_only_its_own_rows(self, tmp_path, merged, rows):
+        for stored in tmp_path.glob("update=*/*/*.parquet"):
+            stored.write_bytes(b"deliberately unreadable")
+        merged().upsert(rows(("a", 2023, 2)))
+        assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("update=2-*/*/*.parquet")) == 1
+
+    def test_many_updates_are_merged_into_few_slices(self, merged, rows, monkeypatch):
+        monkeypatch.setattr(snapshots, "MERGE_EVERY", 2)
+        for value in range(2, 8):
+            merged().upsert(rows(("a", 2023, value)))
+        assert len(merged().slices("2023")) == 3
+        assert_same_rows(merged().current(), [("a", 2023, 7), ("b", 2024, 1), (None, None, 1)])
 
     def test_a_failed_update_leaves_the_table_as_it_was(self, spark, table):
         before = table.read().collect()

@@ -1,18 +1,20 @@
 import json
-from datetime import datetime
+import os
+from datetime import date, datetime
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from carelake.analytics.watchlists import icu_active_alerts
 from carelake.functions.vitals import ALERT_RULES
 from carelake.sources.workspace import small_table
 from carelake.streaming.boards import access_log_watch, icu_stream_live_windows
 from carelake.streaming.feeds import file_feed, kafka_messages, kafka_options
 from carelake.streaming.landing import Feed, emergency_stream_landing, land
-from carelake.streaming.monitor import MonitorService
-from carelake.streaming.outputs import run_together
+from carelake.streaming.monitor import MonitorService, icu_stream_ingest, icu_stream_rolling_vitals
+from carelake.streaming.outputs import StreamOutput, run_together
 from carelake.streaming.vitals import alerts, vitals_windows
 from tests.support import assert_same_rows, deliver, frame
 
@@ -175,3 +177,53 @@ def test_kafka_records_take_the_shape_of_stored_messages(spark):
     assert messages.select("event_id").distinct().count() == 2
     options = kafka_options("kafka://a.invalid:9092,b.invalid:9092/icu.vitals", 500)
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("icu.vitals", "500")
+
+
+def test_a_backlog_out_of_time_order_loses_no_window_to_the_message_limit(spark, tmp_path):
+    for hour in (14, 13, 12, 11):
+        feed = deliver(tmp_path, "icu_vitals", [message(hour, f"{hour}:00:00")])
+    assert icu_stream_rolling_vitals(spark, feed, max_messages=1).count() == 15
+
+
+def test_a_monitor_with_a_future_clock_does_not_stop_the_live_windows(spark, tmp_path):
+    def arrive(*messages: dict) -> str:
+        received = {"broker_time": datetime(2024, 3, 1, 11)}
+        return deliver(tmp_path / "feed", "icu_vitals", [each | received for each in messages])
+
+    feed = file_feed(spark, arrive(message(1, timestamp="2099-01-01T00:00:00")), "icu_vitals")
+    service = MonitorService(feed, str(tmp_path), live=True)
+    service.windows = StreamOutput(str(tmp_path), "icu_windows", refresh_seconds=0, live=True)
+    query = service.start_windows()
+    try:
+        query.processAllAvailable()
+        arrive(message(2, "10:00:00"), message(3, "11:00:00"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert service.stored_windows().count() == 5
+
+
+def test_an_old_file_lands_after_a_restart_without_opening_other_years(spark, tmp_path):
+    def visit(number: int, year: int) -> dict:
+        return {"visit_id": f"V{number}", "hospital_id": "", "arrival_datetime": datetime(year, 6, 1)}
+
+    feed = deliver(tmp_path / "feed", "emergency_visits", [visit(1, 2017), visit(2, 2020), visit(3, 2024)])
+    emergency_stream_landing(spark, feed, output_dir=str(tmp_path))
+    (between,) = tmp_path.glob("emergency_visits/*/event_period=2020-01-01/*.parquet")
+    content = between.read_bytes()
+    between.write_bytes(b"deliberately unreadable".ljust(len(content)))
+
+    deliver(tmp_path / "feed", "emergency_visits", [visit(4, 2017), visit(3, 2024)])
+    os.utime(tmp_path / "feed" / "emergency_visits" / "batch-2.parquet", (1e9, 1e9))
+    landed = emergency_stream_landing(spark, feed, output_dir=str(tmp_path))
+    between.write_bytes(content)
+    assert_same_rows(landed.select("visit_id", "hospital_id"), [(f"V{number}", "") for number in range(1, 5)])
+
+
+def test_the_watchlist_reads_stored_readings_with_a_pushed_time_filter(spark, tmp_path, capsys):
+    messages = [message(1, heart_rate=200), message(2, "23:30:00", heart_rate=200, hospital_id="")]
+    icu_stream_ingest(spark, deliver(tmp_path / "feed", "icu_vitals", messages), output_dir=str(tmp_path))
+    active = icu_active_alerts(spark, str(tmp_path), as_of=date(2024, 3, 1), from_readings=True)
+    assert_same_rows(active.select("event_id", "hospital_id"), [(2, "")])
+    active.explain("formatted")
+    assert "GreaterThanOrEqual(event_timestamp," in capsys.readouterr().out
