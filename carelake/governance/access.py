@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.governance.audit import AuditLog
 from carelake.governance.deidentification import deidentify
 from carelake.governance.keys import Pseudonymizer
 from carelake.governance.policy import ROLES, find_role
-from carelake.operators.joins import union_all
 from carelake.sources.tables import read_table
 from carelake.sources.workspace import output_folder, small_table
 
 log = logging.getLogger(__name__)
 
+EXTRACT_FIELDS = "patient_id first_name last_name dob birth_year address_zip gender insurance_provider".split()
+
 
 def view_for_role(rows: DataFrame, table: str, role: str, pseudonymize: Pseudonymizer) -> DataFrame:
     """A table as a role may see it. Unknown roles and tables outside the role's list raise ``PermissionError``."""
@@ -58,26 +59,21 @@ def role_based_extracts(
     key: str | None = None,
 ) -> DataFrame:
     """The patient table as each role sees it, with null for what a role doesn't get. Reads go to ``job_audit``."""
-    patients, pseudonymize = read_table(spark, data_dir, "patients"), Pseudonymizer(spark, key)
-    views = {}
-    for role in ROLES:
-        try:
-            views[role] = view_for_role(patients, "patients", role, pseudonymize)
-        except PermissionError as refusal:
-            log.info("Request refused: %s", refusal)
-    _record_reads(spark, output_dir, "patients", list(views), user_id)
-    extracts = union_all(
-        view.withColumnRenamed("zip_3", "address_zip").withColumn("user_role", F.lit(role))
-        for role, view in views.items()
-    )
-    return extracts.select(
-        "user_role",
-        "patient_id",
-        "first_name",
-        "last_name",
-        "dob",
-        "birth_year",
-        "address_zip",
-        "gender",
-        "insurance_provider",
-    )
+    register = read_table(spark, data_dir, "patients")
+    patients = register.select(*(name for name in EXTRACT_FIELDS if name in register.columns))
+    granted = [name for name, rights in ROLES.items() if rights.may_read("patients")]
+    log.info("Roles that may not read patients: %s", ", ".join(name for name in ROLES if name not in granted))
+    # Each row holds the patient both ways, so the table is read, and each pseudonym computed, once for all roles.
+    both = deidentify(patients.withColumn("clear", F.struct("*")), Pseudonymizer(spark, key))
+    both = both.withColumnRenamed("zip_3", "address_zip")
+
+    def extract(role: str) -> Column:
+        rights = ROLES[role]
+        seen = {name: F.col(name) for name in both.columns}
+        if rights.sees_identifiers:
+            seen = {name: F.col("clear")[name] for name in rights.patient_fields or patients.columns}
+        fields = (seen.get(name, F.lit(None)).alias(name) for name in EXTRACT_FIELDS)
+        return F.struct(F.lit(role).alias("user_role"), *fields)
+
+    _record_reads(spark, output_dir, "patients", granted, user_id)
+    return both.select(F.inline(F.array(*map(extract, granted))))

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.functions.privacy import one_way_token
-from carelake.governance.keys import Cipher
+from carelake.governance.keys import ENCRYPTION_SETTING, Cipher, find_key
 from carelake.sources.tables import read_table, store
 from carelake.sources.workspace import output_folder
 
@@ -34,10 +35,14 @@ def phi_encryption(
     """Store last names and birth dates as ``patients_encrypted``, and return what a role gets back from that.
 
     ``last_name_digest`` is the token under which the same name is found in tables protected without a key.
+    If neither the call nor the session has a key, such tokens are what is stored, and nothing can be decrypted.
     """
-    cipher = Cipher(spark, key)
+    cipher = Cipher(spark, key) if find_key(spark, key, ENCRYPTION_SETTING) else None
     patients = read_table(spark, data_dir, "patients").select("patient_id", *ENCRYPTED_FIELDS)
     protected = encrypt_fields(patients, ENCRYPTED_FIELDS, cipher)
     stored = store(protected, f"{output_folder(spark, output_dir)}/patients_encrypted")
+    if cipher is None:
+        unreadable = {f"{name}_decrypted": F.lit(None).cast("string") for name in ENCRYPTED_FIELDS}
+        return stored.withColumns(unreadable | {"last_name_digest": F.col("last_name_encrypted")})
     opened = decrypt_fields(stored, ENCRYPTED_FIELDS, cipher, role)
     return opened.withColumn("last_name_digest", one_way_token("last_name_decrypted"))

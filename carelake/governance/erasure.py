@@ -17,6 +17,14 @@ from carelake.sources.workspace import output_folder, small_table, stage
 
 log = logging.getLogger(__name__)
 
+# One request rewrites one bucket, which holds about this much text.
+BUCKET_BYTES = 32 * 1024 * 1024
+
+
+def _buckets_for(patients: DataFrame) -> int:
+    size = patients.agg(F.sum(F.octet_length(F.concat_ws(",", *patients.columns)))).first()[0] or 0
+    return 1 + size // BUCKET_BYTES
+
 
 def _erased_values() -> dict:
     return {**dict.fromkeys(ERASABLE_FIELDS, ERASED), "gdpr_erasure_flag": True}
@@ -34,23 +42,42 @@ def erase(patients: DataFrame, requests: DataFrame) -> DataFrame:
 class PatientStore:
     """The stored patient table, in buckets by id so that a request rewrites only the files that hold the patient.
 
-    It keeps no earlier versions: once a bucket is rewritten, the erased values are gone from storage.
+    It keeps no earlier versions: once a bucket is rewritten, the erased values are gone from storage. New buckets
+    are first written in full beside the table, and a journal tells the next run if they have yet to be swapped in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._pending, self._journal = f"{path}_pending", f"{path}_journal"
+        self._state = files.read_latest(spark, self._journal)
+        if self._state and self._state["swapping"]:
+            self._swap_in_pending()
+
+    def admit(self, register: DataFrame, buckets: int | None = None) -> None:
+        """Add the patients that the store lacks. A new store gets so many ``buckets``, or as many as its size needs."""
+        if self._state is None:
+            self._note(buckets=buckets or _buckets_for(register), swapping=False)
+        if files.exists(self.spark, self.path):
+            register = register.join(self.read(), "patient_id", "left_anti")
+        bucket = F.pmod(F.xxhash64("patient_id"), F.lit(self._state["buckets"])).cast("int")
+        write_table(register.withColumn("bucket", bucket), self.path, partition_by=["bucket"], mode="append")
 
-    @property
-    def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+    def read(self) -> DataFrame:
+        return self._scan(self.path)
 
-    def create(self, patients: DataFrame, buckets: int) -> None:
-        bucket = F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).cast("int")
-        write_table(patients.withColumn("bucket", bucket), self.path, partition_by=["bucket"])
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{SCHEMAS['patients']}, bucket int").parquet(path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{SCHEMAS['patients']}, bucket int").parquet(self.path)
+    def _note(self, **changes: int | bool) -> None:
+        self._state = (self._state or {}) | changes
+        files.publish_next(self.spark, self._journal, self._state)
+
+    def _swap_in_pending(self) -> None:
+        pending = self._scan(self._pending)
+        write_table(pending, self.path, partition_by=["bucket"], keep_other_partitions=True, rebalance=False)
+        self._note(swapping=False)
+        write_table(small_table(self.spark, [], pending.schema), self._pending)
 
     def carry_out(self, requests: DataFrame, audit: AuditLog, reason: str = "erasure request") -> None:
         """Erase the patients in ``requests`` and log each once. After a stop, running it again finishes the work."""
@@ -66,7 +93,9 @@ class PatientStore:
         known = located.where(F.col("bucket").isNotNull())
         if buckets:
             rewritten = erase(self.read().where(F.col("bucket").isin(buckets)), known)
-            write_table(rewritten, self.path, partition_by=["bucket"], keep_other_partitions=True)
+            write_table(rewritten, self._pending, partition_by=["bucket"])
+            self._note(swapping=True)
+            self._swap_in_pending()
 
         events = known.select(F.col("patient_id").alias("patient_ref"), F.lit("privacy_officer").alias("user_role"))
         if audit.has_records:
@@ -80,17 +109,16 @@ def patient_erasure(
     *,
     output_dir: str | None = None,
     patient_ids: Sequence[str] | None = None,
-    buckets: int = 8,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Erase the given patients, or else all who are flagged for it, from ``patient_store``, and return its rows.
 
-    The store is first filled from the register if it doesn't exist. Each erasure is recorded in ``job_audit``.
+    Patients who are new in the register are first added to the store. Each erasure is recorded in ``job_audit``.
     """
     folder = output_folder(spark, output_dir)
     register = read_raw(spark, data_dir, "patients")
     store = PatientStore(spark, f"{folder}/patient_store")
-    if not store.exists:
-        store.create(register, buckets)
+    store.admit(register, buckets)
     if patient_ids is None:
         requests = register.where("gdpr_erasure_flag")
     else:

@@ -1,7 +1,6 @@
 """Secret keys, handed to Spark so that they appear in no output, query plan or event log."""
 
 import hashlib
-import logging
 
 from pyspark.sql import Column, SparkSession
 
@@ -10,21 +9,23 @@ from carelake.functions.numeric import ColumnOrName
 from carelake.governance.policy import find_role
 from carelake.sources.workspace import small_table
 
-log = logging.getLogger(__name__)
-
 # Session settings that hold the keys. Spark redacts any setting with "secret" in its name.
 PSEUDONYM_SETTING = "spark.carelake.pseudonym.secret"
 ENCRYPTION_SETTING = "spark.carelake.encryption.secret"
 
-# Public keys for trying the jobs on invented data. They protect nothing.
-SAMPLE_KEYS = {PSEUDONYM_SETTING: "test-pseudonym-key", ENCRYPTION_SETTING: "test-encryption-key"}
+
+class MissingKeyError(PermissionError):
+    """A job needs a key and has none. There is no default key, since a known one would protect nothing."""
+
+
+def find_key(spark: SparkSession, key: str | None, setting: str) -> str | None:
+    return key or spark.conf.get(setting, None)
 
 
 def _key_bytes(spark: SparkSession, key: str | None, setting: str) -> bytes:
-    key = key or spark.conf.get(setting, None)
-    if not key:
-        log.warning("No key given and %s isn't set: using the public sample key, unfit for real patients", setting)
-    return (key or SAMPLE_KEYS[setting]).encode()
+    if not (key := find_key(spark, key, setting)):
+        raise MissingKeyError(f"Give a key, or set {setting}")
+    return key.encode()
 
 
 def _hidden(spark: SparkSession, secret: bytes) -> Column:

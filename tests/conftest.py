@@ -6,11 +6,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from carelake.governance.keys import ENCRYPTION_SETTING, PSEUDONYM_SETTING
 from carelake.session import build_session
 from tests.support import SAMPLE_TABLES
 
 # Rows with one id are equal in these feeds, whereas a lab result may be repeated with other values.
-REPEATS_ARE_COPIES = ("diagnoses", "emergency_visits")
+REPEATS_ARE_COPIES = ("diagnoses", "emergency_visits", "staff_schedule", "patient_feedback")
 FEEDS_WITH_REPEATS = (*REPEATS_ARE_COPIES, "lab_results")
 
 
@@ -22,25 +23,34 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Both keys are made up for the tests.
+        PSEUDONYM_SETTING: "test-pseudonym-key",
+        ENCRYPTION_SETTING: "test-encryption-key",
     }
     session = build_session("carelake tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -9,15 +9,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carelake.governance import erasure
 from carelake.governance.access import role_based_extracts, table_for_role
 from carelake.governance.audit import AuditLog, access_log_review, access_log_trails
 from carelake.governance.deidentification import deidentify, patient_deidentification
 from carelake.governance.encryption import decrypt_fields, encrypt_fields, phi_encryption
 from carelake.governance.erasure import patient_erasure
-from carelake.governance.keys import PSEUDONYM_SETTING, Cipher, Pseudonymizer
+from carelake.governance.keys import ENCRYPTION_SETTING, PSEUDONYM_SETTING, Cipher, MissingKeyError, Pseudonymizer
 from carelake.governance.retention import RETAINED_TABLES, retention_enforcement
 from carelake.sources.workspace import small_table
-from tests.support import assert_same_rows, read_json, write_tables
+from tests.support import assert_same_rows, read_json, settings, write_tables
 
 PATIENTS = [
     {
@@ -77,17 +78,21 @@ def test_direct_identifiers_are_removed_and_strict_mode_removes_more(spark):
     assert deidentify(rows, Pseudonymizer(spark, "k"), strict=True).columns == ["birth_year"]
 
 
-def test_the_key_comes_from_the_session_and_stays_out_of_the_plan(spark, capsys, caplog):
-    spark.conf.set(PSEUDONYM_SETTING, "session key")
-    try:
+def test_the_key_comes_from_the_session_and_stays_out_of_the_plan(spark, capsys):
+    with settings(spark, {PSEUDONYM_SETTING: "session key"}):
         names = spark.range(1).select(Pseudonymizer(spark)(F.col("id").cast("string")))
-    finally:
-        spark.conf.unset(PSEUDONYM_SETTING)
-    assert names.first()[0] == pseudonym("0", "session key") and "sample key" not in caplog.text
+    assert names.first()[0] == pseudonym("0", "session key")
     names.explain("extended")
     assert "363636" not in capsys.readouterr().out
-    Pseudonymizer(spark)
-    assert "sample key" in caplog.text
+
+
+def test_without_a_key_pseudonyms_are_refused_and_fields_are_stored_one_way(spark, register):
+    with settings(spark, {PSEUDONYM_SETTING: "", ENCRYPTION_SETTING: ""}):
+        for job in (patient_deidentification, role_based_extracts):
+            with pytest.raises(MissingKeyError):
+                job(spark, register)
+        first = phi_encryption(spark, register).orderBy("patient_id").first()
+    assert first.dob_encrypted == "ENC:" + hashlib.sha256(b"2014-12-31").hexdigest() and first.dob_decrypted is None
 
 
 class TestEncryption:
@@ -159,6 +164,27 @@ def test_erasure_leaves_no_trace_logs_once_and_warns_of_strangers(spark, registe
     assert "1 erasure requests name unknown patients" in caplog.text
 
 
+def test_a_stop_in_the_swap_loses_no_row_and_later_patients_are_erased_too(spark, register, tmp_path, monkeypatch):
+    folder, write_table = tmp_path / "out", erasure.write_table
+
+    def stop_in_the_swap(rows, path, **options):
+        if options.get("keep_other_partitions"):
+            for old in folder.glob("patient_store/bucket=*/*.parquet"):
+                old.unlink()
+            raise ConnectionError("stopped")
+        write_table(rows, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(erasure, "write_table", stop_in_the_swap)
+        patient_erasure(spark, register, output_dir=str(folder))
+    newcomer = {"patient_id": "P6", "first_name": "Newcomer", "gdpr_erasure_flag": True}
+    stored = patient_erasure(spark, write_tables(tmp_path / "later", patients=[newcomer]), output_dir=str(folder))
+
+    assert [row.first_name for row in sorted(stored.collect())] == ["Zoë", "", "ERASED", None, None, "ERASED"]
+    on_disk = str([pq.read_table(path).to_pylist() for path in folder.rglob("*.parquet")])
+    assert "Newcomer" not in on_disk and "Forgetmenot" not in on_disk
+
+
 def test_records_expire_strictly_before_the_cutoff(spark, tmp_path, caplog):
     admitted = {"old": "2018-01-01T23:59:59", "kept": "2018-01-02T00:00:00", "undated": "pending"}
     tables = dict.fromkeys(RETAINED_TABLES, []) | {

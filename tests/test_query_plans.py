@@ -7,6 +7,7 @@ import pytest
 from carelake.analytics.readmissions import readmission_by_hospital
 from carelake.analytics.views import hospital_scorecard
 from carelake.analytics.watchlists import icu_active_alerts
+from carelake.governance.access import role_based_extracts
 from carelake.notes.coding import with_suggestions
 from carelake.notes.entities import with_entities
 from carelake.notes.risks import with_risk_factors
@@ -43,6 +44,11 @@ def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, small_data,
     assert plan_of(icu_active_alerts(spark, small_data)).count("from_json") == 1
 
 
+def test_all_roles_are_served_from_one_scan_and_one_pseudonym_per_name(spark, small_data, plan_of):
+    plan = plan_of(role_based_extracts(spark, small_data))
+    assert (plan.count("FileScan"), plan.count("sha2(")) == (1, 4)
+
+
 def test_forward_fill_parses_the_messages_once(spark, small_data, plan_of):
     filled = vitals_forward_fill(spark, small_data)
     filled.collect()
