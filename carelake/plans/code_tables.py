@@ -1,35 +1,52 @@
 """The warehouse's code tables, built from the feeds so that they cover every code in use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.numeric import recode
 from carelake.operators.joins import union_all
 from carelake.sources.tables import MissingTableError, delivered_once, has_table, read_table
 from carelake.sources.warehouse import open_warehouse
 
-# Each code system's feed, and the feed's columns for the code, what describes it and its category.
+# Each code system's feed, and the feed's columns for the code, its description, its category and its unit.
 CODE_SYSTEMS = {
-    "diagnosis": ("diagnoses", "icd10_code", "disease_name", "disease_category"),
-    "lab_test": ("lab_results", "test_name", "unit", "test_panel"),
-    "procedure": ("procedures", "cpt_code", "procedure_name", "procedure_category"),
-    "medication": ("prescriptions", "medication_name", "generic_name", "drug_class"),
+    "diagnosis": ("diagnoses", "icd10_code", "disease_name", "disease_category", None),
+    "lab_test": ("lab_results", "test_name", "test_name", "test_panel", "unit"),
+    "procedure": ("procedures", "cpt_code", "procedure_name", "procedure_category", None),
+    "medication": ("prescriptions", "medication_name", "generic_name", "drug_class", None),
 }
 
+# The form of an ICD-10 and of a CPT code. Tests and drugs go by free names.
+CODE_FORMS = {"diagnosis": r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?\z", "procedure": r"^[0-9]{4}[0-9FTU]\z"}
+
+
+def _is_well_formed(code: Column) -> Column:
+    return F.regexp_like(code, recode("code_system", CODE_FORMS))
+
+
+def _standard_spelling() -> Column:
+    """Diagnosis codes in capitals, with the dot after the third character, if that makes them well formed."""
+    dotted = F.regexp_replace(F.upper(F.trim("code")), r"^(...)\.?(.+)", "$1.$2")
+    return F.when((F.col("code_system") == "diagnosis") & _is_well_formed(dotted), dotted).otherwise(F.col("code"))
+
 
 def code_table(uses: DataFrame) -> DataFrame:
-    """One row per ``code_system`` and ``code`` with its commonest description and category.
+    """One row per ``code_system`` and ``code`` with its commonest description, category and unit.
 
-    ``variants`` counts the different ways in which the feed describes the code; more than one needs a look.
+    ``well_formed`` is false for what is still no code of its system once case and dot are mended, and null where
+    the system has no form. ``variants`` counts the ways in which the feed describes the code; several need a look.
     """
     described = F.col("description").isNotNull() & F.col("category").isNotNull()
-    preference = F.struct(~described, -F.col("count"), "description", "category")
+    wording = ("description", "category", "unit")
+    preference = F.struct(~described, F.col("unit").isNull(), -F.col("count"), *wording)
     return (
         uses.where(F.col("code").isNotNull())
-        .groupBy("code_system", "code", "description", "category")
+        .groupBy("code_system", _standard_spelling().alias("code"), *wording)
         .count()
         .groupBy("code_system", "code")
         .agg(F.min(preference).alias("usual"), F.sum("count").alias("uses"), F.count_if(described).alias("variants"))
-        .select("code_system", "code", "usual.description", "usual.category", "uses", "variants")
+        .withColumn("well_formed", _is_well_formed(F.col("code")))
+        .select("code_system", "code", "well_formed", *(f"usual.{name}" for name in wording), "uses", "variants")
     )
 
 
@@ -41,8 +58,11 @@ def warehouse_code_tables(spark: SparkSession, data_dir: str, *, target: str | N
 
     def uses_of(system: str) -> DataFrame:
         table, *columns = CODE_SYSTEMS[system]
-        records = delivered_once(read_table(spark, data_dir, table), table, *columns)
-        return records.select(F.lit(system), *columns).toDF("code_system", "code", "description", "category")
+        named = dict(zip(("code", "description", "category", "unit"), columns))
+        records = read_table(spark, data_dir, table).withColumns(
+            {name: F.col(column) if column else F.lit(None).cast("string") for name, column in named.items()}
+        )
+        return delivered_once(records, table, *named).select(F.lit(system).alias("code_system"), *named)
 
     delivered = [system for system, (table, *_) in CODE_SYSTEMS.items() if has_table(spark, data_dir, table)]
     if not delivered:

@@ -42,6 +42,10 @@ class QualityGateError(RuntimeError):
     """Quality checks failed and the run was told to halt on that."""
 
 
+class ReconciliationError(RuntimeError):
+    """A processed table doesn't hold as many rows as were read for it."""
+
+
 class _Load(NamedTuple):
     table: str
     rows_read: int
@@ -75,8 +79,12 @@ def daily_batch_run(
     if "clinical_notes" in tables and has_table(spark, data_dir, "clinical_terms"):
         # The note jobs that follow look for their vocabulary beside the notes.
         write_table(read_raw(spark, data_dir, "clinical_terms"), f"{folder}/clinical_terms")
+    reconciliation = _reconcile(spark, loads)
+    counts = reconciliation.collect()
+    if unequal := [row.table_name for row in counts if row.rows_read != row.rows_written]:
+        raise ReconciliationError(f"The rows written differ from the rows read for {', '.join(sorted(unequal))}")
     files.write_json(spark, f"{folder}/{STATUS_FILE}", {**status, "state": "complete"})
-    return _reconcile(spark, loads)
+    return small_table(spark, counts, reconciliation.schema)
 
 
 def is_complete(spark: SparkSession, output_dir: str, as_of: date, tables: Sequence[str] = CORE_TABLES) -> bool:

@@ -65,16 +65,19 @@ SCHEMAS = {
         doctor_id string, hospital_id string, department_id string, first_name string, last_name string,
         specialization string, joining_date string, is_active boolean""",
     "staff_schedule": """
-        schedule_id string, employee_id string, hospital_id string, employee_type string, shift_type string,
-        shift_date string, scheduled_hours bigint, actual_hours double, overtime_hours double, status string,
-        patients_assigned double""",
+        schedule_id bigint, employee_id bigint, hospital_id string, employee_type string, shift_type string,
+        shift_date date, start_time string, end_time string, scheduled_hours double, actual_hours double,
+        overtime_hours double, status string, patients_assigned bigint""",
     "patient_feedback": """
-        feedback_id string, patient_id string, hospital_id string, doctor_id string, survey_date string,
-        overall_rating bigint, likelihood_recommend bigint, comments string, sentiment_score double""",
+        feedback_id bigint, patient_id string, hospital_id string, doctor_id string, survey_type string,
+        survey_date date, overall_rating bigint, likelihood_recommend bigint, comments string,
+        sentiment_score double""",
     "imaging_records": """
-        image_id string, patient_id string, hospital_id string, modality string, body_part string,
-        laterality string, image_date string, findings string, critical_finding boolean, contrast_used boolean,
-        image_count bigint, radiation_dose double, ai_confidence_score double, report_status string""",
+        image_id bigint, patient_id string, hospital_id string, image_type string, modality string, body_part string,
+        laterality string, image_date timestamp, contrast_used boolean, radiation_dose double, image_count bigint,
+        ai_confidence_score double, critical_finding boolean, findings string, report_status string,
+        report_datetime timestamp""",
+    "imaging_slices": "slice_id bigint, image_id bigint, height int, width int, pixels array<int>, mask array<int>",
     "prescriptions": """
         prescription_id string, patient_id string, admission_id string, doctor_id string, hospital_id string,
         medication_name string, generic_name string, drug_class string, dosage string, route string, frequency string,

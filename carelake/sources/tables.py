@@ -57,11 +57,16 @@ class TableLocation:
     file_format: str
     pattern: str = "*"
 
-    def stored_schema(self, spark: SparkSession) -> StructType:
-        """The columns that the table really has, going by one of its files."""
+    def stored_schema(self, spark: SparkSession, of_all_files: bool = False) -> StructType:
+        """The columns that the table really has, going by one of its files or, at more cost, by all."""
         for file in files.data_files(spark, self.path):
-            if fnmatch(basename(file.path), self.pattern):
+            if not fnmatch(basename(file.path), self.pattern):
+                continue
+            if not of_all_files or files.is_same_path(spark, file.path, self.path):
                 return _file_schema(spark, file, self.file_format)
+            # Looking through the folders as plain files leaves the types of partition columns to the declared schema.
+            every_file = {"mergeSchema": True, "recursiveFileLookup": True, "pathGlobFilter": self.pattern}
+            return spark.read.load(self.path, self.file_format, **READ_OPTIONS[self.file_format], **every_file).schema
         return StructType()
 
     def leaves_cores_idle(self, spark: SparkSession) -> bool:
@@ -82,7 +87,7 @@ class TableLocation:
         # A stream won't read a single file by name, but it does by a pattern that only this name matches.
         path = f"{dirname(self.path)}/{{{basename(self.path)}}}" if isinstance(reader, DataStreamReader) else self.path
         options = READ_OPTIONS[self.file_format] | {"pathGlobFilter": self.pattern}
-        rows = reader.load(path, self.file_format, self._reader_schema(spark, declared), **options)
+        rows = reader.load(path, self.file_format, self._reader_schema(spark, declared, keep_others), **options)
         if rows.schema == declared:
             return rows
         present = {name: F.col(name) for name in rows.columns}
@@ -92,12 +97,14 @@ class TableLocation:
         others = [name for name in present if name not in declared.names] if keep_others else []
         return rows.select(*conformed, *others)
 
-    def _reader_schema(self, spark: SparkSession, declared: StructType) -> StructType:
+    def _reader_schema(self, spark: SparkSession, declared: StructType, keep_others: bool) -> StructType:
         """The declared types wherever the reader itself can deliver them, which lets filters reach the scan."""
-        if self.file_format == "json":
-            return declared
         wanted = {field.name: field for field in declared}
-        stored = self.stored_schema(spark)
+        if self.file_format == "json":
+            others = self.stored_schema(spark, of_all_files=True) if keep_others else []
+            return StructType([*declared, *(field for field in others if field.name not in wanted)])
+        # A CSV file whose header differs from the first fails the read, so it can't lose a column unnoticed.
+        stored = self.stored_schema(spark, of_all_files=keep_others and self.file_format == "parquet")
         if self.file_format == "csv":
             # A schema applies to CSV by position, so it has to follow the header.
             return StructType([wanted.get(field.name, field) for field in stored])

@@ -34,6 +34,8 @@ SAMPLE_TABLES = {
     "insurance_claims": "claim_id claim_amount claim_status insurance_provider patient_id submission_date",
     "emergency_visits": "visit_id arrival_datetime hospital_id patient_id",
     "bed_utilization": "bed_id hospital_id occupancy_status ward",
+    "staff_schedule": "schedule_id employee_id end_time shift_date shift_type start_time",
+    "patient_feedback": "feedback_id patient_id survey_date",
 }
 
 

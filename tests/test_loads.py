@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from carelake.analytics.capacity import ward_census
 from carelake.plans import nightly
 from carelake.plans.cleaning import clean_admissions, clean_lab_results, clean_patients, etl_admissions, etl_patients
+from carelake.plans.code_tables import warehouse_code_tables
 from carelake.plans.history import HistoryTable
-from carelake.plans.nightly import QualityGateError, daily_batch_run, is_complete
+from carelake.plans.nightly import QualityGateError, ReconciliationError, daily_batch_run, is_complete
+from carelake.plans.star_schema import warehouse_star_schema
 from carelake.plans.warehouse import warehouse_fact_load, warehouse_lab_upsert
 from carelake.quality.suites import CORE_TABLES
 from carelake.settings import AS_OF
@@ -233,3 +235,40 @@ def test_the_same_lab_row_wins_in_any_order_of_deliveries_and_rejects_keep_their
         "L4": "missing test_name",
         "L5": "missing or unreadable collection_datetime",
     }
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_column_that_only_one_batch_file_has_reaches_the_processed_table(spark, tmp_path, file_format):
+    for name in ("bay", "tag"):
+        batch = small_table(spark, [(name, "kept")], f"admission_id string, {name} string")
+        batch.write.save(f"{tmp_path}/in/admissions", file_format, "append")
+    etl_admissions(spark, f"{tmp_path}/in", output_dir=str(tmp_path))
+    processed = spark.read.parquet(f"{tmp_path}/admissions").select("admission_id", "bay", "tag")
+    assert_same_rows(processed, [("bay", "kept", None), ("tag", None, "kept")])
+
+
+def test_a_run_that_loses_rows_is_not_marked_complete(spark, small_data, tmp_path, monkeypatch):
+    store = nightly.store
+    monkeypatch.setattr(nightly, "store", lambda rows, path: store(rows, path).limit(1))
+    with pytest.raises(ReconciliationError, match="billing"):
+        daily_batch_run(spark, small_data, output_dir=str(tmp_path), table="billing")
+    assert not is_complete(spark, str(tmp_path), AS_OF, ["billing"])
+
+
+def test_code_tables_mend_spellings_and_flag_what_is_no_code(spark, tmp_path):
+    diagnoses = [{"diagnosis_id": code, "icd10_code": code} for code in ("A41.9", "A419", "a41.9", "i10", "TBD")]
+    data_dir = write_tables(tmp_path, diagnoses=diagnoses, lab_results=[{"test_name": "Sodium", "unit": "mEq/L"}])
+    assert_same_rows(
+        warehouse_code_tables(spark, data_dir).select("code", "well_formed", "uses", "unit"),
+        [("A41.9", True, 3, None), ("I10", True, 1, None), ("TBD", False, 1, None), ("Sodium", None, 1, "mEq/L")],
+    )
+
+
+def test_every_fact_points_to_one_member_of_each_dimension(spark, small_data, tmp_path):
+    warehouse_star_schema(spark, small_data, target=str(tmp_path))
+    stored = {path.name: spark.read.parquet(str(path)).toPandas() for path in tmp_path.glob("[df]*")}
+    for name in ("patient", "date", "hospital", "insurance"):
+        key, members = f"{name}_key", stored[f"dim_{name}"]
+        assert members[key].is_unique and members.drop(columns=key).isna().all(axis=1).sum() == 1
+        assert all(set(rows[key]) <= set(members[key]) for table, rows in stored.items() if table.startswith("fact"))
+    assert list(tmp_path.glob("fact_billing/year=2024")) and list(tmp_path.glob("fact_lab_results/year=2024"))
