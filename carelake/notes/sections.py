@@ -32,9 +32,12 @@ def sections(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def content_of(section: str) -> Column:
         own_header = rf"^{header(with_colon[section], section)}"
         first = F.get(F.filter("passages", lambda passage: passage.rlike(own_header)), 0)
-        return F.regexp_replace(first, own_header, "")
+        return F.regexp_extract(first, f"{own_header}({_CONTENT})", 1)
 
-    any_passage = f"(?=((?:{header(True)}|{header(False)}){_CONTENT}))"
+    # Several headers may start at one place, so a passage has room for the longest and all of its content.
+    longest = max((len(term.phrase) for term in terms), default=0)
+    room = rf"(?s:.{{0,{longest}}}+\s*+[:：]?+\s*+.{{0,{CONTENT_CHARACTERS}}}+)"
+    any_passage = f"(?={header(True)}|{header(False)})(?=({room}))"
     contents = F.map_from_arrays(F.lit(list(with_colon)), F.array(*map(content_of, with_colon)))
     return (
         notes.withColumn("passages", F.regexp_extract_all(TEXT, F.lit(any_passage), 1))

@@ -187,3 +187,13 @@ def test_urgent_reports_queue_by_hospital_oldest_first(spark, tmp_path):
     ]
     graded = radiology_triage(spark, write_tables(tmp_path, clinical_notes=written)).orderBy("note_id")
     assert [(row.finding_class, row.queue_position) for row in graded.collect()] == [report[-1] for report in reports]
+
+
+def test_headers_that_start_at_one_place_each_get_their_own_content(spark, tmp_path):
+    headers = {"assessment": "assessment", "plan": "assessment and plan"}
+    terms = [{"term_id": n, "kind": "section", "concept": c, "phrase": p} for n, (c, p) in enumerate(headers.items())]
+    notes = [note(0, "Assessment and plan: " + "x" * 600), note(1, "Assessment and plan:\nRest\nDone")]
+    assert_same_rows(
+        note_sections(spark, write_tables(tmp_path, clinical_notes=notes, clinical_terms=terms)).drop("note_id"),
+        [("assessment", "and plan: " + "x" * 490), ("plan", "x" * 500), ("assessment", "and plan:"), ("plan", "Rest")],
+    )
