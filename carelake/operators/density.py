@@ -21,11 +21,13 @@ from carelake.operators.cells import CELL_ROWS, Boxes, locations_of, squared_dis
 from carelake.operators.components import connected_components
 from carelake.operators.joins import salted_join
 from carelake.session import concurrently
-from carelake.sources.workspace import small_table, stage
+from carelake.sources.workspace import stage
 
 # Distance matrices inside a task have about this many entries.
 _MATRIX_ENTRIES = 2**18
 
+_DISTRICT_CELLS = 1024
+
 
 def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The ``point_role`` and ``cluster_id`` of rows with a unique ``key`` and a ``location``.
@@ -42,15 +44,11 @@ def dbscan(rows: DataFrame, key: str, radius: float, min_points: int, cell_rows:
     settled_schema = StructType([*homed.schema, *added])
     settled = stage(homed.groupBy("cell").applyInArrow(lambda cell: _settle(cell, radius, min_points), settled_schema))
 
-    envoys, boxes = concurrently(
-        rows.sparkSession,
-        settled.where("envoy").select("cell", "node", "location").toArrow,
-        lambda: cells.measure_boxes(settled, trees),
+    groups, boxes = concurrently(
+        rows.sparkSession, lambda: _group_envoys(settled, radius), lambda: cells.measure_boxes(settled, trees)
     )
-    leaders = _link(locations_of(envoys), radius)
-    links = zip(envoys.column("node").to_pylist(), envoys.column("node").take(leaders).to_pylist())
-    group_links = small_table(rows.sparkSession, links, f"source {id_type}, target {id_type}")
-    cell_ranks = _rank_cells(envoys.column("cell").to_numpy(), leaders, 2 ** trees[0].depth if trees else 1)
+    group_links = groups.select("node", "component").toDF("source", "target")
+    cell_ranks = _rank_cells(groups.select("cell", "component").toArrow(), 2 ** trees[0].depth if trees else 1)
 
     visits = cells.meet(
         _send_unsettled(settled, boxes, cell_ranks, radius),
@@ -146,11 +144,26 @@ def _settle(cell: pa.Table, radius: float, min_points: int) -> pa.Table:
     return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
 
-def _rank_cells(envoy_cells: np.ndarray, leaders: np.ndarray, cell_count: int) -> np.ndarray:
-    """Step 2. Each cell's rank: 0 if its main fragment is in the group that spans most cells, and so on."""
-    _, group, sizes = np.unique(leaders, return_inverse=True, return_counts=True)
+def _group_envoys(settled: DataFrame, radius: float) -> DataFrame:
+    """Step 2. Each envoy's ``component``. Envoys meet in overlapping districts of cells; step 3 finds missed links."""
+
+    def link(district: pa.Table) -> pa.Table:
+        nodes = district.column("node")
+        return pa.table({"source": nodes, "target": nodes.take(_link(locations_of(district), radius))})
+
+    envoys = settled.where("envoy").select("cell", "node", "location")
+    own = F.floor(F.col("cell") / _DISTRICT_CELLS)
+    districts = envoys.withColumn("district", F.explode(F.array(own, own + 1))).groupBy("district")
+    links = districts.applyInArrow(link, envoys.selectExpr("node AS source", "node AS target").schema)
+    linked = envoys.drop("location").join(connected_components(links), "node", "left")
+    return stage(linked.withColumn("component", F.coalesce("component", "node")))
+
+
+def _rank_cells(groups: pa.Table, cell_count: int) -> np.ndarray:
+    """Each cell's rank: 0 if its main fragment is in the group that spans most cells, and so on."""
+    _, group, sizes = np.unique(groups.column("component").to_numpy(), return_inverse=True, return_counts=True)
     ranks = np.full(cell_count, cell_count)
-    ranks[envoy_cells] = np.argsort(np.argsort(-sizes))[group]
+    ranks[groups.column("cell").to_numpy()] = np.argsort(np.argsort(-sizes))[group]
     return ranks
 
 
