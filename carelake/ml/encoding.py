@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.literals import nested_literal
-from carelake.operators.quantiles import column_medians, stack_columns
-from carelake.session import concurrently
+from carelake.operators.joins import lookup_join
+from carelake.operators.quantiles import stack_columns
+from carelake.sources.workspace import stage
 
-# Rarer categories than a column's commonest so many share one code with the unseen ones.
-MAX_CATEGORIES = 1_000
+# The codes of up to this many categories are constants of the query. More are kept as a table and joined.
+INLINE_CATEGORIES = 1_000
 
 # A category's mean label is pulled toward the overall mean as if by this many average rows.
 _SMOOTHING_ROWS = 50
@@ -23,52 +24,43 @@ class Encoder:
     """One dense feature per column, which trees and linear models can both use.
 
     A missing number becomes the median, a category its smoothed mean label, and an unknown category the overall mean.
+    The means are in ``category_means``, or else in ``table`` as ``column_name``, ``value`` and ``mean``.
     """
 
     medians: dict[str, float]
     category_means: dict[str, dict[str, float]]
     mean_label: float
+    table: DataFrame | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, numbers: Sequence[str], categories: Sequence[str], mean_label: float) -> "Encoder":
-        medians, category_means = concurrently(
-            train.sparkSession,
-            lambda: column_medians(train, numbers),
-            lambda: _category_means(train, categories, mean_label),
-        )
-        return cls({name: medians.get(name, 0.0) for name in numbers}, category_means, mean_label)
+    def fit(cls, train: DataFrame, categories: Sequence[str], mean_label: float) -> "Encoder":
+        """Learn the codes of the categories. The ``medians`` need no labels, and are left to the caller."""
+        inline = {name: {} for name in categories}
+        if not categories:
+            return cls({}, inline, mean_label)
+        label_sum = F.sum(F.col("label").cast("double"))
+        smoothed = (label_sum + _SMOOTHING_ROWS * mean_label) / (F.count("*") + _SMOOTHING_ROWS)
+        values = stack_columns(train, categories, keep=["label"], as_type="string").dropna(subset="value")
+        means = values.groupBy("column_name", "value").agg(smoothed.alias("mean"))
+        head = means.limit(INLINE_CATEGORIES + 1).collect()
+        if len(head) > INLINE_CATEGORIES:
+            return cls({}, inline, mean_label, stage(means))
+        for name, value, mean in sorted(head):
+            inline[name][value] = mean
+        return cls({}, inline, mean_label)
 
     @property
     def names(self) -> list[str]:
         return [*self.medians, *self.category_means]
 
-    def values(self) -> list[Column]:
-        """The encoded features, in the order of ``names``."""
-        numbers = [F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, median in self.medians.items()]
-        categories = [
-            F.coalesce(F.try_element_at(nested_literal(means, "map<string, double>"), name), F.lit(self.mean_label))
-            for name, means in self.category_means.items()
-        ]
-        return numbers + categories
-
-    def vector(self) -> Column:
-        return array_to_vector(F.array(*self.values()))
-
-
-def _category_means(train: DataFrame, categories: Sequence[str], mean_label: float) -> dict[str, dict[str, float]]:
-    means = {name: {} for name in categories}
-    if categories:
-        label_sum = F.sum(F.col("label").cast("double"))
-        smoothed = (label_sum + _SMOOTHING_ROWS * mean_label) / (F.count("*") + _SMOOTHING_ROWS)
-        commonest_first = Window.partitionBy("column_name").orderBy(F.desc("rows"), "value")
-        commonest = (
-            stack_columns(train, categories, keep=["label"], as_type="string")
-            .dropna(subset="value")
-            .groupBy("column_name", "value")
-            .agg(smoothed.alias("mean"), F.count("*").alias("rows"))
-            .withColumn("place", F.row_number().over(commonest_first))
-            .where(F.col("place") <= MAX_CATEGORIES)
-        )
-        for category in sorted(commonest.collect(), key=lambda row: row.place):
-            means[category.column_name][category.value] = category.mean
-    return means
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the vector of ``features``, in the order of ``names``."""
+        values = [F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, median in self.medians.items()]
+        coded = rows
+        for place, (name, means) in enumerate(self.category_means.items()):
+            mean = F.try_element_at(nested_literal(means, "map<string, double>"), name)
+            if self.table is not None:
+                codes = self.table.where(F.col("column_name") == name).select("value", "mean")
+                coded, mean = lookup_join(coded, codes.toDF(name, f"_mean{place}"), name), F.col(f"_mean{place}")
+            values.append(F.coalesce(mean, F.lit(self.mean_label)))
+        return coded.select(*rows.columns, array_to_vector(F.array(*values)).alias("features"))

@@ -71,11 +71,11 @@ def with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
 
 
 def out_of_fold_scores(training: TrainingSet) -> DataFrame:
-    """Every training row's ``score`` by a model that was fitted without the row's ``fold``."""
+    """Every training row's ``score`` by a model that was encoded and fitted without the row's ``fold``."""
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        scored = training.fit(~held_out).score_encoded(training.rows.where(held_out))
+        scored = training.without(held_out).fit().score(training.examples.where(held_out))
         return scored.select("fold", F.col("label").cast("boolean").alias("label"), "score")
 
     return stage(union_all(for_each(training.rows.sparkSession, score_fold, range(FOLDS))))

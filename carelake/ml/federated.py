@@ -30,8 +30,7 @@ SHARD_ROWS = 50_000
 
 PARAMETERS = ("intercept", "age", "length_of_stay", "icu_hours", "surgery_performed", "emergency")
 
-_BATCH_ROWS = 64
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 1.0
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -102,23 +101,23 @@ def _probability(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def federated_averaging(sites: Sites, exchanges: int, local_passes: int) -> list[np.ndarray]:
     """The shared parameters after each exchange (McMahan et al., 2017), starting from the national rate.
 
-    Every shard trains the shared model by mini-batch gradient descent. Weighting the results by rows averages
-    the shards within a hospital, and the hospitals by their share of all rows.
+    In a local pass a hospital takes one step down the gradient of all its rows. That gradient is summed over
+    the hospital's shards, so the result doesn't depend on how many there are.
     """
     national_odds = READMISSION_BENCHMARK_PCT / (100 - READMISSION_BENCHMARK_PCT)
     history = [np.array([np.log(national_odds) if name == "intercept" else 0.0 for name in PARAMETERS])]
-    all_stays = sum(sites.stays.values())
+    if not sites.stays:
+        return history * exchanges
 
-    def train(_: str, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        weights = history[-1].copy()
-        for start in list(range(0, len(labels), _BATCH_ROWS)) * local_passes:
-            batch = slice(start, start + _BATCH_ROWS)
-            errors = _probability(inputs[batch], weights) - labels[batch]
-            weights -= _LEARNING_RATE * errors @ inputs[batch] / len(errors)
-        return weights * len(labels) / all_stays
+    def gradient(hospital: str, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return (_probability(inputs, local[hospital]) - labels) @ inputs
 
     for _ in range(exchanges):
-        history.append(sum(sites.sum_by_hospital(train).values(), np.zeros(len(PARAMETERS))))
+        local = {hospital: history[-1].copy() for hospital in sorted(sites.stays)}
+        for _ in range(local_passes):
+            for hospital, summed in sites.sum_by_hospital(gradient).items():
+                local[hospital] -= _LEARNING_RATE * summed / sites.stays[hospital]
+        history.append(np.average(list(local.values()), axis=0, weights=[sites.stays[hospital] for hospital in local]))
     return history[1:]
 
 

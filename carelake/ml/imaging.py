@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.numeric import finite
+from carelake.functions.numeric import finite, total
 from carelake.ml import experiment
+from carelake.ml.metrics import classification_metrics
 from carelake.ml.predictor import ModelSpec
+from carelake.ml.splits import is_test
 from carelake.notes.radiology import NORMAL, finding_class
 from carelake.settings import SEED
-from carelake.sources.tables import read_table
+from carelake.sources.tables import read_table, write_table
 from carelake.sources.workspace import output_folder
 
 ABNORMAL_THRESHOLD = 0.50
 
-# The label is read from the findings, so neither they nor the critical flag that follows from them is a feature.
+# A modality is reported by itself only if it has more test studies than this.
+_TOO_FEW_STUDIES = 5
+
+# The label is read from the findings, so they are no feature.
 STUDY_METADATA = ModelSpec(
     "image_id",
-    ("contrast_used", "image_count_log", "ai_confidence_score", "radiation_dose"),
+    ("contrast_used", "image_count_log", "ai_confidence_score", "radiation_dose", "critical_finding"),
     ("modality", "body_part", "laterality"),
 )
 
@@ -50,8 +55,20 @@ def classify_embeddings(
 def imaging_metadata_classifier(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Predict from a study's metadata whether its report finds anything. Needs ``imaging_records``."""
+    """Predict from a study's metadata whether its report finds anything, and write the test AUC of each modality."""
+    folder = output_folder(spark, output_dir)
     studies = read_table(spark, data_dir, "imaging_records").withColumns(
-        {"image_count_log": F.log1p(F.coalesce("image_count", F.lit(1))), "label": finding_class("findings") != NORMAL}
+        {
+            "image_count_log": F.log1p(F.coalesce("image_count", F.lit(1))),
+            "ai_confidence_score": F.coalesce("ai_confidence_score", F.lit(0.5)),
+            "label": finding_class("findings") != NORMAL,
+        }
+    )
+    scores = _classify(studies, STUDY_METADATA, folder, "imaging_metadata", seed)
+    tested = scores.where(is_test()).join(studies.select("image_id", "modality", "label"), "image_id")
+    by_modality = classification_metrics(tested.withColumnRenamed("probability", "score"), ["modality"]).select(
+        "modality", total(map(F.col, ("tp", "fp", "fn", "tn"))).alias("studies"), "auc_roc"
     )
-    return _classify(studies, STUDY_METADATA, output_dir, "imaging_metadata", seed)
+    reported = by_modality.where(F.col("studies") > _TOO_FEW_STUDIES).dropna(subset="auc_roc")
+    write_table(reported, f"{folder}/imaging_metadata/auc_by_modality", "json")
+    return scores

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ def permutation_importance(predictor: Predictor, held_out: DataFrame, key: str,
         "own", lambda value, place: F.when(place == F.col("shuffled"), F.get("borrowed", place)).otherwise(value)
     )
     variants = (
-        held_out.withColumn("own", F.array(*predictor.encoder.values()))
+        predictor.encoder.encode(held_out)
+        .withColumn("own", vector_to_array(F.col("features")))
         .withColumn("draw", uniform(key, seed=seed, stream="circle"))
         .withColumn("borrowed", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
         .withColumn("shuffled", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(names) - 1))))

@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 from carelake.functions.literals import nested_literal
 
-_TREES = {"minInstancesPerNode": 10, "weightCol": "weight"}
+_TREES = {"weightCol": "weight"}
+
+# A leaf holds at least this many rows, or this share of all rows if that is less.
+_LEAF_ROWS, _LEAF_SHARE = 10, 0.05
 
 # Boosting stops early once a further tree no longer helps on the rows marked "stopping".
 _BOOSTING = {**_TREES, "maxIter": 30, "maxDepth": 3, "stepSize": 0.25, "validationIndicatorCol": "stopping"}
 
+# With small steps it goes on for as long as the loss on those rows still falls by a ten-thousandth.
+_SLOW_BOOSTING = {**_BOOSTING, "maxIter": 500, "stepSize": 0.05, "validationTol": 1e-4}
+
 # Each learner's estimator, model class and settings. A forest grows all its trees together and reads the
 # rows once per level, whereas boosting reads them once per level of every tree.
 LEARNERS: dict[str, tuple[type[Estimator], type[Model], dict]] = {
@@ -35,14 +41,18 @@ LEARNERS: dict[str, tuple[type[Estimator], type[Model], dict]] = {
         {**_TREES, "numTrees": 10, "maxDepth": 7, "featureSubsetStrategy": "all"},
     ),
     "boosted_regression": (GBTRegressor, GBTRegressionModel, {**_BOOSTING, "maxDepth": 4, "stepSize": 0.15}),
+    "slow_boosted_trees": (GBTClassifier, GBTClassificationModel, _SLOW_BOOSTING),
+    "slow_boosted_regression": (GBTRegressor, GBTRegressionModel, _SLOW_BOOSTING),
 }
 
 
-def estimator(learner: str, seed: int) -> Estimator:
+def estimator(learner: str, seed: int, rows: int) -> Estimator:
     if learner not in LEARNERS:
         raise ValueError(f"There is no learner {learner}; choose from {', '.join(LEARNERS)}")
     kind, _, settings = LEARNERS[learner]
     made = kind(**settings)
+    if made.hasParam("minInstancesPerNode"):
+        made.setMinInstancesPerNode(max(1, min(_LEAF_ROWS, int(rows * _LEAF_SHARE))))
     return made.setSeed(seed) if made.hasParam("seed") else made
 
 
@@ -50,6 +60,12 @@ def load_model(learner: str, path: str) -> Model:
     return LEARNERS[learner][1].load(path)
 
 
+def loss_by_tree(model: GBTClassificationModel | GBTRegressionModel, rows: DataFrame) -> list[float]:
+    """A boosted model's loss on some rows after each of its trees."""
+    loss = ["squared"] if isinstance(model, GBTRegressionModel) else []
+    return list(model.evaluateEachIteration(rows, *loss))
+
+
 def with_prediction(rows: DataFrame, model: Model, name: str) -> DataFrame:
     """Add what a model makes of ``features``: a classifier's probability of a true label, or a regressor's number."""
     if isinstance(model, LogisticRegressionModel):

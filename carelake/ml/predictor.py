@@ -1,7 +1,8 @@
 """A trained model with all it needs to score new rows: its encoder, its learners and its calibration."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Sequence
+from copy import copy
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Model
@@ -17,13 +18,11 @@ from carelake.ml.encoding import Encoder
 from carelake.ml.learners import estimator, load_model, with_prediction
 from carelake.operators.layout import in_fixed_layout
 from carelake.operators.moments import varies
-from carelake.session import for_each
+from carelake.operators.quantiles import column_medians
+from carelake.session import concurrently, for_each
 from carelake.sources import files
 from carelake.sources.workspace import stage
 
-# With fewer training rows than this there is nothing to learn but the mean label.
-MIN_TRAINING_ROWS = 10
-
 # The share of training rows on which boosting decides when to stop.
 _STOPPING_SHARE = 0.15
 
@@ -37,6 +36,7 @@ class ModelSpec:
     categories: Sequence[str] = ()
     learners: Sequence[str] = ("forest",)
     balance_classes: bool = False
+    positive_weight: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Predictor:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``: the probability of a true label, or the predicted number. It is never null."""
-        return self.score_encoded(rows.withColumn("features", self.encoder.vector())).drop("features")
+        return self.score_encoded(self.encoder.encode(rows)).drop("features")
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """``score`` for rows that already have the ``features`` vector."""
@@ -72,7 +72,10 @@ class Predictor:
         folder = files.OwnedFolder(spark, path, "version-")
         parts = self.models | ({"calibration": self.calibration} if self.calibration else {})
         for_each(spark, lambda name: parts[name].save(f"{folder.path}/{name}"), parts)
-        description = {"folder": folder.name, "parts": list(parts), "encoder": asdict(self.encoder)}
+        if has_table := self.encoder.table is not None:
+            self.encoder.table.write.parquet(f"{folder.path}/categories")
+        encoder = vars(self.encoder) | {"table": has_table}
+        description = {"folder": folder.name, "parts": list(parts), "encoder": encoder}
         files.publish_next(spark, f"{path}/versions", description)
 
     @classmethod
@@ -84,35 +87,58 @@ class Predictor:
         folder, parts = f"{path}/{description['folder']}", description["parts"]
         models = {name: load_model(name, f"{folder}/{name}") for name in parts if name != "calibration"}
         calibration = IsotonicRegressionModel.load(f"{folder}/calibration") if "calibration" in parts else None
-        return cls(Encoder(**description["encoder"]), models, calibration)
+        table = spark.read.parquet(f"{folder}/categories") if description["encoder"].get("table") else None
+        return cls(Encoder(**description["encoder"] | {"table": table}), models, calibration)
 
 
 class TrainingSet:
-    """Labelled rows, encoded and weighted once, from which a model and its cross-validation folds are all fitted."""
+    """Labelled rows in a fixed layout, encoded and weighted.
+
+    Boosting decides when to stop on a random share of the rows, or on the ``validation`` rows if they are named.
+    The labels of named ones reach no encoding.
+    """
 
-    def __init__(self, train: DataFrame, spec: ModelSpec, seed: int):
+    def __init__(self, train: DataFrame, spec: ModelSpec, seed: int, validation: Column | None = None):
         self.spec, self.seed = spec, seed
-        label = F.col("label").cast("double")
-        count, mean, labels_differ = train.agg(F.count("*"), F.avg(label), varies(label)).first()
-        self.is_learnable = bool(labels_differ) and count >= MIN_TRAINING_ROWS
-        self.encoder = Encoder.fit(train, spec.numbers, spec.categories, mean or 0.0)
+        self._validation = validation
+        self.examples = in_fixed_layout(train, spec.key, train.count())
+        self._encode(lambda: column_medians(self._learned_from(), spec.numbers))
+
+    def without(self, held_out: Column) -> "TrainingSet":
+        """The other rows, with categories encoded anew so that no held-out label is in their features."""
+        rest = copy(self)
+        rest.examples = self.examples.where(~held_out)
+        rest._encode(lambda: self.encoder.medians)
+        return rest
+
+    def _learned_from(self) -> DataFrame:
+        return self.examples if self._validation is None else self.examples.where(~self._validation)
+
+    def _encode(self, find_medians: Callable[[], dict[str, float]]) -> None:
+        spec, label, learned_from = self.spec, F.col("label").cast("double"), self._learned_from()
+        self._count, mean, self.is_learnable = learned_from.agg(F.count("*"), F.avg(label), varies(label)).first()
+        medians, encoder = concurrently(
+            learned_from.sparkSession, find_medians, lambda: Encoder.fit(learned_from, spec.categories, mean or 0.0)
+        )
+        self.encoder = replace(encoder, medians={name: medians.get(name, 0.0) for name in spec.numbers})
         balanced = spec.balance_classes and self.is_learnable
-        encoded = train.select(
+        positive, negative = (0.5 / mean, 0.5 / (1 - mean)) if balanced else (spec.positive_weight, 1.0)
+        drawn = uniform(spec.key, seed=self.seed, stream="stopping") < _STOPPING_SHARE
+        self.rows = self.encoder.encode(self.examples).select(
             spec.key,
-            *(["fold"] if "fold" in train.columns else []),
             label.alias("label"),
-            (F.when(label == 1, 0.5 / mean).otherwise(0.5 / (1 - mean)) if balanced else F.lit(1.0)).alias("weight"),
-            (uniform(spec.key, seed=seed, stream="stopping") < _STOPPING_SHARE).alias("stopping"),
-            self.encoder.vector().alias("features"),
+            F.when(label == 1, positive).otherwise(negative).alias("weight"),
+            (drawn if self._validation is None else self._validation).alias("stopping"),
+            "features",
         )
-        self.rows = in_fixed_layout(encoded, spec.key, count)
-
-    def fit(self, where: Column | None = None) -> Predictor:
-        """Fit all learners at once, on all rows or those that meet a condition."""
-        rows = self.rows if where is None else self.rows.where(where)
-        learnable = self.is_learnable and (where is None or rows.agg(varies("label")).first()[0])
-        learners = self.spec.learners if learnable else ()
-        models = for_each(rows.sparkSession, lambda learner: estimator(learner, self.seed).fit(rows), learners)
+        if self.encoder.table is not None:
+            self.rows = in_fixed_layout(self.rows, spec.key, self._count)
+
+    def fit(self) -> Predictor:
+        """Fit all learners at once. If all labels are the same, there is nothing to learn but that label."""
+        learners = self.spec.learners if self.is_learnable else ()
+        estimators = [estimator(learner, self.seed, self._count) for learner in learners]
+        models = for_each(self.rows.sparkSession, lambda each: each.fit(self.rows), estimators)
         return Predictor(self.encoder, dict(zip(learners, models)))
 
     def importances(self, predictor: Predictor) -> dict[str, float]:

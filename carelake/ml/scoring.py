@@ -15,6 +15,7 @@ from carelake.ml.stay_models import READMISSION_THRESHOLD
 from carelake.operators.joins import salted_join, union_all
 from carelake.session import concurrently
 from carelake.settings import AS_OF, SEED
+from carelake.sources import files
 from carelake.sources.tables import read_table, store
 from carelake.sources.workspace import output_folder, stage
 
@@ -69,16 +70,23 @@ def _score_fraud(claims: DataFrame, run_date: date, models: str, seed: int) -> D
     return scored.select(F.lit("fraud"), "claim_id", "score", F.col("score") >= FRAUD_THRESHOLD)
 
 
+def _models_for(spark: SparkSession, folder: str, run_date: date) -> str:
+    """The folder of the latest models that learned only from days before the run date, or else a new one."""
+    own = f"learned_before={run_date}"
+    return f"{folder}/{max((name for name in files.list_names(spark, folder) if name <= own), default=own)}"
+
+
 def daily_model_scoring(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date = AS_OF, seed: int = SEED
 ) -> DataFrame:
     """Score the day's admissions for readmission and length of stay, and its claims for fraud.
 
-    Models come from ``daily_models``; one that isn't there is trained on the days before and saved.
+    Models come from ``daily_models``, but never one that has learned from the run date or later. If there is none,
+    one is trained on the days before and saved.
     Scores go to the run date's partition of ``daily_scores``, which a rerun replaces.
     """
     folder = output_folder(spark, output_dir)
-    models = f"{folder}/daily_models"
+    models = _models_for(spark, f"{folder}/daily_models", run_date)
     new_stays, earlier_stays = _new_and_earlier_stays(spark, data_dir, run_date)
     by_model = concurrently(
         spark,

@@ -10,9 +10,11 @@ from carelake.functions.stays import stay_days
 from carelake.ml import experiment
 from carelake.ml.features import DEMOGRAPHICS, STAY_CATEGORIES, STAY_NUMBERS, stay_features
 from carelake.ml.importance import permutation_importance
+from carelake.ml.learners import loss_by_tree
 from carelake.ml.metrics import plausible_stay, stay_length_metrics
 from carelake.ml.predictor import ModelSpec, TrainingSet
 from carelake.ml.splits import is_test, is_train
+from carelake.operators.joins import union_all
 from carelake.session import concurrently
 from carelake.settings import AS_OF, SEED
 from carelake.sources.tables import read_table, store
@@ -21,9 +23,28 @@ from carelake.sources.workspace import output_folder
 # A stay is flagged for follow-up from this probability of readmission.
 READMISSION_THRESHOLD = 0.30
 
+_READMITTED_WEIGHT = 5.0
+
 LENGTH_OF_STAY = ModelSpec("admission_id", STAY_NUMBERS, ("admission_type", "ward", "drg_code"), ["regression_forest"])
 
 
+def _readmission_inputs(spark: SparkSession, data_dir: str, as_of: date, learner: str) -> tuple[DataFrame, ModelSpec]:
+    features = stay_features(spark, data_dir, as_of).withColumnRenamed("readmitted_30d", "label").dropna(subset="label")
+    categories = [*DEMOGRAPHICS, *STAY_CATEGORIES, "discharge_status"]
+    numbers = features.drop("admission_id", "label", *categories).columns
+    return features, ModelSpec("admission_id", numbers, categories, [learner])
+
+
+def _stay_length_examples(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    measured = read_table(spark, data_dir, "admissions").withColumn("label", plausible_stay(stay_days()))
+    return experiment.split_examples(measured.dropna(subset="label"), LENGTH_OF_STAY, seed, by_class=False)
+
+
+def _stay_length_report(scores: DataFrame) -> dict:
+    on_test = scores.where(is_test()).withColumn("score", plausible_stay("score"))
+    return stay_length_metrics(on_test, "label", "score").first().asDict()
+
+
 def readmission_model(
     spark: SparkSession,
     data_dir: str,
@@ -37,9 +58,7 @@ def readmission_model(
 
     The calibration learns from the out-of-fold scores of cross-validation, so it needs no test labels.
     """
-    features = stay_features(spark, data_dir, as_of).withColumnRenamed("readmitted_30d", "label").dropna(subset="label")
-    categories = [*DEMOGRAPHICS, *STAY_CATEGORIES, "discharge_status"]
-    spec = ModelSpec("admission_id", features.drop("admission_id", "label", *categories).columns, categories, [learner])
+    features, spec = _readmission_inputs(spark, data_dir, as_of, learner)
     examples = experiment.split_examples(features, spec, seed)
 
     training = TrainingSet(examples.where(is_train()), spec, seed)
@@ -62,20 +81,52 @@ def length_of_stay_model(
     seed: int = SEED,
 ) -> DataFrame:
     """Train a model of the length of a stay, in days from 0.5 to 90, and predict every stay whose length is known."""
-
-    def evaluate(scores: DataFrame) -> dict:
-        on_test = scores.where(is_test()).withColumn("score", plausible_stay("score"))
-        return stay_length_metrics(on_test, "label", "score").first().asDict()
-
-    spec = replace(LENGTH_OF_STAY, learners=[learner])
-    measured = read_table(spark, data_dir, "admissions").withColumn("label", plausible_stay(stay_days()))
-    examples = experiment.split_examples(measured.dropna(subset="label"), spec, seed, by_class=False)
+    spec, examples = replace(LENGTH_OF_STAY, learners=[learner]), _stay_length_examples(spark, data_dir, seed)
     folder = f"{output_folder(spark, output_dir)}/length_of_stay"
-    return experiment.train_and_publish(examples, spec, folder, seed, evaluate).select(
+    return experiment.train_and_publish(examples, spec, folder, seed, _stay_length_report).select(
         "admission_id", F.col("label").alias("actual_days"), "split", plausible_stay("score").alias("predicted_days")
     )
 
 
+def _boost(examples: DataFrame, spec: ModelSpec, folder: str, seed: int, evaluate: experiment.Evaluation) -> DataFrame:
+    """Boost on four folds of the training rows, stop by the fifth, and publish the model with its loss by tree."""
+    is_validation = F.col("fold") == 0
+    training = TrainingSet(examples.where(is_train()), spec, seed, validation=is_validation)
+    predictor, stopping = training.fit(), training.rows.where("stopping")
+    losses = [loss for model in predictor.models.values() for loss in loss_by_tree(model, stopping)]
+    progress = {"trees": len(losses), "validation_loss_by_tree": losses}
+    marked = examples.withColumn("split", F.when(is_validation, "validation").otherwise(F.col("split")))
+    scores = experiment.publish(training, predictor, marked, folder, lambda scored: evaluate(scored) | progress)
+    return scores.select(spec.key, F.col("label").cast("double"), "split", "score", F.lit(len(losses))).toDF(
+        spec.key, "target", "split", "prediction", "trees"
+    )
+
+
+def boosted_stay_models(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF, seed: int = SEED
+) -> DataFrame:
+    """Train boosted trees with early stopping for readmission and for length of stay, and score every stay with both.
+
+    A readmitted stay weighs five times, so that prediction ranks stays but is no calibrated probability.
+    """
+    folder = f"{output_folder(spark, output_dir)}/boosted"
+
+    def readmission() -> DataFrame:
+        features, spec = _readmission_inputs(spark, data_dir, as_of, "slow_boosted_trees")
+        spec = replace(spec, positive_weight=_READMITTED_WEIGHT)
+        examples, report = experiment.split_examples(features, spec, seed), experiment.classifier_report()
+        return _boost(examples, spec, f"{folder}/readmission", seed, report)
+
+    def length_of_stay() -> DataFrame:
+        spec = replace(LENGTH_OF_STAY, learners=["slow_boosted_regression"])
+        examples = _stay_length_examples(spark, data_dir, seed)
+        scores = _boost(examples, spec, f"{folder}/length_of_stay", seed, _stay_length_report)
+        return scores.withColumn("prediction", plausible_stay("prediction"))
+
+    by_model = zip(("readmission", "length_of_stay"), concurrently(spark, readmission, length_of_stay))
+    return union_all(scores.select(F.lit(name).alias("model_name"), "*") for name, scores in by_model)
+
+
 def readmission_feature_importance(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learner: str = "forest", seed: int = SEED
 ) -> DataFrame:

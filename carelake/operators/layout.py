@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from carelake.sources.workspace import stage
 
+PARTITION_ROWS = 20_000
+
 
 def in_fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Stage rows in partitions and an order that depend only on the rows themselves.
 
     MLlib draws its samples partition by partition, so the same seed gives the same model only under the same
-    layout. Partitions grow in number and in size with the rows: 2 for 16 thousand, 500 for a billion.
+    layout. The number of partitions is in proportion to the rows.
     """
-    partitions = max(1, math.ceil(math.sqrt(row_count) / 64))
+    partitions = max(1, math.ceil(row_count / PARTITION_ROWS))
     return stage(rows.repartition(partitions, key).sortWithinPartitions(key))

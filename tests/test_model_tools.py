@@ -9,6 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carelake.ml.calibration import isotonic_calibration
+from carelake.ml.experiment import out_of_fold_scores
 from carelake.ml.fraud import cut_for_share
 from carelake.ml.isolation import IsolationForest
 from carelake.ml.learners import LEARNERS
@@ -78,7 +79,7 @@ def examples(spark):
     return small_table(spark, labelled, "id int, signal double, noise double, empty int, ward string, label boolean")
 
 
-@pytest.mark.parametrize("learner", LEARNERS)
+@pytest.mark.parametrize("learner", [name for name in LEARNERS if not name.startswith("slow_")])
 def test_each_learner_finds_the_signal_and_scores_the_same_after_loading(spark, examples, tmp_path, learner):
     training = TrainingSet(
         examples.where("id < 700"), ModelSpec("id", ["signal", "noise", "empty"], ["ward"], [learner]), seed=1
@@ -133,3 +134,23 @@ def test_the_isolation_forest_sets_outliers_apart_and_treats_copies_alike(spark,
 def test_the_cut_comes_as_close_to_the_share_as_ties_allow(spark):
     rows = small_table(spark, zip([0.1] * 94 + [0.5] * 5 + [0.9]), "score double")
     assert cut_for_share(rows, "score", 0.05) == 0.1
+
+
+def test_each_of_five_thousand_categories_keeps_its_code_after_loading(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("id", "string(id % 5000) AS kind", "id % 2 = 0 AS label")
+    TrainingSet(rows, ModelSpec("id", [], ["kind"], ["logistic"]), seed=1).fit().save(spark, str(tmp_path))
+    assert Predictor.load(spark, str(tmp_path)).score(rows).where("abs(score - int(label)) > 0.2").isEmpty()
+
+
+@pytest.mark.parametrize("learner", ["forest", "logistic"])
+def test_eight_rows_of_two_classes_train_a_model(spark, learner):
+    rows = spark.range(8).selectExpr("id", "id AS x", "id >= 4 AS label")
+    scored = TrainingSet(rows, ModelSpec("id", ["x"], learners=[learner]), seed=1).fit().score(rows).toPandas()
+    assert auc(scored.label, scored.score) == 1
+
+
+def test_no_label_of_a_fold_reaches_its_own_features(spark):
+    # Every row is a category of its own, whose code would give its label away.
+    rows = spark.range(200).selectExpr("id", "string(id) AS kind", "id % 2 = 0 AS label", "int(id % 5) AS fold")
+    scored = out_of_fold_scores(TrainingSet(rows, ModelSpec("id", [], ["kind"]), seed=1)).toPandas()
+    assert auc(scored.label, scored.score) == 0.5

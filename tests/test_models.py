@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from carelake.ml import experiment, scoring
+from carelake.ml import convolution, experiment, scoring
 from carelake.ml.federated import (
     Sites,
+    federated_averaging,
     federated_readmission,
     fit_local_and_pooled,
     local_vs_pooled_models,
@@ -19,9 +20,15 @@ from carelake.ml.fraud import claim_anomaly_scores, claim_fraud_model
 from carelake.ml.imaging import classify_embeddings, imaging_metadata_classifier
 from carelake.ml.isolation import IsolationForest
 from carelake.ml.patient_models import churn_model, disease_risk_scorecard, icu_mortality_model
+from carelake.ml.pixel_models import imaging_pixel_models
 from carelake.ml.predictor import ModelSpec, Predictor
 from carelake.ml.scoring import daily_model_scoring
-from carelake.ml.stay_models import length_of_stay_model, readmission_feature_importance, readmission_model
+from carelake.ml.stay_models import (
+    boosted_stay_models,
+    length_of_stay_model,
+    readmission_feature_importance,
+    readmission_model,
+)
 from carelake.settings import AS_OF
 from carelake.sources.workspace import small_table
 from tests.support import assert_same_rows, auc, read_json, read_rows, write_tables
@@ -140,8 +147,10 @@ def test_daily_scoring_reuses_its_models_ignores_outcomes_and_replaces_one_day(
     for claim in new_claims:
         claim.update(fraud_flag=True)
     changed = write_tables(tmp_path / "changed", **tables)
-    monkeypatch.delattr(scoring, "TrainingSet")
+    # The saved models have learned from the day before, so that day needs its own.
     day_before = daily_model_scoring(spark, changed, output_dir=str(tmp_path), run_date=date(2024, 12, 30)).count()
+    assert (tmp_path / "daily_models" / "learned_before=2024-12-30" / "fraud").is_dir()
+    monkeypatch.delattr(scoring, "TrainingSet")
     assert_same_rows(daily_model_scoring(spark, changed, output_dir=str(tmp_path)), scores)
     assert spark.read.parquet(f"{tmp_path}/daily_scores").count() == day_before + len(scores)
 
@@ -153,6 +162,11 @@ class TestAcrossHospitals:
         assert progress.auc.mean()[15] >= 0.60
         assert read_json(tmp_path / "federated_model.json")["emergency"] > 0
 
+    def test_the_shared_model_does_not_depend_on_the_size_of_shards(self, spark, medium_data):
+        examples = site_examples(spark, medium_data, AS_OF)
+        whole, cut_up = (federated_averaging(Sites(examples, shard_rows=rows), 2, 2)[-1] for rows in (10_000, 20))
+        assert cut_up == pytest.approx(whole, abs=1e-9)
+
     def test_local_and_pooled_models_both_rank(self, spark, large_data):
         compared = local_vs_pooled_models(spark, large_data).toPandas()
         assert compared.local_auc.mean() >= compared.pooled_auc.mean() >= 0.60
@@ -182,9 +196,44 @@ def test_embeddings_are_classified_and_broken_ones_left_out(spark):
 def test_study_metadata_predicts_what_the_report_finds(spark, tmp_path):
     findings = {"CT": "Mass in the left lobe", "US": "Unremarkable", None: None}
     studies = [
-        {"image_id": f"I{n}-{kind}", "modality": kind, "findings": text}
+        {"image_id": 3 * n + place, "modality": kind, "findings": text}
         for n in range(60)
-        for kind, text in findings.items()
+        for place, (kind, text) in enumerate(findings.items())
     ]
     scores = imaging_metadata_classifier(spark, write_tables(tmp_path, imaging_records=studies)).toPandas()
     assert scores.is_abnormal.sum() == 60 and held_out_auc(scores, label="is_abnormal") == 1
+
+
+def test_boosting_stops_early_and_both_models_do_well_on_test_stays(spark, large_data, tmp_path):
+    both = boosted_stay_models(spark, large_data, output_dir=str(tmp_path)).toPandas()
+    scores = dict(list(both.groupby("model_name")))
+    for name, rows in scores.items():
+        shares = rows.split.value_counts(normalize=True).to_dict()
+        assert shares == pytest.approx({"train": 0.64, "validation": 0.16, "test": 0.2}, abs=0.002)
+        losses = read_json(tmp_path / "boosted" / name / "metrics.json")["validation_loss_by_tree"]
+        assert set(rows.trees) == {len(losses)} and 1 < len(losses) < 500 and losses[-1] == min(losses)
+    assert held_out_auc(scores["readmission"], "prediction", "target") >= 0.62
+    train, test = (scores["length_of_stay"].query(f"split == '{split}'") for split in ("train", "test"))
+    assert (test.prediction - test.target).abs().mean() <= 0.85 * (train.target.median() - test.target).abs().mean()
+
+
+def test_the_network_finds_and_outlines_lesions_in_test_slices(spark, large_data, tmp_path):
+    scores = imaging_pixel_models(spark, large_data, output_dir=str(tmp_path)).toPandas()
+    slices = scores.merge(pd.read_parquet(f"{large_data}/imaging_slices.parquet"))
+    assert (slices.predicted_mask.map(len) == slices.height * slices.width).all()
+    assert (slices.is_abnormal.isna() == (slices.split == "unlabelled")).all()
+    test = slices[slices.split == "test"]
+    assert not set(test.image_id) & set(slices.image_id[slices.split == "train"])
+    true, predicted = (np.concatenate(test[name].tolist()) for name in ("mask", "predicted_mask"))
+    dice = 2 * (true * predicted).sum() / (true.sum() + predicted.sum())
+    assert auc(test.is_abnormal, test.probability) >= 0.85 and dice >= 0.60
+    assert read_json(tmp_path / "imaging_pixels" / "metrics.json")["dice"] == pytest.approx(dice)
+
+
+def test_the_networks_gradient_is_the_slope_of_its_loss():
+    random, weights = np.random.default_rng(1), convolution.initial_weights(1)
+    images, masks = random.integers(256, size=(2, 9, 7)), random.integers(2, size=(2, 9, 7))
+    gradient = convolution.loss_and_gradient(weights, images, masks)[1]
+    step = 1e-3 * gradient / np.linalg.norm(gradient)
+    above, below = (convolution.loss_and_gradient(weights + way * step, images, masks)[0] for way in (1, -1))
+    assert (above - below) / 2 == pytest.approx(gradient @ step, rel=0.02)
