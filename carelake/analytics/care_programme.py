@@ -43,8 +43,13 @@ def with_risk_score(finished: DataFrame) -> DataFrame:
     return scored.withColumn("risk_category", band_up_to("risk_score", RISK_CATEGORIES, "Critical"))
 
 
-def readmission_risk_factors(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Readmission rates, and their correlation with stay length, overall and by billing group, age and type."""
+def readmission_risk_factors(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, min_stays_per_drg: int = MIN_STAYS_PER_DRG
+) -> DataFrame:
+    """Readmission rates, and their correlation with stay length, overall and by billing group, age and type.
+
+    Billing groups with fewer than ``min_stays_per_drg`` stays get no row of their own, but count in the others.
+    """
     factors = ["drg_code", "age_group", "admission_type"]
     finished = finished_stays_with_age(spark, data_dir, as_of).withColumns(
         {"days": or_zero(stays.stay_days()), "age_group": F.when(F.col("age") > 0, band_up_to("age", AGE_GROUPS, None))}
@@ -57,7 +62,7 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str, *, as_of: date
         F.avg("actual_cost").alias("avg_cost"),
         correlation("days", F.col("readmission_within_30d").cast("int")).alias("los_correlation"),
     )
-    is_rare_group = (F.col("factor") == "drg_code") & (F.col("total_admissions") < MIN_STAYS_PER_DRG)
+    is_rare_group = (F.col("factor") == "drg_code") & (F.col("total_admissions") < min_stays_per_drg)
     return rates.drop(*factors).where(~is_rare_group)
 
 

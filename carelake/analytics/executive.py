@@ -13,12 +13,12 @@ from carelake.analytics.staffing import read_shifts
 from carelake.functions import money, stays
 from carelake.functions.beds import cleaning_minutes, occupancy_pct
 from carelake.functions.money import sum_amounts
-from carelake.functions.numeric import any_of, first_match, percent, percent_of_known, percent_of_rows
+from carelake.functions.numeric import any_of, first_match, percent, percent_of_known, percent_of_rows, recode
 from carelake.functions.temporal import in_period, year_start
 from carelake.operators.joins import align_summaries
 from carelake.settings import AS_OF
 from carelake.sources.tables import has_table, read_table
-from carelake.sources.workspace import small_table
+from carelake.sources.workspace import output_folder, small_table, stage
 
 NETWORK = "All hospitals"
 
@@ -82,6 +82,31 @@ TARGETS = (
     Target("staff_utilization_pct", low=85, high=95),
 )
 
+# How the brief words each area's finding, and the response that it recommends.
+ADVICE = {
+    "Clinical quality": (
+        "Too many patients come back: %.1f%% of stays are followed by a readmission within 30 days.",
+        "Check discharge plans for the billing groups with most returns, and call high-risk patients within two days.",
+    ),
+    "Revenue cycle": (
+        "Insurers approve only %.1f%% of the claims submitted.",
+        "Work through the costliest denial codes, and verify cover and coding before a claim goes out.",
+    ),
+    "Emergency flow": (
+        "Emergency patients wait too long for a doctor, %.0f minutes on average.",
+        "Move shifts to the peak arrival hours, and open a fast track for minor cases.",
+    ),
+    "Capacity": (
+        "Bed occupancy of %.1f%% lies outside the range that is both safe and economical.",
+        "Match staffed beds to each ward's demand, and spread elective admissions over the week.",
+    ),
+    "Patient experience": (
+        "Patients rate their care too low, %.1f out of 10 on average.",
+        "Read the comments on the lowest-rated forms, and give each recurring complaint an owner.",
+    ),
+    "Network health": ("No rule is broken in this period.", "Keep the present course, and review the figures monthly."),
+}
+
 
 def _inpatient(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     margin = F.col("insurance_approved_cost") - F.col("actual_cost")
@@ -184,6 +209,21 @@ def executive_kpis(
     )
 
 
+def _findings(figures: DataFrame) -> DataFrame:
+    """Each scope's missed headline targets with their ``position`` from 1, or one row that calls it stable."""
+
+    def finding(area: str, priority: str, value: Column) -> Column:
+        return F.struct(F.lit(area).alias("area"), F.lit(priority).alias("priority"), value.alias("metric_value"))
+
+    watched = [target for target in TARGETS if target.area and target.figure in figures.columns]
+    missed = F.array_compact(
+        F.array(*(F.when(each.is_missed(), finding(each.area, each.priority, F.col(each.figure))) for each in watched))
+    )
+    stable = F.array(finding("Network health", "Stable", F.lit(None).cast("double")))
+    listed = figures.select("scope", F.posexplode(F.when(F.size(missed) > 0, missed).otherwise(stable)))
+    return listed.select("scope", "col.area", (F.col("pos") + 1).alias("position"), "col.priority", "col.metric_value")
+
+
 def executive_findings(
     spark: SparkSession,
     data_dir: str,
@@ -192,21 +232,38 @@ def executive_findings(
     last_day: date = AS_OF,
     hospital_id: str | None = None,
 ) -> DataFrame:
-    """A register of priorities: each hospital's missed headline targets, or one row that calls it stable."""
-    areas = [_beds, _inpatient, _emergency, _claims, _experience]
-    figures = _figures(spark, data_dir, Scope(first_day, last_day, hospital_id), areas)
+    """A register of priorities: each hospital's missed operating targets, or one row that calls it stable."""
+    areas = [_beds, _inpatient, _emergency, _claims]
+    findings = _findings(_figures(spark, data_dir, Scope(first_day, last_day, hospital_id), areas))
+    return findings.where(F.col("scope") != NETWORK).withColumnRenamed("scope", "hospital_id").drop("position")
 
-    def finding(area: str, priority: str, value: Column) -> Column:
-        return F.struct(F.lit(area).alias("area"), F.lit(priority).alias("priority"), value.alias("metric_value"))
 
-    watched = [target for target in TARGETS if target.area and target.figure in figures.columns]
-    missed = F.array_compact(
-        F.array(*(F.when(each.is_missed(), finding(each.area, each.priority, F.col(each.figure))) for each in watched))
-    )
-    stable = F.array(finding("Network health", "Stable", F.lit(None).cast("double")))
-    return figures.where(F.col("scope") != NETWORK).select(
-        F.col("scope").alias("hospital_id"), F.inline(F.when(F.size(missed) > 0, missed).otherwise(stable))
+def executive_action_brief(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    first_day: date = year_start(AS_OF),
+    last_day: date = AS_OF,
+    hospital_id: str | None = None,
+) -> DataFrame:
+    """What is wrong in the network and in each hospital, how urgent it is and what to do, patient ratings included.
+
+    Each scope's brief is also written as text, to its own folder of ``executive_briefs``.
+    """
+    areas = [_beds, _inpatient, _emergency, _claims, _experience]
+    findings = _findings(_figures(spark, data_dir, Scope(first_day, last_day, hospital_id), areas))
+    issue = recode("area", {area: F.format_string(text, "metric_value") for area, (text, _) in ADVICE.items()})
+    action = recode("area", {area: text for area, (_, text) in ADVICE.items()})
+    brief = stage(findings.withColumns({"issue": issue, "action": action}))
+
+    entry = F.format_string("%d. [%s] %s\n   %s\n   %s", "position", "priority", "area", "issue", "action")
+    heading = F.format_string(f"Executive brief for %s, {first_day} to {last_day}", "scope")
+    texts = brief.groupBy("scope").agg(F.concat_ws("\n\n", heading, F.sort_array(F.collect_list(entry))).alias("text"))
+    texts.write.partitionBy("scope").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(
+        f"{output_folder(spark, output_dir)}/executive_briefs"
     )
+    return brief
 
 
 def kpi_target_review(
@@ -220,6 +277,8 @@ def kpi_target_review(
     """Every figure that has a target, per hospital and for the network, marked Met, Missed or No data."""
     areas = [_beds, _inpatient, _emergency, _claims, _revenue, _experience, _staff]
     figures = _figures(spark, data_dir, Scope(first_day, last_day, hospital_id), areas)
+    absent = [target.figure for target in TARGETS if target.figure not in figures.columns]
+    figures = figures.select("*", *(F.lit(None).cast("double").alias(name) for name in absent))
     reviews = [
         F.struct(
             F.lit(target.figure).alias("kpi"),
@@ -229,6 +288,5 @@ def kpi_target_review(
             first_match([(target.is_missed(), "Missed"), (~target.is_missed(), "Met")], "No data").alias("status"),
         )
         for target in TARGETS
-        if target.figure in figures.columns
     ]
     return figures.select("scope", F.inline(F.array(*reviews)))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import band_up_to, percent
-from carelake.functions.temporal import month_start, text_date
-from carelake.sources.tables import read_table
+from carelake.functions.temporal import month_start
+from carelake.sources.tables import delivered_once, read_table
 
 
 def read_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feedback forms with ``survey_date`` as a date."""
-    return read_table(spark, data_dir, "patient_feedback").withColumn("survey_date", text_date("survey_date"))
+    """The answers of each feedback form, once."""
+    answers = ("hospital_id", "survey_date", "overall_rating", "likelihood_recommend", "sentiment_score")
+    return delivered_once(read_table(spark, data_dir, "patient_feedback"), "patient_feedback", *answers)
 
 
 def nps_category() -> Column:
@@ -38,11 +39,20 @@ def monthly_experience(feedback: DataFrame) -> DataFrame:
 
 
 def feedback_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly ratings and net promoter score per hospital. Needs ``patient_feedback``."""
+    """Monthly ratings and net promoter score per hospital."""
     return monthly_experience(read_feedback(spark, data_dir))
 
 
 def feedback_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital's ratings, net promoter score and sentiment of comments. Needs ``patient_feedback``."""
-    feedback = read_feedback(spark, data_dir)
-    return feedback.groupBy("hospital_id").agg(*_experience_figures(), F.avg("sentiment_score").alias("avg_sentiment"))
+    """Each hospital's ratings, net promoter score and sentiment of comments. Unanswered forms count as responses."""
+    return (
+        read_feedback(spark, data_dir)
+        .dropna(subset="hospital_id")
+        .groupBy("hospital_id")
+        .agg(*_experience_figures(), F.avg("sentiment_score").alias("avg_sentiment"))
+        .select(
+            *("hospital_id", "responses", "avg_rating", "avg_sentiment", "promoters", "passives", "detractors"),
+            percent("promoters", "responses").alias("promoter_pct"),
+            "nps",
+        )
+    )

@@ -1,25 +1,25 @@
 """Staffing: how shifts are worked, and whether their number follows admissions through the week."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import stays
 from carelake.functions.numeric import or_zero, percent, ratio_or_value
-from carelake.functions.temporal import text_date
 from carelake.operators.joins import align_summaries
 from carelake.operators.reporting import every_weekday
-from carelake.sources.tables import read_table, store
+from carelake.sources.tables import delivered_once, read_table, store
 from carelake.sources.workspace import output_folder
 
 COMPLETED = "Completed"
 CALLED_OFF = "Called Off"
 
+_HOURS = ("scheduled_hours", "actual_hours", "overtime_hours")
+
 
 def read_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff schedule with ``shift_date`` as a date."""
-    return read_table(spark, data_dir, "staff_schedule").withColumn("shift_date", text_date("shift_date"))
+    """Each planned shift once."""
+    described = ("hospital_id", "employee_type", "shift_type", "shift_date", "status", "patients_assigned")
+    return delivered_once(read_table(spark, data_dir, "staff_schedule"), "staff_schedule", *described, *_HOURS)
 
 
 def _shift_figures() -> list[Column]:
@@ -34,12 +34,6 @@ def _shift_figures() -> list[Column]:
     ]
 
 
-def utilization(shifts: DataFrame, by: Sequence[str] = ("employee_type", "shift_type")) -> DataFrame:
-    """Completion, call-offs, overtime and hours worked against hours scheduled, per group of shifts."""
-    hours_worked_pct = percent(F.sum("actual_hours"), F.sum("scheduled_hours"))
-    return shifts.groupBy(*by).agg(*_shift_figures(), hours_worked_pct.alias("utilization_pct"))
-
-
 def report_demand_and_supply(shifts: DataFrame, admissions: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Shift figures and admissions per scheduled shift for each weekday, also written as CSV."""
     spark = shifts.sparkSession
@@ -54,10 +48,20 @@ def report_demand_and_supply(shifts: DataFrame, admissions: DataFrame, output_di
 
 
 def staffing_by_weekday(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Shift completion, overtime and admissions per scheduled shift by weekday. Needs ``staff_schedule``."""
+    """Shift completion, overtime and admissions per scheduled shift by weekday."""
     return report_demand_and_supply(read_shifts(spark, data_dir), read_table(spark, data_dir, "admissions"), output_dir)
 
 
-def staffing_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shift completion, overtime and utilisation by type of employee and shift. Needs ``staff_schedule``."""
-    return utilization(read_shifts(spark, data_dir))
+def staffing_by_role(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Shift completion, overtime and hours worked against those scheduled, by employee and shift type; also as CSV."""
+    planned_and_worked = (or_zero(F.sum(name)).alias(name) for name in ("scheduled_hours", "actual_hours"))
+    by_role = read_shifts(spark, data_dir).groupBy("employee_type", "shift_type")
+    report = by_role.agg(*_shift_figures(), *planned_and_worked).select(
+        *("employee_type", "shift_type", "scheduled_shifts", "completed_shifts", "called_off_shifts"),
+        "completion_rate",
+        *_HOURS,
+        percent("actual_hours", "scheduled_hours").alias("utilization_pct"),
+        F.sum("overtime_hours").over(Window.partitionBy("employee_type")).alias("role_overtime_hours"),
+        "avg_patients",
+    )
+    return store(report, f"{output_folder(spark, output_dir)}/staffing_by_role", "csv")

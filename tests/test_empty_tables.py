@@ -11,6 +11,7 @@ FIXED_ROWS = {
     "quality_gate": 5,
     "quality_failures": 32,
     "kpi_target_review": 16,
+    "executive_action_brief": 1,
     "staffing_by_weekday": 7,
     "readmission_feature_importance": 8,
     "synthetic_admissions_review": 1,

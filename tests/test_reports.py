@@ -8,7 +8,7 @@ import pytest
 
 from carelake.analytics.capacity import lab_turnaround_approx
 from carelake.analytics.diseases import disease_reach_approx
-from carelake.analytics.executive import executive_findings, executive_kpis, kpi_target_review
+from carelake.analytics.executive import executive_action_brief, executive_findings, executive_kpis, kpi_target_review
 from carelake.analytics.experience import feedback_by_hospital, feedback_by_month
 from carelake.analytics.forecast import admission_forecast
 from carelake.analytics.readmissions import readmission_by_hospital, time_to_readmission
@@ -133,11 +133,15 @@ class TestDashboard:
     def data_dir(self, tmp_path) -> str:
         def shift(role, day, status, worked):
             hours = {"scheduled_hours": 10, "actual_hours": worked, "overtime_hours": max(worked - 10, 0)}
-            return {"hospital_id": "calm", "employee_type": role, "shift_date": day, "status": status, **hours}
+            hours["shift_date"] = date.fromisoformat(day)
+            return {"hospital_id": "calm", "employee_type": role, "status": status, **hours}
 
         def form(day, rating):
             return {
-                "hospital_id": "tense", "survey_date": day, "overall_rating": rating, "likelihood_recommend": rating
+                "hospital_id": "tense",
+                "survey_date": date.fromisoformat(day),
+                "overall_rating": rating,
+                "likelihood_recommend": rating,
             }
 
         return write_tables(
@@ -173,13 +177,22 @@ class TestDashboard:
     def test_a_hospital_is_stable_unless_it_misses_a_target(self, spark, data_dir):
         assert_same_rows(
             executive_findings(spark, data_dir),
-            [
-                ("calm", "Network health", "Stable", None),
-                ("tense", "Clinical quality", "High", 50.0),
-                ("tense", "Patient experience", "Watch", 5.5),
-            ],
+            [("calm", "Network health", "Stable", None), ("tense", "Clinical quality", "High", 50.0)],
         )
 
+    def test_the_brief_words_each_finding_and_adds_patient_ratings(self, spark, data_dir, tmp_path):
+        brief = executive_action_brief(spark, data_dir, output_dir=f"{tmp_path}/out")
+        troubles = [("Clinical quality", 1, "High", 50.0), ("Patient experience", 2, "Watch", 5.5)]
+        expected = [(scope, *trouble) for scope in ("tense", "All hospitals") for trouble in troubles]
+        assert_same_rows(brief.drop("issue", "action"), [*expected, ("calm", "Network health", 1, "Stable", None)])
+        (text,) = (path.read_text() for path in tmp_path.glob("out/executive_briefs/scope=tense/*.txt"))
+        assert text.index("2024-01-01 to 2024-12-31") < text.index("50.0% of stays") < text.index("5.5 out of 10")
+
+    def test_a_target_whose_table_is_absent_has_no_data(self, spark, tmp_path):
+        core = dict.fromkeys(["admissions", "bed_utilization", "billing", "insurance_claims", "emergency_visits"], [])
+        review = dict(kpi_target_review(spark, write_tables(tmp_path, **core)).select("kpi", "status").collect())
+        assert len(review) == 16 and review["avg_rating"] == review["staff_utilization_pct"] == "No data"
+
     def test_the_review_marks_every_target(self, spark, data_dir):
         review = {
             row.kpi: (row.value, row.status) for row in kpi_target_review(spark, data_dir, hospital_id="calm").collect()
@@ -193,7 +206,7 @@ class TestDashboard:
         }
 
     def test_net_promoter_score(self, spark, data_dir):
-        assert_same_rows(feedback_by_hospital(spark, data_dir), [("tense", 4, 5.5, 1, 1, 2, -25.0, None)])
+        assert_same_rows(feedback_by_hospital(spark, data_dir), [("tense", 4, 5.5, None, 1, 1, 2, 25.0, -25.0)])
         monthly = feedback_by_month(spark, data_dir).select("survey_month", "nps")
         assert_same_rows(monthly, [(date(2024, 1, 1), 50.0), (date(2024, 2, 1), -100.0)])
 
