@@ -3,13 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from carelake.catalog import Job, jobs
-from carelake.plans.nightly import QualityGateError
+from carelake.plans.nightly import QualityGateError, ReconciliationError
 from carelake.session import build_session
 from carelake.sources.tables import FORMATS, MissingTableError, write_table
 
@@ -42,25 +42,25 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelake", description="Run a job of the hospital data platform on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, source, save, save_format, show = map(options.pop, ("job", "source", "save", "save_format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("carelake").setLevel(logging.INFO)
 
     try:
         result = job(build_session(f"carelake {job.__name__}"), source, **options)
-    except (MissingTableError, QualityGateError, PermissionError) as refusal:
+    except (MissingTableError, QualityGateError, ReconciliationError, PermissionError) as refusal:
         raise SystemExit(f"{job.__name__} stopped: {refusal}") from refusal
     if save:
         write_table(result, save, save_format, mode="errorifexists")
