@@ -3,7 +3,9 @@ from zlib import crc32
 
 import pytest
 
+from carelake.cli import main
 from carelake.llm import queries
+from carelake.llm.__main__ import JOBS
 from tests.llm.test_pii import strict_by_brute_force
 from tests.support import assert_matches_sql, assert_same_rows, read_rows
 
@@ -52,3 +54,8 @@ def test_shard_sizes_and_checksums(spark, medium_data, texts):
     expected = [(doc_id, len(text.encode()) + 8, crc32(text.encode())) for doc_id, text in texts.items()]
     assert_same_rows(placed.select("doc_id", "size", "text_crc32"), expected)
     assert {row.shard for row in placed.collect()} == set(range(24))
+
+
+def test_every_job_is_also_a_command(spark, small_data, tmp_path):
+    main(["benchmark_contamination", small_data, "--window", "8", "--save", f"{tmp_path}/out"], JOBS)
+    assert len(JOBS) == 10 and spark.read.parquet(f"{tmp_path}/out").count() == len(read_rows(small_data, "documents"))
