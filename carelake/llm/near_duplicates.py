@@ -42,7 +42,8 @@ def near_duplicate_classes(
     A null or wordless text is linked with nothing. Copies and repeated rows are linked with each other without
     being expanded into pairs. A row without an id is linked like any other, but never names its class.
     """
-    classes = _text_classes(docs, shingle_words, threshold, block_sets).drop("representative")
+    # Only if both sides are shuffled afresh can Spark split the rows of a much copied text over several tasks.
+    classes = stage(_text_classes(docs, shingle_words, threshold, block_sets).drop("representative"))
     joined = with_joined(docs, text_key(), classes)
     return joined.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(_id()))
 
