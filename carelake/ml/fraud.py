@@ -10,7 +10,7 @@ from carelake.ml import experiment
 from carelake.ml.features import FRAUD_SIGNALS, with_fraud_signals
 from carelake.ml.isolation import IsolationForest
 from carelake.ml.predictor import ModelSpec
-from carelake.operators.ordered import magnitude_block, running_totals
+from carelake.operators.ordered import running_totals, with_value_blocks
 from carelake.operators.quantiles import value_counts
 from carelake.settings import SEED
 from carelake.sources.tables import read_table
@@ -44,7 +44,8 @@ def _with_anomaly_score(spark: SparkSession, data_dir: str, folder: str, seed: i
 
 def cut_for_share(rows: DataFrame, value: str, share: float) -> float | None:
     """The value above which as nearly as ties allow a given share of the rows lies."""
-    counts = running_totals(value_counts(rows, [], value), [], ["value"], magnitude_block("value"), ["copies"])
+    blocked = with_value_blocks(value_counts(rows, [], value), [], "value")
+    counts = running_totals(blocked, [], ["value"], F.col("value_block"), ["copies"])
     miss = F.abs(1 - F.col("copies_so_far") / F.col("copies_total") - share)
     return counts.agg(F.min_by("value", F.struct(miss, "value"))).first()[0]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numeric import ColumnOrName, band_up_to, clip, or_zero
 from carelake.functions.stays import stay_days
 from carelake.operators.moments import deviation
-from carelake.operators.ordered import magnitude_block, running_totals
+from carelake.operators.ordered import running_totals, with_value_blocks
 from carelake.sources.tables import read_table
 
 SHORTEST_STAY, LONGEST_STAY = 0.5, 90.0
@@ -26,7 +26,8 @@ def class_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*by, "score").agg(
         F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives")
     )
-    return running_totals(counts, by, ["score"], magnitude_block("score"), ["positives", "negatives"])
+    blocked = with_value_blocks(counts, by, "score")
+    return running_totals(blocked, by, ["score"], F.col("value_block"), ["positives", "negatives"]).drop("value_block")
 
 
 def classification_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:

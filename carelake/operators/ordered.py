@@ -3,7 +3,7 @@
 A window partitioned by key sends all rows of a hot key to one task. These operators cut each key's rows into
 blocks along the sort order, run the window inside each block, and pass one summary row per block on to the
 later blocks. The caller names the ``block``: any expression that never falls as the order rises, such as the
-hour of a timestamp, ``time_block``, or ``magnitude_block`` of a number.
+hour of a timestamp, ``time_block``, or the ``value_block`` that ``with_value_blocks`` gives a number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from carelake.functions.keys import hash_first
 from carelake.functions.numeric import ColumnOrName, clip, column, or_zero
 from carelake.functions.temporal import MICROS_PER_DAY, micros_between
-from carelake.operators.joins import HOT_KEY_ROWS, hot_keys, with_shares
+from carelake.operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS, hot_keys, with_shares
+from carelake.sources.workspace import stage
+
+VALUE_BLOCK_ROWS = 100_000
 
 # The shuffle, window and join key of a block. See ``hash_first`` for why a hash leads it.
 _BLOCK = ["_hash", "_block"]
@@ -34,6 +37,28 @@ def magnitude_block(value: ColumnOrName) -> Column:
     return or_zero(F.signum(value).cast("long") * steps)
 
 
+def with_value_blocks(
+    rows: DataFrame, keys: Sequence[str], value: str, block_rows: int = VALUE_BLOCK_ROWS
+) -> DataFrame:
+    """Stage each key's distinct numbers with an order-preserving ``value_block`` of at most ``block_rows`` rows.
+
+    Blocks start as those of ``magnitude_block``. One that is too full is cut evenly between its own least and
+    greatest value, as often as it takes. Each cut narrows it at least 64-fold, so doubles need eight at most.
+    """
+    place, low, high = F.struct(*keys, "value_block"), F.col("_low"), F.col("_high")
+    parts = F.ceil(F.col("_rows") / block_rows) * _BLOCKS_PER_SHARE
+    finer = F.array_append("value_block", or_zero(F.floor((F.col(value) - low) / (high - low) * parts)))
+    blocked = stage(rows.withColumn("value_block", F.array(magnitude_block(value))))
+    while True:
+        sizes = blocked.groupBy(place).agg(F.count("*"), F.min(value), F.max(value))
+        full = sizes.toDF("_place", "_rows", "_low", "_high").where((F.col("_rows") > block_rows) & (low < high))
+        if full.isEmpty():
+            return blocked
+        # The limit bounds the broadcast. Blocks beyond it are cut in a later pass.
+        marked = blocked.join(F.broadcast(full.limit(BROADCAST_ROWS)), place == F.col("_place"), "left")
+        blocked = stage(marked.withColumn("value_block", finer).select(blocked.columns))
+
+
 def with_block_length(rows: DataFrame, key: str, time: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Prepare sparse events for ``time_block``: most keys are a single block, and a hot one gets as many as it needs.
 

@@ -1,7 +1,7 @@
 """Exact percentiles and modes of groups of any size.
 
 Spark's ``percentile`` and ``mode`` gather all distinct values of a group in the memory of one task.
-Here the values are counted in a shuffle, a histogram locates the narrow block that holds each wanted rank,
+Here the values are counted in a shuffle, a histogram locates the bounded block that holds each wanted rank,
 and only those blocks are sorted.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import any_of, finite
-from carelake.operators.ordered import magnitude_block
+from carelake.operators.ordered import with_value_blocks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -42,11 +42,9 @@ def percentiles_of_counts(
     A group wants at most two blocks per fraction. If the caller knows that there are ``few_groups``, the list
     of those blocks is broadcast and the other values aren't shuffled again.
     """
-    values = (
-        counts.select(F.struct(*keys).alias("group"), finite(F.col("value").cast("double")).alias("value"), "copies")
-        .where(F.col("value").isNotNull())
-        .withColumn("block", magnitude_block("value"))
-    )
+    values = counts.select(F.struct(*keys), finite(F.col("value").cast("double")), "copies")
+    values = values.toDF("group", "value", "copies").where(F.col("value").isNotNull())
+    values = with_value_blocks(values, ["group"], "value").withColumnRenamed("value_block", "block")
     ranks = {name: F.col("last_rank") * fraction for name, fraction in fractions.items()}
     wanted = _blocks_holding(values, ranks.values())
     end_rank = F.col("first_rank") + F.sum("copies").over(Window.partitionBy("group", "block").orderBy("value"))

@@ -12,12 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.functions.temporal import MICROS_PER_HOUR
+from carelake.ml.metrics import class_totals
 from carelake.operators.components import connected_components
 from carelake.operators.cooccurrence import top_pairs
 from carelake.operators.intervals import count_followers, peak_distinct
 from carelake.operators.joins import align_summaries, lookup_join, salted_join
+from carelake.operators.layout import PARTITION_ROWS, in_fixed_layout
 from carelake.operators.moments import correlation
-from carelake.operators.ordered import forward_fill, magnitude_block, ranked, running_totals
+from carelake.operators.ordered import forward_fill, magnitude_block, ranked, running_totals, with_value_blocks
 from carelake.operators.quantiles import column_modes, percentiles
 from carelake.sources.workspace import small_table
 from tests.support import assert_same_rows, settings
@@ -98,6 +100,31 @@ def test_magnitude_blocks_never_fall(spark):
     assert blocks == sorted(blocks)
 
 
+def test_value_blocks_are_bounded_and_ordered_however_the_values_crowd(spark):
+    nested = {sign * (1 + step * 10.0**-scale) for sign in (1, -1) for scale in (6, 10, 14) for step in range(60)}
+    rows = small_table(spark, [(key, value) for key in ("a", None) for value in (*nested, 0.0)], "key string, x double")
+    blocked = with_value_blocks(rows, ["key"], "x", block_rows=10).collect()
+    for key in ("a", None):
+        blocks = [tuple(row.value_block) for row in sorted(blocked, key=lambda row: row.x) if row.key == key]
+        assert len(blocks) == len(nested) + 1 and blocks == sorted(blocks)
+        assert max(Counter(blocks).values()) <= 10
+
+
+def test_a_million_values_in_a_narrow_range_are_sorted_in_many_tasks(spark):
+    scored = spark.range(1_000_000).select(F.lit(True).alias("label"), (F.col("id") + 1e10).alias("score"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wrong = F.count_if(F.col("positives_so_far") != F.col("score") - 1e10 + 1)
+        totals = class_totals(scored, []).withColumn("task", F.spark_partition_id())
+        tasks = totals.groupBy("task").agg(F.count("*"), wrong).collect()
+    assert all(rows < 250_000 and not misplaced for _, rows, misplaced in tasks)
+    assert percentiles(scored, ["label"], "score", {"median": 0.5}).first().median == 1e10 + 499_999.5
+
+
+def test_training_partitions_grow_in_proportion_to_the_rows(spark):
+    layouts = [in_fixed_layout(spark.range(rows), "id", rows) for rows in (0, PARTITION_ROWS, 10 * PARTITION_ROWS)]
+    assert [layout.rdd.getNumPartitions() for layout in layouts[1:]] == [1, 10] and layouts[0].isEmpty()
+
+
 def test_percentiles_equal_numpy(spark):
     random = np.random.default_rng(3)
     groups = {
