@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from carelake.analytics import capacity, diseases, emergency, noshows, revenue
+from carelake.analytics import capacity, diseases, emergency, noshows, revenue, views
 from carelake.analytics.benchmarks import drg_benchmark_review
 from carelake.governance.deidentification import k_anonymity_check
+from carelake.quality.feeds import referential_integrity
 from tests.support import assert_same_rows, write_tables
 
 SUNDAY = datetime(2024, 3, 3, 8)
@@ -169,3 +170,85 @@ def test_a_hospital_is_set_against_the_network_and_the_dead_are_not_readmitted(r
     expected = [("H", "291", 2, 200.0, 0.5, 2.0, 0.5, 100.0, 20.0, 5.0)]
     expected += [("All hospitals", "291", 3, 400.0, 1.0, 4.0, 1.0, 50.0, 20.0, 2.5)]
     assert_same_rows(report(drg_benchmark_review, admissions=stays), expected)
+
+
+def test_year_to_date_revenue_starts_on_new_years_day_and_missing_amounts_count_as_nothing(report):
+    paid = {"gross_amount": 300.0, "insurance_adjustment": 20.0, "insurance_paid": 100.0, "patient_paid": 50.0}
+    refund = {"gross_amount": -100.0, "contractual_adjustment": 5.0, "amount_due": 30.0, "bad_debt_flag": True}
+    invoices = [{"service_date": date(2024, 1, 1)} | row for row in (paid, refund, {"service_type": "free"})]
+    rows = report(revenue.revenue_by_service, billing=[*invoices, {"service_date": date(2023, 12, 31)} | paid])
+    free = (None, "free", 1, 0.0, 0.0, 0.0, 0.0, 0.0, None, 0, 0.0)
+    assert_same_rows(rows, [(None, None, 2, 200.0, 25.0, 100.0, 50.0, 30.0, 75.0, 1, 30.0), free])
+
+
+def test_a_receivable_stays_in_its_bucket_up_to_the_last_day(report):
+    def invoice(age: int, status: str = "Pending", due: float = 10.0) -> dict:
+        return {"billing_date": date(2024, 12, 31) - timedelta(age), "payment_status": status, "amount_due": due}
+
+    closed = [invoice(1, status) for status in ("Paid", "Written Off", "Charity Care")] + [invoice(1, due=0.0)]
+    ages = (-5, 0, 30, 31, 60, 61, 90, 91, 120, 121)
+    middle = [(f"{days} days", order, 2, 20.0, 20.0) for order, days in enumerate(("31-60", "61-90", "91-120"), 2)]
+    rows = report(revenue.receivables_aging, billing=[*map(invoice, ages), *closed])
+    assert_same_rows(rows, [("0-30 days", 1, 3, 30.0, 30.0), *middle, ("120+ days", 5, 1, 10.0, 10.0)])
+
+
+def test_a_billing_group_needs_fifty_finished_stays_with_a_cost(report):
+    stay = {"drg_code": "A", "discharge_status": "Home", "actual_cost": 100.0, "insurance_approved_cost": 200.0}
+    stay |= {"admit_date": "2024-01-01T12:00:00", "discharge_date": "2024-01-04T11:59:59"}
+    counted = [stay] * 25 + [stay | {"insurance_approved_cost": 0.0, "discharge_date": "unknown"}] * 25
+    left_out = [{"discharge_status": "Still Admitted"}, {"discharge_status": None}, {"actual_cost": 0.0}]
+    too_few = [stay | {"drg_code": "B"} | change for change in [{}] * 49 + left_out]
+    rows = report(revenue.drg_profitability, admissions=counted + too_few)
+    assert_same_rows(rows, [("A", None, 50, 100.0, 100.0, 0.0, 50.0, 2.0, 50.0)])
+
+
+def test_revenue_changes_skip_months_without_invoices(report):
+    months = [*(date(2022, month, 1) for month in range(1, 13)), date(2024, 6, 1)]
+    invoices = [{"service_date": day + timedelta(27), "gross_amount": 100.0 * n} for n, day in enumerate(months, 1)]
+    changes = [(None, None), *[(100.0, None)] * 11, (100.0, 1200.0)]
+    expected = [(day, 100.0 * n, 0.0, 0.0, *change) for n, (day, change) in enumerate(zip(months, changes), 1)]
+    assert_same_rows(report(revenue.revenue_monthly_trend, billing=invoices), expected)
+
+
+def test_the_revenue_cycle_collects_against_net_revenue_and_ages_only_open_invoices(report):
+    paid = {"payment_status": "Paid", "gross_amount": 200.0, "contractual_adjustment": 100.0, "insurance_paid": 100.0}
+    owed = {"payment_status": "Collections", "gross_amount": 100.0, "amount_due": 60.0, "bad_debt_flag": True}
+    invoices = [paid | {"billing_date": date(2024, 12, 1)}, owed | {"billing_date": date(2024, 12, 21)}]
+    expected = (date(2024, 12, 1), None, 2, 300.0, 100.0, 200.0, 100.0, 50.0, 60.0, 6.0, 60.0, 20.0, 10.0)
+    assert_same_rows(report(revenue.revenue_cycle_kpis, billing=invoices), [expected])
+
+
+def test_denials_need_ten_claims_and_reasons_are_shares_of_all_refusals(report):
+    denied = {"claim_status": "Denied", "denied_amount": 40.0, "denial_reason": "late"}
+    won = {"claim_status": "Partially Approved", "approved_amount": 25.0, "appeal_outcome": "Approved"}
+    claims = [denied] * 3 + [won | {"appeal_flag": True}, won] + [{"claim_status": "Paid"}] * 5
+    claims += [{"claim_status": "Paid", "insurance_provider": "rare"}] * 9
+    leakage = report(revenue.claim_denial_leakage, insurance_claims=claims)
+    assert_same_rows(leakage, [(None, None, 10, 3, 30.0, 120.0, 25.0)])
+    assert_same_rows(report(revenue.claim_denial_reasons), [("late", 3, 60.0)])
+
+
+def test_no_table_multiplies_another_in_a_patients_view(report):
+    stay = {"admit_date": "2024-01-01T12:00:00", "discharge_date": "2024-01-04T11:00:00"}
+    history = {
+        "admissions": [stay | {"readmission_within_30d": True}, {"admit_date": "2024-02-01 23:00:00"}],
+        "appointments": bookings(1, 2),
+        "diagnoses": [{"icd10_code": "I10", "chronic_flag": True}] * 2 + [{"icd10_code": "i10"}, {}],
+        "billing": [{"gross_amount": 70.0}, {"gross_amount": -20.0}],
+        "lab_results": [{"result_id": "1", "critical_flag": flag} for flag in (True, False)] + [{"result_id": "2"}],
+    }
+    known_and_not = ("seen", "stranger")
+    tables = {name: [row | {"patient_id": p} for row in rows for p in known_and_not] for name, rows in history.items()}
+    patients = [{"patient_id": "seen", "dob": "2000-12-31"}, {"patient_id": "new", "dob": "2021-02-30"}]
+    expected = [("seen", None, None, None, 24, 2, 1, 2.0, date(2024, 2, 1), 3, 1, 2, 1, 50.0, None, 2, 1)]
+    expected += [("new", None, None, None, None, 0, 0, None, None, 0, 0, 0, 0, None, None, 0, 0)]
+    assert_same_rows(report(views.patient_360, patients=patients, **tables), expected)
+
+
+def test_a_null_reference_is_no_orphan_but_one_in_another_case_is(report):
+    empty = "admissions diagnoses lab_results clinical_notes appointments insurance_claims emergency_visits".split()
+    invoices = [{"patient_id": patient} for patient in ("P1", None, "p1", "p1", "P1 ")]
+    rows = report(referential_integrity, patients=[{"patient_id": "P1"}], billing=invoices, **dict.fromkeys(empty, []))
+    unused = [(table, "patient_id") for table in empty] + [(table, "admission_id") for table in empty[1:4]]
+    expected = [("billing", "patient_id", 5, 1, 3, 2, "FAIL"), *((*link, 0, 0, 0, 0, "PASS") for link in unused)]
+    assert_same_rows(rows, expected)
