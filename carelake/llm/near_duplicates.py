@@ -4,6 +4,7 @@ Two similar sets share a token among their rarest few, their *prefixes*. All set
 meet at that token's *home*, which is named after the least of them. The tokens of a family of near copies mostly
 have the same home, so a set travels a few times rather than once per token. A crowded home is cut into blocks,
 and each pair of blocks is joined by ``SkippingJoin``. Only link counts and a spanning forest leave that join.
+Where no link counts are wanted, sets that are known to be connected don't meet, so a huge family costs linear work.
 """
 
 from fractions import Fraction
@@ -18,6 +19,7 @@ from carelake.llm.batches import arrow_schema, text_key, to_batch, with_joined
 from carelake.llm.set_skipping import SkippingJoin
 from carelake.llm.shingles import ordered_shingle_sets
 from carelake.operators.components import connected_components
+from carelake.operators.joins import salted_join
 from carelake.sources.workspace import stage
 
 SHINGLE_WORDS = 5
@@ -42,8 +44,14 @@ def near_duplicate_classes(
     A null or wordless text is linked with nothing. Copies and repeated rows are linked with each other without
     being expanded into pairs. A row without an id is linked like any other, but never names its class.
     """
+    join = _HomeJoin(docs, shingle_words, threshold, block_sets)
+    links = join.all_links()
+    counted = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+    texts = _with_leaders(join.sets, _components(links)).join(counted, "key", "left")
+    classes = texts.select("key", "size", n_links, "leader.first_id")
     # Only if both sides are shuffled afresh can Spark split the rows of a much copied text over several tasks.
-    classes = stage(_text_classes(docs, shingle_words, threshold, block_sets).drop("representative"))
+    classes = stage(classes.toDF("key", "n_shingles", "n_links", "component_id"))
     joined = with_joined(docs, text_key(), classes)
     return joined.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(_id()))
 
@@ -52,9 +60,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
     """Keep exactly one row, with the least id, of each of the ``near_duplicate_classes``, and add no columns."""
-    classes = _text_classes(docs, shingle_words, threshold, block_sets)
-    leading = classes.where(F.col("key") == F.col("representative"))
-    keepers = leading.select(F.struct("key", F.col("component_id").alias("id")).alias("identity"), F.lit(True))
+    join = _HomeJoin(docs, shingle_words, threshold, block_sets)
+    leading = _with_leaders(join.sets, join.components()).where(F.col("key") == F.col("leader.key"))
+    keepers = leading.select(F.struct("key", F.col("first_id").alias("id")).alias("identity"), F.lit(True))
     identity = F.struct(text_key().alias("key"), _id().alias("id"))
     has_words = F.coalesce(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.select(identity, has_words, F.struct("*")).toDF("identity", "has_words", "row")
@@ -67,29 +75,76 @@ def _id() -> Column:
     return F.col("doc_id").cast("long")
 
 
-def _text_classes(docs: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
-    """For each distinct text's ``key``, its figures and the key of its class's ``representative``."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    sets = stage(ordered_shingle_sets(docs, shingle_words, exact))
-    schema = arrow_schema(_LINKS)
-    cells = _cells(sets, exact, block_sets).groupBy("home", "low_block", "high_block")
-    links = stage(cells.applyInArrow(lambda cell: pa.table(to_batch(_join_cell(cell, exact), schema)), _LINKS))
-
-    components = connected_components(links.select("key", "root").toDF("source", "target")).toDF("key", "component")
-    counted = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+class _HomeJoin:
+    """The shingle ``sets`` of a corpus's distinct texts, joined home by home in pairs of blocks."""
+
+    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float, block_sets: int):
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
+        self._threshold, self._block_sets = Fraction(threshold).limit_denominator(10_000), block_sets
+        self.sets = stage(ordered_shingle_sets(docs, shingle_words, self._threshold))
+        self._linkable = self.sets.where(F.size("shingles") > 0).drop("first_id")
+        self._visits = stage(_visits(self._linkable, self._threshold)).withColumn("settled", F.lit(False))
+
+    def all_links(self) -> DataFrame:
+        """The link counts and spanning forests of all pairs of blocks."""
+        return self._links(self._in_blocks(self._visits), F.lit(0), F.col("blocks"))
+
+    def components(self) -> DataFrame:
+        """The components of ``all_links``, found without most links inside a large family.
+
+        Each block first meets only itself and its two neighbours, which connects the bulk of a family. The largest
+        component of each crowded home is then *settled*: a link within it would change nothing, so its sets meet
+        only the home's other sets, while those meet all.
+        """
+        blocked, block = self._in_blocks(self._visits), F.col("block")
+        found = stage(_components(self._links(blocked, F.greatest(block - 1, F.lit(0)), F.least(block + 2, "blocks"))))
+        crowded = blocked.where(F.col("blocks") > 2).select(self._visits.columns)
+        crowded = stage(crowded.join(found, "key", "left"))
+        if crowded.isEmpty():
+            return found
+        sizes = crowded.dropna(subset="component").groupBy("home", "component").count()
+        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+        marked = stage(salted_join(crowded, largest, "home").withColumn("settled", settled))
+        end = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("blocks"))
+        rest = self._links(self._in_blocks(marked), F.lit(0), end)
+        return found if rest.isEmpty() else _components(rest.select("key", "root").union(found))
+
+    def _in_blocks(self, visits: DataFrame) -> DataFrame:
+        """Add each visit's ``block`` among its home's ``blocks``. The first ``open_blocks`` hold the unsettled sets."""
+        settled, draw = F.col("settled"), F.xxhash64("key", "home")
+
+        def blocks_for(members: Column) -> Column:
+            sets, shingles = F.count_if(members), F.sum(F.when(members, F.col("size")).otherwise(0))
+            return F.ceil(F.greatest(sets / self._block_sets, F.least(shingles / _BLOCK_SHINGLES, sets)))
+
+        homes = visits.groupBy("home").agg(blocks_for(~settled), blocks_for(~settled) + blocks_for(settled))
+        placed = salted_join(visits, homes.toDF("home", "open_blocks", "blocks"), "home")
+        settled_block = F.col("open_blocks") + F.pmod(draw, F.col("blocks") - F.col("open_blocks"))
+        return placed.withColumn("block", F.when(settled, settled_block).otherwise(F.pmod(draw, "open_blocks")))
+
+    def _links(self, blocked: DataFrame, first: Column, end: Column) -> DataFrame:
+        """Join each block with those of its home from ``first`` to before ``end``. That choice must be mutual."""
+        threshold, schema = self._threshold, arrow_schema(_LINKS)
+        placed = blocked.select("key", "home", "owned", "block", first.alias("first"), (end - 1).alias("last"))
+        paired = placed.join(self._linkable, "key").withColumn("other", F.explode(F.sequence("first", "last")))
+        ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+        cells = paired.withColumns(ends).drop("first", "last", "other").groupBy("home", *ends)
+        return stage(cells.applyInArrow(lambda cell: pa.table(to_batch(_join_cell(cell, threshold), schema)), _LINKS))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("key", "root").toDF("source", "target")).toDF("key", "component")
+
+
+def _with_leaders(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each text's ``leader``: the ``first_id`` and ``key`` of the text in its class that has the least id."""
     texts = sets.drop("shingles").withColumn("rank", F.struct(F.col("first_id").isNull(), "first_id", "key"))
-    leaders = components.join(texts, "key").groupBy("component").agg(F.min("rank").alias("leader"))
-    linked = components.join(leaders, "component").join(counted, "key")
-    leader = F.coalesce("leader", "rank")
-    return texts.join(linked, "key", "left").select(
-        "key",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"),
-        leader["first_id"].alias("component_id"),
-        leader["key"].alias("representative"),
-    )
+    members = stage(components.join(texts.select("key", "rank"), "key"))
+    leaders = members.groupBy("component").agg(F.min("rank").alias("leader"))
+    led = salted_join(members.select("key", "component"), leaders, "component")
+    return texts.join(led, "key", "left").withColumn("leader", F.coalesce("leader", "rank"))
 
 
 def _prefix_length(share: Fraction) -> Column:
@@ -98,9 +153,8 @@ def _prefix_length(share: Fraction) -> Column:
     return (F.size("shingles") - needed + 1).cast("int")
 
 
-def _cells(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Each set once for every pair of blocks that it belongs to, with the tokens that brought it to that home."""
-    sets = sets.where(F.size("shingles") > 0)
+def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``key`` and ``size`` once per ``home``, with the tokens ``owned`` by it that bring the set there."""
     # The smaller set of a pair shares more of itself, so the first common token lies earlier in it.
     early = _prefix_length(2 * threshold / (1 + threshold)).alias("early")
     prefixes = sets.select("key", "size", early, F.slice("shingles", 1, _prefix_length(threshold)).alias("prefix"))
@@ -109,16 +163,8 @@ def _cells(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
         F.min(F.xxhash64("key")).alias("home"),
         ((F.count("*") > 1) & F.bool_or(F.col("position") < F.col("early"))).alias("may_link"),
     )
-    visits = postings.join(lists.where("may_link"), "token").groupBy("key", "size", "home")
-    visits = stage(visits.agg(F.collect_list("token").alias("owned")))
-
-    load = F.greatest(F.count("*") / block_sets, F.least(F.sum("size") / _BLOCK_SHINGLES, F.count("*")))
-    homes = visits.groupBy("home").agg(F.ceil(load).alias("blocks"))
-    placed = visits.drop("size").join(homes, "home").join(sets.drop("first_id"), "key")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("key", "home"), "blocks"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(ends).drop("other", "blocks")
+    homed = salted_join(postings, lists.where("may_link"), "token").dropna(subset="home")
+    return homed.groupBy("key", "size", "home").agg(F.collect_list("token").alias("owned"))
 
 
 def _join_cell(cell: pa.Table, threshold: Fraction) -> list:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from carelake.llm.near_duplicates import _HomeJoin, drop_near_duplicates, near_duplicate_classes
 from carelake.llm.set_skipping import SkippingJoin
 from tests.llm.support import ODD_TEXTS, ascii_words, documents, edited, prose
 from tests.support import assert_same_rows
@@ -71,6 +71,31 @@ def test_classes_and_link_counts_match_brute_force(spark, width, threshold, bloc
     assert_same_rows(classes.drop("text"), brute_force(rows, width, Fraction(threshold)))
 
 
+def test_links_between_distant_blocks_of_a_crowded_home_still_remove_documents(spark):
+    random = Random(4)
+    passage, tails = prose(random, 100), [prose(random, 20) for _ in range(40)]
+    # All texts meet through the passage, but those with a long tail resemble only the one with the same tail.
+    texts = [f"{passage} {tail}{ending}" for tail in tails for ending in ("", " end")]
+    texts += [f"{passage} {prose(random, random.randrange(6, 22))}" for _ in range(80)]
+    rows = list(zip(random.sample(range(1000), len(texts)), texts))
+    leaders = {(leader,) for *_, leader in brute_force(rows, 5, Fraction("0.8"))}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows), block_sets=4).select("doc_id"), leaders)
+
+
+def test_a_large_family_is_dropped_without_joining_all_pairs_of_blocks(spark, monkeypatch):
+    met, join_blocks = [], _HomeJoin._links
+
+    def watched(join, blocked, first, end):
+        met.extend(blocks for (blocks,) in blocked.select(end - first).collect())
+        return join_blocks(join, blocked, first, end)
+
+    monkeypatch.setattr(_HomeJoin, "_links", watched)
+    original = prose(Random(5), 100)
+    family = documents(spark, [(number, f"{original} copy{number}") for number in range(400)])
+    assert_same_rows(drop_near_duplicates(family, block_sets=20).select("doc_id"), [(0,)])
+    assert max(met) == 3
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rows = [(n, " ".join(f"{stem}{word}" for word in range(n))) for stem, n in zip("aabb", (17, 20, 21, 25))]
     classes = near_duplicate_classes(documents(spark, rows), 1, 0.85)
