@@ -17,6 +17,7 @@ from carelake.llm import batches
 from carelake.llm.batches import offsets_of, owners, ranges, utf8
 from carelake.llm.tables import text_bytes
 from carelake.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, sliding
+from carelake.sources.workspace import stage
 
 # The index of a benchmark with this much text takes about 100 MB. A larger one is joined instead of broadcast.
 BROADCAST_BYTES = 12 * 1024 * 1024
@@ -147,7 +148,8 @@ def _search_by_join(docs: DataFrame, items: DataFrame, window: int, gram: int) -
     ours = batches.map_slices(docs.select(key.alias("key"), "text"), document_prints, columns.format("key"))
     pairs = ours.join(theirs, ["fingerprint", "window"]).select("key", "item").distinct()
     candidates = pairs.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "text")))
-    joined = batches.with_joined(docs, key, candidates.toDF("key", "item_ids"))
+    # Staged candidates are shuffled afresh, which lets Spark split the rows of a much copied text over several tasks.
+    joined = batches.with_joined(docs, key, stage(candidates.toDF("key", "item_ids")))
     return batches.with_computed(joined, ["text", "item_ids"], search, _ADDED)
 
 
