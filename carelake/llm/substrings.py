@@ -65,8 +65,9 @@ def remove_repeated_passages(
 
     def pack(doc_ids: pa.Array, variants: pa.Array, texts: pa.Array) -> list[list]:
         compress = zstandard.ZstdCompressor(5, zstandard.ZstdCompressionDict(dictionary)).compress
-        identities = doc_ids.to_numpy(), variants.to_numpy()
-        parcels = list(scheme.parcels(*identities, Words(utf8(texts)), heavy.value, compress))
+        # However often a row is repeated, its runs travel once per batch.
+        identities, firsts = np.unique([doc_ids.to_numpy(), variants.to_numpy()], axis=1, return_index=True)
+        parcels = list(scheme.parcels(*identities, Words(utf8(texts.take(firsts))), heavy.value, compress))
         return [[parcel[part] for parcel in parcels] for part in range(3)]
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
@@ -78,7 +79,7 @@ def remove_repeated_passages(
     parcels = batches.map_slices(placed, pack, "bucket long, runs binary, phrases binary", limit=_PACKING_BYTES)
     spans = parcels.groupBy("bucket").applyInArrow(find_repeats, _SPANS)
     by_document = spans.groupBy(F.struct("doc_id", "variant").alias("key")).agg(
-        F.collect_list(F.struct("start", "end")).alias("removed_spans")
+        F.collect_set(F.struct("start", "end")).alias("removed_spans")
     )
     added = "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept_text string"
     marked = batches.with_joined(docs, _identity(), by_document)
