@@ -4,8 +4,9 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,18 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CACHED_PIECES = 700_000
 _LONGEST_CACHED_PIECE = 64
 
-# The bytes with which a white space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
+# The bytes with which a white space character can end in UTF-8. The last such character is U+3000.
+_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
+# How byte-level tokenizers split ASCII text into words. Other text needs the Unicode tables of the tokenizers library.
+_ASCII_WORD = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 
 _MERGED_AWAY = -1
 
+# A queue entry is one number: the rank of a merge, followed by these bits for the position of its left symbol.
+_POSITION_BITS = 32
+_POSITION = (1 << _POSITION_BITS) - 1
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -50,6 +58,16 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only byte-level BPE without normalisation or word affixes is supported")
 
 
+def _word_ends(special_tokens: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, whether a word ends between them wherever they stand."""
+    is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+    ends = np.outer(is_letter, ~is_letter & (np.arange(256) < 128))
+    ends[~_MAY_END_SPACE, ord(" ")] = True
+    for token in special_tokens:
+        ends[list(token[:-1]), list(token[1:])] = False
+    return ends.ravel()
+
+
 class BytePairTokenizer:
     """A tokenizer read from a JSON file of the tokenizers library, whose ids it reproduces.
 
@@ -62,81 +80,99 @@ class BytePairTokenizer:
         _require_plain_byte_level(settings)
         vocabulary, byte_of = settings["model"]["vocab"], _byte_of_character()
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
-        self._merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._ranks = {merge[:2]: rank for rank, merge in enumerate(self._merges)}
-        self._character_ids = {chr(code): vocabulary[chr(code)] for code in byte_of}
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        self._merged = array("i", (merged for _, _, merged in merges))
+        # For each left symbol, its partners and their shifted ranks. The last, empty table is that of _MERGED_AWAY.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 2)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank << _POSITION_BITS
+        self._byte_ids = [vocabulary[chr(code)] for code in sorted(byte_of, key=byte_of.get)]
+        self._special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+        self._ends_word = _word_ends(self._special_ids)
         self._splitter = ByteLevel(add_prefix_space=False)
         self._cache: dict[bytes, bytes] = {}
 
         spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in vocabulary.items()}
-        spelled |= {number: token.encode() for token, number in self._special_ids.items()}
+        spelled |= {number: token for token, number in self._special_ids.items()}
         # The extra entry at the end stands for ids that the vocabulary lacks.
         self._strings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())
         self.byte_lengths = pc.binary_length(self._strings).to_numpy()
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges to one word, lowest rank first and leftmost first, in O(n log n) time.
+    def merge(self, word: bytes) -> bytes:
+        """The packed ids of one word. Merges apply lowest rank first and leftmost first, in O(n log n) time.
 
-        A merge unlinks its right symbol and queues the two new pairs. Entries whose pair has changed since they
-        were queued are skipped when they come up.
+        A merge unlinks its right symbol and queues the two new pairs. Each symbol knows the one entry that is
+        current for it, so the entries of pairs that have changed since are skipped when they come up.
         """
-        rank_of, end = self._ranks.get, len(symbols)
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
-        heapify(queue)
+        ranks, merged_by_rank, end = self._ranks, self._merged, len(word)
         # Both ends of the list link to this one extra symbol, which no merge has.
-        symbols = [*symbols, _MERGED_AWAY]
+        symbols = [*map(self._byte_ids.__getitem__, word), _MERGED_AWAY]
         before, after = list(range(-1, end)), list(range(1, end + 2))
+        current, queue = [None] * (end + 1), []
+        for at, (left, right) in enumerate(pairwise(symbols)):
+            if (rank := ranks[left].get(right)) is not None:
+                current[at] = entry = rank + at
+                queue.append(entry)
+        heapify(queue)
         while queue:
-            rank, at = heappop(queue)
-            left, right, merged = self._merges[rank]
-            partner = after[at]
-            if symbols[at] != left or symbols[partner] != right:
+            entry = heappop(queue)
+            at = entry & _POSITION
+            if current[at] is not entry:
                 continue
-            symbols[at], symbols[partner] = merged, _MERGED_AWAY
+            previous, partner = before[at], after[at]
+            symbols[at] = merged = merged_by_rank[entry >> _POSITION_BITS]
+            symbols[partner] = _MERGED_AWAY
             after[at] = following = after[partner]
             before[following] = at
-            if (rank := rank_of((symbols[before[at]], merged))) is not None:
-                heappush(queue, (rank, before[at]))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, at))
-        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+            current[previous] = current[at] = current[partner] = None
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                current[previous] = entry = rank + previous
+                heappush(queue, entry)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                current[at] = entry = rank + at
+                heappush(queue, entry)
+        return array("i", [symbol for symbol in symbols if symbol != _MERGED_AWAY]).tobytes()
 
     def _remember(self, key: bytes, ids: bytes) -> bytes:
         if len(self._cache) >= _CACHED_PIECES:
-            self._cache.clear()
+            # Common words are met early, so the later half goes.
+            for _ in range(_CACHED_PIECES // 2):
+                self._cache.popitem()
         if len(key) <= _LONGEST_CACHED_PIECE:
             self._cache[key] = ids
         return ids
 
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self.merge([self._character_ids[character] for character in word])).tobytes()
+    def _words(self, text: bytes) -> list[bytes]:
+        if text.isascii():
+            return _ASCII_WORD.findall(text)
+        characters = text.decode(errors="replace")
+        return [characters[start:end].encode() for _, (start, end) in self._splitter.pre_tokenize_str(characters)]
 
     def _encode_piece(self, piece: bytes) -> bytes:
         """The ids of any text, packed as 32-bit numbers."""
+        if piece.removeprefix(b" ").isalpha():
+            return self._remember(piece, self.merge(piece))
         packed = []
-        for place, part in enumerate(self._special.split(piece.decode(errors="replace"))):
+        for place, part in enumerate(self._special.split(piece)):
             if place % 2:
                 packed.append(array("i", [self._special_ids[part]]).tobytes())
                 continue
-            for word, (start, end) in self._splitter.pre_tokenize_str(part):
-                key = part[start:end].encode()
-                packed.append(self._cache.get(key) or self._remember(key, self._encode_word(word)))
+            for word in self._words(part):
+                packed.append(self._cache.get(word) or self._remember(word, self.merge(word)))
         return self._remember(piece, b"".join(packed))
 
     def encode(self, texts: Sequence[bytes]) -> pa.LargeListArray:
         """The ids of each text.
 
-        A word always begins at a space that a visible character follows. The texts are cut at those places, and
-        each distinct piece is encoded once.
+        A word always begins at a space that follows a visible character, and where ASCII letters give way to
+        other ASCII. The texts are cut at such places, and each distinct piece is encoded once.
         """
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         values = np.frombuffer(data, np.uint8)
         is_bound = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(values[:-1] == ord(" "))
-        is_bound[spaces[~_MAY_BEGIN_SPACE[values[spaces + 1]]]] = True
+        is_bound[1:-1] = self._ends_word[values[:-1].astype(np.uint16) << 8 | values[1:]]
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound)
 

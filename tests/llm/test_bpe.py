@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carelake.llm import bpe
 from carelake.llm.bpe import BytePairTokenizer, decode_ids, encode_texts
 from carelake.llm.token_counts import RULES, attribute_tokens, fields
 from carelake.sources.workspace import small_table
@@ -38,6 +39,20 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, tokeni
     assert decoded == ["", "ab", library_tokenizer.decode(half_an_emoji)]
 
 
+def test_a_full_cache_stays_bounded_and_changes_no_ids(monkeypatch, library_tokenizer):
+    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
+    forgetful, text = BytePairTokenizer(), prose(Random(3), 2000)
+    assert forgetful.encode([text.encode()]).to_pylist() == [library_tokenizer.encode(text).ids]
+    assert len(forgetful._cache) <= 50
+
+
+def test_an_added_token_is_not_cut_at_its_space(tmp_path, library_tokenizer):
+    extended, text = type(library_tokenizer).from_str(library_tokenizer.to_str()), "one<next turn> two, next turn."
+    extended.add_special_tokens(["<next turn>"])
+    extended.save(path := str(tmp_path / "extended.json"))
+    assert BytePairTokenizer(path).encode([text.encode()]).to_pylist() == [extended.encode(text).ids]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
