@@ -1,5 +1,6 @@
 """Spark session set-up and running independent Spark actions side by side."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,13 +9,18 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+TIME_ZONE_SETTING = "spark.sql.session.timeZone"
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT")
+
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+    TIME_ZONE_SETTING: "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -50,8 +56,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All stored times are UTC, so days and hours must be cut in UTC wherever the cluster runs."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """All stored times are UTC, so days and hours must be cut in UTC wherever the cluster runs.
+
+    A session that is in UTC is left alone. Any other is switched once, with a warning. The old zone can't be
+    put back afterwards, since a job's result is computed only when the caller asks for it.
+    """
+    zone = spark.conf.get(TIME_ZONE_SETTING)
+    if zone not in _NAMES_OF_UTC:
+        log.warning("Switching the session's time zone from %s to UTC, in which all times are stored", zone)
+        spark.conf.set(TIME_ZONE_SETTING, "UTC")
 
 
 @contextmanager

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from carelake.operators.versions import greatest_per_key
 from carelake.plans.interchange import export_and_reload
+from carelake.session import TIME_ZONE_SETTING
 from carelake.sources import snapshots
 from carelake.sources.snapshots import MergedTable, SnapshotTable
 from carelake.sources.tables import FORMATS, MissingTableError, find_table, read_raw, read_table, write_table
 from carelake.sources.warehouse import open_warehouse
 from carelake.sources.workspace import collect_bounded, output_folder, shared_folder, small_table, stage
-from tests.support import assert_same_rows, deliver, frame, write_tables
+from tests.support import assert_same_rows, deliver, frame, settings, write_tables
 
 # Awkward text, made up for the test.
 COMPLAINTS = [
@@ -188,3 +189,13 @@ class TestSnapshotTable:
             later_run.commit(rows(("a", 2023, value)), later_run.slices())
         assert sorted(path.name[:8] for path in tmp_path.glob("update=*")) == ["update=1", "update=4", "update=5"]
         assert_same_rows(later_run.read(), [("a", 2023, 3)])
+
+
+@pytest.mark.parametrize("zone, afterwards, warnings", [("America/New_York", "UTC", 1), ("Etc/UTC", "Etc/UTC", 0)])
+def test_only_a_session_outside_utc_is_switched_and_told_once(spark, tmp_path, caplog, zone, afterwards, warnings):
+    data_dir = write_tables(tmp_path, emergency_visits=[{"arrival_datetime": datetime(2024, 3, 10, 2, 30)}])
+    with settings(spark, {TIME_ZONE_SETTING: zone}):
+        for _ in range(2):
+            assert read_table(spark, data_dir, "emergency_visits").select(F.hour("arrival_datetime")).first()[0] == 2
+        assert spark.conf.get(TIME_ZONE_SETTING) == afterwards
+    assert caplog.text.count("Switching the session's time zone") == warnings
