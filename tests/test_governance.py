@@ -231,3 +231,16 @@ def test_the_compliance_report_flags_bulk_and_after_hours_access(spark, tmp_path
     assert (report["total_access_events"], report["anomalies_detected"]) == (255, 2)
     details = spark.read.json(report["anomaly_details"]).select("user_id", "type", "count")
     assert_same_rows(details, [("bulk", "BULK_ACCESS", 101), ("owl", "AFTER_HOURS_ACCESS", 2)])
+
+
+def test_one_erasure_rewrites_no_more_rows_of_a_larger_register(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "BUCKET_BYTES", 1_000)
+    for size in (300, 1_500):
+        # At ten bytes a row, a bucket holds about a hundred.
+        patients = [{"patient_id": f"P{n:04}", "first_name": "Anna"} for n in range(size)]
+        data_dir, folder = write_tables(tmp_path / f"in{size}", patients=patients), tmp_path / f"out{size}"
+        patient_erasure(spark, data_dir, output_dir=str(folder))
+        before = set(folder.glob("patient_store/*/*.parquet"))
+        assert patient_erasure(spark, data_dir, output_dir=str(folder), patient_ids=["P0007"]).count() == size
+        rewritten = set(folder.glob("patient_store/*/*.parquet")) - before
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in rewritten) < 150

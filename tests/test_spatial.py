@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from carelake.operators import density
 from carelake.operators.cells import Boxes, SplitTree
 from carelake.operators.density import dbscan
 from carelake.operators.neighbours import nearest_points
@@ -85,3 +86,11 @@ def test_cells_that_are_linked_only_by_their_envoys_form_one_cluster(spark):
     two_squares = np.vstack([square, square + 10])
     rows = small_table(spark, enumerate(two_squares.tolist()), "id int, location array<double>")
     assert_same_rows(dbscan(rows, "id", 1.0, 5, cell_rows=100), [(n, "core", n // 400 * 400) for n in range(800)])
+
+
+def test_clusters_stay_whole_when_their_envoys_are_linked_in_many_districts(spark, monkeypatch):
+    monkeypatch.setattr(density, "_DISTRICT_CELLS", 2)
+    locations = awkward_shapes()
+    rows = small_table(spark, enumerate(locations.tolist()), "id int, location array<double>")
+    expected = density_clusters(list(range(len(locations))), locations, radius=1.0, min_points=5)
+    assert_same_rows(dbscan(rows, "id", 1.0, 5, cell_rows=30), expected)

@@ -13,7 +13,7 @@ from carelake.sources.workspace import small_table
 from carelake.streaming.boards import access_log_watch, icu_stream_live_windows
 from carelake.streaming.feeds import file_feed, kafka_messages, kafka_options
 from carelake.streaming.landing import Feed, emergency_stream_landing, land
-from carelake.streaming.monitor import MonitorService, icu_stream_ingest, icu_stream_rolling_vitals
+from carelake.streaming.monitor import MonitorService, icu_stream_alerts, icu_stream_ingest, icu_stream_rolling_vitals
 from carelake.streaming.outputs import StreamOutput, run_together
 from carelake.streaming.vitals import alerts, vitals_windows
 from tests.support import assert_same_rows, deliver, frame
@@ -227,3 +227,11 @@ def test_the_watchlist_reads_stored_readings_with_a_pushed_time_filter(spark, tm
     assert_same_rows(active.select("event_id", "hospital_id"), [(2, "")])
     active.explain("formatted")
     assert "GreaterThanOrEqual(event_timestamp," in capsys.readouterr().out
+
+
+def test_a_batch_without_alerts_leaves_no_folder(spark, tmp_path):
+    feed = deliver(tmp_path / "feed", "icu_vitals", [message(1)])
+    assert icu_stream_alerts(spark, feed, output_dir=str(tmp_path)).count() == 0
+    deliver(tmp_path / "feed", "icu_vitals", [message(2, heart_rate=200)])
+    assert {row.event_id for row in icu_stream_alerts(spark, feed, output_dir=str(tmp_path)).collect()} == {2}
+    assert [path.parts[-2:] for path in tmp_path.glob("icu_alerts/*/*")] == [("series=0", "batch=1")]
