@@ -8,7 +8,7 @@ import pytest
 
 from carelake.governance.keys import ENCRYPTION_SETTING, PSEUDONYM_SETTING
 from carelake.session import build_session
-from tests.support import SAMPLE_TABLES
+from tests.support import SAMPLE_TABLES, write_tables
 
 # Rows with one id are equal in these feeds, whereas a lab result may be repeated with other values.
 REPEATS_ARE_COPIES = ("diagnoses", "emergency_visits", "staff_schedule", "patient_feedback")
@@ -70,3 +70,9 @@ def rough_data(medium_data, tmp_path_factory) -> str:
         order = random.permutation(np.concatenate([np.arange(len(rows)), copies]))
         pq.write_table(pa.table(columns).take(order), folder / f"{table}.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Run a job on the given tables, and on those that earlier calls of the same test gave."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
