@@ -1,23 +1,25 @@
 """Main text extraction by differencing: what a page shares with those at its nearest URLs is the site template."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from carelake.llm.batches import strings, utf8, with_computed, with_joined
+from carelake.llm.batches import arrow_schema, strings, utf8, with_computed, with_joined
 from carelake.llm.markup import CHROME, PROSE, UNMARKED, parse_page
 from carelake.llm.ordering import with_totals_before
+from carelake.sources.workspace import broadcast_if_small, stage
 
 # Running text of a declared article is deleted only if this many partners all have it, as articles quote each other.
 WITNESSES = 6
 
-# Partners are sought among this many distinct pages on either side, in the order of the URLs.
+# Partners are first sought among this many pages, and this many runs of near copies, on either side in URL order.
 _REACH = 8
 _BLOCK_PAGES = 128
 
@@ -26,14 +28,20 @@ _COPY_SHARE = {True: 0.5, False: 0.95}
 
 _URL = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _LINE = np.dtype([("hash", "<u8"), ("length", "<u2"), ("kind", "u1")])
-_VERDICTS = "key binary, shared array<int>"
+_STARTS = "pages_before long, runs int"
+_VERDICTS = (
+    "key binary, shared array<int>, search struct<host string, path string, pages_before long, headline long, "
+    "sketch binary, matches array<binary>, first_seen long, last_seen long>"
+)
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """Replace each page's ``html`` by its main ``text``: the lines that are its own, joined by line feeds.
 
     A page's lines are aligned by longest common subsequence with those of its partner, the page of the same
-    host with the nearest ``url`` path, and the shared lines are deleted. Copies of the page are no partners.
+    host with the nearest ``url`` path, and the shared lines are deleted. Copies of the page are no partners,
+    and the search goes past any number of them: one page stands for each run of near copies, and a page that is
+    short of partners among the nearest runs meets all other runs of its host.
     Differencing can't see what changes from page to page, such as adverts and comments, so with ``use_markup``
     the lines that the markup declares as chrome go too, and those that it declares as the article need more proof.
 
@@ -53,10 +61,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     # Pages of one host with the same lines are differenced once.
     distinct = parsed.where(F.col("host") != "").groupBy("key", "host", "sketch")
     distinct = distinct.agg(F.min("path").alias("path"), F.min("headline").alias("headline"), F.lit(1).alias("pages"))
-    in_order, _ = with_totals_before(distinct, ["host", "path", "key"], ["pages"])
-    near = (F.floor((F.col("pages_before") + step) / _BLOCK_PAGES) for step in (-_REACH, _REACH))
-    blocks = in_order.withColumn("block", F.explode(F.sequence(*near)))
-    verdicts = blocks.groupBy("block").applyInArrow(_difference_block, _VERDICTS)
+    in_order, (total,) = with_totals_before(distinct, ["host", "path", "key"], ["pages"])
+    verdicts = _difference(in_order.drop("pages"), total)
 
     judged = with_joined(parsed.select("row", "key", "lines"), F.col("key"), verdicts)
     extracted = with_computed(judged, ["lines", "shared"], _own_lines, "text string")
@@ -107,45 +113,137 @@ def common_subsequence(these: Sequence[int], those: Sequence[int]) -> list[int]:
     return align(list(range(len(these))), those)
 
 
-def _difference_block(block: pa.Table) -> pa.Table:
-    """A block comes with the pages within reach of its ends, which only serve as partners here."""
-    pages = block.sort_by("pages_before").to_pylist()
+def _difference(pages: DataFrame, total: int) -> DataFrame:
+    """The ``key`` of each page that loses lines, and the numbers of those ``shared`` lines."""
+    starts, place = _run_starts(pages, total), F.col("pages_before")
+    served = F.least(place - _REACH, "first_served"), F.greatest(place + _REACH, "last_served")
+    blocks = _in_blocks(pages.join(starts, "pages_before", "left"), *served)
+    schema = arrow_schema(_VERDICTS)
+    verdicts = stage(blocks.applyInArrow(lambda rows: pa.Table.from_pylist(_difference_block(rows), schema), _VERDICTS))
+    short = verdicts.where(F.col("search").isNotNull()).select("key", "search.*")
+    if short.isEmpty():
+        return verdicts.drop("search")
+    on_hosts = pages.join(broadcast_if_small(short.select("host").distinct()), "host", "left_semi")
+    further = _search_hosts(short, on_hosts.join(starts, "pages_before", "left_semi"))
+    return verdicts.join(further, "key", "left").select("key", F.coalesce("further", "shared").alias("shared"))
+
+
+def _in_blocks(pages: DataFrame, first: Column, last: Column) -> GroupedData:
+    """Send each page to the blocks that hold the places from ``first`` to ``last``."""
+    blocks = F.sequence(F.floor(first / _BLOCK_PAGES), F.floor(last / _BLOCK_PAGES))
+    return pages.withColumn("block", F.explode(blocks)).groupBy("block")
+
+
+def _run_starts(pages: DataFrame, total: int) -> DataFrame:
+    """The place of the first page of each run of near copies, and the places that have this run within reach."""
+    place, run = F.col("pages_before"), F.col("runs_before")
+    found = _in_blocks(pages.drop("key", "path"), place, place + 1).applyInArrow(_starts_in_block, _STARTS)
+    starts, _ = with_totals_before(stage(found), ["pages_before"], ["runs"])
+    earlier = starts.select((run + _REACH).alias("runs_before"), place.alias("first_served"))
+    later = starts.select((run - _REACH - 1).alias("runs_before"), (place - 1).alias("last_served"))
+    spans = starts.join(earlier, "runs_before", "left").join(later, "runs_before", "left")
+    return spans.drop("runs", "runs_before").fillna({"first_served": 0, "last_served": total - 1})
+
+
+def _starts_in_block(block: pa.Table) -> pa.Table:
+    """A run goes on while each page and the one before it are copies of each other."""
+    starts = []
+    for before, page in pairwise([None, *block.sort_by("pages_before").to_pylist()]):
+        if page["pages_before"] // _BLOCK_PAGES == page["block"]:
+            if not before or before["host"] != page["host"] or _match(page, before) or _match(before, page):
+                starts.append({"pages_before": page["pages_before"], "runs": 1})
+    return pa.Table.from_pylist(starts, pa.schema([("pages_before", pa.int64()), ("runs", pa.int32())]))
+
+
+def _difference_block(block: pa.Table) -> list[dict]:
+    """A block comes with the pages and the starts of runs within reach of its ends, which only serve as partners."""
+    pages, starts, verdicts = block.sort_by("pages_before").to_pylist(), [], []
     for page in pages:
-        page["sketch"] = np.frombuffer(page["sketch"], _LINE)
-    verdicts = []
+        if page["first_served"] is not None:
+            starts.append(page)
+        page["run"] = len(starts) - 1
     for place, page in enumerate(pages):
-        if page["pages_before"] // _BLOCK_PAGES == page["block"]:
-            around = pages[max(place - _REACH, 0) : place] + pages[place + 1 : place + _REACH + 1]
-            if shared := _template_lines(page, [other for other in around if other["host"] == page["host"]]):
-                verdicts.append({"key": page["key"], "shared": shared})
-    return pa.Table.from_pylist(verdicts, pa.schema([("key", pa.binary()), ("shared", pa.list_(pa.int32()))]))
-
-
-def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """The lines to delete, numbered among those that aren't declared chrome."""
-    lines = page["sketch"]
-
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["pages_before"] - page["pages_before"])
-
-    def weight(records: np.ndarray) -> int:
-        return int(records["length"][records["kind"] != CHROME].sum())
-
-    template, doubtful, partners = np.zeros(len(lines), bool), lines["kind"] == PROSE, 0
-    for other in sorted(neighbours, key=distance):
-        shared = np.zeros(len(lines), bool)
-        shared[common_subsequence(lines["hash"].tolist(), other["sketch"]["hash"].tolist())] = True
-        same_headline = page["headline"] is not None and page["headline"] == other["headline"]
-        if weight(lines[shared]) >= _COPY_SHARE[same_headline] * weight(lines):
-            continue
-        if not partners:
-            template = shared & (lines["kind"] != PROSE)
+        if page["pages_before"] // _BLOCK_PAGES == page["block"] and _weight(_lines(page)):
+            near, runs = (
+                [other for other in among[max(at - _REACH, 0) : at + _REACH + 1] if other["host"] == page["host"]]
+                for among, at in ((pages, place), (starts, page["run"]))
+            )
+            verdicts.append(_verdict(page, near, runs))
+    return [verdict for verdict in verdicts if verdict["shared"] or verdict["search"]]
+
+
+def _verdict(page: dict, near: list[dict], runs: list[dict]) -> dict:
+    """The lines that a page loses, and the state of its ``search`` if it needs partners that may lie further off."""
+    met = {other["run"] for other in near}
+    others = [other for other in near if other is not page] + [start for start in runs if start["run"] not in met]
+    others.sort(key=lambda other: _distance(page, other))
+
+    def matches() -> Iterator[bytes]:
+        return filter(None, (_match(page, other) for other in others))
+
+    shared, settled = _template_lines(page, matches())
+    search = None
+    if not settled and _REACH in (page["run"] - runs[0]["run"], runs[-1]["run"] - page["run"]):
+        seen = {"first_seen": runs[0]["pages_before"], "last_seen": runs[-1]["pages_before"]}
+        search = page | seen | {"matches": list(matches())}
+    return {"key": page["key"], "shared": shared, "search": search}
+
+
+def _search_hosts(short: DataFrame, starts: DataFrame) -> DataFrame:
+    """The lines that pages short of partners lose once they have met all ``further`` runs of their hosts."""
+    others = starts.select("host", F.struct("path", "pages_before", "headline", "sketch").alias("other"))
+    pairs = short.select("key", "host", F.struct("*").dropFields("matches").alias("page")).join(others, "host")
+    pairs = pairs.where(~F.col("other.pages_before").between(F.col("page.first_seen"), F.col("page.last_seen")))
+
+    def compare(pages: pa.Array, others: pa.Array) -> Iterator[tuple]:
+        return zip(*((_distance(*pair), _match(*pair)) for pair in zip(pages.to_pylist(), others.to_pylist())))
+
+    def conclude(sketches: pa.Array, matches: pa.Array) -> list[list[list[int]]]:
+        return [[_template_lines({"sketch": own}, found)[0] for own, found in zip(utf8(sketches), matches.to_pylist())]]
+
+    compared = with_computed(pairs, ["page", "other"], compare, "distance array<long>, match binary", limit=None)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("distance")).alias("rank")
+    nearest = compared.dropna(subset="match").select("key", rank, "match").where(F.col("rank") <= WITNESSES)
+    found = nearest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("rank", "match"))).alias("found"))
+    matched = short.join(found, "key").select("key", "sketch", F.concat("matches", "found.match").alias("matches"))
+    return with_computed(matched, ["sketch", "matches"], conclude, "further array<int>").select("key", "further")
+
+
+def _lines(page: dict) -> np.ndarray:
+    return np.frombuffer(page["sketch"], _LINE)
+
+
+def _weight(lines: np.ndarray) -> int:
+    return int(lines["length"][lines["kind"] != CHROME].sum())
+
+
+def _distance(page: dict, other: dict) -> list[int]:
+    steps = other["pages_before"] - page["pages_before"]
+    return [-len(commonprefix([page["path"], other["path"]])), abs(steps), steps]
+
+
+def _match(page: dict, other: dict) -> bytes | None:
+    """For each line of a page, whether the other shares it. None if the other is a copy, and so no partner."""
+    lines = _lines(page)
+    shared = np.zeros(len(lines), bool)
+    shared[common_subsequence(lines["hash"].tolist(), _lines(other)["hash"].tolist())] = True
+    same_headline = page["headline"] is not None and page["headline"] == other["headline"]
+    return None if _weight(lines[shared]) >= _COPY_SHARE[same_headline] * _weight(lines) else shared.tobytes()
+
+
+def _template_lines(page: dict, matches: Iterable[bytes]) -> tuple[list[int], bool]:
+    """The lines to delete, numbered among those that aren't declared chrome, and whether the partners sufficed."""
+    kinds = _lines(page)["kind"]
+    template, doubtful, settled = np.zeros(len(kinds), bool), kinds == PROSE, False
+    for partners, match in enumerate(matches, 1):
+        shared = np.frombuffer(match, bool)
+        if partners == 1:
+            template = shared & (kinds != PROSE)
         doubtful &= shared
-        partners += 1
-        if partners == WITNESSES or not doubtful.any():
+        if settled := partners == WITNESSES or not doubtful.any():
             template |= doubtful
             break
-    return np.flatnonzero(template[lines["kind"] != CHROME]).tolist()
+    return np.flatnonzero(template[kinds != CHROME]).tolist(), settled
 
 
 def _own_lines(packed: pa.Array, shared: pa.Array) -> list[list[str]]:

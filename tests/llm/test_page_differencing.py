@@ -79,6 +79,30 @@ def test_copies_of_a_page_do_not_erase_it(spark):
     assert_same_rows(extracted, [(url, "\n".join(lines)) for url, lines in pages])
 
 
+@pytest.mark.parametrize("copies", [50, 300])
+def test_every_page_of_a_long_run_of_near_copies_loses_the_template(spark, copies):
+    pages = []
+    for host, paths in {"first": ["z"], "middle": ["a", "z"], "last": ["a"]}.items():
+        pages += [(f"http://{host}.example/story?visit={n}", [*article(0), f"Advert {n}"]) for n in range(copies)]
+        pages += [(f"http://{host}.example/{path}", article(n)) for n, path in enumerate(paths, 1)]
+    extracted = extract(spark, [(url, unmarked_page(lines)) for url, lines in pages])
+    assert_same_rows(extracted, [(url, "\n".join(lines)) for url, lines in pages])
+
+
+def test_witnesses_are_found_beyond_a_run_of_near_copies(spark):
+    stories = {f"http://a.example/3?visit={n}": [*article(9), f"Advert {n}"] for n in range(50)}
+    stories |= {f"http://a.example/{n}": article(n) for n in range(6)}
+    pages = [(url, f"<article><h1>{'</h1><p>'.join(lines)}<p>Follow us</article>") for url, lines in stories.items()]
+    assert_same_rows(extract(spark, pages), [(url, "\n".join(lines)) for url, lines in stories.items()])
+
+
+def test_a_page_that_all_nearby_pages_contain_finds_its_partner_further_off(spark):
+    pages = [("http://a.example/a", article(0)), ("http://a.example/z", article(1))]
+    pages += [(f"http://a.example/a/{n}", [*article(0), prose(Random(n), 300)]) for n in range(200)]
+    extracted = extract(spark, [(url, unmarked_page(lines)) for url, lines in pages])
+    assert dict(extracted.collect())["http://a.example/a"] == "\n".join(article(0))
+
+
 def test_in_a_declared_article_a_quotation_stays_and_a_standing_line_goes(spark):
     stories = {f"http://a.example/{n}": [*article(n), *["A saying"] * (n < 3)] for n in range(9)}
     pages = [(url, f"<article><p>{'<p>'.join(lines)}<p>Follow us</article>") for url, lines in stories.items()]
