@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from carelake.llm.batches import arrow_schema, strings, utf8, with_computed, with_joined
+from carelake.llm.batches import arrow_schema, map_slices, owners, strings, utf8, with_computed, with_joined
 from carelake.llm.markup import CHROME, PROSE, UNMARKED, parse_page
 from carelake.llm.ordering import with_totals_before
 from carelake.sources.workspace import broadcast_if_small, stage
@@ -24,14 +24,19 @@ _REACH = 8
 _BLOCK_PAGES = 128
 
 # A neighbour is the same page under another URL if the two share this much text, with or without one headline.
+# They must also share as much of the text that isn't common to their host.
 _COPY_SHARE = {True: 0.5, False: 0.95}
 
+# Less text than this, such as an advert or a timestamp, doesn't tell two pages with one headline apart.
+_SNIPPET_BYTES = 128
+
 _URL = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _LINE = np.dtype([("hash", "<u8"), ("length", "<u2"), ("kind", "u1")])
+_OCCURRENCES = "host string, pages_before long, headline long, line long, kind int"
 _STARTS = "pages_before long, runs int"
 _VERDICTS = (
     "key binary, shared array<int>, search struct<host string, path string, pages_before long, headline long, "
-    "sketch binary, matches array<binary>, first_seen long, last_seen long>"
+    "sketch binary, common array<long>, matches array<binary>, first_seen long, last_seen long>"
 )
 
 
@@ -41,7 +46,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     A page's lines are aligned by longest common subsequence with those of its partner, the page of the same
     host with the nearest ``url`` path, and the shared lines are deleted. Copies of the page are no partners,
     and the search goes past any number of them: one page stands for each run of near copies, and a page that is
-    short of partners among the nearest runs meets all other runs of its host.
+    short of partners among the nearest runs meets all other runs of its host. Lines that are common to the host
+    are no sign of a copy, so a short article on a large template is differenced too.
     Differencing can't see what changes from page to page, such as adverts and comments, so with ``use_markup``
     the lines that the markup declares as chrome go too, and those that it declares as the article need more proof.
 
@@ -62,7 +68,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     distinct = parsed.where(F.col("host") != "").groupBy("key", "host", "sketch")
     distinct = distinct.agg(F.min("path").alias("path"), F.min("headline").alias("headline"), F.lit(1).alias("pages"))
     in_order, (total,) = with_totals_before(distinct, ["host", "path", "key"], ["pages"])
-    verdicts = _difference(in_order.drop("pages"), total)
+    verdicts = _difference(_with_common_lines(in_order.drop("pages")), total)
 
     judged = with_joined(parsed.select("row", "key", "lines"), F.col("key"), verdicts)
     extracted = with_computed(judged, ["lines", "shared"], _own_lines, "text string")
@@ -113,6 +119,45 @@ def common_subsequence(these: Sequence[int], those: Sequence[int]) -> list[int]:
     return align(list(range(len(these))), those)
 
 
+def _with_common_lines(pages: DataFrame) -> DataFrame:
+    """Add the hashes of those lines of a page that are ``common`` to its host, or null if there are none.
+
+    Headlines are counted rather than pages, so that many copies of a story don't make its text common. Where they
+    are few, or most pages have the same one, only the most widespread lines of a page count. It takes a third page
+    to tell what two have in common, and running text of a declared article must stand under most headlines.
+    """
+    titled = pages.groupBy("host", "headline").count().groupBy("host")
+    usual = F.when(2 * F.max("count") > F.sum("count"), F.max_by(F.struct("headline"), "count"))
+    hosts = titled.agg(F.count("*").alias("host_headlines"), usual.alias("usual"))
+    lines = map_slices(pages.select("sketch", "host", "pages_before", "headline"), _occurrences, _OCCURRENCES, "sketch")
+    lowest = F.min("kind").alias("kind")
+    spread = lines.groupBy("host", "line", "headline").agg(F.count("*").alias("pages"), lowest)
+    spread = spread.groupBy("host", "line").agg(F.sum("pages").alias("pages"), F.count("*").alias("headlines"), lowest)
+    many, most = F.col("headlines") > WITNESSES, 2 * F.col("headlines") > F.col("host_headlines")
+    spread = spread.where(F.col("pages") > 2).join(hosts, "host")
+    spread = stage(spread.where((F.col("kind") != PROSE) | (many & most)).drop("kind"))
+    if spread.isEmpty():
+        return pages.withColumn("common", F.lit(None).cast("array<long>"))
+
+    site_wide = F.col("usual").eqNullSafe(F.struct("headline"))
+    unmarked = F.col("kind") == UNMARKED
+    sure, likely = many & (unmarked | most), unmarked & (most | site_wide)
+    facts = F.struct("line", "pages", sure.alias("sure"), likely.alias("likely"))
+    repeated = lines.join(spread, ["host", "line"]).groupBy("pages_before")
+    repeated = repeated.agg(F.collect_list(facts).alias("facts"), F.max("pages").alias("widest"))
+    common = F.filter("facts", lambda fact: fact["sure"] | (fact["likely"] & (fact["pages"] == F.col("widest"))))
+    return pages.join(stage(repeated.select("pages_before", common["line"].alias("common"))), "pages_before", "left")
+
+
+def _occurrences(sketches: pa.Array, *details: pa.Array) -> list:
+    """A row for each distinct line of each page. Declared chrome matters only as a measure for unmarked lines."""
+    pages = [np.frombuffer(sketch, _LINE) for sketch in utf8(sketches)]
+    pages = [lines if UNMARKED in lines["kind"] else lines[lines["kind"] != CHROME] for lines in pages]
+    pages = [lines[np.unique(lines["hash"], return_index=True)[1]] for lines in pages]
+    lines, owner = np.concatenate(pages), owners(np.array([len(lines) for lines in pages]))
+    return [*(detail.take(owner) for detail in details), lines["hash"].astype(np.int64), lines["kind"].astype(np.int32)]
+
+
 def _difference(pages: DataFrame, total: int) -> DataFrame:
     """The ``key`` of each page that loses lines, and the numbers of those ``shared`` lines."""
     starts, place = _run_starts(pages, total), F.col("pages_before")
@@ -227,8 +272,18 @@ def _match(page: dict, other: dict) -> bytes | None:
     lines = _lines(page)
     shared = np.zeros(len(lines), bool)
     shared[common_subsequence(lines["hash"].tolist(), _lines(other)["hash"].tolist())] = True
-    same_headline = page["headline"] is not None and page["headline"] == other["headline"]
-    return None if _weight(lines[shared]) >= _COPY_SHARE[same_headline] * _weight(lines) else shared.tobytes()
+    return None if _is_copy(page, other, shared) else shared.tobytes()
+
+
+def _is_copy(page: dict, other: dict, shared: np.ndarray) -> bool:
+    lines, headed_alike = _lines(page), page["headline"] == other["headline"]
+    share = _COPY_SHARE[headed_alike and page["headline"] is not None]
+    if _weight(lines[shared]) < share * _weight(lines):
+        return False
+    if not page["common"] or (headed_alike and _weight(lines[~shared]) < _SNIPPET_BYTES):
+        return True
+    telling = ~np.isin(lines["hash"].astype(np.int64), page["common"])
+    return _weight(lines[shared & telling]) >= share * _weight(lines[telling])
 
 
 def _template_lines(page: dict, matches: Iterable[bytes]) -> tuple[list[int], bool]:

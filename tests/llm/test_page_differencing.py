@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 from random import Random
 
 import pytest
@@ -103,6 +104,28 @@ def test_a_page_that_all_nearby_pages_contain_finds_its_partner_further_off(spar
     assert dict(extracted.collect())["http://a.example/a"] == "\n".join(article(0))
 
 
+def test_a_short_article_loses_a_large_template_and_its_copies_do_not_erase_it(spark):
+    pages, expected = [], []
+    sites = product([None, "One title", ""], [150, 4000], [(3, 0), (30, 0), (1, 50), (30, 50)])
+    for host, (title, words, (articles, copies)) in enumerate(sites):
+        stories = {f"{n}": article(n) for n in range(articles)}
+        stories |= {f"2?visit={n}": [*article(99), f"Advert {n}"] for n in range(copies)}
+        for path, lines in stories.items():
+            body = "".join(f"<div>{line}</div>" for line in ["Home", *lines, prose(Random(-100), words)])
+            url = f"http://site{host}.example/{path}"
+            pages.append((url, f"<title>{lines[0] if title is None else title}</title>{body}"))
+            expected.append((url, "\n".join(lines)))
+    assert_same_rows(extract(spark, pages), expected)
+
+
+def test_near_copies_that_make_up_most_or_all_of_a_host_keep_their_article(spark):
+    pages = [(f"http://all.example/?visit={n}", [*article(0), f"Advert {n}"]) for n in range(50)]
+    pages += [(f"http://most.example/?visit={n}", [*article(0), prose(Random(n + 9), 40)]) for n in range(50)]
+    pages += [("http://most.example/other", article(1))]
+    texts = dict(extract(spark, [(url, unmarked_page(lines)) for url, lines in pages]).collect())
+    assert all("\n".join(lines) in texts[url] for url, lines in pages)
+
+
 def test_in_a_declared_article_a_quotation_stays_and_a_standing_line_goes(spark):
     stories = {f"http://a.example/{n}": [*article(n), *["A saying"] * (n < 3)] for n in range(9)}
     pages = [(url, f"<article><p>{'<p>'.join(lines)}<p>Follow us</article>") for url, lines in stories.items()]
