@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.batches import ship, utf8, with_computed
-from carelake.llm.dictionaries import build_dictionary, excerpt
+from carelake.llm.dictionaries import build_dictionary
 from carelake.llm.learning import Calibration
 from carelake.llm.tables import draw_documents
 from carelake.sources.workspace import stage
@@ -70,6 +70,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAININ
     The rows are drawn by a hash of their ids. Two thirds build the dictionaries, and the others, which the
     dictionaries have not seen, calibrate the score. Null labels and labels without a document are ignored, and
     of a document's conflicting labels the lower counts. With no labels at all every text scores 0.5.
+
+    Both steps read whole texts. Those that build the dictionaries are collected, so they must fit in memory.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = draw_documents(stage(known.join(docs.select("doc_id"), "doc_id", "left_semi")), max_rows)
@@ -78,8 +80,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = TRAININ
     # Splitting by text keeps the copies of a document on one side.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ONE_IN)) == 0
 
-    excerpts = examples.where(~calibrates).select("doc_id", "quality", excerpt()).toArrow().sort_by("doc_id")
-    texts, is_good = excerpts["text"].combine_chunks(), excerpts["quality"].to_numpy() == 1
+    seen = examples.where(~calibrates).toArrow().sort_by("doc_id")
+    texts, is_good = seen["text"].combine_chunks(), seen["quality"].to_numpy() == 1
     good, bad = (_build_dictionary(utf8(texts.filter(side))) for side in (is_good, ~is_good))
 
     def weigh(unseen: pa.Array) -> np.ndarray:

@@ -95,6 +95,16 @@ def test_the_classifier_is_accurate_and_calibrated_on_held_out_documents(spark,
     assert ((unseen.score - unseen.quality) ** 2).mean() < 0.02
 
 
+@pytest.mark.parametrize("layout", ["{own} {filler} {filler}", "{filler} {filler} {own}"], ids=["start", "end"])
+def test_the_classifier_learns_from_both_ends_of_long_texts(spark, layout):
+    # Made up for the test: good and bad texts differ only far from their middle.
+    texts = [layout.format(own=sentences(n % 2), filler=prose(Random(n), 400, 30)) for n in range(120)]
+    docs = documents(spark, enumerate(texts))
+    labels = small_table(spark, [(n, n % 2) for n in range(80)], "doc_id long, quality int")
+    scored = score_quality(docs.where("doc_id >= 80"), train_classifier(docs, labels))
+    assert_same_rows(scored.select("doc_id", "predicted"), [(n, n % 2) for n in range(80, 120)])
+
+
 def test_held_out_labels_and_row_order_change_no_score(spark, small_data, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     read_corpus(spark, small_data, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels")
