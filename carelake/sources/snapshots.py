@@ -15,7 +15,7 @@ from carelake.sources.tables import rebalanced, write_table
 # Replaced folders stay for this many further updates, for the sake of readers that are still running.
 GRACE_UPDATES = 20
 
-# So many updates of a ``MergedTable`` are merged into one, so many of those again, and so on.
+# A ``MergedTable`` is rewritten whenever this many updates have been added to it.
 MERGE_EVERY = 16
 
 
@@ -88,11 +88,10 @@ class SnapshotTable:
 
 
 class MergedTable(SnapshotTable):
-    """A keyed table in which an update costs what it holds, however long the history.
+    """A keyed table that is updated by appending.
 
     An update only adds its rows, and readers ``merge`` the rows of a key into one. Merged rows may be merged
-    again. Recent updates are merged in storage now and then, so that a row is rewritten, and the list of slices
-    grows, only logarithmically in the number of updates.
+    again. Now and then one job reads, merges and rewrites the whole table, which keeps the list of slices short.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str, merge: Callable[[DataFrame], DataFrame]):
@@ -105,12 +104,13 @@ class MergedTable(SnapshotTable):
 
     def upsert(self, delivery: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and update known ones. The delivery has one row per key."""
-        span = 1
-        while self.next_update % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        recent = [name for name in self.slices() if _update_of(name) > self.next_update - span]
-        rows = self.merge(delivery.unionByName(self.read(recent))).select(delivery.columns) if recent else delivery
-        self.commit(rebalanced(rows, [self.partition_by]), recent, batch)
+        if len(set(map(_update_of, self.slices()))) > MERGE_EVERY:
+            self.compact()
+        self.commit(rebalanced(delivery, [self.partition_by]), batch=batch)
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per key."""
+        self.commit(rebalanced(self.current(), [self.partition_by]), self.slices())
 
 
 def _update_of(slice_name: str) -> int:

@@ -170,6 +170,15 @@ class TestSnapshotTable:
         assert len(merged().slices("2023")) == 3
         assert_same_rows(merged().current(), [("a", 2023, 7), ("b", 2024, 1), (None, None, 1)])
 
+    def test_a_rewrite_merges_the_whole_table(self, merged, rows, monkeypatch):
+        monkeypatch.setattr(snapshots, "MERGE_EVERY", 3)
+        for value in range(2, 9):
+            merged().upsert(rows(("a", 2023, value)), batch=value)
+        assert_same_rows(merged().read(), [("a", 2023, 7), ("a", 2023, 8), ("b", 2024, 1), (None, None, 1)])
+        merged().compact()
+        assert_same_rows(merged().read(), [("a", 2023, 8), ("b", 2024, 1), (None, None, 1)])
+        assert merged().has_applied(8) and not merged().has_applied(9)
+
     def test_a_failed_update_leaves_the_table_as_it_was(self, spark, table):
         before = table.read().collect()
         with pytest.raises(PySparkException, match="lost"):
