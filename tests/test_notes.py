@@ -6,6 +6,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.notes.coding import note_auto_coding_report, note_icd_coding
 from carelake.notes.entities import note_entities
@@ -13,7 +14,7 @@ from carelake.notes.radiology import radiology_triage
 from carelake.notes.risks import note_lifestyle_flags, note_risk_factors, note_risk_scores
 from carelake.notes.search import note_keyword_search
 from carelake.notes.sections import note_sections
-from carelake.notes.summaries import note_extractive_summary, note_key_findings
+from carelake.notes.summaries import note_extractive_summary, note_key_findings, with_summary
 from carelake.sources.snapshots import SnapshotTable
 from tests import brute_force
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, read_rows, write_tables
@@ -120,6 +121,17 @@ def test_summaries_equal_tf_idf_note_by_note(spark, request, data):
     assert_same_rows(note_extractive_summary(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("count", [0, 1_000, 4_000])
+def test_a_task_summarises_no_more_text_as_the_notes_grow(spark, monkeypatch, count):
+    text = " ".join(f"The wound was dressed on day {day}." for day in range(10, 16))
+    monkeypatch.setattr("carelake.notes.summaries.TASK_TEXT_BYTES", 100 * len(text))
+    copies = spark.range(count).select(F.col("id").cast("string").alias("note_id"), F.lit(text).alias("clinical_text"))
+    tasks = with_summary(copies, ["the"]).rdd.glom().collect()
+    assert all(len(rows) <= 150 for rows in tasks)
+    expected = brute_force.extractive_summary(text, {"the"})
+    assert_same_rows((row for rows in tasks for row in rows), [(str(number), *expected) for number in range(count)])
+
+
 @pytest.mark.parametrize(
     "job",
     [note_icd_coding, note_risk_scores, note_lifestyle_flags, note_sections, note_key_findings, note_keyword_search],
