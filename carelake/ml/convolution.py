@@ -4,6 +4,10 @@ Dilated 3 by 3 convolutions feed two heads: one scores every pixel, and one the
 All weights are one flat vector, so that Spark can average them.
 """
 
+import math
+from functools import lru_cache
+from itertools import accumulate, pairwise
+
 import numpy as np
 
 _FILTERS = 8
@@ -11,6 +15,7 @@ _DILATIONS = (1, 2, 3)
 
 # The last row of each matrix is its bias.
 _SHAPES = [(9 + 1, _FILTERS), *[(9 * _FILTERS + 1, _FILTERS)] * (len(_DILATIONS) - 1), *[(_FILTERS + 1, 1)] * 2]
+_BOUNDS = list(pairwise(accumulate(map(math.prod, _SHAPES), initial=0)))
 
 # Lesions cover few pixels, so their loss is scaled up to pull as hard as that of the image.
 _PIXEL_LOSS_WEIGHT = 20
@@ -24,58 +29,99 @@ def initial_weights(seed: int) -> np.ndarray:
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    parts = np.split(weights.astype(np.float32), np.cumsum([rows * columns for rows, columns in _SHAPES]))
-    return [part.reshape(shape) for part, shape in zip(parts, _SHAPES)]
+    return [weights[start:end].astype(np.float32).reshape(shape) for (start, end), shape in zip(_BOUNDS, _SHAPES)]
+
+
+class Scratch:
+    """Memory that the batches of one task reuse, instead of each asking the system for fresh pages."""
+
+    def __init__(self):
+        self._arrays: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        """An array of arbitrary values, valid until its name is asked for again."""
+        size = math.prod(shape)
+        if len(self._arrays.get(name, ())) < size:
+            self._arrays[name] = np.empty(size, np.float32)
+        return self._arrays[name][:size].reshape(shape)
 
 
-def _patches(maps: np.ndarray, step: int) -> np.ndarray:
+@lru_cache(maxsize=4 * len(_DILATIONS))
+def _neighbours(height: int, width: int, step: int) -> np.ndarray:
+    """For each pixel, the numbers of the nine pixels that a filter sees. One past the last stands for the outside."""
+    numbers = np.pad(np.arange(height * width).reshape(height, width), step, constant_values=height * width)
+    shifts = (0, step, 2 * step)
+    return np.stack([numbers[y : y + height, x : x + width] for y in shifts for x in shifts], axis=2)
+
+
+def _patches(maps: np.ndarray, step: int, scratch: Scratch, name: str) -> np.ndarray:
     """For each pixel, the channels of the nine pixels that a filter sees."""
-    height, width = maps.shape[1:3]
-    padded, shifts = np.pad(maps, [(0, 0), (step, step), (step, step), (0, 0)]), (0, step, 2 * step)
-    return np.concatenate([padded[:, y : y + height, x : x + width] for y in shifts for x in shifts], axis=3)
+    count, height, width, channels = maps.shape
+    padded = scratch.array("padded", count, height * width + 1, channels)
+    padded[:, :-1], padded[:, -1] = maps.reshape(count, -1, channels), 0
+    patches = scratch.array(name, count, height, width, 9, channels)
+    # In its default mode, take would fill a temporary copy first.
+    padded.take(_neighbours(height, width, step), axis=1, out=patches, mode="clip")
+    return patches.reshape(count, height, width, -1)
 
 
 def _flat(maps: np.ndarray) -> np.ndarray:
     return maps.reshape(-1, maps.shape[-1])
 
 
+def _along_row(values: np.ndarray, width: int) -> np.ndarray:
+    """Values per filter, repeated for a row of pixels. NumPy broadcasts whole rows much faster than single pixels."""
+    return values[..., None, None, :].repeat(width, axis=-2)
+
+
 def _apply(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return (_flat(inputs) @ layer[:-1] + layer[-1]).reshape(*inputs.shape[:-1], -1)
 
 
-def _forward(layers: list[np.ndarray], images: np.ndarray) -> tuple[list, list, np.ndarray, np.ndarray]:
+def _forward(
+    layers: list[np.ndarray], images: np.ndarray, scratch: Scratch
+) -> tuple[list, list, np.ndarray, np.ndarray]:
     """Each layer's input, each convolution's output, and the probabilities. Exposure is evened out first."""
     spread = images.std(axis=(1, 2), keepdims=True) + 1
     maps = ((images - images.mean(axis=(1, 2), keepdims=True)) / spread).astype(np.float32)[..., None]
     inputs, outputs = [], []
-    for layer, step in zip(layers, _DILATIONS):
-        inputs.append(_patches(maps, step))
-        outputs.append(maps := np.maximum(_apply(layer, inputs[-1]), 0))
-    inputs += [maps, maps.max(axis=(1, 2))]
+    for depth, (layer, step) in enumerate(zip(layers, _DILATIONS)):
+        inputs.append(_patches(maps, step, scratch, f"input {depth}"))
+        maps = scratch.array(f"output {depth}", *images.shape, _FILTERS)
+        np.matmul(_flat(inputs[-1]), layer[:-1], out=_flat(maps))
+        maps += _along_row(layer[-1], images.shape[2])
+        outputs.append(np.maximum(maps, 0, out=maps))
+    inputs += [maps, maps.max(axis=1).max(axis=1)]
     heads = (0.5 + 0.5 * np.tanh(_apply(layer, seen)[..., 0] / 2) for layer, seen in zip(layers[-2:], inputs[-2:]))
     return inputs, outputs, *heads
 
 
-def predict(weights: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def predict(weights: np.ndarray, images: np.ndarray, scratch: Scratch | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each pixel lies in a lesion, and that each image shows one."""
-    return _forward(_layers(weights), images)[2:]
+    return _forward(_layers(weights), images, scratch or Scratch())[2:]
 
 
-def loss_and_gradient(weights: np.ndarray, images: np.ndarray, masks: np.ndarray) -> tuple[float, np.ndarray]:
+def loss_and_gradient(
+    weights: np.ndarray, images: np.ndarray, masks: np.ndarray, scratch: Scratch | None = None
+) -> tuple[float, np.ndarray]:
     """The cross-entropy of both heads on images of one size, and its gradient by backpropagation."""
-    layers = _layers(weights)
-    inputs, outputs, of_pixels, of_images = _forward(layers, images)
+    layers, scratch, width = _layers(weights), scratch or Scratch(), images.shape[2]
+    inputs, outputs, of_pixels, of_images = _forward(layers, images, scratch)
     heads = (_PIXEL_LOSS_WEIGHT, of_pixels, masks > 0), (1, of_images, masks.any(axis=(1, 2)))
     loss = sum(-scale * np.log(np.where(truth, p, 1 - p) + 1e-7).mean() for scale, p, truth in heads)
     errors = [(scale * (p - truth) / p.size)[..., None] for scale, p, truth in heads]
+    gradients = [(_flat(seen).T @ _flat(error), _flat(error).sum(0)) for seen, error in zip(inputs[-2:], errors)]
 
-    is_peak = outputs[-1] == inputs[-1][:, None, None]
-    from_image = errors[1] * layers[-1][:-1, 0] / is_peak.sum(axis=(1, 2), dtype=np.float32)
-    flowing = errors[0] * layers[-2][:-1, 0] + is_peak * from_image[:, None, None]
+    is_peak = outputs[-1] == _along_row(inputs[-1], width)
+    from_image = errors[1] * layers[-1][:-1, 0] / is_peak.sum(axis=1, dtype=np.float32).sum(axis=1)
+    flowing = scratch.array("flowing", *is_peak.shape)
+    np.dot(_flat(errors[0]), layers[-2][:-1].T, out=_flat(flowing))
+    np.add(flowing, _along_row(from_image, width), out=flowing, where=is_peak)
     for depth in reversed(range(len(_DILATIONS))):
-        errors.insert(0, flowing * (outputs[depth] > 0))
+        flowing *= outputs[depth] > 0
+        gradients.insert(0, (_flat(inputs[depth]).T @ _flat(flowing), np.einsum("ij->j", _flat(flowing))))
         if depth:
             mirrored = layers[depth][:-1].reshape(9, _FILTERS, _FILTERS)[::-1].transpose(0, 2, 1)
-            flowing = (_flat(_patches(errors[0], _DILATIONS[depth])) @ _flat(mirrored)).reshape(flowing.shape)
-    gradients = [np.vstack([_flat(seen).T @ _flat(error), _flat(error).sum(0)]) for seen, error in zip(inputs, errors)]
-    return float(loss), np.concatenate(gradients, axis=None)
+            around = _patches(flowing, _DILATIONS[depth], scratch, f"input {depth}")
+            np.matmul(_flat(around), _flat(mirrored), out=_flat(flowing))
+    return float(loss), np.concatenate([part for parts in gradients for part in parts], axis=None)

@@ -1,12 +1,15 @@
 """Finding and outlining lesions in stored images with a convolutional network that is trained across the cluster.
 
-The training slices are dealt into shards of bounded size. In each pass every shard improves the shared weights by
+The training slices are dealt once into shards of bounded size. In each pass every shard improves the shared weights by
 mini-batch descent, and Spark averages the results (Zinkevich et al., "Parallelized Stochastic Gradient Descent").
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ log = logging.getLogger(__name__)
 
 SHARD_SLICES = 256
 
+_TASK_SHARDS = 32
+_PACKED_SLICES = 16
 _BATCH_SLICES = 8
 _LEARNING_RATE = 0.01
 _VALUES = "place bigint, value double"
@@ -37,8 +42,11 @@ _VALUES = "place bigint, value double"
 def usable_slices(slices: DataFrame, seed: int) -> DataFrame:
     """Slices whose pixels are whole, with a ``label`` if their mask is too. A study's slices share their ``split``."""
     area = F.col("height").cast("long") * F.col("width")
-    is_whole = (F.least("height", "width") > 0) & (F.size("pixels") == area) & F.forall("pixels", F.isnotnull)
-    is_annotated = is_true((F.size("mask") == area) & F.forall("mask", lambda value: value.isin(0, 1)))
+    # Unlike forall, these tests are compiled. The search for an absent value gives null if the array holds a null.
+    has_no_null = F.array_contains(F.array_remove("pixels", 0), 0).isNotNull()
+    is_binary = F.size(F.array_remove(F.array_remove("mask", 0), 1)) == 0
+    is_whole = (F.least("height", "width") > 0) & (F.size("pixels") == area) & has_no_null
+    is_annotated = is_true((F.size("mask") == area) & is_binary)
     split = F.when(~is_annotated, UNLABELLED).when(uniform("image_id", seed=seed, stream="split") < 0.2, TEST)
     label = F.when(is_annotated, F.array_contains("mask", 1))
     return slices.where(is_whole).withColumns({"label": label, "split": split.otherwise(TRAIN)})
@@ -55,32 +63,65 @@ def _grids(batch: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
     return pc.list_flatten(batch[column]).to_numpy().reshape(len(batch), batch["height"][0].as_py(), -1)
 
 
-def _improve(shard: pa.Table, weights: np.ndarray, rate: float, seed: list[int]) -> pa.Table:
+def _pack(shard: pa.Table) -> pa.Table:
+    """A shard's slices in order, a few to a compressed value, which Spark hands on without visiting each pixel."""
+    options, packs = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
+    for some in shard.sort_by("slice_id").to_batches(_PACKED_SLICES):
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), some.schema, options=options) as writer:
+            writer.write(some)
+        packs.append(sink.getvalue().to_pybytes())
+    return pa.table({"shard": shard["shard"][: len(packs)], "slices": packs})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The shards of a partition, one at a time. A shard's rows are adjacent, but may span batches."""
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+        yield pa.concat_tables(pa.ipc.open_stream(row["slices"]).read_all() for row in rows)
+
+
+def _staged_shards(train: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The packed shards, dealt evenly to a whole number of tasks per core so that no core idles as a pass ends."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (cores * _TASK_SHARDS)))
+    shard = F.floor(uniform("slice_id", seed=seed, stream="shard") * shards).cast("int")
+    dealt = train.select("slice_id", "height", "width", "pixels", "mask", shard.alias("shard"))
+    by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
+    return stage(by_shard.applyInArrow(_pack, "shard int, slices binary"))
+
+
+def _improve(
+    shard: pa.Table, weights: np.ndarray, rate: float, seed: list[int], scratch: convolution.Scratch
+) -> pa.RecordBatch:
     """One pass of Adam over a shard. The mean loss follows the new weights as one more value."""
     random = np.random.default_rng(seed)
-    batches = list(_mini_batches(shard.sort_by("slice_id").take(random.permutation(len(shard)))))
+    batches = list(_mini_batches(shard.take(random.permutation(len(shard)))))
     momentum, scale, losses = 0.0, 0.0, []
     for step, batch in enumerate((batches[place] for place in random.permutation(len(batches))), 1):
-        loss, gradient = convolution.loss_and_gradient(weights, _grids(batch, "pixels"), _grids(batch, "mask"))
+        loss, gradient = convolution.loss_and_gradient(weights, _grids(batch, "pixels"), _grids(batch, "mask"), scratch)
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.99 * scale + 0.01 * gradient**2
         weights = weights - rate * momentum / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         losses.append(loss)
     values = np.append(weights, np.mean(losses))
-    return pa.table({"place": np.arange(len(values)), "value": values})
+    return pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values})
+
+
+def _improve_each(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, rate: float, seed: list[int]
+) -> Iterator[pa.RecordBatch]:
+    scratch = convolution.Scratch()
+    for shard in _unpack(batches):
+        yield _improve(shard, weights, rate, seed, scratch)
 
 
 def train_network(train: DataFrame, passes: int, seed: int) -> tuple[np.ndarray, list[float]]:
     """The weights after the last pass, and the training loss of each pass."""
     weights, losses = convolution.initial_weights(seed), []
-    train = stage(train.select("slice_id", "height", "width", "pixels", "mask"))
     if not (shards := math.ceil(train.count() / SHARD_SLICES)):
         return weights, losses
-    dealt = train.withColumn("shard", F.floor(uniform("slice_id", seed=seed, stream="shard") * shards))
-    tasks = max(min(shards, train.sparkSession.sparkContext.defaultParallelism), shards // 64)
-    by_shard = dealt.repartitionByRange(tasks, "shard").groupBy("shard")
+    staged = _staged_shards(train, shards, seed)
     for number in range(passes):
         rate = _LEARNING_RATE * min(1, 2 * (1 - number / passes))
-        results = by_shard.applyInArrow(lambda shard: _improve(shard, weights, rate, [seed, number]), _VALUES)
+        results = staged.mapInArrow(partial(_improve_each, weights=weights, rate=rate, seed=[seed, number]), _VALUES)
         # Decimals add up alike in any order, which keeps reruns the same.
         means = results.groupBy("place").agg(F.avg(F.col("value").cast("decimal(24, 12)")).cast("double"))
         *values, loss = (mean for _, mean in sorted(means.collect()))
@@ -94,8 +135,9 @@ def apply_network(slices: DataFrame, weights: np.ndarray) -> DataFrame:
     """Replace each slice's pixels by its ``score``, the probability that it is abnormal, and its ``predicted_mask``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scratch = convolution.Scratch()
         for some in (some for batch in batches for some in _mini_batches(batch)):
-            of_pixels, of_images = convolution.predict(weights, _grids(some, "pixels"))
+            of_pixels, of_images = convolution.predict(weights, _grids(some, "pixels"), scratch)
             masks = pa.array(list((of_pixels >= 0.5).astype(np.int32).reshape(len(some), -1)))
             scored = some.drop_columns("pixels").append_column("score", pa.array(of_images.astype(float)))
             yield scored.append_column("predicted_mask", masks)

@@ -1,5 +1,6 @@
 """The model jobs, measured on rows that they didn't learn from."""
 
+import tracemalloc
 from datetime import date
 from random import Random
 
@@ -20,7 +21,7 @@ from carelake.ml.fraud import claim_anomaly_scores, claim_fraud_model
 from carelake.ml.imaging import classify_embeddings, imaging_metadata_classifier
 from carelake.ml.isolation import IsolationForest
 from carelake.ml.patient_models import churn_model, disease_risk_scorecard, icu_mortality_model
-from carelake.ml.pixel_models import imaging_pixel_models
+from carelake.ml.pixel_models import imaging_pixel_models, train_network, usable_slices
 from carelake.ml.predictor import ModelSpec, Predictor
 from carelake.ml.scoring import daily_model_scoring
 from carelake.ml.stay_models import (
@@ -31,7 +32,7 @@ from carelake.ml.stay_models import (
 )
 from carelake.settings import AS_OF
 from carelake.sources.workspace import small_table
-from tests.support import assert_same_rows, auc, read_json, read_rows, write_tables
+from tests.support import assert_same_rows, auc, frame, read_json, read_rows, settings, write_tables
 
 
 def held_out_auc(scores: pd.DataFrame, score: str = "probability", label: str = "label") -> float:
@@ -230,6 +231,64 @@ def test_the_network_finds_and_outlines_lesions_in_test_slices(spark, large_data
     assert read_json(tmp_path / "imaging_pixels" / "metrics.json")["dice"] == pytest.approx(dice)
 
 
+@pytest.fixture(scope="module")
+def noise_slices(spark):
+    """Three shards' worth of random images, made up for the tests."""
+    grids = enumerate(np.random.default_rng(2).integers(-1000, 3000, size=(600, 12)))
+    slices = [
+        {"slice_id": n, "height": 3 + n % 2, "width": 4 - n % 2, "pixels": pixels, "mask": (pixels > 2800).astype(int)}
+        for n, pixels in grids
+    ]
+    return frame(spark, "imaging_slices", slices)
+
+
+def test_a_further_pass_does_not_deal_the_slices_again(spark, noise_slices):
+    def jobs(passes: int) -> int:
+        context, group = spark.sparkContext, f"{passes} training passes"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            train_network(noise_slices, passes, seed=1)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # One job improves the weights shard by shard, and one averages them.
+    assert round((jobs(5) - jobs(1)) / 4) == 2
+
+
+def test_the_network_is_the_same_however_its_slices_are_laid_out_and_batched(spark, noise_slices):
+    weights, losses = train_network(noise_slices, 2, seed=1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        other_weights, other_losses = train_network(noise_slices.repartition(7), 2, seed=1)
+    assert (other_weights.tolist(), other_losses) == (weights.tolist(), losses)
+
+
+def test_only_whole_pixels_are_usable_and_only_whole_binary_masks_give_labels(spark):
+    # The damaged slices are made up for the test.
+    masks = [[0, 0], [0, 1], [1, 1], [1, None], [None, None], [0, 2], [-1, 1], [1], None]
+    grids = [*(([0, -7], mask) for mask in masks), ([0, 0], [0, 0])]
+    grids += [(pixels, [0, 1]) for pixels in ([0, None], [None, 5], [None, None], [5], [], None)]
+    slices = [
+        {"slice_id": n, "image_id": n, "height": 1, "width": 2, "pixels": pixels, "mask": mask}
+        for n, (pixels, mask) in enumerate(grids)
+    ]
+    labels = usable_slices(frame(spark, "imaging_slices", slices).repartition(2), seed=1).select("slice_id", "label")
+    assert_same_rows(labels, enumerate([False, True, True, *[None] * 6, False]))
+
+
+def test_batches_reuse_memory_without_affecting_each_other():
+    random, weights, scratch = np.random.default_rng(1), convolution.initial_weights(1), convolution.Scratch()
+    for shape in [(2, 9, 7), (8, 32, 32), (1, 1, 1), (3, 32, 24), (8, 32, 32)]:
+        images, masks = random.integers(256, size=shape), random.integers(2, size=shape)
+        loss, gradient = convolution.loss_and_gradient(weights, images, masks)
+        tracemalloc.start()
+        reused_loss, reused_gradient = convolution.loss_and_gradient(weights, images, masks, scratch)
+        allocated = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (reused_loss, reused_gradient.tolist()) == (loss, gradient.tolist())
+    assert allocated < 100 * images.size
+
+
 def test_the_networks_gradient_is_the_slope_of_its_loss():
     random, weights = np.random.default_rng(1), convolution.initial_weights(1)
     images, masks = random.integers(256, size=(2, 9, 7)), random.integers(2, size=(2, 9, 7))
