@@ -56,6 +56,10 @@ def estimator(learner: str, seed: int, rows: int) -> Estimator:
     return made.setSeed(seed) if made.hasParam("seed") else made
 
 
+def is_boosting(learner: str) -> bool:
+    return learner in LEARNERS and LEARNERS[learner][0] in (GBTClassifier, GBTRegressor)
+
+
 def load_model(learner: str, path: str) -> Model:
     return LEARNERS[learner][1].load(path)
 

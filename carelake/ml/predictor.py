@@ -15,7 +15,7 @@ from carelake.functions.draws import uniform
 from carelake.functions.numeric import total
 from carelake.ml.calibration import fit_isotonic, outcomes_by_score
 from carelake.ml.encoding import Encoder
-from carelake.ml.learners import estimator, load_model, with_prediction
+from carelake.ml.learners import estimator, is_boosting, load_model, with_prediction
 from carelake.operators.layout import in_fixed_layout
 from carelake.operators.moments import varies
 from carelake.operators.quantiles import column_medians
@@ -101,7 +101,7 @@ class TrainingSet:
     def __init__(self, train: DataFrame, spec: ModelSpec, seed: int, validation: Column | None = None):
         self.spec, self.seed = spec, seed
         self._validation = validation
-        self.examples = in_fixed_layout(train, spec.key, train.count())
+        self.examples = self._laid_out(train, train.count())
         self._encode(lambda: column_medians(self._learned_from(), spec.numbers))
 
     def without(self, held_out: Column) -> "TrainingSet":
@@ -111,6 +111,9 @@ class TrainingSet:
         rest._encode(lambda: self.encoder.medians)
         return rest
 
+    def _laid_out(self, rows: DataFrame, count: int) -> DataFrame:
+        return in_fixed_layout(rows, self.spec.key, count, many_passes=any(map(is_boosting, self.spec.learners)))
+
     def _learned_from(self) -> DataFrame:
         return self.examples if self._validation is None else self.examples.where(~self._validation)
 
@@ -132,7 +135,7 @@ class TrainingSet:
             "features",
         )
         if self.encoder.table is not None:
-            self.rows = in_fixed_layout(self.rows, spec.key, self._count)
+            self.rows = self._laid_out(self.rows, self._count)
 
     def fit(self) -> Predictor:
         """Fit all learners at once. If all labels are the same, there is nothing to learn but that label."""

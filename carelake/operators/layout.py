@@ -8,12 +8,18 @@ from carelake.sources.workspace import stage
 
 PARTITION_ROWS = 20_000
 
+# For many passes, partitions beyond this number are added only once all have grown to this many rows.
+_FEW_PARTITIONS, _LARGE_PARTITION_ROWS = 12, 320_000
 
-def in_fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+
+def in_fixed_layout(rows: DataFrame, key: str, row_count: int, many_passes: bool = False) -> DataFrame:
     """Stage rows in partitions and an order that depend only on the rows themselves.
 
     MLlib draws its samples partition by partition, so the same seed gives the same model only under the same
-    layout. The number of partitions is in proportion to the rows.
+    layout. The number of partitions is in proportion to the rows. A learner that makes ``many_passes`` gets larger
+    ones, since starting a task and caching its result cost more than a pass over a small partition does.
     """
     partitions = max(1, math.ceil(row_count / PARTITION_ROWS))
+    if many_passes:
+        partitions = min(partitions, max(_FEW_PARTITIONS, math.ceil(row_count / _LARGE_PARTITION_ROWS)))
     return stage(rows.repartition(partitions, key).sortWithinPartitions(key))

@@ -109,6 +109,21 @@ def test_balanced_classes_weigh_the_same(examples):
     assert_same_rows(training.rows.groupBy("label").sum("weight"), [(0.0, 450.0), (1.0, 450.0)])
 
 
+@pytest.mark.parametrize(
+    ("learner", "rows", "partitions"),
+    [
+        ("slow_boosted_trees", 60_000, 3),
+        ("slow_boosted_trees", 400_000, 12),
+        ("slow_boosted_regression", 4_000_000, 13),
+        ("forest", 400_000, 20),
+    ],
+)
+def test_boosting_reads_all_rows_in_few_large_partitions(spark, learner, rows, partitions):
+    labelled = spark.range(rows).selectExpr("id", "string(id % 3) AS kind", "id % 2 AS label")
+    training = TrainingSet(labelled, ModelSpec("id", [], ["kind"], [learner]), seed=1)
+    assert (training.rows.count(), training.rows.rdd.getNumPartitions()) == (rows, partitions)
+
+
 def test_a_single_class_gives_a_constant_score(examples):
     predictor = TrainingSet(examples.where("label"), ModelSpec("id", ["signal"], balance_classes=True), seed=1).fit()
     assert_same_rows(predictor.score(examples).select("score").distinct(), [(1.0,)])
